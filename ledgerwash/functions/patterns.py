@@ -45,3 +45,9 @@ DUPLICATE_KEY = "unique_columns"
 DUPLICATE_MESSAGE = "Duplicate rows found!"
 DEFAULT_CURRENCY = "USD"
 DEFAULT_CURRENCY_COLUMN = "ccy1"
+
+# Unicode white space as a DuckDB (RE2) character class, for reference SQL.
+SQL_WS = r"[\t\n\x{0B}\f\r \x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]"
+# FLOAT and INT as RE2 full-match patterns.
+SQL_FLOAT = r"[\t\n\x{0B}\f\r ]*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?[\t\n\x{0B}\f\r ]*"
+SQL_INT = r"[\t\n\x{0B}\f\r ]*[+-]?[0-9]+[\t\n\x{0B}\f\r ]*"

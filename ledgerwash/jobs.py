@@ -377,3 +377,94 @@ def run_log(spark: SparkSession, root: str, run_ts: dt.datetime = RUN_TS, exec_t
 def failure_notices(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
     return FR.failure_notices(_file_verdicts(t), t.feeds, t.erp_clients)
+
+
+# ---- payloads --------------------------------------------------------------------------
+
+from .plans import payload_run as PR  # noqa: E402
+from .plans import inline_run as IR  # noqa: E402
+from .plans import schedule_run as SR  # noqa: E402
+from .sources import payloads as SP  # noqa: E402
+
+
+def scan_json_columns(spark: SparkSession, root: str) -> DataFrame:
+    return SP.scan_json_columns(Tables(spark, root).api_requests)
+
+
+def change_date_format(spark: SparkSession, root: str) -> DataFrame:
+    return PR.change_date_format(Tables(spark, root).api_requests)
+
+
+def split_column_date(spark: SparkSession, root: str) -> DataFrame:
+    return PR.split_column_date(Tables(spark, root).api_requests)
+
+
+def check_date(spark: SparkSession, root: str, ruleset: str = FX_RULESET) -> DataFrame:
+    t = Tables(spark, root)
+    return PR.check_date(t.api_requests, t.rulesets, t.ruleset_columns, ruleset)
+
+
+def resolve_codes(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return PR.resolve_codes(t.api_requests, t.dest_types)
+
+
+def resolve_feed_fallback(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return PR.resolve_feed_fallback(t.api_requests, t.dest_types, t.feeds)
+
+
+def output_name(spark: SparkSession, root: str, run_ts: dt.datetime = RUN_TS) -> DataFrame:
+    return PR.output_name(Tables(spark, root).api_requests, run_ts)
+
+
+def run_payloads(spark: SparkSession, root: str, run_ts: dt.datetime = RUN_TS) -> DataFrame:
+    t = Tables(spark, root)
+    return PR.run_payloads(t.api_requests, t.dest_types, t.feeds, t.column_maps, t.rulesets, t.ruleset_columns, t.transform_rules, run_ts)
+
+
+# ---- inline and scheduled runs ---------------------------------------------------------
+
+def run_inline(spark: SparkSession, root: str) -> DataFrame:
+    return IR.run_inline(Tables(spark, root).gl_balances)
+
+
+def write_tsv(spark: SparkSession, root: str) -> DataFrame:
+    return IR.write_tsv(IR.run_inline(Tables(spark, root).gl_balances))
+
+
+def scheduled_runs(spark: SparkSession, root: str, as_of: dt.date = AS_OF) -> DataFrame:
+    t = Tables(spark, root)
+    return SR.scheduled_runs(_file_verdicts(t), t.schedules, t.feeds, as_of)
+
+
+def scan_inferred(spark: SparkSession, root: str) -> DataFrame:
+    return D.scan_inferred(Tables(spark, root).extract_lines)
+
+
+# ---- streams ---------------------------------------------------------------------------
+
+from .session import run_folder  # noqa: E402
+from .streaming import ingest as ST  # noqa: E402
+
+
+def _catalog(t: Tables) -> dict[str, DataFrame]:
+    return {n: getattr(t, n) for n in ("feeds", "erp_clients", "dest_types", "column_maps", "rulesets", "ruleset_columns", "transform_rules")}
+
+
+def ingest_new_files(spark: SparkSession, root: str, run_ts: dt.datetime = RUN_TS) -> DataFrame:
+    t = Tables(spark, root)
+    stream = ST.stream_table(spark, root, "extract_lines.parquet", t.extract_lines.schema)
+    return ST.ingest_new_files(stream, _catalog(t), run_folder(spark, "ingest_new_files"), run_ts)
+
+
+def ingest_payload_stream(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    stream = ST.stream_table(spark, root, "api_requests.parquet", t.api_requests.schema)
+    return ST.ingest_payload_stream(stream, _catalog(t), run_folder(spark, "ingest_payload_stream"))
+
+
+def runs_stream_counts(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    stream = ST.stream_table(spark, root, "etl_runs.parquet", t.etl_runs.schema)
+    return ST.runs_stream_counts(stream, run_folder(spark, "runs_stream_counts"))

@@ -164,3 +164,25 @@ def literal_spec(key, checks, steps) -> RulesetSpec:
     cs = tuple(ColumnCheck(n, t.lower(), int(length), bool(req), i) for i, (n, t, length, req) in enumerate(checks, 1))
     ss = tuple(RuleStep(i, c, r) for i, (c, r) in enumerate(steps, 1))
     return RulesetSpec(0, tuple(key), cs, ss)
+
+
+# ---- reference SQL (DuckDB), used as test oracles --------------------------------------
+
+FIRST_PER_KEY_SQL = """
+SELECT ruleset_id, column_name,
+       arg_min(rule_schema_id, (ordinal, rule_schema_id)) AS rule_schema_id,
+       arg_min(column_type, (ordinal, rule_schema_id)) AS column_type,
+       arg_min(column_length, (ordinal, rule_schema_id)) AS column_length,
+       arg_min(required, (ordinal, rule_schema_id)) AS required
+FROM ruleset_columns GROUP BY ruleset_id, column_name
+"""
+
+EXPAND_RULE_LISTS_SQL = """
+WITH t AS (
+  SELECT rule_schema_id, list_filter(list_transform(string_split(coalesce(rules, ''), ','), lambda x: trim(x)), lambda x: x <> '') AS toks
+  FROM ruleset_columns),
+u AS (SELECT rule_schema_id, unnest(toks) AS tok, unnest(generate_series(1, len(toks))) AS position FROM t WHERE len(toks) > 0)
+SELECT u.rule_schema_id, CAST(u.position AS INTEGER) AS position, TRY_CAST(u.tok AS BIGINT) AS rule_id, r.rule_name,
+       r.rule_name IS NOT NULL AS known
+FROM u LEFT JOIN transform_rules r ON r.rule_id = TRY_CAST(u.tok AS BIGINT)
+"""

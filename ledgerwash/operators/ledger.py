@@ -199,55 +199,89 @@ class Layered:
     added: list[str] = field(default_factory=list)
 
 
-def layer_rules(df: DataFrame, spec: RulesetSpec, columns: list[str]) -> Layered:
-    """Apply ``spec.steps`` one select per step, tracking each column's kind.
+def _step_expr(kinds: dict[str, int], out: Layered, col: str, rule: str, idx: int):
+    """The select entries for one step, updating the tracked kinds; None drops the column."""
+    kind = kinds.get(col, R.REMOVED)
+    new_kind, fails = R.next_kind(kind, rule)
+    c = q(col)
+    extra: dict[str, Column] = {}
+    expr: Column | None = c
+    if fails:
+        out.static_fails.append(idx)
+        if kind != R.REMOVED:
+            expr = F.lit(None).cast("double" if kind == R.DOUBLE else "string")
+        else:
+            expr = None
+    elif rule == "remove_column":
+        expr = None
+    elif rule == "make_to_decimal":
+        if kind == R.TEXT:
+            extra[f"_f{idx}"] = R.decimal_failed(c)
+            expr = R.decimal_value(c)
+            out.value_flags.append(idx)
+    elif kind == R.DOUBLE:
+        if rule == "empty_to_zero":
+            expr = F.coalesce(c, F.lit(0.0))
+        elif rule == "change_date_format":
+            expr = R.change_date_format(R.double_as_text(c))
+            new_kind = R.TEXT
+        else:
+            expr = R.TEXT_RULES[rule](R.double_as_text(c))
+    elif rule == "split_column_date":
+        m, d, y = R.split_date_parts(c)
+        extra.update({"month": m, "day": d, "year": y})
+        for e in ("month", "day", "year"):
+            if e not in kinds:
+                out.added.append(e)
+            kinds[e] = R.TEXT
+    elif rule == "empty_to_zero":
+        expr = R.empty_to_zero(c)
+    elif rule == "change_date_format":
+        expr = R.change_date_format(c)
+    else:
+        expr = R.TEXT_RULES[rule](c)
+    if col in kinds:
+        kinds[col] = new_kind
+    return expr, extra
+
 
-    A step fails for every file when its column is absent or was removed, when
-    its rule is unknown, or when it needs text and the column is double; such
-    a step nulls the column.  ``make_to_decimal`` adds a flag ``_f<idx>`` that
-    is true on rows whose value it cannot read.
+def layer_rules(df: DataFrame, spec: RulesetSpec, columns: list[str]) -> Layered:
+    """Apply ``spec.steps`` in layers: layer k holds the k-th rule of every column.
+
+    Columns' rule lists are independent, so one select per layer keeps the
+    plan as deep as the longest list, not as the number of steps.  A step
+    fails for every file when its column is absent or was removed, when its
+    rule is unknown, or when it needs text and the column is double; such a
+    step nulls the column.  ``make_to_decimal`` adds a flag ``_f<idx>`` that is
+    true on rows whose value it cannot read.
     """
-    kinds = {c: R.TEXT for c in columns}
+    kinds = {c: R.TEXT for c in columns if c in df.columns}
     out = Layered(df, kinds=kinds)
+    per_col: dict[str, list] = {}
     for st in spec.steps:
-        col, rule, idx = st.column, st.rule, st.idx
-        kind = kinds.get(col, R.REMOVED)
-        new_kind, fails = R.next_kind(kind, rule)
+        per_col.setdefault(st.column, []).append(st)
+    depth = max((len(v) for v in per_col.values()), default=0)
+    for k in range(depth):
         d = out.df
-        if fails:
-            out.static_fails.append(idx)
-            if kind != R.REMOVED:
-                d = d.withColumn(col, F.lit(None).cast("double" if kind == R.DOUBLE else "string"))
-        elif rule == "remove_column":
-            d = d.drop(col)
-        elif rule == "make_to_decimal":
-            if kind == R.TEXT:
-                d = d.withColumn(f"_f{idx}", R.decimal_failed(q(col))).withColumn(col, R.decimal_value(q(col)))
-                out.value_flags.append(idx)
-        elif kind == R.DOUBLE:
-            if rule == "empty_to_zero":
-                d = d.withColumn(col, F.coalesce(q(col), F.lit(0.0)))
-            elif rule == "change_date_format":
-                d = d.withColumn(col, R.change_date_format(R.double_as_text(q(col))))
-                new_kind = R.TEXT
-            else:
-                d = d.withColumn(col, R.TEXT_RULES[rule](R.double_as_text(q(col))))
-        elif rule == "split_column_date":
-            m, dd, y = R.split_date_parts(q(col))
-            d = d.withColumn("month", m).withColumn("day", dd).withColumn("year", y)
-            for extra in ("month", "day", "year"):
-                if extra not in kinds:
-                    out.added.append(extra)
-                kinds[extra] = R.TEXT
-        elif rule == "empty_to_zero":
-            d = d.withColumn(col, R.empty_to_zero(q(col)))
-        elif rule == "change_date_format":
-            d = d.withColumn(col, R.change_date_format(q(col)))
-        else:
-            d = d.withColumn(col, R.TEXT_RULES[rule](q(col)))
-        if kind != R.REMOVED or col in kinds:
-            kinds[col] = new_kind
-        out.df = d
+        exprs: dict[str, Column | None] = {}
+        extras: dict[str, Column] = {}
+        for col, steps in per_col.items():
+            if k < len(steps):
+                st = steps[k]
+                e, extra = _step_expr(kinds, out, col, st.rule, st.idx)
+                if col in d.columns:
+                    exprs[col] = e
+                extras.update(extra)
+        sel = []
+        for name in d.columns:
+            if name in exprs:
+                if exprs[name] is not None:
+                    sel.append(exprs[name].alias(name))
+            elif name not in extras:
+                sel.append(q(name))
+        sel += [v.alias(n) for n, v in extras.items()]
+        out.df = d.select(*sel)
+    out.static_fails.sort()
     return out
 
 
@@ -304,3 +338,115 @@ def remove_column(gl: DataFrame, column: str = "costcenter") -> DataFrame:
 
 def regex_rule(gl: DataFrame, pattern: str, column: str = "account") -> DataFrame:
     return gl.select(FILE, "line_no", R.remove_matches(q(column), pattern).alias("value"))
+
+
+# ---- reference SQL (DuckDB), used as test oracles --------------------------------------
+
+_GL_CELLS = ", ".join(GL_COLUMNS)
+
+# The ruleset's checks, first row per column name, and the cells in long form.
+_SPEC_CTE = """
+WITH r AS (SELECT min(ruleset_id) AS id FROM rulesets WHERE ruleset_name = 'GLBALS standard'),
+c AS (SELECT column_name,
+             arg_min(lower(column_type), (ordinal, rule_schema_id)) AS column_type,
+             arg_min(column_length, (ordinal, rule_schema_id)) AS column_length,
+             arg_min(required, (ordinal, rule_schema_id)) AS required
+      FROM ruleset_columns WHERE ruleset_id = (SELECT id FROM r) GROUP BY column_name),
+d AS (SELECT coalesce(max(column_length), 0) > 0 AS on_ FROM c WHERE column_name = 'ccy1'),
+u AS (SELECT file_name, line_no, column_name, value
+      FROM gl_balances UNPIVOT INCLUDE NULLS (value FOR column_name IN ({cells}))),
+v AS (SELECT u.*, CASE WHEN u.column_name = 'ccy1' AND (SELECT on_ FROM d) THEN coalesce(u.value, 'USD') ELSE u.value END AS dvalue
+      FROM u)
+""".format(cells=_GL_CELLS)
+
+CHECK_REQUIRED_SQL = _SPEC_CTE + """
+SELECT v.file_name, v.column_name,
+       count(*) FILTER (WHERE v.value IS NULL OR length(v.value) = 0) AS violations,
+       count(*) FILTER (WHERE v.value IS NULL OR length(v.value) = 0) > 0 AS fails
+FROM v JOIN c USING (column_name) WHERE c.required = 1 GROUP BY v.file_name, v.column_name
+"""
+
+CHECK_LENGTH_SQL = _SPEC_CTE + """
+SELECT v.file_name, v.column_name, CAST(c.column_length AS INTEGER) AS column_length,
+       count(*) FILTER (WHERE length(regexp_replace(v.dvalue, '^{ws}+|{ws}+$', '', 'g')) > c.column_length) AS violations,
+       count(*) FILTER (WHERE length(regexp_replace(v.dvalue, '^{ws}+|{ws}+$', '', 'g')) > c.column_length) > 0 AS fails
+FROM v JOIN c USING (column_name) WHERE c.column_length > 0 GROUP BY v.file_name, v.column_name, c.column_length
+""".format(ws=P.SQL_WS)
+
+CHECK_CURRENCY_SQL = _SPEC_CTE + """
+SELECT v.file_name, v.column_name,
+       count(*) FILTER (WHERE v.dvalue IS NOT NULL AND NOT regexp_full_match(translate(v.dvalue, '-,', ''), '{f}')) AS violations,
+       count(*) FILTER (WHERE v.dvalue IS NOT NULL AND NOT regexp_full_match(translate(v.dvalue, '-,', ''), '{f}')) > 0 AS fails
+FROM v JOIN c USING (column_name) WHERE c.column_type = 'currency' GROUP BY v.file_name, v.column_name
+""".format(f=P.SQL_FLOAT)
+
+_NUMERIC_BAD = (
+    "CASE WHEN v.dvalue IS NULL THEN c.required = 1 "
+    "ELSE NOT (regexp_full_match(v.dvalue, '{i}') AND TRY_CAST(trim(v.dvalue, chr(9) || chr(10) || chr(11) || chr(12) || chr(13) || ' ') AS BIGINT) IS NOT NULL) END"
+).format(i=P.SQL_INT)
+
+CHECK_NUMERIC_SQL = _SPEC_CTE + f"""
+SELECT v.file_name, v.column_name,
+       count(*) FILTER (WHERE {_NUMERIC_BAD}) AS violations,
+       count(*) FILTER (WHERE {_NUMERIC_BAD}) > 0 AS fails
+FROM v JOIN c USING (column_name) WHERE c.column_type = 'numeric' GROUP BY v.file_name, v.column_name
+"""
+
+CHECK_UNIQUE_SQL = """
+WITH k AS (SELECT file_name, count(*) AS n FROM gl_balances GROUP BY file_name, companycode, account, ledger)
+SELECT file_name, sum(n) AS rows, count(*) AS distinct_keys, sum(n) > count(*) AS fails FROM k GROUP BY file_name
+"""
+
+DEFAULT_CURRENCY_SQL = _SPEC_CTE + """
+SELECT file_name, line_no, CASE WHEN (SELECT on_ FROM d) THEN coalesce(ccy1, 'USD') ELSE ccy1 END AS ccy1 FROM gl_balances
+"""
+
+REMOVE_DUPLICATES_SQL = f"SELECT file_name, min(line_no) AS line_no FROM gl_balances GROUP BY file_name, {_GL_CELLS}"
+
+ADD_LEADING_ZEROS_SQL = """
+SELECT file_name, line_no, CASE WHEN length(account) >= 10 THEN account ELSE lpad(account, 10, '0') END AS value FROM gl_balances
+"""
+
+CHANGE_FOUR_DIGIT_CURRENCY_TO_THREE_SQL = """
+SELECT file_name, line_no,
+       CASE WHEN length(ccy1) > 3 THEN substr(ccy1, 1, 2) || substr(ccy1, 4, 1)
+            WHEN length(ccy1) < 3 THEN ccy1 || 'Z' ELSE ccy1 END AS value
+FROM gl_balances
+"""
+
+EMPTY_TO_ZERO_SQL = "SELECT file_name, line_no, coalesce(ccy1amt, '0.00') AS value FROM gl_balances"
+
+REPLACE_VALUES_SQL = "SELECT file_name, line_no, replace(ccy1amt, '-', '') AS value FROM gl_balances"
+
+REMOVE_LEADING_ZERO_SQL = "SELECT file_name, line_no, regexp_replace(period, '^0+', '') AS value FROM gl_balances"
+
+CHANGE_TO_LOWERCASE_SQL = "SELECT file_name, line_no, lower(profitcenter) AS value FROM gl_balances"
+
+CHANGE_TO_UPPERCASE_SQL = "SELECT file_name, line_no, upper(ledger) AS value FROM gl_balances"
+
+REMOVE_LEADING_SPACE_SQL = f"SELECT file_name, line_no, regexp_replace(accountdescription, '^{P.SQL_WS}+', '') AS value FROM gl_balances"
+
+REMOVE_TRAILING_SPACE_SQL = f"SELECT file_name, line_no, regexp_replace(account, '{P.SQL_WS}+$', '') AS value FROM gl_balances"
+
+REMOVE_WHITESPACE_BETWEEN_SQL = f"""
+SELECT file_name, line_no, trim(regexp_replace(accountdescription, '{P.SQL_WS}+', ' ', 'g')) AS value FROM gl_balances
+"""
+
+REMOVE_SPECIAL_CHARACTERS_SQL = f"""
+SELECT file_name, line_no, regexp_replace(accountdescription, '[^\\pL\\p{{Nd}}_{P.SQL_WS[1:-1]}]+', ' ', 'g') AS value FROM gl_balances
+"""
+
+MAKE_TO_DECIMAL_SQL = f"""
+SELECT file_name, line_no,
+       CASE WHEN regexp_full_match(ccy2amt, '{P.SQL_FLOAT}')
+            THEN TRY_CAST(trim(ccy2amt, chr(9) || chr(10) || chr(11) || chr(12) || chr(13) || ' ') AS DOUBLE) END AS value,
+       ccy2amt IS NOT NULL AND NOT regexp_full_match(ccy2amt, '{P.SQL_FLOAT}') AS failed
+FROM gl_balances
+"""
+
+REMOVE_COLUMN_SQL = "SELECT * EXCLUDE (costcenter) FROM gl_balances"
+
+REGEX_RULE_SQL = """
+SELECT file_name, line_no, regexp_replace(account, (SELECT min_by(regexp, rule_id) FROM transform_rules
+       WHERE rule_name = 'digits_only' AND regexp IS NOT NULL), '', 'g') AS value FROM gl_balances
+"""

@@ -223,3 +223,11 @@ def check_string(routed: DataFrame, feeds: DataFrame, column_maps: DataFrame, ru
         .select("settings_id", "column_name", F.col("_m").isNull().alias("fails"))
     )
     return routed.join(F.broadcast(per_feed), "settings_id", "inner").select(*FILE_KEY, "column_name", "fails")
+
+
+# ---- reference SQL (DuckDB), used as test oracles --------------------------------------
+
+BLANK_COLUMNS_SQL = """
+SELECT m.settings_id, m.dest_column, m.ordinal FROM column_maps m
+WHERE m.source_column = '[BLANK]' AND m.settings_id IN (SELECT settings_id FROM feeds)
+"""

@@ -73,3 +73,42 @@ def store_snapshot(df: DataFrame, table_root: str, version: str) -> str:
     path = f"{table_root.rstrip('/')}/v={version}"
     df.write.mode("errorifexists").parquet(path)
     return path
+
+
+# ---- reference SQL (DuckDB), used as test oracles --------------------------------------
+
+PREFIX_CONFLICTS_SQL = """
+SELECT a.settings_id AS settings_a, b.settings_id AS settings_b, a.file_name_start AS prefix_a, b.file_name_start AS prefix_b
+FROM feeds a JOIN feeds b ON a.client_id = b.client_id AND a.tool_id = b.tool_id AND a.dest_file_id = b.dest_file_id
+WHERE a.settings_id < b.settings_id
+  AND (starts_with(a.file_name_start, b.file_name_start) OR starts_with(b.file_name_start, a.file_name_start))
+"""
+
+UNREFERENCED_ROWS_SQL = """
+SELECT t.dest_file_id, count(r.ruleset_id) AS rulesets, count(r.ruleset_id) = 0 AS deletable
+FROM dest_types t LEFT JOIN rulesets r ON r.dest_file_id = t.dest_file_id
+GROUP BY t.dest_file_id
+"""
+
+NAME_COLLISIONS_SQL = """
+SELECT a.client_id, b.client_id AS other_id, a.client_name
+FROM erp_clients a JOIN erp_clients b ON a.client_name = b.client_name AND a.client_id <> b.client_id
+"""
+
+DIFF_ASSIGNMENTS_SQL = """
+(SELECT client_id, dest_file_id, 'add' AS change FROM
+   (SELECT client_id, dest_file_id FROM schedules EXCEPT SELECT client_id, dest_file_id FROM feeds))
+UNION ALL
+(SELECT client_id, dest_file_id, 'remove' FROM
+   (SELECT client_id, dest_file_id FROM feeds EXCEPT SELECT client_id, dest_file_id FROM schedules))
+"""
+
+REPLACE_BY_KEY_SQL = """
+WITH t AS (SELECT min(ruleset_id) AS id FROM rulesets WHERE ruleset_name = 'GLBALS lenient'),
+     s AS (SELECT min(ruleset_id) AS id FROM rulesets WHERE ruleset_name = 'GLBALS standard')
+SELECT ruleset_id, column_name, column_type, column_length, required, rules, ordinal
+FROM ruleset_columns WHERE ruleset_id <> (SELECT id FROM t)
+UNION ALL
+SELECT (SELECT id FROM t), column_name, column_type, column_length, required, rules, ordinal
+FROM ruleset_columns WHERE ruleset_id = (SELECT id FROM s)
+"""

@@ -252,3 +252,114 @@ def run_events(runs: DataFrame, clients: DataFrame, types: DataFrame, project: s
         {"ignoreNullFields": "false"},
     )
     return j.select("etl_id", event.alias("event"))
+
+
+# ---- reference SQL (DuckDB) for the default parameters, used as test oracles ----------
+
+RUNS_BY_TYPE_SQL = """
+SELECT t.dest_short, count(*) AS runs
+FROM etl_runs r JOIN dest_types t ON r.dest_file_id = t.dest_file_id
+GROUP BY t.dest_short
+"""
+
+RUNS_BY_CLIENT_SQL = """
+SELECT c.client_short, count(*) AS runs
+FROM etl_runs r JOIN erp_clients c ON r.client_id = c.client_id
+GROUP BY c.client_short
+"""
+
+RUNS_BY_STATUS_SQL = """
+SELECT status, CASE WHEN status = 200 THEN 'Success' ELSE 'Fail' END AS label, count(*) AS runs
+FROM etl_runs GROUP BY status
+"""
+
+RUNS_BY_EXEC_TYPE_SQL = "SELECT exec_type, count(*) AS runs FROM etl_runs GROUP BY exec_type"
+
+RUN_TOTALS_SQL = """
+SELECT (SELECT count(*) FROM erp_clients) AS clients,
+       (SELECT count(*) FROM dest_types) AS dest_types,
+       (SELECT count(*) FROM schedules) AS schedules,
+       (SELECT count(*) FROM etl_runs WHERE status = 200) AS runs_ok,
+       (SELECT count(*) FROM etl_runs WHERE status = 400) AS runs_failed
+"""
+
+FEED_FAILURE_RATES_SQL = """
+SELECT settings_id,
+       CAST(date_trunc('month', CAST(entry_date AT TIME ZONE 'UTC' AS DATE)) AS DATE) AS month,
+       count(*) AS runs,
+       count(*) FILTER (WHERE status <> 200) AS failed,
+       CAST(count(*) FILTER (WHERE status <> 200) AS DOUBLE) / count(*) AS fail_share
+FROM etl_runs WHERE settings_id IS NOT NULL
+GROUP BY 1, 2
+"""
+
+LATEST_ROW_SQL = """
+SELECT client_id, max(etl_id) AS etl_id, arg_max(status, etl_id) AS status, arg_max(entry_date, etl_id) AS entry_date
+FROM etl_runs GROUP BY client_id
+"""
+
+MIS_DASHBOARD_SQL = """
+SELECT 'type' AS chart, t.dest_short AS label, CAST(NULL AS INTEGER) AS status, count(*) AS runs
+FROM etl_runs r JOIN dest_types t USING (dest_file_id) GROUP BY t.dest_short
+UNION ALL
+SELECT 'client', c.client_short, NULL, count(*) FROM etl_runs r JOIN erp_clients c USING (client_id) GROUP BY c.client_short
+UNION ALL
+SELECT 'status', CASE WHEN status = 200 THEN 'Success' ELSE 'Fail' END, status, count(*) FROM etl_runs GROUP BY status
+UNION ALL
+SELECT 'exec_type', exec_type, NULL, count(*) FROM etl_runs GROUP BY exec_type
+"""
+
+ENRICH_WITH_NAMES_SQL = """
+SELECT f.settings_id, c.client_name, t.dest_file_name, r.ruleset_name, f.file_name_start
+FROM feeds f JOIN erp_clients c USING (client_id) JOIN dest_types t USING (dest_file_id) JOIN rulesets r USING (ruleset_id)
+"""
+
+ACTIVE_FEEDS_SQL = """
+SELECT s.scheduler_id, f.settings_id, s.client_id
+FROM schedules s JOIN feeds f ON f.settings_id = TRY_CAST(trim(s.file_name_start) AS BIGINT)
+WHERE s.active = 'Y' AND s.date_from IS NOT NULL
+  AND regexp_full_match(trim(s.file_name_start), '[+-]?[0-9]+')
+  AND CAST(s.date_from AT TIME ZONE 'UTC' AS DATE) <= DATE '2020-06-30'
+"""
+
+LINKED_ENTITIES_SQL = """
+SELECT DISTINCT client_id, 'erp' AS kind, erp_id AS ref_id FROM feeds WHERE client_id IN (SELECT client_id FROM erp_clients)
+UNION
+SELECT DISTINCT client_id, 'tool', tool_id FROM feeds WHERE client_id IN (SELECT client_id FROM erp_clients)
+"""
+
+_FOLD = "translate({}, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz')"
+
+SEARCH_JOINED_SQL = f"""
+SELECT f.settings_id, c.client_name, t.dest_file_name, f.file_name_start
+FROM feeds f LEFT JOIN erp_clients c USING (client_id) LEFT JOIN dest_types t USING (dest_file_id)
+WHERE coalesce(contains({_FOLD.format('f.file_name_start')}, 'gl'), false)
+   OR coalesce(contains({_FOLD.format('c.client_name')}, 'gl'), false)
+   OR coalesce(contains({_FOLD.format('c.client_short')}, 'gl'), false)
+   OR coalesce(contains({_FOLD.format('t.dest_file_name')}, 'gl'), false)
+"""
+
+SEARCH_COLUMNS_SQL = f"""
+SELECT client_id, client_name, client_short FROM erp_clients
+WHERE coalesce(contains({_FOLD.format('client_name')}, 'metals'), false)
+   OR coalesce(contains({_FOLD.format('client_short')}, 'metals'), false)
+   OR coalesce(contains({_FOLD.format('client_email')}, 'metals'), false)
+"""
+
+FILTER_BY_KEYS_SQL = """
+SELECT settings_id, erp_id, file_name_start, column_delimiter FROM feeds
+WHERE client_id = 4 AND tool_id = 1 AND dest_file_id = 2
+"""
+
+CONFIGURED_OPTIONS_SQL = """
+SELECT DISTINCT f.client_id, f.erp_id, f.dest_file_id, t.dest_short
+FROM feeds f JOIN dest_types t USING (dest_file_id)
+"""
+
+SORTED_PAGE_SQL = """
+WITH c AS (SELECT count(*) AS n, CAST(ceil(count(*) / 20.0) AS BIGINT) AS pages FROM etl_runs),
+     p AS (SELECT CASE WHEN 2 < 1 OR 2 > pages THEN pages ELSE 2 END AS pg FROM c),
+     r AS (SELECT etl_id, status, rec_file_name, row_number() OVER (ORDER BY etl_id DESC) AS rn FROM etl_runs)
+SELECT CAST(rn - (pg - 1) * 20 AS INTEGER) AS position, etl_id, status, rec_file_name
+FROM r, p WHERE rn > (pg - 1) * 20 AND rn <= pg * 20
+"""

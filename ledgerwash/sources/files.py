@@ -155,3 +155,51 @@ def redelivered_files(lines: DataFrame) -> DataFrame:
     return confirmed.filter(F.col("_same") == F.col("_n")).select(
         *FILE_KEY, "original_file_name", "original_arrived_at"
     )
+
+
+# ---- reference SQL (DuckDB), used as test oracles --------------------------------------
+
+PARSE_FILE_NAME_SQL = """
+WITH n AS (SELECT DISTINCT file_name FROM extract_lines),
+s AS (SELECT file_name, string_split(regexp_replace(file_name, '\\.[^.]*$', ''), '_') AS t FROM n)
+SELECT file_name, t[1] AS file_type, t[2] AS system, t[3] AS config, t[4] AS stamp FROM s
+"""
+
+LATE_ARRIVALS_SQL = """
+WITH f AS (SELECT DISTINCT folder, file_name, arrived_at FROM extract_lines),
+s AS (SELECT *, string_split(regexp_replace(file_name, '\\.[^.]*$', ''), '_')[4] AS stamp FROM f),
+t AS (SELECT *, CASE WHEN regexp_full_match(stamp, '[0-9]{14}') THEN try_strptime(stamp, '%Y%m%d%H%M%S') END AS name_time FROM s)
+SELECT folder, file_name, arrived_at,
+       (epoch_us(arrived_at) - epoch_us(name_time)) / 3600000000.0 AS lag_hours
+FROM t WHERE name_time IS NOT NULL AND (epoch_us(arrived_at) - epoch_us(name_time)) / 3600000000.0 > 24
+"""
+
+DISCOVER_FILES_SQL = """
+WITH f AS (SELECT DISTINCT folder, file_name, arrived_at FROM extract_lines),
+s AS (SELECT fd.settings_id, 'inbound/' || c.client_short AS folder, fd.file_name_start, fd.file_name_format
+      FROM feeds fd JOIN erp_clients c USING (client_id))
+SELECT s.settings_id, f.folder, f.file_name, f.arrived_at
+FROM f JOIN s ON f.folder = s.folder
+WHERE starts_with(f.file_name, s.file_name_start) AND suffix(f.file_name, '.' || s.file_name_format)
+"""
+
+ROUTE_FILES_SQL = """
+WITH f AS (SELECT DISTINCT folder, file_name, arrived_at FROM extract_lines),
+s AS (SELECT fd.settings_id, 'inbound/' || c.client_short AS folder, fd.file_name_start, fd.file_name_format
+      FROM feeds fd JOIN erp_clients c USING (client_id)),
+m AS (SELECT f.folder, f.file_name, f.arrived_at, count(*) AS matches, min(s.settings_id) AS sid
+      FROM f JOIN s ON f.folder = s.folder
+      WHERE starts_with(f.file_name, s.file_name_start) AND suffix(f.file_name, '.' || s.file_name_format)
+      GROUP BY ALL)
+SELECT f.folder, f.file_name, f.arrived_at, coalesce(m.matches, 0) AS matches,
+       CASE WHEN m.matches = 1 THEN m.sid END AS settings_id,
+       CAST(CASE WHEN m.matches = 1 THEN NULL ELSE 401 END AS INTEGER) AS status
+FROM f LEFT JOIN m USING (folder, file_name, arrived_at)
+"""
+
+DISCOVER_HEADERS_SQL = """
+WITH h AS (SELECT folder, file_name, arrived_at, regexp_extract(min_by(line_text, line_no), '^[^\\r\\n]*') AS t
+           FROM extract_lines GROUP BY ALL),
+p AS (SELECT folder, file_name, arrived_at, string_split(t, chr(9)) AS names FROM h)
+SELECT folder, file_name, arrived_at, CAST(generate_subscripts(names, 1) AS INTEGER) AS position, unnest(names) AS column_name FROM p
+"""
