@@ -74,7 +74,7 @@ def unit_facts(bound: DataFrame, unit: list[str]) -> DataFrame:
 def decide(v: DataFrame) -> DataFrame:
     """Status and message from a unit's facts and its feed spec."""
     rows = F.coalesce("rows", F.lit(0)).cast("bigint")
-    uniq = rows > F.coalesce("distinct_keys", F.lit(0))
+    uniq = F.col("key_pos").isNotNull() & (rows > F.coalesce("distinct_keys", F.lit(0)))
     errs = error_entries(F.coalesce("checks", F.array().cast("array<struct<ci:int,pos:int,kind:string,n:int,req:boolean,key:string,msg:string>>")),
                          F.coalesce("failing", F.array().cast("array<int>")), uniq)
     v = v.withColumn("errors", errs).withColumn("fail_step", F.least("static_fail", "dyn_fail"))
@@ -104,7 +104,7 @@ def file_verdicts(lines: DataFrame, feeds: DataFrame, clients: DataFrame, spec:
     bound = bind_records(data, spec, how="left")
     facts = unit_facts(bound, list(FILE_KEY))
     v = route.join(facts, list(FILE_KEY), "left").join(
-        F.broadcast(spec.select("settings_id", "checks", "static_fail", "step_messages")), "settings_id", "left"
+        F.broadcast(spec.select("settings_id", "checks", "key_pos", "static_fail", "step_messages")), "settings_id", "left"
     )
     return decide(v)
 

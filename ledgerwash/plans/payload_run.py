@@ -89,7 +89,7 @@ def request_verdicts(requests: DataFrame, types: DataFrame, feeds: DataFrame, sp
     bound = bind_records(recs.select("request_id", "settings_id", "header", "fields"), spec, how="inner")
     facts = unit_facts(bound, ["request_id"])
     v = base.join(facts, "request_id", "left").join(
-        F.broadcast(spec.select("settings_id", "checks", "static_fail", "step_messages")), "settings_id", "left"
+        F.broadcast(spec.select("settings_id", "checks", "key_pos", "static_fail", "step_messages")), "settings_id", "left"
     )
     v = decide(v.withColumn("configured", F.col("configured") & F.col("valid")).withColumn("_cfg_ok", F.col("configured")))
     status = (
