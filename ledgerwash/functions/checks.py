@@ -69,3 +69,37 @@ def type_message(column: Column, column_type: Column) -> Column:
         .when(t == "numeric", F.concat(F.lit("Invalid type for "), column, F.lit(" expected integer.")))
         .when(t == "date", F.concat(F.lit("Invalid format for "), column, F.lit(" expected MM/DD/YYYY.")))
     )
+
+
+# ---- the same checks as Spark SQL text ----------------------------------------------------
+
+from .rules import parse_mdy_sql, sql_str  # noqa: E402
+
+
+def required_sql(x: str) -> str:
+    return f"({x} IS NULL OR length({x}) = 0)"
+
+
+def length_sql(x: str, limit: str) -> str:
+    return f"coalesce(length(regexp_replace({x}, {sql_str(P.STRIP)}, '')) > {limit}, false)"
+
+
+def currency_sql(x: str) -> str:
+    return f"({x} IS NOT NULL AND NOT coalesce(translate({x}, '-,', '') RLIKE {sql_str(P.FLOAT)}, false))"
+
+
+def numeric_sql(x: str, required: str) -> str:
+    ok = f"({x} RLIKE {sql_str(P.INT)} AND try_cast({x} AS BIGINT) IS NOT NULL)"
+    return f"(CASE WHEN {x} IS NULL THEN CAST({required} AS BOOLEAN) ELSE NOT coalesce({ok}, false) END)"
+
+
+def date_sql(x: str) -> str:
+    return f"({x} IS NOT NULL AND {parse_mdy_sql(x)} IS NULL)"
+
+
+def type_sql(x: str, column_type: str, required: str) -> str:
+    t = f"lower({column_type})"
+    return (
+        f"(CASE {t} WHEN 'currency' THEN {currency_sql(x)} WHEN 'numeric' THEN {numeric_sql(x, required)} "
+        f"WHEN 'date' THEN {date_sql(x)} ELSE false END)"
+    )

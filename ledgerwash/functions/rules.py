@@ -164,68 +164,104 @@ def double_as_text(d: Column) -> Column:
     return d.cast("string")
 
 
-def _text_case(rule: Column, s: Column) -> Column:
-    expr = None
-    for name, fn in TEXT_RULES.items():
-        expr = F.when(rule == name, fn(s)) if expr is None else expr.when(rule == name, fn(s))
-    return (
-        expr.when(rule == "empty_to_zero", empty_to_zero(s))
-        .when(rule == "change_date_format", change_date_format(s))
-        .otherwise(s)
-    )
+# ---- the same rules as Spark SQL text ----------------------------------------------------
+# Composite expressions (a whole rule list, all checks of a record) are built as
+# SQL text and parsed once, which is far cheaper than assembling them call by call.
+
+def sql_str(s: str) -> str:
+    """A Spark SQL string literal for ``s``."""
+    return "'" + s.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def sql_name(name: str) -> str:
+    """A column reference by exact name."""
+    return "`" + name.replace("`", "``") + "`"
+
+
+def sql_in(names) -> str:
+    return ", ".join(sql_str(n) for n in sorted(names))
+
+
+TEXT_RULE_SQL = {
+    "remove_leading_space": lambda x: f"regexp_replace({x}, {sql_str(P.LEADING_SPACE)}, '')",
+    "remove_trailing_space": lambda x: f"regexp_replace({x}, {sql_str(P.TRAILING_SPACE)}, '')",
+    "change_upper_case": lambda x: f"upper({x})",
+    "remove_leading_zero": lambda x: f"regexp_replace({x}, '^0+', '')",
+    "add_leading_zeros": lambda x: f"CASE WHEN length({x}) >= 10 THEN {x} ELSE lpad({x}, 10, '0') END",
+    "remove_whitespace_between": lambda x: f"trim(regexp_replace({x}, {sql_str(P.ANY_SPACE_RUN)}, ' '))",
+    "replace_values": lambda x: f"replace({x}, '-', '')",
+    "change_to_uppercase": lambda x: f"upper({x})",
+    "change_to_lowercase": lambda x: f"lower({x})",
+    "change_four_digit_currency_to_three": lambda x: (
+        f"CASE WHEN length({x}) > 3 THEN concat(substring({x}, 1, 2), substring({x}, 4, 1)) "
+        f"WHEN length({x}) < 3 THEN concat({x}, 'Z') ELSE {x} END"
+    ),
+    "remove_special_characters": lambda x: f"regexp_replace({x}, {sql_str(P.SPECIAL_RUN)}, ' ')",
+}
 
 
-def chain_state(s: Column) -> Column:
-    """Initial state of a value before its rule list: text ``s``."""
-    return F.struct(
-        s.alias("s"),
-        F.lit(None).cast("double").alias("d"),
-        F.lit(TEXT).alias("k"),
-        F.lit(None).cast("int").alias("fail"),
-    )
+def parse_mdy_sql(x: str) -> str:
+    return f"CASE WHEN {x} RLIKE {sql_str(P.MDY)} THEN try_to_date({x}, {sql_str(P.MDY_FORMAT)}) END"
 
 
-def chain_step(acc: Column, step: Column) -> Column:
-    """One rule of a data-driven rule list.
+def change_date_format_sql(x: str) -> str:
+    return f"date_format({parse_mdy_sql(x)}, 'yyyy-MM-dd')"
+
+
+def empty_to_zero_sql(x: str) -> str:
+    return f"coalesce({x}, '0.00')"
+
+
+def decimal_value_sql(x: str) -> str:
+    return f"CASE WHEN {x} RLIKE {sql_str(P.FLOAT)} THEN try_cast({x} AS DOUBLE) END"
 
-    ``acc`` holds the text ``s``, the double ``d``, the kind ``k`` and the
-    first failing step ``fail``; ``step`` is a struct of ``idx`` (the step's
-    global order) and ``rule`` (its name).  Values on which a rule fails
-    become null.
-    """
-    rule, idx = step["rule"], step["idx"]
-    s, d, k, fail = acc["s"], acc["d"], acc["k"], acc["fail"]
-    known = rule.isin(*sorted(KNOWN_RULES))
-    static_fail = (k == REMOVED) | ~known | ((k == DOUBLE) & rule.isin(*sorted(NEEDS_TEXT)))
-    as_text = F.when(k == DOUBLE, double_as_text(d)).otherwise(s)
 
+def decimal_failed_sql(x: str) -> str:
+    return f"({x} IS NOT NULL AND NOT coalesce({x} RLIKE {sql_str(P.FLOAT)}, false))"
+
+
+STEPS_TYPE = "array<struct<idx:int,rule:string>>"
+
+
+def chain_sql(x: str, steps: str) -> str:
+    """SQL folding the rule list ``steps`` (array of struct idx, rule) over text ``x``.
+
+    The state holds the text ``s``, the double ``d``, the kind ``k`` (0 text,
+    1 double, 2 removed) and ``fail``, the first step that failed.  A step
+    fails whatever the value when its column was removed, its rule is unknown,
+    or it needs text and the value is double; ``make_to_decimal`` fails on
+    text it cannot read.  Values on which a rule fails become null.
+    """
+    sf = (
+        f"(acc.k = {REMOVED} OR NOT (st.rule IN ({sql_in(KNOWN_RULES)})) "
+        f"OR (acc.k = {DOUBLE} AND st.rule IN ({sql_in(NEEDS_TEXT)})))"
+    )
+    t = f"(CASE WHEN acc.k = {DOUBLE} THEN CAST(acc.d AS STRING) ELSE acc.s END)"
+    branches = " ".join(f"WHEN {sql_str(n)} THEN {fn(t)}" for n, fn in TEXT_RULE_SQL.items())
+    text_case = (
+        f"CASE st.rule {branches} WHEN 'empty_to_zero' THEN {empty_to_zero_sql(t)} "
+        f"WHEN 'change_date_format' THEN {change_date_format_sql(t)} ELSE {t} END"
+    )
     new_s = (
-        F.when(static_fail, F.lit(None).cast("string"))
-        .when(rule == "remove_column", F.lit(None).cast("string"))
-        .when(rule == "make_to_decimal", F.lit(None).cast("string"))
-        .when((k == DOUBLE) & (rule == "empty_to_zero"), F.lit(None).cast("string"))
-        .otherwise(_text_case(rule, as_text))
+        f"CASE WHEN {sf} THEN CAST(NULL AS STRING) WHEN st.rule IN ('remove_column', 'make_to_decimal') THEN CAST(NULL AS STRING) "
+        f"WHEN acc.k = {DOUBLE} AND st.rule = 'empty_to_zero' THEN CAST(NULL AS STRING) ELSE {text_case} END"
     )
     new_d = (
-        F.when(static_fail, F.lit(None).cast("double"))
-        .when((rule == "make_to_decimal") & (k == DOUBLE), d)
-        .when(rule == "make_to_decimal", decimal_value(s))
-        .when((k == DOUBLE) & (rule == "empty_to_zero"), F.coalesce(d, F.lit(0.0)))
-        .otherwise(F.lit(None).cast("double"))
+        f"CASE WHEN {sf} THEN CAST(NULL AS DOUBLE) WHEN st.rule = 'make_to_decimal' AND acc.k = {DOUBLE} THEN acc.d "
+        f"WHEN st.rule = 'make_to_decimal' THEN {decimal_value_sql('acc.s')} "
+        f"WHEN acc.k = {DOUBLE} AND st.rule = 'empty_to_zero' THEN coalesce(acc.d, CAST(0 AS DOUBLE)) ELSE CAST(NULL AS DOUBLE) END"
     )
     new_k = (
-        F.when(static_fail, k)
-        .when(rule == "remove_column", F.lit(REMOVED))
-        .when(rule == "make_to_decimal", F.lit(DOUBLE))
-        .when((k == DOUBLE) & rule.isin(*sorted(DOUBLE_TO_TEXT_RULES)), F.lit(TEXT))
-        .otherwise(k)
+        f"CASE WHEN {sf} THEN acc.k WHEN st.rule = 'remove_column' THEN {REMOVED} WHEN st.rule = 'make_to_decimal' THEN {DOUBLE} "
+        f"WHEN acc.k = {DOUBLE} AND st.rule IN ({sql_in(DOUBLE_TO_TEXT_RULES)}) THEN {TEXT} ELSE acc.k END"
     )
-    value_fail = (rule == "make_to_decimal") & (k == TEXT) & decimal_failed(s)
-    step_fail = static_fail | value_fail
-    new_fail = F.when(step_fail & fail.isNull(), idx).otherwise(fail)
-    return F.struct(new_s.alias("s"), new_d.alias("d"), new_k.alias("k"), new_fail.alias("fail"))
+    value_fail = f"(st.rule = 'make_to_decimal' AND acc.k = {TEXT} AND {decimal_failed_sql('acc.s')})"
+    new_fail = f"CASE WHEN acc.fail IS NULL AND ({sf} OR {value_fail}) THEN st.idx ELSE acc.fail END"
+    init = f"named_struct('s', {x}, 'd', CAST(NULL AS DOUBLE), 'k', {TEXT}, 'fail', CAST(NULL AS INT))"
+    step = f"named_struct('s', {new_s}, 'd', {new_d}, 'k', {new_k}, 'fail', {new_fail})"
+    return f"aggregate(coalesce({steps}, CAST(array() AS {STEPS_TYPE})), {init}, (acc, st) -> {step})"
 
 
-def apply_chain(s: Column, steps: Column) -> Column:
-    """Run the rule list ``steps`` (array of struct idx, rule) on text ``s``."""
-    return F.aggregate(F.coalesce(steps, F.array().cast("array<struct<idx:int,rule:string>>")), chain_state(s), chain_step)
+def apply_chain(x: str, steps: str) -> Column:
+    """Run the rule list column ``steps`` on the text SQL expression ``x``."""
+    return F.expr(chain_sql(x, steps))

@@ -314,22 +314,21 @@ def redelivered_files(spark: SparkSession, root: str) -> DataFrame:
     return SF.redelivered_files(Tables(spark, root).extract_lines)
 
 
-def _routed(t: Tables) -> DataFrame:
-    """Files routed to exactly one feed, with the feed's delimiter character."""
-    r = SF.route_files(SF.distinct_files(t.extract_lines), t.feeds, t.erp_clients).filter(F.col("settings_id").isNotNull())
-    d = F.broadcast(t.feeds.select("settings_id", D.delimiter_char(F.col("column_delimiter")).alias("delim")))
-    return r.join(d, "settings_id", "inner")
+def _routed_lines(t: Tables) -> DataFrame:
+    """Distinct lines of files routed to exactly one feed, with the feed's delimiter."""
+    return D.routed_lines(t.extract_lines, SF.Routes(t.feeds, t.erp_clients), only_mapped=False)
 
 
 def scan_delimited(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
-    return D.scan_cells(D.numbered_records(t.extract_lines, _routed(t)))
+    return D.scan_cells(D.numbered_records(_routed_lines(t)))
 
 
 def _file_headers(t: Tables) -> DataFrame:
-    recs = D.file_records(t.extract_lines, _routed(t))
+    recs = D.file_records(_routed_lines(t)).filter(F.col("settings_id").isNotNull())
     h = D.headers(recs)
-    return h.join(_routed(t).select(*FILE_KEY, "settings_id"), list(FILE_KEY), "inner")
+    ids = recs.select(*FILE_KEY, "settings_id").distinct()
+    return h.join(ids, list(FILE_KEY), "inner")
 
 
 def header_layouts(spark: SparkSession, root: str) -> DataFrame:
@@ -346,17 +345,18 @@ def fill_missing_source(spark: SparkSession, root: str) -> DataFrame:
 
 def map_columns(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
-    return M.map_columns(D.numbered_records(t.extract_lines, _routed(t)), t.column_maps)
+    return M.map_columns(D.numbered_records(_routed_lines(t)), t.column_maps)
 
 
 def conform_layout(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
-    return M.conform_layout(D.numbered_records(t.extract_lines, _routed(t)), t.column_maps)
+    return M.conform_layout(D.numbered_records(_routed_lines(t)), t.column_maps)
 
 
 def check_string(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
-    return M.check_string(_routed(t).select(*FILE_KEY, "settings_id"), t.feeds, t.column_maps, t.ruleset_columns)
+    routed = SF.route_files(SF.distinct_files(t.extract_lines), t.feeds, t.erp_clients).filter(F.col("settings_id").isNotNull())
+    return M.check_string(routed.select(*FILE_KEY, "settings_id"), t.feeds, t.column_maps, t.ruleset_columns)
 
 
 def run_files(spark: SparkSession, root: str) -> DataFrame:
@@ -365,7 +365,7 @@ def run_files(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _file_verdicts(t: Tables) -> DataFrame:
-    spec = M.feed_specs(t.feeds, t.column_maps, t.rulesets, t.ruleset_columns, t.transform_rules)
+    spec = M.materialize_spec(M.feed_specs(t.feeds, t.column_maps, t.rulesets, t.ruleset_columns, t.transform_rules))
     return FR.file_verdicts(t.extract_lines, t.feeds, t.erp_clients, spec)
 
 

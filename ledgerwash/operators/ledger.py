@@ -28,15 +28,19 @@ FILE = "file_name"
 
 def q(name: str) -> Column:
     """A column by exact name (names may hold dots or spaces)."""
-    return F.col("`" + name.replace("`", "``") + "`")
+    return F.expr(R.sql_name(name))
 
 
-def defaulted(df: DataFrame, spec: RulesetSpec, name: str) -> Column:
-    """The value checks after the length check and rules see: ccy1 filled with USD
+def defaulted_sql(spec: RulesetSpec, name: str) -> str:
+    """The value the length check, type check and rules see: ccy1 filled with USD
     when the ruleset limits its length."""
     if name == P.DEFAULT_CURRENCY_COLUMN and spec.defaults_currency:
-        return F.coalesce(q(name), F.lit(P.DEFAULT_CURRENCY))
-    return q(name)
+        return f"coalesce({R.sql_name(name)}, {R.sql_str(P.DEFAULT_CURRENCY)})"
+    return R.sql_name(name)
+
+
+def defaulted(df: DataFrame, spec: RulesetSpec, name: str) -> Column:
+    return F.expr(defaulted_sql(spec, name))
 
 
 def with_default_currency(df: DataFrame, spec: RulesetSpec) -> DataFrame:
@@ -55,7 +59,7 @@ class Check:
     column: str
     key: str
     message: str
-    violation: Column
+    violation: str
     limit: int = 0
 
 
@@ -66,15 +70,15 @@ def column_checks(df: DataFrame, spec: RulesetSpec, kinds=("required", "length",
     for c in spec.checks:
         if c.name not in df.columns:
             continue
-        raw, val = q(c.name), defaulted(df, spec, c.name)
+        raw, val = R.sql_name(c.name), defaulted_sql(spec, c.name)
         if c.required and "required" in kinds:
             n += 1
-            out.append(Check(n, "required", c.name, c.name, f"{c.name} is required.", V.required_violation(raw)))
+            out.append(Check(n, "required", c.name, c.name, f"{c.name} is required.", V.required_sql(raw)))
         if c.length > 0 and "length" in kinds:
             n += 1
             out.append(
                 Check(n, "length", c.name, f"{c.name}_length", f"{c.name} length greater than {c.length}",
-                      V.length_violation(val, c.length), c.length)
+                      V.length_sql(val, str(c.length)), c.length)
             )
         if c.column_type in ("currency", "numeric", "date") and "type" in kinds:
             n += 1
@@ -83,13 +87,14 @@ def column_checks(df: DataFrame, spec: RulesetSpec, kinds=("required", "length",
                 "numeric": f"Invalid type for {c.name} expected integer.",
                 "date": f"Invalid format for {c.name} expected MM/DD/YYYY.",
             }[c.column_type]
-            out.append(Check(n, c.column_type, c.name, f"{c.name}_", msg, V.type_violation(val, c.column_type, c.required)))
+            out.append(Check(n, c.column_type, c.name, f"{c.name}_", msg,
+                             V.type_sql(val, R.sql_str(c.column_type), "true" if c.required else "false")))
     return out
 
 
 def violation_counts(df: DataFrame, checks: list[Check], file_col: str = FILE) -> DataFrame:
     """One row per file: ``_rows`` and ``_v<order>`` violation counts."""
-    aggs = [F.count(F.lit(1)).alias("_rows")] + [F.count_if(c.violation).alias(f"_v{c.order}") for c in checks]
+    aggs = [F.count(F.lit(1)).alias("_rows")] + [F.expr(f"count_if({c.violation})").alias(f"_v{c.order}") for c in checks]
     return df.groupBy(file_col).agg(*aggs)
 
 
@@ -111,20 +116,15 @@ def check_unique(gl: DataFrame, spec: RulesetSpec) -> DataFrame:
 
 def _long_checks(df: DataFrame, checks: list[Check], with_limit: bool = False) -> DataFrame:
     counts = violation_counts(df, checks)
-    fields = [F.lit(None).cast("string").alias("column_name")]
-    if with_limit:
-        fields.append(F.lit(None).cast("int").alias("column_length"))
-    fields.append(F.lit(None).cast("bigint").alias("violations"))
+    lim = "'column_length', CAST({} AS INT), " if with_limit else ""
     if not checks:
-        return counts.select(FILE, F.inline(F.array(F.struct(*fields)))).filter(F.lit(False)).withColumn("fails", F.lit(False))
-    entries = []
-    for c in checks:
-        parts = [F.lit(c.column).alias("column_name")]
-        if with_limit:
-            parts.append(F.lit(c.limit).cast("int").alias("column_length"))
-        parts.append(F.col(f"_v{c.order}").cast("bigint").alias("violations"))
-        entries.append(F.struct(*parts))
-    return counts.select(FILE, F.inline(F.array(*entries))).withColumn("fails", F.col("violations") > 0)
+        empty = "named_struct('column_name', CAST(NULL AS STRING), " + lim.format("NULL") + "'violations', CAST(NULL AS BIGINT))"
+        return counts.select(FILE, F.expr(f"inline(array({empty}))")).filter(F.lit(False)).withColumn("fails", F.lit(False))
+    entries = ", ".join(
+        f"named_struct('column_name', {R.sql_str(c.column)}, " + lim.format(c.limit) + f"'violations', CAST(_v{c.order} AS BIGINT))"
+        for c in checks
+    )
+    return counts.select(FILE, F.expr(f"inline(array({entries}))")).withColumn("fails", F.col("violations") > 0)
 
 
 def check_required(gl: DataFrame, spec: RulesetSpec) -> DataFrame:
@@ -151,14 +151,14 @@ def check_numeric(gl: DataFrame, spec: RulesetSpec) -> DataFrame:
 ERROR_TYPE = "array<struct<key:string,message:string>>"
 
 
-def report_errors(checks: list[Check], unique_fails: Column) -> Column:
+def report_errors(checks: list[Check], unique_fails: str) -> Column:
     """The ordered error list of a file from its counters."""
-    entries = [F.when(unique_fails, F.struct(F.lit(P.DUPLICATE_KEY).alias("key"), F.lit(P.DUPLICATE_MESSAGE).alias("message")))]
-    entries += [
-        F.when(F.col(f"_v{c.order}") > 0, F.struct(F.lit(c.key).alias("key"), F.lit(c.message).alias("message")))
-        for c in checks
-    ]
-    return F.array_compact(F.array(*entries)).cast(ERROR_TYPE)
+    def entry(key, msg):
+        return f"named_struct('key', {R.sql_str(key)}, 'message', {R.sql_str(msg)})"
+
+    parts = [f"CASE WHEN {unique_fails} THEN {entry(P.DUPLICATE_KEY, P.DUPLICATE_MESSAGE)} END"]
+    parts += [f"CASE WHEN _v{c.order} > 0 THEN {entry(c.key, c.message)} END" for c in checks]
+    return F.expr(f"CAST(array_compact(array({', '.join(parts)})) AS {ERROR_TYPE})")
 
 
 def file_verdicts(gl: DataFrame, spec: RulesetSpec, file_col: str = FILE) -> DataFrame:
@@ -167,7 +167,7 @@ def file_verdicts(gl: DataFrame, spec: RulesetSpec, file_col: str = FILE) -> Dat
     counts = violation_counts(gl, checks, file_col)
     uniq = unique_counts(gl, spec.key, file_col)
     joined = counts.join(uniq, file_col, "inner")
-    return joined.withColumn("errors", report_errors(checks, F.col("rows") > F.col("distinct_keys")))
+    return joined.withColumn("errors", report_errors(checks, "rows > distinct_keys"))
 
 
 def validation_report(gl: DataFrame, spec: RulesetSpec) -> DataFrame:
@@ -203,7 +203,8 @@ def _step_expr(kinds: dict[str, int], out: Layered, col: str, rule: str, idx: in
     """The select entries for one step, updating the tracked kinds; None drops the column."""
     kind = kinds.get(col, R.REMOVED)
     new_kind, fails = R.next_kind(kind, rule)
-    c = q(col)
+    x = R.sql_name(col)
+    c = F.expr(x)
     extra: dict[str, Column] = {}
     expr: Column | None = c
     if fails:
@@ -216,17 +217,17 @@ def _step_expr(kinds: dict[str, int], out: Layered, col: str, rule: str, idx: in
         expr = None
     elif rule == "make_to_decimal":
         if kind == R.TEXT:
-            extra[f"_f{idx}"] = R.decimal_failed(c)
-            expr = R.decimal_value(c)
+            extra[f"_f{idx}"] = F.expr(R.decimal_failed_sql(x))
+            expr = F.expr(R.decimal_value_sql(x))
             out.value_flags.append(idx)
     elif kind == R.DOUBLE:
         if rule == "empty_to_zero":
             expr = F.coalesce(c, F.lit(0.0))
         elif rule == "change_date_format":
-            expr = R.change_date_format(R.double_as_text(c))
+            expr = F.expr(R.change_date_format_sql(f"CAST({x} AS STRING)"))
             new_kind = R.TEXT
         else:
-            expr = R.TEXT_RULES[rule](R.double_as_text(c))
+            expr = F.expr(R.TEXT_RULE_SQL[rule](f"CAST({x} AS STRING)"))
     elif rule == "split_column_date":
         m, d, y = R.split_date_parts(c)
         extra.update({"month": m, "day": d, "year": y})
@@ -235,11 +236,11 @@ def _step_expr(kinds: dict[str, int], out: Layered, col: str, rule: str, idx: in
                 out.added.append(e)
             kinds[e] = R.TEXT
     elif rule == "empty_to_zero":
-        expr = R.empty_to_zero(c)
+        expr = F.expr(R.empty_to_zero_sql(x))
     elif rule == "change_date_format":
-        expr = R.change_date_format(c)
+        expr = F.expr(R.change_date_format_sql(x))
     else:
-        expr = R.TEXT_RULES[rule](c)
+        expr = F.expr(R.TEXT_RULE_SQL[rule](x))
     if col in kinds:
         kinds[col] = new_kind
     return expr, extra
@@ -301,17 +302,19 @@ def first_failure(lay: Layered, file_col: str = FILE) -> DataFrame:
     return per_file.select(file_col, first.cast("int").alias("fail_step"))
 
 
-def failure_message(spec: RulesetSpec, step: Column) -> Column:
-    expr = F.lit(None).cast("string")
-    for st in spec.steps:
-        expr = F.when(step == st.idx, F.lit(f"Unable to apply the rule {st.rule} on column {st.column}")).otherwise(expr)
-    return expr
+def failure_message(spec: RulesetSpec, step: str) -> Column:
+    if not spec.steps:
+        return F.lit(None).cast("string")
+    whens = " ".join(
+        f"WHEN {st.idx} THEN {R.sql_str(f'Unable to apply the rule {st.rule} on column {st.column}')}" for st in spec.steps
+    )
+    return F.expr(f"CASE {step} {whens} END")
 
 
 def rule_failures(gl: DataFrame, spec: RulesetSpec) -> DataFrame:
     lay = layer_rules(gl, spec, list(GL_COLUMNS))
     ff = first_failure(lay)
-    return ff.select(FILE, F.col("fail_step").isNotNull().alias("failed"), failure_message(spec, F.col("fail_step")).alias("message"))
+    return ff.select(FILE, F.col("fail_step").isNotNull().alias("failed"), failure_message(spec, "fail_step").alias("message"))
 
 
 def default_currency(gl: DataFrame, spec: RulesetSpec) -> DataFrame:

@@ -116,7 +116,7 @@ def feed_specs(
     )
     chain_of = lambda x: F.coalesce(F.col("_cm")[x["dest"]], F.array().cast("array<struct<idx:int,rule:string>>"))
     spec = spec.withColumn("chains", F.transform("layout", chain_of))
-    null_fail = F.array_min(F.transform("chains", lambda ch: R.apply_chain(F.lit(None).cast("string"), ch)["fail"]))
+    null_fail = F.expr(f"array_min(transform(chains, ch -> {R.chain_sql('CAST(NULL AS STRING)', 'ch')}.fail))")
     spec = spec.select(
         "settings_id",
         "ruleset_id",
@@ -131,35 +131,51 @@ def feed_specs(
     return spec
 
 
-def bind_cells(header: Column, fields: Column, layout: Column) -> Column:
-    """Cells of one record in the destination layout: by source name; [BLANK] or absent is null."""
-    def pick(l):
-        idx = (F.array_position(header, l["src"]) - 1).cast("int")
-        return F.when(l["src"] == P.BLANK_SOURCE, F.lit(None).cast("string")).otherwise(F.get(fields, idx))
+MAX_SPEC_ROWS = 200_000
+
+
+def materialize_spec(spec: DataFrame) -> DataFrame:
+    """Compute the feed specs once and keep them as a small local table.
 
-    return F.transform(layout, pick)
+    Specs are one row per configured feed, so their size is bounded by the
+    catalog, not by the extracts; the row count is checked before the rows
+    are brought to the driver.  Every later use (routing, binding, verdicts)
+    then reads the same small table instead of re-running the catalog joins.
+    """
+    n = spec.count()
+    if n > MAX_SPEC_ROWS:
+        raise ValueError(f"{n} feed specs exceed the {MAX_SPEC_ROWS} that are kept on the driver")
+    return spec.sparkSession.createDataFrame(spec.collect(), spec.schema)
 
 
-def defaulted_cells(cells: Column, layout: Column, ccy_default: Column) -> Column:
-    return F.zip_with(
-        cells,
-        layout,
-        lambda v, l: F.when(ccy_default & (l["dest"] == P.DEFAULT_CURRENCY_COLUMN), F.coalesce(v, F.lit(P.DEFAULT_CURRENCY))).otherwise(v),
+def bind_cells_sql(header: str, fields: str, layout: str) -> str:
+    """Cells of one record in the destination layout: by source name; [BLANK] or absent is null."""
+    return (
+        f"transform({layout}, l -> CASE WHEN l.src = {R.sql_str(P.BLANK_SOURCE)} THEN CAST(NULL AS STRING) "
+        f"ELSE get({fields}, CAST(array_position({header}, l.src) - 1 AS INT)) END)"
     )
 
 
-def violations(cells: Column, dcells: Column, checks: Column) -> Column:
-    """Ids of the checks this record breaks."""
-    def one(c):
-        raw, val = F.get(cells, c["pos"]), F.get(dcells, c["pos"])
-        bad = (
-            F.when(c["kind"] == "required", V.required_violation(raw))
-            .when(c["kind"] == "length", V.length_violation(val, c["n"]))
-            .otherwise(V.type_violation(val, c["kind"], c["req"]))
-        )
-        return F.when(bad, c["ci"])
+def bind_cells(header: str, fields: str, layout: str) -> Column:
+    return F.expr(bind_cells_sql(header, fields, layout))
+
 
-    return F.filter(F.transform(checks, one), lambda x: x.isNotNull())
+def defaulted_cells_sql(cells: str, layout: str, ccy_default: str) -> str:
+    cur = R.sql_str(P.DEFAULT_CURRENCY)
+    return (
+        f"zip_with({cells}, {layout}, (v, l) -> CASE WHEN {ccy_default} AND l.dest = {R.sql_str(P.DEFAULT_CURRENCY_COLUMN)} "
+        f"THEN coalesce(v, {cur}) ELSE v END)"
+    )
+
+
+def violations_sql(cells: str, dcells: str, checks: str) -> str:
+    """Ids of the checks a record breaks."""
+    raw, val = f"get({cells}, c.pos)", f"get({dcells}, c.pos)"
+    bad = (
+        f"CASE c.kind WHEN 'required' THEN {V.required_sql(raw)} WHEN 'length' THEN {V.length_sql(val, 'c.n')} "
+        f"ELSE {V.type_sql(val, 'c.kind', 'c.req')} END"
+    )
+    return f"filter(transform({checks}, c -> CASE WHEN {bad} THEN c.ci END), x -> x IS NOT NULL)"
 
 
 def bind_records(records: DataFrame, spec: DataFrame, how: str = "inner") -> DataFrame:
@@ -167,12 +183,18 @@ def bind_records(records: DataFrame, spec: DataFrame, how: str = "inner") -> Dat
     key tuple and cleansed values.  With ``how='left'`` records of units
     without a spec pass through with empty facts."""
     r = records.join(F.broadcast(spec), "settings_id", how)
-    r = r.withColumn("cells", bind_cells(F.col("header"), F.col("fields"), F.col("layout")))
-    r = r.withColumn("dcells", defaulted_cells(F.col("cells"), F.col("layout"), F.col("ccy_default")))
-    r = r.withColumn("viol", violations(F.col("cells"), F.col("dcells"), F.col("checks")))
-    r = r.withColumn("key", F.when(F.col("key_pos").isNotNull(), F.transform("key_pos", lambda p: F.get(F.col("cells"), p))))
-    r = r.withColumn("outs", F.zip_with("dcells", "chains", lambda v, ch: R.apply_chain(v, ch)))
-    return r.withColumn("dyn_fail", F.array_min(F.transform("outs", lambda o: o["fail"])))
+    r = r.withColumns({
+        "cells": bind_cells("header", "fields", "layout"),
+    })
+    r = r.withColumns({
+        "dcells": F.expr(defaulted_cells_sql("cells", "layout", "ccy_default")),
+        "key": F.expr("CASE WHEN key_pos IS NOT NULL THEN transform(key_pos, p -> get(cells, p)) END"),
+    })
+    r = r.withColumns({
+        "viol": F.expr(violations_sql("cells", "dcells", "checks")),
+        "outs": F.expr(f"zip_with(dcells, chains, (v, ch) -> {R.chain_sql('v', 'ch')})"),
+    })
+    return r.withColumn("dyn_fail", F.expr("array_min(transform(outs, o -> o.fail))"))
 
 
 def map_columns(numbered: DataFrame, column_maps: DataFrame) -> DataFrame:
@@ -188,7 +210,7 @@ def map_columns(numbered: DataFrame, column_maps: DataFrame) -> DataFrame:
 def conform_layout(numbered: DataFrame, column_maps: DataFrame) -> DataFrame:
     lay = F.broadcast(layouts(column_maps))
     r = numbered.join(lay, "settings_id", "inner")
-    r = r.withColumn("cells", bind_cells(F.col("header"), F.col("fields"), F.col("layout")))
+    r = r.withColumn("cells", bind_cells("header", "fields", "layout"))
     return r.select(
         *FILE_KEY, "record_no", F.posexplode(F.arrays_zip(F.col("layout"), F.col("cells"))).alias("_p", "_z")
     ).select(

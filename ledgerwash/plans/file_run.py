@@ -16,22 +16,23 @@ from pyspark.sql import functions as F
 
 from ..functions import patterns as P
 from ..functions import rules as R
-from ..operators.mapping import bind_records, feed_specs, json_text
+from ..operators.mapping import bind_records, feed_specs, json_text, materialize_spec
 from ..sources import delimited as D
-from ..sources.files import distinct_files, route_files
+from ..sources.files import Routes, distinct_files
 from ..sources.sinks import plain_double, tsv_field
 from ..sources.tables import FILE_KEY
 
 RUN_COLUMNS = [*FILE_KEY, "settings_id", "status", "message", "rows_in", "rows_out"]
 
 
-def routed_files(lines: DataFrame, feeds: DataFrame, clients: DataFrame, spec: DataFrame) -> DataFrame:
+def routed_files(lines: DataFrame, routes: Routes) -> DataFrame:
     """Every file with its route; ``configured`` when one feed with a mapping applies."""
-    route = route_files(distinct_files(lines), feeds, clients)
-    have = F.broadcast(spec.select("settings_id", F.lit(True).alias("_has_spec")))
-    delim = F.broadcast(feeds.select("settings_id", D.delimiter_char(F.col("column_delimiter")).alias("delim")))
-    r = route.join(have, "settings_id", "left").join(delim, "settings_id", "left")
-    return r.withColumn("configured", F.col("settings_id").isNotNull() & F.coalesce("_has_spec", F.lit(False))).drop("_has_spec")
+    files = distinct_files(lines).withColumn("_r", routes.route())
+    return files.select(
+        *FILE_KEY,
+        F.col("_r.settings_id").alias("settings_id"),
+        F.col("_r.mapped").alias("configured"),
+    )
 
 
 def error_entries(checks: Column, failing: Column, unique_fails: Column) -> Column:
@@ -98,12 +99,12 @@ def decide(v: DataFrame) -> DataFrame:
 
 def file_verdicts(lines: DataFrame, feeds: DataFrame, clients: DataFrame, spec: DataFrame) -> DataFrame:
     """One verdict per file, with the stage that rejected it."""
-    route = routed_files(lines, feeds, clients, spec)
-    recs = D.file_records(lines, route.select(*FILE_KEY, F.when(F.col("configured"), F.col("settings_id")).alias("settings_id"), "delim"))
+    routes = Routes(feeds, clients, spec)
+    recs = D.file_records(D.routed_lines(lines, routes, only_mapped=True))
     data = D.data_records(recs, D.headers(recs))
     bound = bind_records(data, spec, how="left")
     facts = unit_facts(bound, list(FILE_KEY))
-    v = route.join(facts, list(FILE_KEY), "left").join(
+    v = routed_files(lines, routes).join(facts, list(FILE_KEY), "left").join(
         F.broadcast(spec.select("settings_id", "checks", "key_pos", "static_fail", "step_messages")), "settings_id", "left"
     )
     return decide(v)
@@ -111,7 +112,7 @@ def file_verdicts(lines: DataFrame, feeds: DataFrame, clients: DataFrame, spec:
 
 def run_files(lines: DataFrame, feeds: DataFrame, clients: DataFrame, column_maps: DataFrame, rulesets: DataFrame,
               ruleset_columns: DataFrame, transform_rules: DataFrame) -> DataFrame:
-    spec = feed_specs(feeds, column_maps, rulesets, ruleset_columns, transform_rules)
+    spec = materialize_spec(feed_specs(feeds, column_maps, rulesets, ruleset_columns, transform_rules))
     return file_verdicts(lines, feeds, clients, spec).select(*RUN_COLUMNS)
 
 
@@ -121,25 +122,17 @@ def output_cells(outs: Column) -> Column:
     return F.transform(kept, lambda o: tsv_field(F.when(o["k"] == R.DOUBLE, plain_double(o["d"])).otherwise(o["s"])))
 
 
-def output_header(layout: Column, chains: Column) -> Column:
-    removed = F.zip_with(layout, chains, lambda l, ch: F.struct(l["dest"].alias("dest"), R.apply_chain(F.lit(None).cast("string"), ch)["k"].alias("k")))
-    return F.transform(F.filter(removed, lambda x: x["k"] != R.REMOVED), lambda x: tsv_field(x["dest"]))
-
-
-def accepted_output_lines(lines: DataFrame, verdicts: DataFrame, spec: DataFrame) -> DataFrame:
-    """Pass two: the output text of every accepted file (header first), keyed by output name."""
-    ok = verdicts.filter(F.col("status") == 200).select(*FILE_KEY, "settings_id")
-    ok = ok.join(F.broadcast(spec.select("settings_id", "delim_name")), "settings_id", "left") if "delim_name" in spec.columns else ok
-    delim = F.broadcast(spec.select("settings_id"))
-    routed = ok.join(delim, "settings_id", "inner")
-    return routed
+def output_header(layout: str, chains: str) -> Column:
+    kinds = F.expr(f"zip_with({layout}, {chains}, (l, ch) -> named_struct('dest', l.dest, 'k', {R.chain_sql('CAST(NULL AS STRING)', 'ch')}.k))")
+    return F.transform(F.filter(kinds, lambda x: x["k"] != R.REMOVED), lambda x: tsv_field(x["dest"]))
 
 
 def file_outputs(lines: DataFrame, verdicts: DataFrame, feeds: DataFrame, spec: DataFrame) -> DataFrame:
     """Output lines (output_name, pos, text) of accepted files; output name = input file name."""
     ok = verdicts.filter(F.col("status") == 200).select(*FILE_KEY, "settings_id")
-    ok = ok.join(F.broadcast(feeds.select("settings_id", D.delimiter_char(F.col("column_delimiter")).alias("delim"))), "settings_id", "inner")
-    recs = D.file_records(lines, ok)
+    d = F.broadcast(feeds.select("settings_id", D.delimiter_char(F.col("column_delimiter")).alias("delim")))
+    accepted = D.distinct_lines(lines).join(ok, list(FILE_KEY), "left_semi").join(ok, list(FILE_KEY), "inner").join(d, "settings_id", "inner")
+    recs = D.file_records(accepted)
     data = D.data_records(recs, D.headers(recs))
     bound = bind_records(data, spec, how="inner")
     body = bound.select(
@@ -149,7 +142,7 @@ def file_outputs(lines: DataFrame, verdicts: DataFrame, feeds: DataFrame, spec:
     )
     head = ok.join(F.broadcast(spec), "settings_id", "inner").select(
         F.col("file_name").alias("output_name"), F.lit(0).cast("bigint").alias("pos"),
-        F.array_join(output_header(F.col("layout"), F.col("chains")), "\t").alias("text"),
+        F.array_join(output_header("layout", "chains"), "\t").alias("text"),
     )
     return head.unionByName(body)
 

@@ -17,7 +17,7 @@ from ..functions import checks as V
 from ..functions import patterns as P
 from ..functions import rules as R
 from ..operators.catalog import first_per_key, ruleset_id_by_name
-from ..operators.mapping import bind_records, feed_specs
+from ..operators.mapping import bind_records, feed_specs, materialize_spec
 from ..sources.payloads import distinct_requests, payload_records, scan_json_columns, with_payload_shape
 from .file_run import decide, unit_facts
 
@@ -114,7 +114,7 @@ def request_verdicts(requests: DataFrame, types: DataFrame, feeds: DataFrame, sp
 
 def run_payloads(requests: DataFrame, types: DataFrame, feeds: DataFrame, column_maps: DataFrame, rulesets: DataFrame,
                  ruleset_columns: DataFrame, transform_rules: DataFrame, run_ts) -> DataFrame:
-    spec = feed_specs(feeds, column_maps, rulesets, ruleset_columns, transform_rules)
+    spec = materialize_spec(feed_specs(feeds, column_maps, rulesets, ruleset_columns, transform_rules))
     return request_verdicts(requests, types, feeds, spec, run_ts).select(*RUN_COLUMNS)
 
 

@@ -65,12 +65,27 @@ def split_records(text: Column) -> Column:
     return F.filter(F.split(text, P.RECORD_BREAK, -1), lambda r: F.length(r) > 0)
 
 
-def file_records(lines: DataFrame, routed: DataFrame) -> DataFrame:
-    """Non-empty records of routed files: file key, feed, delimiter, (line_no, sub) and text.
+def routed_lines(lines: DataFrame, routes, only_mapped: bool) -> DataFrame:
+    """Distinct lines with their file's feed and delimiter character.
 
-    ``routed`` has one row per file with ``settings_id`` and ``delim``.
+    ``settings_id`` is set when exactly one feed applies (and, with
+    ``only_mapped``, that feed has a mapping); other files keep their lines
+    with a null feed and a tab delimiter.
+    """
+    d = distinct_lines(lines).withColumn("_r", routes.route())
+    ok = F.col("_r.mapped") if only_mapped else (F.col("_r.matches") == 1)
+    return d.select(
+        *FILE_KEY, "line_no", "line_text",
+        F.when(ok, F.col("_r.settings_id")).alias("settings_id"),
+        F.when(ok, delimiter_char(F.col("_r.delim"))).otherwise(F.lit(P.DEFAULT_DELIMITER)).alias("delim"),
+    )
+
+
+def file_records(d: DataFrame) -> DataFrame:
+    """Non-empty records of files: file key, feed, delimiter, (line_no, sub) and text.
+
+    ``d`` holds distinct lines with ``settings_id`` and ``delim`` (see ``routed_lines``).
     """
-    d = distinct_lines(lines).join(routed.select(*FILE_KEY, "settings_id", "delim"), list(FILE_KEY), "inner")
     return d.select(
         *FILE_KEY, "settings_id", "delim", "line_no", F.posexplode(split_records(F.col("line_text"))).alias("sub", "text")
     )
@@ -95,11 +110,15 @@ def data_records(records: DataFrame, hdr: DataFrame) -> DataFrame:
     return j.select(*FILE_KEY, "settings_id", "line_no", "sub", "header", cells(F.col("text"), F.col("delim")).alias("fields"))
 
 
-def numbered_records(lines: DataFrame, routed: DataFrame) -> DataFrame:
-    """Data records with ``record_no`` counting from 1 in file order (header excluded)."""
+def numbered_records(d: DataFrame) -> DataFrame:
+    """Data records with ``record_no`` counting from 1 in file order (header excluded).
+
+    ``d`` holds distinct lines with ``settings_id`` and ``delim``; only lines of
+    files with a feed are numbered.
+    """
     from ..operators.sequence import exclusive_offsets
 
-    d = distinct_lines(lines).join(routed.select(*FILE_KEY, "settings_id", "delim"), list(FILE_KEY), "inner")
+    d = d.filter(F.col("settings_id").isNotNull())
     d = d.withColumn("_recs", split_records(F.col("line_text"))).withColumn("_n", F.size("_recs"))
     d = exclusive_offsets(d, list(FILE_KEY), "line_no", "_n", out="_off")
     recs = d.select(*FILE_KEY, "settings_id", "delim", "line_no", "_off", F.posexplode("_recs").alias("sub", "text"))

@@ -17,8 +17,9 @@ STAMP_FORMAT = "yyyyMMddHHmmss"
 
 
 def distinct_lines(lines: DataFrame) -> DataFrame:
-    """Drop copies of a line: rows equal in the file key and line number."""
-    return lines.dropDuplicates([*FILE_KEY, "line_no"])
+    """Drop copies of a line: rows equal in the file key and line number are
+    identical, so a plain distinct (a hash aggregate on the row) removes them."""
+    return lines.select(*FILE_KEY, "line_no", "line_text").distinct()
 
 
 def distinct_files(lines: DataFrame) -> DataFrame:
@@ -67,29 +68,89 @@ def feed_folders(feeds: DataFrame, clients: DataFrame) -> DataFrame:
     )
 
 
+MAX_ROUTES = 200_000
+ROUTE_TYPE = "array<struct<sid:bigint,prefix:string,ext:string,delim:string,mapped:boolean>>"
+
+
+def _sql_str(s) -> str:
+    if s is None:
+        return "CAST(NULL AS STRING)"
+    return "'" + str(s).replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+class Routes:
+    """The feeds a file name can match, looked up per row instead of joined.
+
+    A file's feed depends only on its folder and name, so routing is an
+    expression over a map from folder to that folder's feeds.  The map is
+    built from the feed catalog (size-checked), becomes a literal in the plan
+    and is evaluated row by row: no join and no shuffle, however many files
+    or lines there are.
+    """
+
+    def __init__(self, feeds: DataFrame, clients: DataFrame, mapped: DataFrame | None = None):
+        f = feed_folders(feeds, clients).select(
+            "folder", "settings_id", "file_name_start", "file_name_format", "column_delimiter"
+        )
+        if mapped is not None:
+            f = f.join(F.broadcast(mapped.select("settings_id").distinct().withColumn("_m", F.lit(True))), "settings_id", "left")
+        else:
+            f = f.withColumn("_m", F.lit(True))
+        n = f.count()
+        if n > MAX_ROUTES:
+            raise ValueError(f"{n} feeds exceed the {MAX_ROUTES} that routing keeps in the plan")
+        by_folder: dict[str, list[str]] = {}
+        for r in f.orderBy("settings_id").collect():
+            entry = (
+                f"named_struct('sid', CAST({int(r.settings_id)} AS BIGINT), 'prefix', {_sql_str(r.file_name_start)}, "
+                f"'ext', {_sql_str(r.file_name_format)}, 'delim', {_sql_str(r.column_delimiter)}, "
+                f"'mapped', {'true' if r['_m'] else 'false'})"
+            )
+            by_folder.setdefault(r.folder, []).append(entry)
+        if by_folder:
+            pairs = ", ".join(f"{_sql_str(k)}, array({', '.join(v)})" for k, v in sorted(by_folder.items()))
+            self.map_sql = f"map({pairs})"
+        else:
+            self.map_sql = f"CAST(map() AS map<string,{ROUTE_TYPE}>)"
+
+    def candidates_sql(self, folder: str = "folder", name: str = "file_name") -> str:
+        return (
+            f"filter(coalesce(({self.map_sql})[{folder}], CAST(array() AS {ROUTE_TYPE})), "
+            f"f -> startswith({name}, f.prefix) AND endswith({name}, concat('.', f.ext)))"
+        )
+
+    def candidates(self) -> Column:
+        return F.expr(self.candidates_sql())
+
+    def route(self) -> Column:
+        """struct(matches, settings_id, delim, mapped): the feed when exactly one applies."""
+        c = self.candidates_sql()
+        one = (
+            "named_struct('matches', CAST(size(c) AS BIGINT), "
+            "'settings_id', CASE WHEN size(c) = 1 THEN c[0].sid END, "
+            "'delim', CASE WHEN size(c) = 1 THEN c[0].delim END, "
+            "'mapped', coalesce(size(c) = 1 AND c[0].mapped, false))"
+        )
+        return F.expr(f"transform(array({c}), c -> {one})[0]")
+
+
 def discover_files(files: DataFrame, feeds: DataFrame, clients: DataFrame) -> DataFrame:
     """(feed, file) pairs where the file is in the feed's folder and matches its prefix and extension."""
-    f = F.broadcast(feed_folders(feeds, clients).select("settings_id", "folder", "file_name_start", "file_name_format"))
-    cond = [
-        files["folder"] == f["folder"],
-        F.startswith(files["file_name"], f["file_name_start"]),
-        F.endswith(files["file_name"], F.concat(F.lit("."), f["file_name_format"])),
-    ]
-    return files.join(f, cond, "inner").select("settings_id", files["folder"], "file_name", "arrived_at")
+    routes = Routes(feeds, clients)
+    return files.select(*FILE_KEY, F.explode(routes.candidates()).alias("_f")).select(
+        F.col("_f.sid").alias("settings_id"), *FILE_KEY
+    )
 
 
 def route_files(files: DataFrame, feeds: DataFrame, clients: DataFrame) -> DataFrame:
     """Every file with its number of candidate feeds and the feed when exactly one applies."""
-    cand = discover_files(files, feeds, clients).groupBy(*FILE_KEY).agg(
-        F.count(F.lit(1)).alias("matches"), F.min("settings_id").alias("_sid")
-    )
-    r = files.join(cand, list(FILE_KEY), "left").withColumn("matches", F.coalesce("matches", F.lit(0)).cast("bigint"))
-    one = F.col("matches") == 1
+    routes = Routes(feeds, clients)
+    r = files.select(*FILE_KEY, routes.route().alias("_r"))
     return r.select(
         *FILE_KEY,
-        "matches",
-        F.when(one, F.col("_sid")).alias("settings_id"),
-        F.when(one, F.lit(None)).otherwise(F.lit(401)).cast("int").alias("status"),
+        F.col("_r.matches").alias("matches"),
+        F.col("_r.settings_id").alias("settings_id"),
+        F.when(F.col("_r.matches") == 1, F.lit(None)).otherwise(F.lit(401)).cast("int").alias("status"),
     )
 
 

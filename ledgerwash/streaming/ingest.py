@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..operators.mapping import feed_specs
+from ..operators.mapping import feed_specs, materialize_spec
 from ..plans import file_run as FR
 from ..plans import payload_run as PR
 from ..sources.tables import FILE_KEY
@@ -57,7 +57,9 @@ def ingest_new_files(stream: DataFrame, catalog: dict[str, DataFrame], state_dir
     """Drain the line stream; return every file's verdict (each file once)."""
     spark = stream.sparkSession
     results, outputs, runlog = f"{state_dir}/results", f"{state_dir}/outputs", f"{state_dir}/run_log"
-    spec = feed_specs(catalog["feeds"], catalog["column_maps"], catalog["rulesets"], catalog["ruleset_columns"], catalog["transform_rules"])
+    spec = materialize_spec(
+        feed_specs(catalog["feeds"], catalog["column_maps"], catalog["rulesets"], catalog["ruleset_columns"], catalog["transform_rules"])
+    )
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         done = earlier(spark, results, batch_id, list(FILE_KEY))
@@ -76,7 +78,9 @@ def ingest_payload_stream(stream: DataFrame, catalog: dict[str, DataFrame], stat
     """Drain the request stream; return one verdict per request id."""
     spark = stream.sparkSession
     results, runlog = f"{state_dir}/results", f"{state_dir}/run_log"
-    spec = feed_specs(catalog["feeds"], catalog["column_maps"], catalog["rulesets"], catalog["ruleset_columns"], catalog["transform_rules"])
+    spec = materialize_spec(
+        feed_specs(catalog["feeds"], catalog["column_maps"], catalog["rulesets"], catalog["ruleset_columns"], catalog["transform_rules"])
+    )
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         done = earlier(spark, results, batch_id, ["request_id"])

@@ -72,26 +72,28 @@ def lines_df(spark):
 
 
 def routed_df(spark):
-    return spark.createDataFrame(
+    """Distinct lines with each file's feed and delimiter."""
+    feeds = spark.createDataFrame(
         [(n, "inbound/X", T0, i + 1, d) for i, (n, d) in enumerate(FILES)],
         "file_name string, folder string, arrived_at timestamp, settings_id bigint, delim string",
     )
+    return D.distinct_lines(lines_df(spark)).join(feeds, ["folder", "file_name", "arrived_at"], "inner")
 
 
 def test_scan_matches_python_reader(spark):
-    cells = D.scan_cells(D.numbered_records(lines_df(spark), routed_df(spark)))
+    cells = D.scan_cells(D.numbered_records(routed_df(spark)))
     got = {(r["file_name"], r["record_no"], r["column_name"]): r["value"] for r in cells.collect()}
     assert got == py_scan(FILES)
 
 
 def test_record_numbers_do_not_depend_on_partitioning(spark):
-    a = D.scan_cells(D.numbered_records(lines_df(spark).repartition(1), routed_df(spark)))
-    b = D.scan_cells(D.numbered_records(lines_df(spark).repartition(7, "line_no"), routed_df(spark)))
+    a = D.scan_cells(D.numbered_records(routed_df(spark).repartition(1)))
+    b = D.scan_cells(D.numbered_records(routed_df(spark).repartition(7, "line_no")))
     assert sorted(map(tuple, a.collect())) == sorted(map(tuple, b.collect()))
 
 
 def test_headers_and_bare_cr(spark):
-    recs = D.file_records(lines_df(spark), routed_df(spark))
+    recs = D.file_records(routed_df(spark))
     h = {r["file_name"]: list(r["header"]) for r in D.headers(recs).collect()}
     assert h["C_tab.txt"] == ["ccy", "acct", "amt"]
     assert h["B_comma.csv"] == ["acct", "amt", "ccy"]

@@ -93,7 +93,7 @@ def test_data_driven_chain_matches_python_fold(spark):
         [(i, v, [{"idx": j + 1, "rule": r} for j, r in enumerate(rules)]) for i, (v, rules) in enumerate(cases)],
         "i int, v string, steps array<struct<idx:int,rule:string>>",
     )
-    got = {r["i"]: r["o"] for r in df.select("i", R.apply_chain(F.col("v"), F.col("steps")).alias("o")).collect()}
+    got = {r["i"]: r["o"] for r in df.select("i", R.apply_chain("v", "steps").alias("o")).collect()}
     for i, (v, rules) in enumerate(cases):
         s, d, k, fail = py_chain(v, rules)
         o = got[i]
@@ -119,7 +119,7 @@ def test_layered_plan_matches_data_driven_chain(spark):
     assert vals[("f1", 1)] == ("00000001.5", None)
     assert vals[("f1", 2)] == (None, 2.0)
     chain_a = F.array(*[F.struct(F.lit(i).alias("idx"), F.lit(r).alias("rule")) for i, (c, r) in enumerate(steps, 1) if c == "a"])
-    dyn = df.select("file_name", "line_no", R.apply_chain(F.col("a"), chain_a).alias("o")).collect()
+    dyn = df.withColumn("ch", chain_a).select("file_name", "line_no", R.apply_chain("a", "ch").alias("o")).collect()
     for r in dyn:
         want = vals[(r["file_name"], r["line_no"])][0]
         assert r["o"]["s"] == want
