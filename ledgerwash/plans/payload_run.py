@@ -24,42 +24,84 @@ from .file_run import decide, unit_facts
 RUN_COLUMNS = ["request_id", "settings_id", "status", "message", "output_name", "rows_in"]
 
 
-def resolve_codes(requests: DataFrame, types: DataFrame) -> DataFrame:
-    t = F.broadcast(types.select(F.col("dest_short").alias("type"), "dest_file_id", "tool_id"))
-    r = distinct_requests(requests).select("request_id", "type").join(t, "type", "left")
+MAX_INDEX_ROWS = 200_000
+
+
+class FeedIndex:
+    """Catalog lookups for payload requests, evaluated per row.
+
+    Destination type codes and the prefixes of eligible feeds come from
+    catalog tables (size-checked) and become map literals in the plan, so
+    resolving a request needs no join and no shuffle.
+    """
+
+    def __init__(self, types: DataFrame, feeds: DataFrame):
+        t = types.select("dest_short", "dest_file_id", "tool_id")
+        f = feeds.select("client_id", "erp_id", "dest_file_id", "file_name_start", "settings_id")
+        for df in (t, f):
+            if df.count() > MAX_INDEX_ROWS:
+                raise ValueError("catalog too large to keep in the plan")
+        codes = {}
+        for r in t.orderBy("dest_file_id").collect():
+            codes.setdefault(r.dest_short, (int(r.dest_file_id), int(r.tool_id)))
+        self.codes_sql = (
+            "map(" + ", ".join(
+                f"{R.sql_str(k)}, named_struct('dest_file_id', CAST({v[0]} AS BIGINT), 'tool_id', CAST({v[1]} AS BIGINT))"
+                for k, v in sorted(codes.items())
+            ) + ")"
+        ) if codes else "CAST(map() AS map<string,struct<dest_file_id:bigint,tool_id:bigint>>)"
+        scopes: dict[str, list[str]] = {}
+        for r in f.orderBy("settings_id").collect():
+            if r.file_name_start is None:
+                continue
+            key = f"{r.client_id}|{r.erp_id}|{r.dest_file_id}"
+            scopes.setdefault(key, []).append(
+                f"named_struct('prefix', {R.sql_str(r.file_name_start)}, 'sid', CAST({int(r.settings_id)} AS BIGINT))"
+            )
+        self.feeds_sql = (
+            "map(" + ", ".join(f"{R.sql_str(k)}, array({', '.join(v)})" for k, v in sorted(scopes.items())) + ")"
+        ) if scopes else "CAST(map() AS map<string,array<struct<prefix:string,sid:bigint>>>)"
+
+    def code(self) -> Column:
+        """struct(dest_file_id, tool_id) of the request's type code, or null."""
+        return F.expr(f"({self.codes_sql})[type]")
+
+    def fallback(self) -> Column:
+        """struct(matched_prefix, settings_id): the first candidate prefix some eligible feed has."""
+        scope = (
+            f"concat_ws('|', CAST(client_id AS STRING), CAST(coalesce(erp_id, 1) AS STRING), "
+            f"CAST(({self.codes_sql})[type].dest_file_id AS STRING))"
+        )
+        eligible = f"coalesce(({self.feeds_sql})[{scope}], CAST(array() AS array<struct<prefix:string,sid:bigint>>))"
+        cands = (
+            "array_compact(array("
+            "CASE WHEN sid IS NOT NULL AND cid IS NOT NULL THEN concat_ws('_', type, sid, cid) END, "
+            "CASE WHEN sid IS NOT NULL THEN concat_ws('_', type, sid) END, type))"
+        )
+        hits = f"filter(transform({cands}, p -> named_struct('p', p, 'f', filter(e, x -> x.prefix = p))), h -> size(h.f) > 0)"
+        best = (
+            f"transform(array({eligible}), e -> transform(array({hits}), hs -> CASE WHEN size(hs) > 0 THEN "
+            f"named_struct('matched_prefix', hs[0].p, 'settings_id', CASE WHEN size(hs[0].f) = 1 THEN hs[0].f[0].sid END) END)[0])[0]"
+        )
+        return F.expr(f"CASE WHEN ({self.codes_sql})[type] IS NOT NULL THEN {best} END")
+
+
+def resolve_codes(requests: DataFrame, types: DataFrame, feeds: DataFrame | None = None) -> DataFrame:
+    idx = FeedIndex(types, feeds if feeds is not None else types.limit(0).select(
+        F.lit(None).cast("bigint").alias("client_id"), F.lit(None).cast("bigint").alias("erp_id"),
+        F.lit(None).cast("bigint").alias("dest_file_id"), F.lit(None).cast("string").alias("file_name_start"),
+        F.lit(None).cast("bigint").alias("settings_id")))
+    r = distinct_requests(requests).select("request_id", idx.code().alias("c"))
     return r.select(
-        "request_id", "dest_file_id", "tool_id",
-        F.when(F.col("dest_file_id").isNull(), F.lit(P.INVALID_TYPE_MESSAGE)).alias("error"),
+        "request_id", F.col("c.dest_file_id").alias("dest_file_id"), F.col("c.tool_id").alias("tool_id"),
+        F.when(F.col("c").isNull(), F.lit(P.INVALID_TYPE_MESSAGE)).alias("error"),
     )
 
 
-def candidates(type_: Column, sid: Column, cid: Column) -> Column:
-    """Prefixes to try, most specific first; ones needing a null code are skipped."""
-    return F.array_compact(F.array(
-        F.when(sid.isNotNull() & cid.isNotNull(), F.concat_ws("_", type_, sid, cid)),
-        F.when(sid.isNotNull(), F.concat_ws("_", type_, sid)),
-        type_,
-    ))
-
-
 def resolve_feed_fallback(requests: DataFrame, types: DataFrame, feeds: DataFrame) -> DataFrame:
-    t = F.broadcast(types.select(F.col("dest_short").alias("type"), "dest_file_id"))
-    r = distinct_requests(requests).join(t, "type", "left").withColumn("_erp", F.coalesce("erp_id", F.lit(1)))
-    c = r.filter(F.col("dest_file_id").isNotNull()).select(
-        "request_id", "client_id", "_erp", "dest_file_id",
-        F.posexplode(candidates(F.col("type"), F.col("sid"), F.col("cid"))).alias("pos", "cand"),
-    )
-    f = F.broadcast(feeds.select("client_id", F.col("erp_id").alias("_erp"), "dest_file_id", F.col("file_name_start").alias("cand"), "settings_id"))
-    hits = c.join(f, ["client_id", "_erp", "dest_file_id", "cand"], "inner").groupBy("request_id", "pos", "cand").agg(
-        F.count(F.lit(1)).alias("_n"), F.min("settings_id").alias("_sid")
-    )
-    best = hits.groupBy("request_id").agg(F.min_by(F.struct("cand", "_n", "_sid"), "pos").alias("b"))
-    out = r.select("request_id").join(best, "request_id", "left")
-    return out.select(
-        "request_id",
-        F.col("b.cand").alias("matched_prefix"),
-        F.when(F.col("b._n") == 1, F.col("b._sid")).alias("settings_id"),
-    )
+    idx = FeedIndex(types, feeds)
+    r = distinct_requests(requests).select("request_id", idx.fallback().alias("b"))
+    return r.select("request_id", F.col("b.matched_prefix").alias("matched_prefix"), F.col("b.settings_id").alias("settings_id"))
 
 
 def output_name(requests: DataFrame, run_ts: dt.datetime | Column) -> DataFrame:
@@ -76,31 +118,31 @@ def payload_output_name(run_ts) -> Column:
 
 def request_verdicts(requests: DataFrame, types: DataFrame, feeds: DataFrame, spec: DataFrame, run_ts) -> DataFrame:
     """One verdict per request id, plus what logging and output need."""
+    idx = FeedIndex(types, feeds)
     reqs = with_payload_shape(distinct_requests(requests))
-    codes = resolve_codes(requests, types).select("request_id", F.col("dest_file_id").alias("_type_id"))
-    fb = resolve_feed_fallback(requests, types, feeds).select("request_id", F.col("settings_id").alias("_fb"))
+    reqs = reqs.withColumn("_type_id", idx.code()["dest_file_id"]).withColumn("_fb", idx.fallback()["settings_id"])
     have = F.broadcast(spec.select(F.col("settings_id").alias("_fb"), F.lit(True).alias("_has_spec")))
-    base = reqs.drop("_m").join(codes, "request_id", "left").join(fb, "request_id", "left").join(have, "_fb", "left")
+    base = reqs.join(have, "_fb", "left")
     base = base.withColumn("configured", F.col("_type_id").isNotNull() & F.col("_fb").isNotNull() & F.coalesce("_has_spec", F.lit(False)))
     base = base.withColumn("settings_id", F.col("_fb"))
 
-    recs = payload_records(with_payload_shape(distinct_requests(requests)).join(
-        base.filter(F.col("configured") & F.col("valid")).select("request_id", "settings_id"), "request_id", "inner"))
+    recs = payload_records(base.filter(F.col("configured") & F.col("valid")))
     bound = bind_records(recs.select("request_id", "settings_id", "header", "fields"), spec, how="inner")
     facts = unit_facts(bound, ["request_id"])
-    v = base.join(facts, "request_id", "left").join(
+    v = base.drop("_m").join(facts, "request_id", "left").join(
         F.broadcast(spec.select("settings_id", "checks", "key_pos", "static_fail", "step_messages")), "settings_id", "left"
     )
-    v = decide(v.withColumn("configured", F.col("configured") & F.col("valid")).withColumn("_cfg_ok", F.col("configured")))
+    v = decide(v.withColumn("configured", F.col("configured") & F.col("valid")))
+    no_feed = F.col("_fb").isNull() | ~F.coalesce("_has_spec", F.lit(False))
     status = (
         F.when(F.col("_type_id").isNull(), F.lit(400))
-        .when(F.col("_fb").isNull() | ~F.coalesce("_has_spec", F.lit(False)), F.lit(401))
+        .when(no_feed, F.lit(401))
         .when(~F.col("valid"), F.lit(400))
         .otherwise(F.col("status"))
     )
     message = (
         F.when(F.col("_type_id").isNull(), F.lit(P.INVALID_TYPE_MESSAGE))
-        .when(F.col("_fb").isNull() | ~F.coalesce("_has_spec", F.lit(False)), F.lit(P.NO_CONFIG_MESSAGE))
+        .when(no_feed, F.lit(P.NO_CONFIG_MESSAGE))
         .when(~F.col("valid"), F.lit(P.INVALID_PAYLOAD_MESSAGE))
         .otherwise(F.col("message"))
     )
@@ -108,8 +150,7 @@ def request_verdicts(requests: DataFrame, types: DataFrame, feeds: DataFrame, sp
     v = v.withColumn("status", status.cast("int")).withColumn("message", message)
     v = v.withColumn("settings_id", F.when(F.col("_type_id").isNotNull() & F.col("_has_spec").isNotNull(), F.col("_fb")))
     v = v.withColumn("output_name", F.when(F.col("status") == 200, payload_output_name(ts)))
-    v = v.withColumn("rows_in", F.col("n_records").cast("bigint"))
-    return v
+    return v.withColumn("rows_in", F.col("n_records").cast("bigint"))
 
 
 def run_payloads(requests: DataFrame, types: DataFrame, feeds: DataFrame, column_maps: DataFrame, rulesets: DataFrame,

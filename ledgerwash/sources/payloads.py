@@ -17,8 +17,9 @@ OBJECT = "map<string,variant>"
 
 
 def distinct_requests(requests: DataFrame) -> DataFrame:
-    """One row per request id; retried rows are identical copies."""
-    return requests.dropDuplicates(["request_id"])
+    """One row per request id: retried rows are identical copies, so a plain
+    distinct (a hash aggregate) removes them."""
+    return requests.distinct()
 
 
 def _as_array(v: Column) -> Column:

@@ -13,7 +13,8 @@ from ledgerwash.sources.tables import Tables
 
 from . import brute
 
-TABLES = ["extract_lines", "erp_clients", "feeds", "column_maps", "rulesets", "ruleset_columns", "transform_rules"]
+TABLES = ["extract_lines", "erp_clients", "feeds", "column_maps", "rulesets", "ruleset_columns", "transform_rules",
+          "api_requests", "dest_types"]
 
 
 def _pandas(root):
@@ -51,3 +52,14 @@ def test_one_verdict_per_file_and_rows_add_up(spark, sf001):
     assert v.filter((F.col("status") == 200) & (F.col("rows_out") != F.col("rows_in"))).count() == 0
     assert v.filter((F.col("status") != 200) & (F.col("rows_out") != 0)).count() == 0
     assert {r[0] for r in v.select("status").distinct().collect()} <= {200, 400, 401}
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_run_payloads_matches_plain_python(spark, folder):
+    root = os.path.join(os.environ["TEST_DATA_DIR"], folder)
+    want = brute.run_payloads(_pandas(root), jobs.RUN_TS.strftime("%Y%m%d%H%M%S"))
+    got = {r["request_id"]: (r["settings_id"], r["status"], r["message"], r["output_name"], r["rows_in"])
+           for r in jobs.run_payloads(spark, root).collect()}
+    assert len(got) == len(want)
+    bad = [(k, got.get(k), w) for k, w in want.items() if got.get(k) != w]
+    assert not bad, bad[:3]
