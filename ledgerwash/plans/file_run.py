@@ -151,10 +151,12 @@ def run_log_rows(verdicts: DataFrame, feeds: DataFrame, run_ts: dt.datetime, exe
                  exec_method: str = "File", name_col: str = "file_name") -> DataFrame:
     """Run-log rows for units that were processed (status 200 or 400)."""
     f = F.broadcast(feeds.select("settings_id", "client_id", "dest_file_id", "tool_id"))
-    v = verdicts.filter(F.col("status").isin(200, 400)).join(f, "settings_id", "left")
+    keys = [c for c in (*FILE_KEY, "request_id") if c in verdicts.columns]
+    v = verdicts.filter(F.col("status").isin(200, 400)).select(*keys, "settings_id", "status", "message", F.col(name_col).alias("_name"))
+    v = v.join(f, "settings_id", "left")
+    name_col = "_name"
     return v.select(
-        *[c for c in FILE_KEY if c in verdicts.columns],
-        *(["request_id"] if "request_id" in verdicts.columns else []),
+        *keys,
         F.date_format(F.lit(run_ts), "yyyyMMddHHmmss").alias("p_timestamp"),
         F.lit(exec_method).alias("exec_method"),
         F.lit(exec_type).alias("exec_type"),

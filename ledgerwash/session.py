@@ -29,28 +29,32 @@ def local_session(cores: int = 8, shuffle_partitions: int = 8, app: str = "ledge
     )
 
 
+def checkpoint_root(spark: SparkSession) -> str | None:
+    """The shared checkpoint folder: ``spark.checkpoint.dir``, else the context's checkpoint folder."""
+    root = spark.sparkContext.getConf().get(CHECKPOINT_KEY, None)
+    if not root:
+        try:
+            root = spark.conf.get(CHECKPOINT_KEY, None)
+        except Exception:
+            root = None
+    if not root:
+        root = spark.sparkContext.getCheckpointDir()
+    return root or None
+
+
 def shared_dir(spark: SparkSession, *parts: str) -> str:
     """A path under the cluster's shared checkpoint folder.
 
-    The folder comes from ``spark.checkpoint.dir``; it must be set (a shared
-    file system on a cluster).  ``parts`` name a subfolder for one job.
+    The folder comes from ``spark.checkpoint.dir`` (or the context's
+    checkpoint folder); it must be a shared file system on a cluster.
+    ``parts`` name a subfolder for one job.
     """
-    root = spark.conf.get(CHECKPOINT_KEY, None) or spark.sparkContext.getConf().get(CHECKPOINT_KEY, None)
+    root = checkpoint_root(spark)
     if not root:
         raise RuntimeError(f"{CHECKPOINT_KEY} is not set; point it at a shared folder")
     return "/".join([root.rstrip("/"), *parts])
 
 
-def ensure_checkpoint_dir(spark: SparkSession, fallback: str) -> str:
-    """Use the session's checkpoint folder, or ``fallback`` when none is set."""
-    root = spark.conf.get(CHECKPOINT_KEY, None) or spark.sparkContext.getConf().get(CHECKPOINT_KEY, None)
-    if not root:
-        root = fallback
-        spark.conf.set(CHECKPOINT_KEY, root)
-    spark.sparkContext.setCheckpointDir(root)
-    return root
-
-
 def run_folder(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of ``job`` under the shared checkpoint folder."""
     return shared_dir(spark, job, uuid.uuid4().hex)
