@@ -369,6 +369,13 @@ def _file_verdicts(t: Tables) -> DataFrame:
     return FR.file_verdicts(t.extract_lines, t.feeds, t.erp_clients, spec)
 
 
+def file_outputs(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    spec = M.materialize_spec(M.feed_specs(t.feeds, t.column_maps, t.rulesets, t.ruleset_columns, t.transform_rules))
+    v = FR.file_verdicts(t.extract_lines, t.feeds, t.erp_clients, spec)
+    return FR.numbered_outputs(FR.file_outputs(t.extract_lines, v, t.feeds, spec))
+
+
 def run_log(spark: SparkSession, root: str, run_ts: dt.datetime = RUN_TS, exec_type: str = "Manual", user_id: int = 1) -> DataFrame:
     t = Tables(spark, root)
     return FR.run_log_rows(_file_verdicts(t), t.feeds, run_ts, exec_type, user_id)

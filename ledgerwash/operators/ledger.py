@@ -188,6 +188,13 @@ def split_gate(gl: DataFrame, spec: RulesetSpec) -> tuple[DataFrame, DataFrame]:
     return accepted, rejected
 
 
+def write_gate(gl: DataFrame, spec: RulesetSpec, accepted_path: str, quarantine_path: str) -> None:
+    """Write accepted rows, and rejected files' rows with their report, as Parquet."""
+    accepted, rejected = split_gate(gl, spec)
+    accepted.write.mode("errorifexists").parquet(accepted_path)
+    rejected.write.mode("errorifexists").parquet(quarantine_path)
+
+
 @dataclass
 class Layered:
     """Rows after a rule list, with the facts needed to find failures."""

@@ -19,7 +19,7 @@ from ..functions import rules as R
 from ..operators.mapping import bind_records, feed_specs, json_text, materialize_spec
 from ..sources import delimited as D
 from ..sources.files import Routes, distinct_files
-from ..sources.sinks import plain_double, tsv_field
+from ..sources.sinks import append_run_log, plain_double, tsv_field, write_text_outputs
 from ..sources.tables import FILE_KEY
 
 RUN_COLUMNS = [*FILE_KEY, "settings_id", "status", "message", "rows_in", "rows_out"]
@@ -178,3 +178,26 @@ def failure_notices(verdicts: DataFrame, feeds: DataFrame, clients: DataFrame) -
     v = verdicts.filter(F.col("status") == 400).join(f, "settings_id", "inner").join(c, "client_id", "inner")
     level = F.when(F.col("stage") == "validation", F.lit("Warning")).otherwise(F.lit("Failed"))
     return v.select(*FILE_KEY, "client_name", "client_email", level.alias("level"), "message")
+
+
+def numbered_outputs(out: DataFrame) -> DataFrame:
+    """(output_name, line_no, text) with line numbers from 1, header first."""
+    from ..operators.sequence import exclusive_offsets
+
+    n = exclusive_offsets(out.withColumn("_one", F.lit(1)), ["output_name"], "pos", "_one", out="_before")
+    return n.select("output_name", (F.col("_before") + 1).cast("int").alias("line_no"), "text")
+
+
+def execute(lines: DataFrame, feeds: DataFrame, clients: DataFrame, spec: DataFrame, out_dir: str, log_path: str,
+            verdict_path: str, run_ts: dt.datetime, exec_type: str, user_id: int) -> DataFrame:
+    """Run files with their side effects: store verdicts, write accepted outputs, append the run log.
+
+    Verdicts are written first and read back, so the second pass (outputs)
+    and the log use the stored verdicts instead of recomputing them, and a
+    lost executor cannot change a verdict between the two passes.
+    """
+    file_verdicts(lines, feeds, clients, spec).write.mode("errorifexists").parquet(verdict_path)
+    v = lines.sparkSession.read.parquet(verdict_path)
+    write_text_outputs(file_outputs(lines, v, feeds, spec).withColumnRenamed("pos", "line_no"), out_dir)
+    append_run_log(run_log_rows(v, feeds, run_ts, exec_type, user_id), log_path)
+    return v.select(*RUN_COLUMNS)

@@ -128,10 +128,6 @@ def numbered_records(d: DataFrame) -> DataFrame:
     return data.select(*FILE_KEY, "settings_id", "record_no", "header", cells(F.col("text"), F.col("delim")).alias("fields"))
 
 
-def header_only(hdr_names: Column) -> Column:
-    return hdr_names
-
-
 def scan_cells(numbered: DataFrame) -> DataFrame:
     """Long form: one row per data record and header column (first of repeated names)."""
     pairs = numbered.select(
@@ -143,14 +139,36 @@ def scan_cells(numbered: DataFrame) -> DataFrame:
     )
 
 
+INT_TEXT = r"^\s*[+-]?\d+\s*\z"
+
+
 def scan_inferred(lines: DataFrame) -> DataFrame:
-    """Tab-separated records with column types inferred from the values.
+    """Tab-separated records with one type inferred per file and column.
 
-    Each file's records are rebuilt as tab text and read by Spark's CSV
-    reader with schema inference, so numeric-looking columns become numbers
-    and lose leading zeros.  All files share one inferred schema per header
-    layout; the first layout present is returned.
+    A column whose non-null values all read as 64-bit integers becomes an
+    integer column, one whose values all read as numbers becomes a double
+    column, anything else stays text, as a type-inferring reader would do.
+    Values are rendered from the inferred type, so integer columns lose
+    their leading zeros and padding.
     """
-    d = distinct_lines(lines)
-    recs = d.select(*FILE_KEY, "line_no", F.posexplode(split_records(F.col("line_text"))).alias("sub", "text"))
-    return recs.select("text")
+    from .sinks import plain_double
+
+    d = distinct_lines(lines).withColumn("settings_id", F.lit(0).cast("bigint")).withColumn("delim", F.lit("\t"))
+    cells = scan_cells(numbered_records(d))
+    is_int = F.col("value").rlike(INT_TEXT) & F.col("value").try_cast("bigint").isNotNull()
+    is_num = F.col("value").rlike(P.FLOAT) & F.col("value").try_cast("double").isNotNull()
+    types = cells.groupBy(*FILE_KEY, "column_name").agg(
+        F.count_if(F.col("value").isNotNull() & ~is_int).alias("_not_int"),
+        F.count_if(F.col("value").isNotNull() & ~is_num).alias("_not_num"),
+    ).select(
+        *FILE_KEY, "column_name",
+        F.when(F.col("_not_int") == 0, F.lit("bigint")).when(F.col("_not_num") == 0, F.lit("double"))
+        .otherwise(F.lit("string")).alias("inferred_type"),
+    )
+    typed = cells.join(types, [*FILE_KEY, "column_name"], "inner")
+    value = (
+        F.when(F.col("inferred_type") == "bigint", F.col("value").try_cast("bigint").cast("string"))
+        .when(F.col("inferred_type") == "double", plain_double(F.col("value").try_cast("double")))
+        .otherwise(F.col("value"))
+    )
+    return typed.select(*FILE_KEY, "record_no", "column_name", "inferred_type", value.alias("value"))
