@@ -326,9 +326,7 @@ def scan_delimited(spark: SparkSession, root: str) -> DataFrame:
 
 def _file_headers(t: Tables) -> DataFrame:
     recs = D.file_records(_routed_lines(t)).filter(F.col("settings_id").isNotNull())
-    h = D.headers(recs)
-    ids = recs.select(*FILE_KEY, "settings_id").distinct()
-    return h.join(ids, list(FILE_KEY), "inner")
+    return D.headers(recs)
 
 
 def header_layouts(spark: SparkSession, root: str) -> DataFrame:

@@ -116,6 +116,12 @@ def feed_specs(
     )
     chain_of = lambda x: F.coalesce(F.col("_cm")[x["dest"]], F.array().cast("array<struct<idx:int,rule:string>>"))
     spec = spec.withColumn("chains", F.transform("layout", chain_of))
+    # Only make_to_decimal can fail on a value; the steps after a column's last
+    # one cannot, so the verdict pass folds each list only up to there.
+    spec = spec.withColumn("dyn_chains", F.expr(
+        "transform(chains, ch -> slice(ch, 1, coalesce(array_max(transform(sequence(1, greatest(size(ch), 1)), "
+        "i -> CASE WHEN i <= size(ch) AND ch[i - 1].rule = 'make_to_decimal' THEN i END)), 0)))"
+    ))
     null_fail = F.expr(f"array_min(transform(chains, ch -> {R.chain_sql('CAST(NULL AS STRING)', 'ch')}.fail))")
     spec = spec.select(
         "settings_id",
@@ -125,6 +131,7 @@ def feed_specs(
         F.coalesce("ccy_default", F.lit(False)).alias("ccy_default"),
         "key_pos",
         "chains",
+        "dyn_chains",
         F.least(null_fail, F.col("_absent_fail")).alias("static_fail"),
         "step_messages",
     )
@@ -142,10 +149,10 @@ def materialize_spec(spec: DataFrame) -> DataFrame:
     are brought to the driver.  Every later use (routing, binding, verdicts)
     then reads the same small table instead of re-running the catalog joins.
     """
-    n = spec.count()
-    if n > MAX_SPEC_ROWS:
-        raise ValueError(f"{n} feed specs exceed the {MAX_SPEC_ROWS} that are kept on the driver")
-    return spec.sparkSession.createDataFrame(spec.collect(), spec.schema)
+    rows = spec.limit(MAX_SPEC_ROWS + 1).collect()
+    if len(rows) > MAX_SPEC_ROWS:
+        raise ValueError(f"more than {MAX_SPEC_ROWS} feed specs; they are kept on the driver")
+    return spec.sparkSession.createDataFrame(rows, spec.schema)
 
 
 def bind_cells_sql(header: str, fields: str, layout: str) -> str:
@@ -178,23 +185,44 @@ def violations_sql(cells: str, dcells: str, checks: str) -> str:
     return f"filter(transform({checks}, c -> CASE WHEN {bad} THEN c.ci END), x -> x IS NOT NULL)"
 
 
-def bind_records(records: DataFrame, spec: DataFrame, how: str = "inner") -> DataFrame:
+def source_positions_sql(header: str, layout: str) -> str:
+    """1-based header position of each layout column's source; 0 for [BLANK] or absent."""
+    return (
+        f"transform({layout}, l -> CASE WHEN l.src = {R.sql_str(P.BLANK_SOURCE)} THEN 0 "
+        f"ELSE CAST(array_position({header}, l.src) AS INT) END)"
+    )
+
+
+def with_source_positions(units: DataFrame, spec: DataFrame) -> DataFrame:
+    """Per unit (file or request): ``src_idx``, resolved once from its header and its feed's layout."""
+    lay = F.broadcast(spec.select("settings_id", F.col("layout").alias("_layout")))
+    return units.join(lay, "settings_id", "left").withColumn(
+        "src_idx", F.expr(source_positions_sql("header", "_layout"))
+    ).drop("_layout")
+
+
+def bind_records(records: DataFrame, spec: DataFrame, how: str = "inner", outputs: bool = False) -> DataFrame:
     """Records joined to their feed's spec, with layout cells, check violations,
-    key tuple and cleansed values.  With ``how='left'`` records of units
-    without a spec pass through with empty facts."""
+    key tuple and the first failing rule step; with ``outputs`` also the
+    cleansed values.  With ``how='left'`` records of units without a spec pass
+    through with empty facts.  Records carry ``src_idx`` (see
+    ``with_source_positions``) or their ``header``."""
     r = records.join(F.broadcast(spec), "settings_id", how)
-    r = r.withColumns({
-        "cells": bind_cells("header", "fields", "layout"),
-    })
+    if "src_idx" in records.columns:
+        cells = F.expr("transform(src_idx, i -> CASE WHEN i > 0 THEN get(fields, i - 1) END)")
+    else:
+        cells = bind_cells("header", "fields", "layout")
+    r = r.withColumn("cells", cells)
     r = r.withColumns({
         "dcells": F.expr(defaulted_cells_sql("cells", "layout", "ccy_default")),
         "key": F.expr("CASE WHEN key_pos IS NOT NULL THEN transform(key_pos, p -> get(cells, p)) END"),
     })
-    r = r.withColumns({
-        "viol": F.expr(violations_sql("cells", "dcells", "checks")),
-        "outs": F.expr(f"zip_with(dcells, chains, (v, ch) -> {R.chain_sql('v', 'ch')})"),
-    })
-    return r.withColumn("dyn_fail", F.expr("array_min(transform(outs, o -> o.fail))"))
+    r = r.withColumn("viol", F.expr(violations_sql("cells", "dcells", "checks")))
+    if outputs:
+        r = r.withColumn("outs", F.expr(f"zip_with(dcells, chains, (v, ch) -> {R.chain_sql('v', 'ch')})"))
+        return r.withColumn("dyn_fail", F.expr("array_min(transform(outs, o -> o.fail))"))
+    fails = f"zip_with(dcells, dyn_chains, (v, ch) -> CASE WHEN size(ch) > 0 THEN {R.chain_sql('v', 'ch')}.fail END)"
+    return r.withColumn("dyn_fail", F.expr(f"array_min({fails})"))
 
 
 def map_columns(numbered: DataFrame, column_maps: DataFrame) -> DataFrame:

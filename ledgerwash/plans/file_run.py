@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from ..functions import patterns as P
 from ..functions import rules as R
-from ..operators.mapping import bind_records, feed_specs, json_text, materialize_spec
+from ..operators.mapping import bind_records, feed_specs, json_text, materialize_spec, with_source_positions
 from ..sources import delimited as D
 from ..sources.files import Routes, distinct_files
 from ..sources.sinks import append_run_log, plain_double, tsv_field, write_text_outputs
@@ -101,7 +101,8 @@ def file_verdicts(lines: DataFrame, feeds: DataFrame, clients: DataFrame, spec:
     """One verdict per file, with the stage that rejected it."""
     routes = Routes(feeds, clients, spec)
     recs = D.file_records(D.routed_lines(lines, routes, only_mapped=True))
-    data = D.data_records(recs, D.headers(recs))
+    hdr = with_source_positions(D.headers(recs), spec)
+    data = D.data_records(recs, hdr).drop("header")
     bound = bind_records(data, spec, how="left")
     facts = unit_facts(bound, list(FILE_KEY))
     v = routed_files(lines, routes).join(facts, list(FILE_KEY), "left").join(
@@ -133,8 +134,8 @@ def file_outputs(lines: DataFrame, verdicts: DataFrame, feeds: DataFrame, spec:
     d = F.broadcast(feeds.select("settings_id", D.delimiter_char(F.col("column_delimiter")).alias("delim")))
     accepted = D.distinct_lines(lines).join(ok, list(FILE_KEY), "left_semi").join(ok, list(FILE_KEY), "inner").join(d, "settings_id", "inner")
     recs = D.file_records(accepted)
-    data = D.data_records(recs, D.headers(recs))
-    bound = bind_records(data, spec, how="inner")
+    data = D.data_records(recs, with_source_positions(D.headers(recs), spec)).drop("header")
+    bound = bind_records(data, spec, how="inner", outputs=True)
     body = bound.select(
         F.col("file_name").alias("output_name"),
         (F.col("line_no") * F.lit(1 << 20) + F.col("sub") + 1).alias("pos"),

@@ -17,7 +17,7 @@ from ..functions import checks as V
 from ..functions import patterns as P
 from ..functions import rules as R
 from ..operators.catalog import first_per_key, ruleset_id_by_name
-from ..operators.mapping import bind_records, feed_specs, materialize_spec
+from ..operators.mapping import bind_records, feed_specs, materialize_spec, with_source_positions
 from ..sources.payloads import distinct_requests, payload_records, scan_json_columns, with_payload_shape
 from .file_run import decide, unit_facts
 
@@ -36,13 +36,12 @@ class FeedIndex:
     """
 
     def __init__(self, types: DataFrame, feeds: DataFrame):
-        t = types.select("dest_short", "dest_file_id", "tool_id")
-        f = feeds.select("client_id", "erp_id", "dest_file_id", "file_name_start", "settings_id")
-        for df in (t, f):
-            if df.count() > MAX_INDEX_ROWS:
-                raise ValueError("catalog too large to keep in the plan")
+        t = types.select("dest_short", "dest_file_id", "tool_id").limit(MAX_INDEX_ROWS + 1).collect()
+        f = feeds.select("client_id", "erp_id", "dest_file_id", "file_name_start", "settings_id").limit(MAX_INDEX_ROWS + 1).collect()
+        if len(t) > MAX_INDEX_ROWS or len(f) > MAX_INDEX_ROWS:
+            raise ValueError("catalog too large to keep in the plan")
         codes = {}
-        for r in t.orderBy("dest_file_id").collect():
+        for r in sorted(t, key=lambda r: r.dest_file_id):
             codes.setdefault(r.dest_short, (int(r.dest_file_id), int(r.tool_id)))
         self.codes_sql = (
             "map(" + ", ".join(
@@ -51,7 +50,7 @@ class FeedIndex:
             ) + ")"
         ) if codes else "CAST(map() AS map<string,struct<dest_file_id:bigint,tool_id:bigint>>)"
         scopes: dict[str, list[str]] = {}
-        for r in f.orderBy("settings_id").collect():
+        for r in sorted(f, key=lambda r: r.settings_id):
             if r.file_name_start is None:
                 continue
             key = f"{r.client_id}|{r.erp_id}|{r.dest_file_id}"
@@ -126,8 +125,9 @@ def request_verdicts(requests: DataFrame, types: DataFrame, feeds: DataFrame, sp
     base = base.withColumn("configured", F.col("_type_id").isNotNull() & F.col("_fb").isNotNull() & F.coalesce("_has_spec", F.lit(False)))
     base = base.withColumn("settings_id", F.col("_fb"))
 
-    recs = payload_records(base.filter(F.col("configured") & F.col("valid")))
-    bound = bind_records(recs.select("request_id", "settings_id", "header", "fields"), spec, how="inner")
+    ok = with_source_positions(base.filter(F.col("configured") & F.col("valid")).withColumn("header", F.col("_cols")), spec)
+    recs = payload_records(ok.drop("header"))
+    bound = bind_records(recs.select("request_id", "settings_id", "src_idx", "fields"), spec, how="inner")
     facts = unit_facts(bound, ["request_id"])
     v = base.drop("_m").join(facts, "request_id", "left").join(
         F.broadcast(spec.select("settings_id", "checks", "key_pos", "static_fail", "step_messages")), "settings_id", "left"

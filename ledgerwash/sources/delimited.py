@@ -93,9 +93,10 @@ def file_records(d: DataFrame) -> DataFrame:
 
 def headers(records: DataFrame) -> DataFrame:
     """Per file, the first record as a list of names and its position."""
-    h = records.groupBy(*FILE_KEY).agg(F.min(F.struct("line_no", "sub", "text", "delim")).alias("h"))
+    h = records.groupBy(*FILE_KEY).agg(F.min(F.struct("line_no", "sub", "text", "delim", "settings_id")).alias("h"))
     return h.select(
         *FILE_KEY,
+        F.col("h.settings_id").alias("settings_id"),
         F.col("h.line_no").alias("h_line"),
         F.col("h.sub").alias("h_sub"),
         raw_fields(F.col("h.text"), F.col("h.delim")).alias("header"),
@@ -104,10 +105,11 @@ def headers(records: DataFrame) -> DataFrame:
 
 def data_records(records: DataFrame, hdr: DataFrame) -> DataFrame:
     """Records after the header, each with its file's header names and its cells."""
-    j = records.join(hdr, list(FILE_KEY), "inner").filter(
+    extra = [c for c in ("src_idx",) if c in hdr.columns]
+    j = records.join(hdr.drop("settings_id"), list(FILE_KEY), "inner").filter(
         (F.col("line_no") > F.col("h_line")) | ((F.col("line_no") == F.col("h_line")) & (F.col("sub") > F.col("h_sub")))
     )
-    return j.select(*FILE_KEY, "settings_id", "line_no", "sub", "header", cells(F.col("text"), F.col("delim")).alias("fields"))
+    return j.select(*FILE_KEY, "settings_id", "line_no", "sub", "header", *extra, cells(F.col("text"), F.col("delim")).alias("fields"))
 
 
 def numbered_records(d: DataFrame) -> DataFrame:

@@ -96,11 +96,11 @@ class Routes:
             f = f.join(F.broadcast(mapped.select("settings_id").distinct().withColumn("_m", F.lit(True))), "settings_id", "left")
         else:
             f = f.withColumn("_m", F.lit(True))
-        n = f.count()
-        if n > MAX_ROUTES:
-            raise ValueError(f"{n} feeds exceed the {MAX_ROUTES} that routing keeps in the plan")
+        rows = f.limit(MAX_ROUTES + 1).collect()
+        if len(rows) > MAX_ROUTES:
+            raise ValueError(f"more than {MAX_ROUTES} feeds; routing keeps them in the plan")
         by_folder: dict[str, list[str]] = {}
-        for r in f.orderBy("settings_id").collect():
+        for r in sorted(rows, key=lambda r: r.settings_id):
             entry = (
                 f"named_struct('sid', CAST({int(r.settings_id)} AS BIGINT), 'prefix', {_sql_str(r.file_name_start)}, "
                 f"'ext', {_sql_str(r.file_name_format)}, 'delim', {_sql_str(r.column_delimiter)}, "
