@@ -428,6 +428,13 @@ def run_payloads(spark: SparkSession, root: str, run_ts: dt.datetime = RUN_TS) -
     return PR.run_payloads(t.api_requests, t.dest_types, t.feeds, t.column_maps, t.rulesets, t.ruleset_columns, t.transform_rules, run_ts)
 
 
+def payload_outputs(spark: SparkSession, root: str, run_ts: dt.datetime = RUN_TS) -> DataFrame:
+    t = Tables(spark, root)
+    spec = M.materialize_spec(M.feed_specs(t.feeds, t.column_maps, t.rulesets, t.ruleset_columns, t.transform_rules))
+    v = PR.request_verdicts(t.api_requests, t.dest_types, t.feeds, spec, run_ts)
+    return FR.numbered_outputs(PR.payload_outputs(t.api_requests, v, spec))
+
+
 # ---- inline and scheduled runs ---------------------------------------------------------
 
 def run_inline(spark: SparkSession, root: str) -> DataFrame:

@@ -153,7 +153,10 @@ def run_log_rows(verdicts: DataFrame, feeds: DataFrame, run_ts: dt.datetime, exe
     """Run-log rows for units that were processed (status 200 or 400)."""
     f = F.broadcast(feeds.select("settings_id", "client_id", "dest_file_id", "tool_id"))
     keys = [c for c in (*FILE_KEY, "request_id") if c in verdicts.columns]
-    v = verdicts.filter(F.col("status").isin(200, 400)).select(*keys, "settings_id", "status", "message", F.col(name_col).alias("_name"))
+    ts_col = [run_ts.alias("_ts")] if isinstance(run_ts, Column) else []
+    v = verdicts.filter(F.col("status").isin(200, 400)).select(*keys, "settings_id", "status", "message", F.col(name_col).alias("_name"), *ts_col)
+    if ts_col:
+        run_ts = F.col("_ts")
     v = v.join(f, "settings_id", "left")
     name_col = "_name"
     return v.select(
@@ -182,11 +185,12 @@ def failure_notices(verdicts: DataFrame, feeds: DataFrame, clients: DataFrame) -
 
 
 def numbered_outputs(out: DataFrame) -> DataFrame:
-    """(output_name, line_no, text) with line numbers from 1, header first."""
+    """Output lines with line numbers from 1 per output, header first."""
     from ..operators.sequence import exclusive_offsets
 
-    n = exclusive_offsets(out.withColumn("_one", F.lit(1)), ["output_name"], "pos", "_one", out="_before")
-    return n.select("output_name", (F.col("_before") + 1).cast("int").alias("line_no"), "text")
+    keys = [c for c in ("request_id", "output_name") if c in out.columns]
+    n = exclusive_offsets(out.withColumn("_one", F.lit(1)), keys, "pos", "_one", out="_before")
+    return n.select(*keys, (F.col("_before") + 1).cast("int").alias("line_no"), "text")
 
 
 def execute(lines: DataFrame, feeds: DataFrame, clients: DataFrame, spec: DataFrame, out_dir: str, log_path: str,

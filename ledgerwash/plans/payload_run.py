@@ -149,7 +149,8 @@ def request_verdicts(requests: DataFrame, types: DataFrame, feeds: DataFrame, sp
     ts = run_ts if isinstance(run_ts, Column) else F.lit(run_ts)
     v = v.withColumn("status", status.cast("int")).withColumn("message", message)
     v = v.withColumn("settings_id", F.when(F.col("_type_id").isNotNull() & F.col("_has_spec").isNotNull(), F.col("_fb")))
-    v = v.withColumn("output_name", F.when(F.col("status") == 200, payload_output_name(ts)))
+    v = v.withColumn("log_name", payload_output_name(ts))
+    v = v.withColumn("output_name", F.when(F.col("status") == 200, F.col("log_name")))
     return v.withColumn("rows_in", F.col("n_records").cast("bigint"))
 
 
@@ -186,3 +187,39 @@ def check_date(requests: DataFrame, rulesets: DataFrame, ruleset_columns: DataFr
     return out.select("request_id", "column_name", F.coalesce("violations", F.lit(0)).cast("bigint").alias("violations")).withColumn(
         "fails", F.col("violations") > 0
     )
+
+
+def payload_outputs(requests: DataFrame, verdicts: DataFrame, spec: DataFrame) -> DataFrame:
+    """Output lines (output_name, pos, text) of accepted requests: header, then records in order."""
+    from .file_run import output_cells, output_header
+
+    ok = verdicts.filter(F.col("status") == 200).select("request_id", "settings_id", "output_name")
+    shaped = with_payload_shape(distinct_requests(requests)).join(ok, "request_id", "inner")
+    shaped = with_source_positions(shaped.withColumn("header", F.col("_cols")), spec).drop("header")
+    recs = payload_records(shaped)
+    bound = bind_records(recs.select("request_id", "settings_id", "output_name", "record_no", "src_idx", "fields"),
+                         spec, how="inner", outputs=True)
+    body = bound.select(
+        "request_id", "output_name", (F.col("record_no") + 1).cast("bigint").alias("pos"),
+        F.array_join(output_cells(F.col("outs")), "\t").alias("text"),
+    )
+    head = ok.join(F.broadcast(spec), "settings_id", "inner").select(
+        "request_id", "output_name", F.lit(0).cast("bigint").alias("pos"),
+        F.array_join(output_header("layout", "chains"), "\t").alias("text"),
+    )
+    return head.unionByName(body)
+
+
+def execute(requests: DataFrame, types: DataFrame, feeds: DataFrame, spec: DataFrame, out_dir: str, log_path: str,
+            verdict_path: str, run_ts, user_id: int = 1) -> DataFrame:
+    """Run payloads with their side effects: store verdicts, write accepted outputs, log every processed request."""
+    from ..sources.sinks import append_run_log, write_text_outputs
+    from .file_run import run_log_rows
+
+    keep = [*RUN_COLUMNS, "log_name"]
+    request_verdicts(requests, types, feeds, spec, run_ts).select(*keep).write.mode("errorifexists").parquet(verdict_path)
+    v = requests.sparkSession.read.parquet(verdict_path)
+    out = payload_outputs(requests, v, spec).withColumnRenamed("pos", "line_no")
+    write_text_outputs(out, out_dir, name_cols=("request_id", "output_name"))
+    append_run_log(run_log_rows(v, feeds, run_ts, "API", user_id, exec_method="API", name_col="log_name"), log_path)
+    return v.select(*RUN_COLUMNS)

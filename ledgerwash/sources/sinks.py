@@ -42,15 +42,16 @@ def plain_double(d: Column) -> Column:
     return F.when(d.isNull(), F.lit(None).cast("string")).when(s.rlike(sci), F.concat(sign, body)).otherwise(s)
 
 
-def write_text_outputs(lines: DataFrame, out_dir: str, name_col: str = "output_name", order_col: str = "line_no") -> None:
-    """Write ``text`` rows as one directory per output name, in ``order_col`` order."""
+def write_text_outputs(lines: DataFrame, out_dir: str, name_cols=("output_name",), order_col: str = "line_no") -> None:
+    """Write ``text`` rows as one directory per output (``name_cols``), in ``order_col`` order."""
     parts = max(1, lines.sparkSession.sparkContext.defaultParallelism)
+    names = list(name_cols)
     (
-        lines.repartitionByRange(parts, name_col, order_col)
-        .sortWithinPartitions(name_col, order_col)
-        .select(name_col, "text")
-        .write.mode("overwrite")
-        .partitionBy(name_col)
+        lines.repartitionByRange(parts, *names, order_col)
+        .sortWithinPartitions(*names, order_col)
+        .select(*names, "text")
+        .write.mode("errorifexists")
+        .partitionBy(*names)
         .text(out_dir)
     )
 

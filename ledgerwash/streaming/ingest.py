@@ -89,7 +89,7 @@ def ingest_payload_stream(stream: DataFrame, catalog: dict[str, DataFrame], stat
         reqs = reqs.join(first, "request_id", "inner").filter(F.col("received_at") == F.col("_first")).drop("_first")
         v = PR.request_verdicts(reqs, catalog["dest_types"], catalog["feeds"], spec, F.col("received_at")).persist()
         write_batch(v.select(*PR.RUN_COLUMNS), results, batch_id)
-        write_batch(FR.run_log_rows(v, catalog["feeds"], F.current_timestamp(), "API", 1, exec_method="API", name_col="output_name"), runlog, batch_id)
+        write_batch(FR.run_log_rows(v, catalog["feeds"], F.col("received_at"), "API", 1, exec_method="API", name_col="log_name"), runlog, batch_id)
         v.unpersist()
 
     _drain(stream, handle, f"{state_dir}/checkpoint")

@@ -63,3 +63,29 @@ def test_run_payloads_matches_plain_python(spark, folder):
     assert len(got) == len(want)
     bad = [(k, got.get(k), w) for k, w in want.items() if got.get(k) != w]
     assert not bad, bad[:3]
+
+
+def test_outputs_written_per_accepted_unit(spark, sf001):
+    import tempfile
+
+    from ledgerwash.operators.mapping import materialize_spec
+    from ledgerwash.plans import payload_run as PR
+
+    t = Tables(spark, sf001)
+    spec = materialize_spec(feed_specs(t.feeds, t.column_maps, t.rulesets, t.ruleset_columns, t.transform_rules))
+    work = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    v = FR.execute(t.extract_lines, t.feeds, t.erp_clients, spec, f"{work}/out", f"{work}/log", f"{work}/verdicts",
+                   jobs.RUN_TS, "Manual", 7)
+    ok = v.filter(F.col("status") == 200).collect()
+    written = spark.read.text(f"{work}/out")
+    assert {r["output_name"] for r in written.select("output_name").distinct().collect()} == {r["file_name"] for r in ok}
+    assert written.count() == sum(r["rows_in"] + 1 for r in ok)
+    log = spark.read.parquet(f"{work}/log")
+    assert log.count() == v.filter(F.col("status").isin(200, 400)).count()
+    assert {r[0] for r in log.select("user_id").distinct().collect()} == {7}
+    pv = PR.execute(t.api_requests, t.dest_types, t.feeds, spec, f"{work}/pout", f"{work}/plog", f"{work}/pverdicts", jobs.RUN_TS)
+    pok = pv.filter(F.col("status") == 200).collect()
+    pw = spark.read.text(f"{work}/pout")
+    assert pw.select("request_id").distinct().count() == len(pok)
+    assert pw.count() == sum(r["rows_in"] + 1 for r in pok)
+    assert spark.read.parquet(f"{work}/plog").count() == pv.filter(F.col("status").isin(200, 400)).count()

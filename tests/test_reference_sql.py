@@ -1,5 +1,7 @@
 """Every query that has reference SQL returns exactly what DuckDB computes from the same tables."""
 
+import os
+
 import pytest
 
 from ledgerwash import jobs
@@ -62,15 +64,21 @@ CASES = [
 ]
 
 
-@pytest.fixture(scope="module")
-def con(sf001):
-    return duck(sf001)
+_CONS = {}
+
+
+def _con(root):
+    if root not in _CONS:
+        _CONS[root] = duck(root)
+    return _CONS[root]
 
 
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name,sql", CASES, ids=[c[0] for c in CASES])
-def test_matches_reference_sql(spark, sf001, con, name, sql):
-    got = spark_rows(getattr(jobs, name)(spark, sf001))
-    want = duck_rows(con, sql)
+def test_matches_reference_sql(spark, folder, name, sql):
+    root = os.path.join(os.environ["TEST_DATA_DIR"], folder)
+    got = spark_rows(getattr(jobs, name)(spark, root))
+    want = duck_rows(_con(root), sql)
     assert len(got) == len(want), f"{name}: {len(got)} rows, reference {len(want)}"
     for g, w in zip(got, want):
         assert g == w, f"{name}: {g} != {w}"
