@@ -143,20 +143,36 @@ class RulesetSpec:
 
 
 def load_spec(rulesets: DataFrame, ruleset_columns: DataFrame, transform_rules: DataFrame, name: str) -> RulesetSpec:
-    """Collect the spec of the ruleset named ``name`` (catalog-sized)."""
-    rid = ruleset_id_by_name(rulesets, name)
-    key_row = rulesets.filter(F.col("ruleset_id") == rid).select(unique_key_names(F.col("uniq_flds")).alias("k")).first()
-    key = tuple(key_row["k"]) if key_row and key_row["k"] else ()
+    """Collect the spec of the ruleset named ``name`` (catalog-sized): two small jobs."""
+    head = (
+        rulesets.filter(F.col("ruleset_name") == name)
+        .orderBy("ruleset_id")
+        .select("ruleset_id", unique_key_names(F.col("uniq_flds")).alias("k"))
+        .first()
+    )
+    if head is None:
+        raise KeyError(f"no ruleset named {name!r}")
+    rid = int(head["ruleset_id"])
     cols = ruleset_columns.filter(F.col("ruleset_id") == rid)
-    checks = tuple(
-        ColumnCheck(r.column_name, (r.column_type or "").lower(), int(r.column_length or 0), int(r.required or 0) == 1, int(r.ordinal))
-        for r in first_per_key(cols).orderBy("ordinal", "rule_schema_id").collect()
+    checks = first_per_key(cols).select(
+        F.lit("check").alias("part"), "column_name", "column_type", "column_length", "required", "ordinal",
+        "rule_schema_id", F.lit(None).cast("int").alias("idx"), F.lit(None).cast("string").alias("rule"),
+    )
+    steps = rule_steps(cols, transform_rules).select(
+        F.lit("step").alias("part"), "column_name", F.lit(None).cast("string").alias("column_type"),
+        F.lit(None).cast("int").alias("column_length"), F.lit(None).cast("int").alias("required"),
+        F.lit(None).cast("int").alias("ordinal"), F.lit(None).cast("bigint").alias("rule_schema_id"), "idx", "rule",
     )
-    steps = tuple(
-        RuleStep(int(r.idx), r.column_name, r.rule)
-        for r in rule_steps(cols, transform_rules).orderBy("idx").collect()
+    rows = checks.unionByName(steps).collect()
+    check_rows = sorted((r for r in rows if r.part == "check"), key=lambda r: (r.ordinal, r.rule_schema_id))
+    step_rows = sorted((r for r in rows if r.part == "step"), key=lambda r: r.idx)
+    return RulesetSpec(
+        rid,
+        tuple(head["k"] or ()),
+        tuple(ColumnCheck(r.column_name, (r.column_type or "").lower(), int(r.column_length or 0), int(r.required or 0) == 1,
+                          int(r.ordinal)) for r in check_rows),
+        tuple(RuleStep(int(r.idx), r.column_name, r.rule) for r in step_rows),
     )
-    return RulesetSpec(rid, key, checks, steps)
 
 
 def literal_spec(key, checks, steps) -> RulesetSpec:
