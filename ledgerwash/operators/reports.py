@@ -13,6 +13,8 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ..functions.times import stamp_micros, utc_date, utc_month
+
 UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 LOWER = UPPER.lower()
 
@@ -39,7 +41,7 @@ def enrich_with_names(feeds: DataFrame, clients: DataFrame, types: DataFrame, ru
 def due_schedules(schedules: DataFrame, as_of: dt.date) -> DataFrame:
     """Schedules active exactly 'Y' whose start date is on or before ``as_of``."""
     return schedules.filter(
-        (F.col("active") == "Y") & F.col("date_from").isNotNull() & (F.to_date("date_from") <= F.lit(as_of))
+        (F.col("active") == "Y") & F.col("date_from").isNotNull() & (utc_date("date_from") <= F.lit(as_of))
     ).withColumn("settings_id", F.trim(F.col("file_name_start")).try_cast("bigint"))
 
 
@@ -187,7 +189,7 @@ def run_totals(clients: DataFrame, types: DataFrame, schedules: DataFrame, runs:
 def feed_failure_rates(runs: DataFrame) -> DataFrame:
     per = (
         runs.filter(F.col("settings_id").isNotNull())
-        .groupBy("settings_id", F.trunc(F.to_date("entry_date"), "month").alias("month"))
+        .groupBy("settings_id", utc_month("entry_date").alias("month"))
         .agg(F.count(F.lit(1)).alias("runs"), F.count_if(F.col("status") != 200).alias("failed"))
     )
     return per.withColumn("fail_share", F.col("failed") / F.col("runs"))
@@ -230,7 +232,7 @@ def run_events(runs: DataFrame, clients: DataFrame, types: DataFrame, project: s
     j = runs.join(F.broadcast(clients.select("client_id", F.col("client_short"))), "client_id", "left").join(
         F.broadcast(types.select("dest_file_id", "dest_short")), "dest_file_id", "left"
     )
-    pid = F.unix_timestamp(F.to_timestamp("p_timestamp", "yyyyMMddHHmmss"))
+    pid = (stamp_micros(F.col("p_timestamp")) / 1_000_000).cast("bigint")
     event = F.to_json(
         F.struct(
             F.lit(project).alias("project"),

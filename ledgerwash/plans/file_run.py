@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from ..functions import patterns as P
 from ..functions import rules as R
+from ..functions.times import utc_stamp
 from ..operators.mapping import bind_records, feed_specs, json_text, materialize_spec, with_source_positions
 from ..sources import delimited as D
 from ..sources.files import Routes, distinct_files
@@ -161,7 +162,7 @@ def run_log_rows(verdicts: DataFrame, feeds: DataFrame, run_ts: dt.datetime, exe
     name_col = "_name"
     return v.select(
         *keys,
-        F.date_format(F.lit(run_ts), "yyyyMMddHHmmss").alias("p_timestamp"),
+        utc_stamp(run_ts).alias("p_timestamp"),
         F.lit(exec_method).alias("exec_method"),
         F.lit(exec_type).alias("exec_type"),
         "client_id", "dest_file_id", "tool_id", "settings_id",

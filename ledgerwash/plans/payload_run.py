@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from ..functions import checks as V
 from ..functions import patterns as P
 from ..functions import rules as R
+from ..functions.times import utc_stamp
 from ..operators.catalog import first_per_key, ruleset_id_by_name
 from ..operators.mapping import bind_records, feed_specs, materialize_spec, with_source_positions
 from ..sources.payloads import distinct_requests, payload_records, scan_json_columns, with_payload_shape
@@ -108,10 +109,9 @@ def output_name(requests: DataFrame, run_ts: dt.datetime | Column) -> DataFrame:
 
 
 def payload_output_name(run_ts) -> Column:
-    ts = run_ts if isinstance(run_ts, Column) else F.lit(run_ts)
     return F.concat(
         F.coalesce("type", F.lit("")), F.lit("_"), F.coalesce("sid", F.lit("")), F.lit("_"),
-        F.coalesce("cid", F.lit("")), F.lit("_"), F.date_format(ts, "yyyyMMddHHmmss"), F.lit(".txt"),
+        F.coalesce("cid", F.lit("")), F.lit("_"), utc_stamp(run_ts), F.lit(".txt"),
     )
 
 
@@ -146,10 +146,9 @@ def request_verdicts(requests: DataFrame, types: DataFrame, feeds: DataFrame, sp
         .when(~F.col("valid"), F.lit(P.INVALID_PAYLOAD_MESSAGE))
         .otherwise(F.col("message"))
     )
-    ts = run_ts if isinstance(run_ts, Column) else F.lit(run_ts)
     v = v.withColumn("status", status.cast("int")).withColumn("message", message)
     v = v.withColumn("settings_id", F.when(F.col("_type_id").isNotNull() & F.col("_has_spec").isNotNull(), F.col("_fb")))
-    v = v.withColumn("log_name", payload_output_name(ts))
+    v = v.withColumn("log_name", payload_output_name(run_ts))
     v = v.withColumn("output_name", F.when(F.col("status") == 200, F.col("log_name")))
     return v.withColumn("rows_in", F.col("n_records").cast("bigint"))
 

@@ -11,9 +11,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ..functions.times import stamp_micros
 from .tables import FILE_KEY
 
-STAMP_FORMAT = "yyyyMMddHHmmss"
 
 
 def distinct_lines(lines: DataFrame) -> DataFrame:
@@ -45,14 +45,13 @@ def parse_file_name(names: DataFrame) -> DataFrame:
 
 
 def name_time(file_name: Column) -> Column:
-    """The UTC time in the name's stamp token, or null if it is not a valid yyyyMMddHHmmss."""
-    stamp = F.get(name_tokens(file_name), 3)
-    return F.when(stamp.rlike(r"^\d{14}\z"), F.try_to_timestamp(stamp, F.lit(STAMP_FORMAT)))
+    """Epoch microseconds of the name's stamp token read as UTC, or null if it is not a valid yyyyMMddHHmmss."""
+    return stamp_micros(F.get(name_tokens(file_name), 3))
 
 
 def late_arrivals(lines: DataFrame, min_hours: float = 24.0) -> DataFrame:
     files = distinct_files(lines).withColumn("_t", name_time(F.col("file_name")))
-    lag = (F.unix_micros("arrived_at") - F.unix_micros("_t")) / F.lit(3_600_000_000.0)
+    lag = (F.unix_micros("arrived_at") - F.col("_t")) / F.lit(3_600_000_000.0)
     return (
         files.filter(F.col("_t").isNotNull())
         .withColumn("lag_hours", lag.cast("double"))

@@ -15,6 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..functions.times import utc_date
 from ..operators.mapping import feed_specs, materialize_spec
 from ..plans import file_run as FR
 from ..plans import payload_run as PR
@@ -100,7 +101,7 @@ def runs_stream_counts(stream: DataFrame, state_dir: str) -> DataFrame:
     """Drain the run-log stream into per (type, day) counts kept in a result table."""
     spark = stream.sparkSession
     table = f"{state_dir}/counts"
-    counts = stream.groupBy("dest_file_id", F.to_date("entry_date").alias("day")).agg(
+    counts = stream.groupBy("dest_file_id", utc_date("entry_date").alias("day")).agg(
         F.count(F.lit(1)).alias("runs"), F.count_if(F.col("status") != 200).alias("failed")
     )
 

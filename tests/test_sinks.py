@@ -63,3 +63,19 @@ def test_inline_run_and_tsv(spark):
         ("f1", 2): "1000\t100\t0L\ta b c\t2019\tCHZ\t373.45",
         ("f1", 3): "1000\t200\t0L\tx y\t2019\tUSD\t1500.0",
     }
+
+
+def test_results_do_not_depend_on_session_time_zone(spark):
+    import os
+
+    from ledgerwash import jobs
+
+    root = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    names = ["feed_failure_rates", "active_feeds", "late_arrivals", "run_events", "output_name", "scheduled_runs", "run_log"]
+    utc = {n: sorted(map(tuple, getattr(jobs, n)(spark, root).collect())) for n in names}
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        for n in names:
+            assert sorted(map(tuple, getattr(jobs, n)(spark, root).collect())) == utc[n], n
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
