@@ -166,25 +166,34 @@ def discover_headers(lines: DataFrame) -> DataFrame:
     )
 
 
+def positioned_lines(lines: DataFrame) -> DataFrame:
+    """Distinct lines with ``pos``, their 0-based position in line order within the file."""
+    from ..operators.sequence import exclusive_offsets
+
+    d = distinct_lines(lines).withColumn("_one", F.lit(1))
+    return exclusive_offsets(d, list(FILE_KEY), "line_no", "_one", out="pos").drop("_one")
+
+
 def content_fingerprints(lines: DataFrame) -> DataFrame:
     """Per file: line count, text size and two order-aware 64-bit content hashes."""
-    d = distinct_lines(lines)
-    return d.groupBy(*FILE_KEY).agg(
+    return lines.groupBy(*FILE_KEY).agg(
         F.count(F.lit(1)).alias("_n"),
         F.sum(F.length("line_text").cast("bigint")).alias("_len"),
-        F.bit_xor(F.xxhash64("line_no", "line_text")).alias("_h1"),
-        F.bit_xor(F.xxhash64("line_text", F.col("line_no") * 7919)).alias("_h2"),
+        F.bit_xor(F.xxhash64("pos", "line_text")).alias("_h1"),
+        F.bit_xor(F.xxhash64("line_text", F.col("pos") * 7919)).alias("_h2"),
     )
 
 
 def redelivered_files(lines: DataFrame) -> DataFrame:
     """Files whose content repeats an earlier file of the same folder.
 
-    Files are grouped by a content fingerprint; each non-original is then
-    confirmed against its original line by line, so equal fingerprints alone
+    Content is the sequence of a file's distinct lines in line order.  Files
+    are grouped by a content fingerprint; each non-original is then confirmed
+    against its original position by position, so equal fingerprints alone
     never report a copy.
     """
-    fp = content_fingerprints(lines)
+    d = positioned_lines(lines).select(*FILE_KEY, "pos", "line_text")
+    fp = content_fingerprints(d)
     grp = ["folder", "_n", "_len", "_h1", "_h2"]
     first = fp.groupBy(*grp).agg(F.min(F.struct("arrived_at", "file_name")).alias("o"), F.count(F.lit(1)).alias("_g"))
     pairs = (
@@ -197,16 +206,15 @@ def redelivered_files(lines: DataFrame) -> DataFrame:
             "_n",
         )
     )
-    d = distinct_lines(lines).select(*FILE_KEY, "line_no", "line_text")
     mine = pairs.join(d, list(FILE_KEY), "inner")
     theirs = d.select(
         "folder",
         F.col("file_name").alias("original_file_name"),
         F.col("arrived_at").alias("original_arrived_at"),
-        "line_no",
+        "pos",
         F.col("line_text").alias("_orig_text"),
     )
-    same = mine.join(theirs, ["folder", "original_file_name", "original_arrived_at", "line_no"], "inner").filter(
+    same = mine.join(theirs, ["folder", "original_file_name", "original_arrived_at", "pos"], "inner").filter(
         F.col("line_text") == F.col("_orig_text")
     )
     confirmed = same.groupBy(*FILE_KEY, "original_file_name", "original_arrived_at", "_n").agg(
@@ -263,3 +271,13 @@ WITH h AS (SELECT folder, file_name, arrived_at, regexp_extract(min_by(line_text
 p AS (SELECT folder, file_name, arrived_at, string_split(t, chr(9)) AS names FROM h)
 SELECT folder, file_name, arrived_at, CAST(generate_subscripts(names, 1) AS INTEGER) AS position, unnest(names) AS column_name FROM p
 """
+
+REDELIVERED_FILES_SQL = """
+WITH d AS (SELECT DISTINCT folder, file_name, arrived_at, line_no, line_text FROM extract_lines),
+c AS (SELECT folder, file_name, arrived_at, string_agg(line_text, chr(1) ORDER BY line_no) AS content,
+             count(*) AS n FROM d GROUP BY ALL),
+o AS (SELECT *, min((arrived_at, file_name)) OVER (PARTITION BY folder, content, n) AS first,
+             count(*) OVER (PARTITION BY folder, content, n) AS g FROM c)
+SELECT folder, file_name, arrived_at, first[2] AS original_file_name, first[1] AS original_arrived_at
+FROM o WHERE g > 1 AND (arrived_at, file_name) <> first
+"""

@@ -89,3 +89,56 @@ def test_outputs_written_per_accepted_unit(spark, sf001):
     assert pw.select("request_id").distinct().count() == len(pok)
     assert pw.count() == sum(r["rows_in"] + 1 for r in pok)
     assert spark.read.parquet(f"{work}/plog").count() == pv.filter(F.col("status").isin(200, 400)).count()
+
+
+def _py_files(t):
+    """Routed files in plain Python: key -> (feed, header, rows of cells with the missing-value set applied)."""
+    import re
+
+    from ledgerwash.functions import patterns as P
+
+    from .test_delimited import py_fields
+
+    cat = brute.Catalog(t)
+    out = {}
+    for key, g in t["extract_lines"].groupby(["folder", "file_name", "arrived_at"], sort=False):
+        folder, name, _ = key
+        cands = [f for f in cat.feeds.itertuples() if f.client_id in cat.clients and folder == "inbound/" + cat.clients[f.client_id]
+                 and name.startswith(f.file_name_start) and name.endswith("." + f.file_name_format)]
+        if len(cands) != 1:
+            continue
+        g = g.drop_duplicates("line_no").sort_values("line_no")
+        recs = [r for text in g.line_text for r in re.split(r"\r\n|\r|\n", text) if r]
+        delim = P.DELIMITERS.get(cands[0].column_delimiter, "\t")
+        rows = [[None if v in P.NA_VALUES else v for v in py_fields(r, delim)] for r in recs[1:]]
+        out[key] = (cands[0], py_fields(recs[0], delim), rows)
+    return cat, out
+
+
+def test_layout_queries_match_plain_python(spark):
+    root = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    t = _pandas(root)
+    t["extract_lines"]["arrived_at"] = t["extract_lines"]["arrived_at"].dt.tz_convert("UTC").dt.tz_localize(None)
+    cat, files = _py_files(t)
+    conform, mapped, missing = set(), set(), set()
+    for key, (feed, header, rows) in files.items():
+        layout = cat.layout(feed.settings_id)
+        for src in {s for _, s in layout}:
+            pass
+        for dest, src in layout:
+            if src != "[BLANK]" and src not in header:
+                missing.add((*key, dest, src))
+        for no, vals in enumerate(rows, 1):
+            for pos, (dest, src) in enumerate(layout, 1):
+                i = header.index(src) if src in header and src != "[BLANK]" else None
+                v = (vals[i] if i < len(vals) else None) if i is not None else None
+                conform.add((*key, no, pos, dest, v))
+                if i is not None:
+                    mapped.add((*key, no, dest, v))
+
+    def rows_of(df):
+        return {tuple(pd.Timestamp(x) if hasattr(x, "year") and hasattr(x, "hour") else x for x in r) for r in df.collect()}
+
+    assert rows_of(jobs.conform_layout(spark, root)) == conform
+    assert rows_of(jobs.map_columns(spark, root)) == mapped
+    assert rows_of(jobs.fill_missing_source(spark, root)) == missing

@@ -61,6 +61,7 @@ CASES = [
     ("discover_files", files.DISCOVER_FILES_SQL),
     ("route_files", files.ROUTE_FILES_SQL),
     ("discover_headers", files.DISCOVER_HEADERS_SQL),
+    ("redelivered_files", files.REDELIVERED_FILES_SQL),
 ]
 
 
