@@ -126,10 +126,10 @@ def request_verdicts(requests: DataFrame, types: DataFrame, feeds: DataFrame, sp
     base = base.withColumn("settings_id", F.col("_fb"))
 
     ok = with_source_positions(base.filter(F.col("configured") & F.col("valid")).withColumn("header", F.col("_cols")), spec)
-    recs = payload_records(ok.drop("header"))
+    recs = payload_records(ok, ["request_id", "settings_id", "src_idx"])
     bound = bind_records(recs.select("request_id", "settings_id", "src_idx", "fields"), spec, how="inner")
     facts = unit_facts(bound, ["request_id"])
-    v = base.drop("_m").join(facts, "request_id", "left").join(
+    v = base.drop("_colvals", "filedata").join(facts, "request_id", "left").join(
         F.broadcast(spec.select("settings_id", "checks", "key_pos", "static_fail", "step_messages")), "settings_id", "left"
     )
     v = decide(v.withColumn("configured", F.col("configured") & F.col("valid")))
@@ -180,7 +180,7 @@ def check_date(requests: DataFrame, rulesets: DataFrame, ruleset_columns: DataFr
     cells = scan_json_columns(requests).join(F.broadcast(dates), "column_name", "inner")
     per = cells.groupBy("request_id", "column_name").agg(F.count_if(V.date_violation(F.col("value"))).alias("violations"))
     # Payloads with the column but no records still list it.
-    shaped = with_payload_shape(distinct_requests(requests)).filter(F.col("valid"))
+    shaped = with_payload_shape(distinct_requests(requests)).filter(F.col("valid")).select("request_id", "_cols")
     present = shaped.select("request_id", F.explode("_cols").alias("column_name")).join(F.broadcast(dates), "column_name", "inner")
     out = present.join(per, ["request_id", "column_name"], "left")
     return out.select("request_id", "column_name", F.coalesce("violations", F.lit(0)).cast("bigint").alias("violations")).withColumn(
@@ -195,7 +195,7 @@ def payload_outputs(requests: DataFrame, verdicts: DataFrame, spec: DataFrame) -
     ok = verdicts.filter(F.col("status") == 200).select("request_id", "settings_id", "output_name")
     shaped = with_payload_shape(distinct_requests(requests)).join(ok, "request_id", "inner")
     shaped = with_source_positions(shaped.withColumn("header", F.col("_cols")), spec).drop("header")
-    recs = payload_records(shaped)
+    recs = payload_records(shaped, ["request_id", "settings_id", "output_name", "src_idx"])
     bound = bind_records(recs.select("request_id", "settings_id", "output_name", "record_no", "src_idx", "fields"),
                          spec, how="inner", outputs=True)
     body = bound.select(

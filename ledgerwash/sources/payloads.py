@@ -12,7 +12,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-ARRAY = "array<variant>"
 OBJECT = "map<string,variant>"
 
 
@@ -22,53 +21,56 @@ def distinct_requests(requests: DataFrame) -> DataFrame:
     return requests.distinct()
 
 
-def _as_array(v: Column) -> Column:
-    return F.try_variant_get(v, "$", ARRAY)
-
-
-def _as_object(v: Column) -> Column:
-    return F.try_variant_get(v, "$", OBJECT)
-
-
 def with_payload_shape(requests: DataFrame) -> DataFrame:
-    """Add ``_m`` (column -> values), ``_cols`` (column names), ``n_records`` and ``valid``."""
+    """Add ``_cols`` (column names), ``_colvals`` (each column's values as text,
+    one entry per record), ``n_records`` and ``valid``; the parsed payload is
+    converted once per request."""
     r = requests.withColumn("_m", F.from_json("filedata", OBJECT))
-    entries = F.map_entries("_m")
-    lens = F.filter(F.transform(entries, lambda e: F.size(_as_array(e["value"]))), lambda n: n >= 0)
-    list_lens = F.filter(F.transform(entries, lambda e: F.when(_as_array(e["value"]).isNotNull(), F.size(_as_array(e["value"])))), lambda n: n.isNotNull())
-    obj_max = F.array_max(F.flatten(F.transform(
-        entries,
-        lambda e: F.coalesce(
-            F.transform(F.map_keys(F.coalesce(_as_object(e["value"]), F.create_map().cast(OBJECT))), lambda k: k.try_cast("int") + 1),
-            F.array().cast("array<int>"),
-        ),
-    )))
-    shaped = F.forall(entries, lambda e: _as_array(e["value"]).isNotNull() | _as_object(e["value"]).isNotNull())
+    r = r.withColumn("_e", F.expr(
+        "transform(map_entries(_m), e -> named_struct('k', e.key, "
+        "'l', transform(try_variant_get(e.value, '$', 'array<variant>'), x -> CAST(x AS STRING)), "
+        "'o', transform_values(try_variant_get(e.value, '$', 'map<string,variant>'), (k, v) -> CAST(v AS STRING))))"
+    ))
+    list_lens = F.expr("filter(transform(_e, c -> size(c.l)), n -> n IS NOT NULL AND n >= 0)")
+    obj_max = F.expr(
+        "array_max(flatten(transform(_e, c -> coalesce(transform(map_keys(c.o), k -> try_cast(k AS INT) + 1), array()))))"
+    )
+    shaped = F.expr("forall(_e, c -> c.l IS NOT NULL OR c.o IS NOT NULL)")
     equal = F.coalesce(F.array_min(list_lens) == F.array_max(list_lens), F.lit(True))
     r = r.withColumn("valid", F.col("_m").isNotNull() & F.coalesce(shaped, F.lit(False)) & equal)
     n = F.coalesce(F.array_max(list_lens), obj_max, F.lit(0))
-    del lens
-    return r.withColumn("n_records", F.when(F.col("valid"), n).otherwise(F.lit(0)).cast("int")).withColumn("_cols", F.map_keys("_m"))
-
+    r = r.withColumn("n_records", F.when(F.col("valid"), n).otherwise(F.lit(0)).cast("int"))
+    # Object-form columns: when their keys are exactly 0..n-1 (the usual case) the
+    # values come out of one sort; sparse objects fall back to a lookup per index.
+    dense = (
+        "array_sort(transform(filter(map_entries(c.o), e -> CAST(try_cast(e.key AS INT) AS STRING) = e.key), "
+        "e -> named_struct('i', CAST(e.key AS INT), 'v', e.value)))"
+    )
+    obj = (
+        f"transform(array({dense}), d -> CASE WHEN size(d) = n_records AND d[0].i = 0 AND d[size(d) - 1].i = n_records - 1 "
+        "THEN transform(d, e -> e.v) "
+        "ELSE transform(sequence(0, n_records - 1), i -> c.o[CAST(i AS STRING)]) END)[0]"
+    )
+    r = r.withColumn("_colvals", F.expr(
+        f"CASE WHEN valid AND n_records > 0 THEN transform(_e, c -> coalesce(c.l, {obj})) END"
+    ))
+    return r.withColumn("_cols", F.expr("transform(_e, c -> c.k)")).drop("_m", "_e")
 
-def cell_value(m: Column, column: Column, i: Column) -> Column:
-    """Text of record ``i`` of ``column``: list element or object entry, null when absent."""
-    v = m[column]
-    from_list = F.get(_as_array(v), i)
-    from_obj = _as_object(v)[i.cast("string")]
-    return F.coalesce(from_list, from_obj).cast("string")
 
+def payload_records(shaped: DataFrame, keep: list[str] | None = None) -> DataFrame:
+    """One row per decoded record: ``record_no`` from 0, ``header`` = column names, ``fields`` = their texts.
 
-def payload_records(shaped: DataFrame) -> DataFrame:
-    """One row per decoded record: ``record_no`` from 0, ``header`` = column names, ``fields`` = their texts."""
+    Records are built as an array per request and exploded, so each output
+    row carries only its own fields, not the whole payload.
+    """
+    keep = keep if keep is not None else ["request_id"]
     ok = shaped.filter(F.col("valid") & (F.col("n_records") > 0))
-    r = ok.select("*", F.explode(F.sequence(F.lit(0), F.col("n_records") - 1)).alias("record_no"))
-    fields = F.transform("_cols", lambda c: cell_value(F.col("_m"), c, F.col("record_no")))
-    return r.withColumn("header", F.col("_cols")).withColumn("fields", fields).drop("_m", "_cols")
+    recs = F.expr("transform(sequence(0, n_records - 1), i -> transform(_colvals, a -> get(a, i)))")
+    return ok.select(*keep, F.col("_cols").alias("header"), F.posexplode(recs).alias("record_no", "fields"))
 
 
 def scan_json_columns(requests: DataFrame) -> DataFrame:
-    recs = payload_records(with_payload_shape(distinct_requests(requests)))
+    recs = payload_records(with_payload_shape(distinct_requests(requests)), ["request_id"])
     return recs.select(
         "request_id",
         F.col("record_no").cast("int").alias("record_no"),
