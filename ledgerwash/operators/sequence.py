@@ -17,19 +17,21 @@ BLOCK_SIZE = 4096
 def exclusive_offsets(
     df: DataFrame,
     group: list[str],
-    order: str,
+    order: str | list[str],
     weight: Column | str,
     out: str = "offset",
     block_size: int = BLOCK_SIZE,
 ) -> DataFrame:
     """Add ``out``: the sum of ``weight`` over rows of the same group that come
-    before this row in ``order`` (ties broken arbitrarily)."""
+    before this row in ``order`` (ties broken arbitrarily).  Blocks are cut
+    on the first order column, which must be an integer position."""
+    order = [order] if isinstance(order, str) else list(order)
     w = F.col(weight) if isinstance(weight, str) else weight
-    b = df.withColumn("_blk", F.floor(F.col(order) / block_size)).withColumn("_w", w.cast("bigint"))
+    b = df.withColumn("_blk", F.floor(F.col(order[0]) / block_size)).withColumn("_w", w.cast("bigint"))
     totals = b.groupBy(*group, "_blk").agg(F.sum("_w").alias("_bw"))
     before = Window.partitionBy(*group).orderBy("_blk").rowsBetween(Window.unboundedPreceding, -1)
     totals = totals.select(*group, "_blk", F.coalesce(F.sum("_bw").over(before), F.lit(0)).alias("_boff"))
-    inner = Window.partitionBy(*group, "_blk").orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+    inner = Window.partitionBy(*group, "_blk").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
     b = b.withColumn("_ioff", F.coalesce(F.sum("_w").over(inner), F.lit(0)))
     return (
         b.join(totals, [*group, "_blk"], "inner")

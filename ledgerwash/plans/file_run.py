@@ -139,11 +139,11 @@ def file_outputs(lines: DataFrame, verdicts: DataFrame, feeds: DataFrame, spec:
     bound = bind_records(data, spec, how="inner", outputs=True)
     body = bound.select(
         F.col("file_name").alias("output_name"),
-        (F.col("line_no") * F.lit(1 << 20) + F.col("sub") + 1).alias("pos"),
+        (F.col("line_no") + 1).cast("bigint").alias("pos"), F.col("sub").cast("bigint").alias("sub"),
         F.array_join(output_cells(F.col("outs")), "\t").alias("text"),
     )
     head = ok.join(F.broadcast(spec), "settings_id", "inner").select(
-        F.col("file_name").alias("output_name"), F.lit(0).cast("bigint").alias("pos"),
+        F.col("file_name").alias("output_name"), F.lit(0).cast("bigint").alias("pos"), F.lit(0).cast("bigint").alias("sub"),
         F.array_join(output_header("layout", "chains"), "\t").alias("text"),
     )
     return head.unionByName(body)
@@ -190,7 +190,8 @@ def numbered_outputs(out: DataFrame) -> DataFrame:
     from ..operators.sequence import exclusive_offsets
 
     keys = [c for c in ("request_id", "output_name") if c in out.columns]
-    n = exclusive_offsets(out.withColumn("_one", F.lit(1)), keys, "pos", "_one", out="_before")
+    order = ["pos", "sub"] if "sub" in out.columns else ["pos"]
+    n = exclusive_offsets(out.withColumn("_one", F.lit(1)), keys, order, "_one", out="_before")
     return n.select(*keys, (F.col("_before") + 1).cast("int").alias("line_no"), "text")
 
 
@@ -204,6 +205,6 @@ def execute(lines: DataFrame, feeds: DataFrame, clients: DataFrame, spec: DataFr
     """
     file_verdicts(lines, feeds, clients, spec).write.mode("errorifexists").parquet(verdict_path)
     v = lines.sparkSession.read.parquet(verdict_path)
-    write_text_outputs(file_outputs(lines, v, feeds, spec).withColumnRenamed("pos", "line_no"), out_dir)
+    write_text_outputs(file_outputs(lines, v, feeds, spec), out_dir, order_cols=("pos", "sub"))
     append_run_log(run_log_rows(v, feeds, run_ts, exec_type, user_id), log_path)
     return v.select(*RUN_COLUMNS)

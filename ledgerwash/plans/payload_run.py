@@ -218,7 +218,6 @@ def execute(requests: DataFrame, types: DataFrame, feeds: DataFrame, spec: DataF
     keep = [*RUN_COLUMNS, "log_name"]
     request_verdicts(requests, types, feeds, spec, run_ts).select(*keep).write.mode("errorifexists").parquet(verdict_path)
     v = requests.sparkSession.read.parquet(verdict_path)
-    out = payload_outputs(requests, v, spec).withColumnRenamed("pos", "line_no")
-    write_text_outputs(out, out_dir, name_cols=("request_id", "output_name"))
+    write_text_outputs(payload_outputs(requests, v, spec), out_dir, name_cols=("request_id", "output_name"), order_cols=("pos",))
     append_run_log(run_log_rows(v, feeds, run_ts, "API", user_id, exec_method="API", name_col="log_name"), log_path)
     return v.select(*RUN_COLUMNS)

@@ -37,6 +37,6 @@ def execute(lines: DataFrame, schedules: DataFrame, feeds: DataFrame, clients: D
     v = lines.sparkSession.read.parquet(verdict_path)
     from ..sources.sinks import append_run_log, write_text_outputs
 
-    write_text_outputs(FR.file_outputs(mine, v, feeds, spec).withColumnRenamed("pos", "line_no"), out_dir)
+    write_text_outputs(FR.file_outputs(mine, v, feeds, spec), out_dir, order_cols=("pos", "sub"))
     append_run_log(FR.run_log_rows(v, feeds, run_ts, "Scheduler", user_id), log_path)
     return scheduled_runs(v, schedules, feeds, as_of)

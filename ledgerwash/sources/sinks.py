@@ -42,13 +42,13 @@ def plain_double(d: Column) -> Column:
     return F.when(d.isNull(), F.lit(None).cast("string")).when(s.rlike(sci), F.concat(sign, body)).otherwise(s)
 
 
-def write_text_outputs(lines: DataFrame, out_dir: str, name_cols=("output_name",), order_col: str = "line_no") -> None:
-    """Write ``text`` rows as one directory per output (``name_cols``), in ``order_col`` order."""
+def write_text_outputs(lines: DataFrame, out_dir: str, name_cols=("output_name",), order_cols=("line_no",)) -> None:
+    """Write ``text`` rows as one directory per output (``name_cols``), in ``order_cols`` order."""
     parts = max(1, lines.sparkSession.sparkContext.defaultParallelism)
-    names = list(name_cols)
+    names, order = list(name_cols), list(order_cols)
     (
-        lines.repartitionByRange(parts, *names, order_col)
-        .sortWithinPartitions(*names, order_col)
+        lines.repartitionByRange(parts, *names, *order)
+        .sortWithinPartitions(*names, *order)
         .select(*names, "text")
         .write.mode("errorifexists")
         .partitionBy(*names)
