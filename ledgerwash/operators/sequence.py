@@ -33,8 +33,10 @@ def exclusive_offsets(
     totals = totals.select(*group, "_blk", F.coalesce(F.sum("_bw").over(before), F.lit(0)).alias("_boff"))
     inner = Window.partitionBy(*group, "_blk").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
     b = b.withColumn("_ioff", F.coalesce(F.sum("_w").over(inner), F.lit(0)))
+    # Sort-merge on (group, block): b is already partitioned that way by the
+    # inner window, so only the small block totals move, at any data size.
     return (
-        b.join(totals, [*group, "_blk"], "inner")
+        b.join(totals.hint("merge"), [*group, "_blk"], "inner")
         .withColumn(out, (F.col("_boff") + F.col("_ioff")).cast("bigint"))
         .drop("_blk", "_w", "_bw", "_boff", "_ioff")
     )

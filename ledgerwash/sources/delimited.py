@@ -106,7 +106,9 @@ def headers(records: DataFrame) -> DataFrame:
 def data_records(records: DataFrame, hdr: DataFrame) -> DataFrame:
     """Records after the header, each with its file's header names and its cells."""
     extra = [c for c in ("src_idx",) if c in hdr.columns]
-    j = records.join(hdr.drop("settings_id"), list(FILE_KEY), "inner").filter(
+    # A merge join keeps record work spread over the records' partitions; a
+    # broadcast of either side is never forced (headers grow with files).
+    j = records.join(hdr.drop("settings_id").hint("merge"), list(FILE_KEY), "inner").filter(
         (F.col("line_no") > F.col("h_line")) | ((F.col("line_no") == F.col("h_line")) & (F.col("sub") > F.col("h_sub")))
     )
     return j.select(*FILE_KEY, "settings_id", "line_no", "sub", "header", *extra, cells(F.col("text"), F.col("delim")).alias("fields"))
@@ -126,7 +128,7 @@ def numbered_records(d: DataFrame) -> DataFrame:
     recs = d.select(*FILE_KEY, "settings_id", "delim", "line_no", "_off", F.posexplode("_recs").alias("sub", "text"))
     recs = recs.withColumn("record_no", (F.col("_off") + F.col("sub")).cast("int"))
     hdr = recs.filter(F.col("record_no") == 0).select(*FILE_KEY, raw_fields(F.col("text"), F.col("delim")).alias("header"))
-    data = recs.filter(F.col("record_no") > 0).join(hdr, list(FILE_KEY), "inner")
+    data = recs.filter(F.col("record_no") > 0).join(hdr.hint("merge"), list(FILE_KEY), "inner")
     return data.select(*FILE_KEY, "settings_id", "record_no", "header", cells(F.col("text"), F.col("delim")).alias("fields"))
 
 
