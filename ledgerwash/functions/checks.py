@@ -12,7 +12,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from . import patterns as P
-from .rules import parse_mdy
+from .rules import parse_mdy, parse_mdy_sql, sql_str
 
 
 def _col(x) -> Column:
@@ -73,9 +73,6 @@ def type_message(column: Column, column_type: Column) -> Column:
 
 # ---- the same checks as Spark SQL text ----------------------------------------------------
 
-from .rules import parse_mdy_sql, sql_str  # noqa: E402
-
-
 def required_sql(x: str) -> str:
     return f"({x} IS NULL OR length({x}) = 0)"
 

@@ -12,16 +12,22 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from .functions import rules as R
 from .operators import catalog as C
 from .operators import ledger as L
 from .operators import mapping as M
 from .operators import reconcile as X
 from .operators import reports as RP
-from .functions import rules as R
 from .plans import file_run as FR
+from .plans import inline_run as IR
+from .plans import payload_run as PR
+from .plans import schedule_run as SR
+from .session import run_folder
 from .sources import delimited as D
 from .sources import files as SF
+from .sources import payloads as SP
 from .sources.tables import FILE_KEY, Tables
+from .streaming import ingest as ST
 
 GL_RULESET = "GLBALS standard"
 FX_RULESET = "FXRATE standard"
@@ -386,11 +392,6 @@ def failure_notices(spark: SparkSession, root: str) -> DataFrame:
 
 # ---- payloads --------------------------------------------------------------------------
 
-from .plans import payload_run as PR  # noqa: E402
-from .plans import inline_run as IR  # noqa: E402
-from .plans import schedule_run as SR  # noqa: E402
-from .sources import payloads as SP  # noqa: E402
-
 
 def scan_json_columns(spark: SparkSession, root: str) -> DataFrame:
     return SP.scan_json_columns(Tables(spark, root).api_requests)
@@ -456,9 +457,6 @@ def scan_inferred(spark: SparkSession, root: str) -> DataFrame:
 
 # ---- streams ---------------------------------------------------------------------------
 
-from .session import run_folder  # noqa: E402
-from .streaming import ingest as ST  # noqa: E402
-
 
 def _catalog(t: Tables) -> dict[str, DataFrame]:
     return {n: getattr(t, n) for n in ("feeds", "erp_clients", "dest_types", "column_maps", "rulesets", "ruleset_columns", "transform_rules")}

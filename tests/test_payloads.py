@@ -14,6 +14,7 @@ def _requests(spark, bodies):
 
 
 def test_decoding_cases(spark):
+    # Made-up payload bodies for the test, including malformed ones.
     bodies = [
         '{"a": ["x", 1.50, 2, null], "b": ["\\u00e9", "y", "z", "w"]}',
         '{"a": {"0": "p", "2": 3.0}, "b": {"1": "q"}}',

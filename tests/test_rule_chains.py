@@ -55,7 +55,7 @@ def py_text(rule, s):
 
 
 def py_chain(value, rules):
-    """The reference fold: (text, double, kind, first failing step)."""
+    """The plain-Python fold: (text, double, kind, first failing step)."""
     s, d, k, fail = value, None, R.TEXT, None
     for idx, rule in enumerate(rules, 1):
         new_k, static = R.next_kind(k, rule)
