@@ -206,8 +206,12 @@ def redelivered_files(lines: DataFrame) -> DataFrame:
             "_n",
         )
     )
+    # Only copies and their originals take part in the line-by-line check.
+    originals = pairs.select(
+        "folder", F.col("original_file_name").alias("file_name"), F.col("original_arrived_at").alias("arrived_at")
+    ).distinct()
     mine = pairs.join(d, list(FILE_KEY), "inner")
-    theirs = d.select(
+    theirs = d.join(originals, list(FILE_KEY), "left_semi").select(
         "folder",
         F.col("file_name").alias("original_file_name"),
         F.col("arrived_at").alias("original_arrived_at"),
