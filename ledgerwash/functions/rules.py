@@ -231,6 +231,8 @@ def chain_sql(x: str, steps: str) -> str:
     fails whatever the value when its column was removed, its rule is unknown,
     or it needs text and the value is double; ``make_to_decimal`` fails on
     text it cannot read.  Values on which a rule fails become null.
+    ``split_column_date`` keeps the value and records its slash-separated
+    parts in ``p`` (``sp`` tells that a split happened).
     """
     sf = (
         f"(acc.k = {REMOVED} OR NOT (st.rule IN ({sql_in(KNOWN_RULES)})) "
@@ -257,8 +259,16 @@ def chain_sql(x: str, steps: str) -> str:
     )
     value_fail = f"(st.rule = 'make_to_decimal' AND acc.k = {TEXT} AND {decimal_failed_sql('acc.s')})"
     new_fail = f"CASE WHEN acc.fail IS NULL AND ({sf} OR {value_fail}) THEN st.idx ELSE acc.fail END"
-    init = f"named_struct('s', {x}, 'd', CAST(NULL AS DOUBLE), 'k', {TEXT}, 'fail', CAST(NULL AS INT))"
-    step = f"named_struct('s', {new_s}, 'd', {new_d}, 'k', {new_k}, 'fail', {new_fail})"
+    split_now = f"(NOT {sf} AND st.rule = 'split_column_date' AND acc.k = {TEXT})"
+    new_p = f"CASE WHEN {split_now} THEN split(acc.s, '/') ELSE acc.p END"
+    new_sp = f"(acc.sp OR {split_now})"
+    init = (
+        f"named_struct('s', {x}, 'd', CAST(NULL AS DOUBLE), 'k', {TEXT}, 'fail', CAST(NULL AS INT), "
+        "'p', CAST(NULL AS ARRAY<STRING>), 'sp', false)"
+    )
+    step = (
+        f"named_struct('s', {new_s}, 'd', {new_d}, 'k', {new_k}, 'fail', {new_fail}, 'p', {new_p}, 'sp', {new_sp})"
+    )
     return f"aggregate(coalesce({steps}, CAST(array() AS {STEPS_TYPE})), {init}, (acc, st) -> {step})"
 
 

@@ -20,7 +20,7 @@ from ..functions.times import utc_stamp
 from ..operators.mapping import bind_records, feed_specs, json_text, materialize_spec, with_source_positions
 from ..sources import delimited as D
 from ..sources.files import Routes, distinct_files
-from ..sources.sinks import append_run_log, plain_double, tsv_field, write_text_outputs
+from ..sources.sinks import append_run_log, plain_double_sql, tsv_field, write_text_outputs
 from ..sources.tables import FILE_KEY
 
 RUN_COLUMNS = [*FILE_KEY, "settings_id", "status", "message", "rows_in", "rows_out"]
@@ -118,15 +118,47 @@ def run_files(lines: DataFrame, feeds: DataFrame, clients: DataFrame, column_map
     return file_verdicts(lines, feeds, clients, spec).select(*RUN_COLUMNS)
 
 
-def output_cells(outs: Column) -> Column:
-    """Cleansed values as output text; removed columns are dropped."""
-    kept = F.filter(outs, lambda o: o["k"] != R.REMOVED)
-    return F.transform(kept, lambda o: tsv_field(F.when(o["k"] == R.DOUBLE, plain_double(o["d"])).otherwise(o["s"])))
+SPLIT_NAMES = ("month", "day", "year")
+
+
+def _split_sql(outs: str) -> str:
+    """Parts of the last date split in a record's rule results, or null."""
+    return f"element_at(filter(transform({outs}, o -> CASE WHEN o.sp THEN o.p END), x -> x IS NOT NULL), -1)"
+
+
+def _static_split_sql(chains: str) -> str:
+    """Whether a feed's rule lists split a date (value-independent)."""
+    return f"exists(transform({chains}, ch -> {R.chain_sql('CAST(NULL AS STRING)', 'ch')}.sp), x -> x)"
+
+
+def output_cells(outs: str = "outs", layout: str = "layout", chains: str = "chains") -> Column:
+    """Cleansed values as output text; removed columns are dropped.  A date split
+    fills existing month, day and year columns, or appends them."""
+    parts = _split_sql(outs)
+    names = ", ".join(f"'{n}'" for n in SPLIT_NAMES)
+    cells = (
+        f"transform(filter(zip_with({layout}, {outs}, (l, o) -> named_struct('l', l, 'o', o)), z -> z.o.k != {R.REMOVED}), "
+        f"z -> CASE WHEN {_static_split_sql(chains)} AND array_position(array({names}), z.l.dest) > 0 "
+        f"THEN get({parts}, CAST(array_position(array({names}), z.l.dest) - 1 AS INT)) "
+        f"ELSE (CASE WHEN z.o.k = {R.DOUBLE} THEN {plain_double_sql('z.o.d')} ELSE z.o.s END) END)"
+    )
+    extra = (
+        f"CASE WHEN {_static_split_sql(chains)} THEN transform(filter(array({names}), n -> NOT array_contains("
+        f"transform({layout}, l -> l.dest), n)), n -> get({parts}, CAST(array_position(array({names}), n) - 1 AS INT))) "
+        f"ELSE CAST(array() AS ARRAY<STRING>) END"
+    )
+    return F.transform(F.expr(f"concat({cells}, {extra})"), tsv_field)
 
 
 def output_header(layout: str, chains: str) -> Column:
     kinds = F.expr(f"zip_with({layout}, {chains}, (l, ch) -> named_struct('dest', l.dest, 'k', {R.chain_sql('CAST(NULL AS STRING)', 'ch')}.k))")
-    return F.transform(F.filter(kinds, lambda x: x["k"] != R.REMOVED), lambda x: tsv_field(x["dest"]))
+    names = ", ".join(f"'{n}'" for n in SPLIT_NAMES)
+    base = F.transform(F.filter(kinds, lambda x: x["k"] != R.REMOVED), lambda x: x["dest"])
+    extra = F.expr(
+        f"CASE WHEN {_static_split_sql(chains)} THEN filter(array({names}), n -> NOT array_contains(transform({layout}, l -> l.dest), n)) "
+        f"ELSE CAST(array() AS ARRAY<STRING>) END"
+    )
+    return F.transform(F.concat(base, extra), tsv_field)
 
 
 def file_outputs(lines: DataFrame, verdicts: DataFrame, feeds: DataFrame, spec: DataFrame) -> DataFrame:
@@ -140,7 +172,7 @@ def file_outputs(lines: DataFrame, verdicts: DataFrame, feeds: DataFrame, spec:
     body = bound.select(
         F.col("file_name").alias("output_name"),
         (F.col("line_no") + 1).cast("bigint").alias("pos"), F.col("sub").cast("bigint").alias("sub"),
-        F.array_join(output_cells(F.col("outs")), "\t").alias("text"),
+        F.array_join(output_cells(), "\t").alias("text"),
     )
     head = ok.join(F.broadcast(spec), "settings_id", "inner").select(
         F.col("file_name").alias("output_name"), F.lit(0).cast("bigint").alias("pos"), F.lit(0).cast("bigint").alias("sub"),

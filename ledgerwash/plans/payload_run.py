@@ -200,7 +200,7 @@ def payload_outputs(requests: DataFrame, verdicts: DataFrame, spec: DataFrame) -
                          spec, how="inner", outputs=True)
     body = bound.select(
         "request_id", "output_name", (F.col("record_no") + 1).cast("bigint").alias("pos"),
-        F.array_join(output_cells(F.col("outs")), "\t").alias("text"),
+        F.array_join(output_cells(), "\t").alias("text"),
     )
     head = ok.join(F.broadcast(spec), "settings_id", "inner").select(
         "request_id", "output_name", F.lit(0).cast("bigint").alias("pos"),

@@ -42,6 +42,25 @@ def plain_double(d: Column) -> Column:
     return F.when(d.isNull(), F.lit(None).cast("string")).when(s.rlike(sci), F.concat(sign, body)).otherwise(s)
 
 
+def plain_double_sql(d: str) -> str:
+    """SQL text of ``plain_double`` for the double expression ``d``."""
+    sci = r"'^(-?)(\\d)\\.(\\d+)E(-?\\d+)\\z'"
+    digits = (
+        f"transform(array(regexp_replace(concat(regexp_extract(s, {sci}, 2), regexp_extract(s, {sci}, 3)), '0+\\\\z', '')), "
+        "g -> CASE WHEN g = '' THEN '0' ELSE g END)[0]"
+    )
+    body = (
+        f"transform(array(named_struct('g', {digits}, 'p', try_cast(regexp_extract(s, {sci}, 4) AS INT) + 1)), x -> "
+        "CASE WHEN x.p <= 0 THEN concat('0.', repeat('0', -x.p), x.g) "
+        "WHEN x.p >= length(x.g) THEN concat(x.g, repeat('0', x.p - length(x.g)), '.0') "
+        "ELSE concat(substring(x.g, 1, x.p), '.', substring(x.g, x.p + 1, length(x.g))) END)[0]"
+    )
+    return (
+        f"transform(array(CAST({d} AS STRING)), s -> CASE WHEN s IS NULL THEN CAST(NULL AS STRING) "
+        f"WHEN s RLIKE {sci} THEN concat(regexp_extract(s, {sci}, 1), {body}) ELSE s END)[0]"
+    )
+
+
 def write_text_outputs(lines: DataFrame, out_dir: str, name_cols=("output_name",), order_cols=("line_no",)) -> None:
     """Write ``text`` rows as one directory per output (``name_cols``), in ``order_cols`` order."""
     parts = max(1, lines.sparkSession.sparkContext.defaultParallelism)

@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ledgerwash.plans import inline_run as IR
-from ledgerwash.sources.sinks import plain_double, tsv_field
+from ledgerwash.sources.sinks import plain_double, plain_double_sql, tsv_field
 from ledgerwash.sources.tables import GL_COLUMNS
 
 
@@ -14,8 +14,9 @@ from ledgerwash.sources.tables import GL_COLUMNS
     (-0.0001234, "-0.0001234"), (None, None), (12345678.5, "12345678.5"),
 ])
 def test_plain_double(spark, d, text):
-    got = spark.createDataFrame([(d,)], "d double").select(plain_double(F.col("d"))).first()[0]
-    assert got == text
+    df = spark.createDataFrame([(d,)], "d double")
+    assert df.select(plain_double(F.col("d"))).first()[0] == text
+    assert df.select(F.expr(plain_double_sql("d"))).first()[0] == text
 
 
 def test_tsv_field(spark):
