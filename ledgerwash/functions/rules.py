@@ -223,15 +223,15 @@ def decimal_failed_sql(x: str) -> str:
 STEPS_TYPE = "array<struct<idx:int,rule:string>>"
 
 
-def chain_sql(x: str, steps: str) -> str:
+def chain_sql(x: str, steps: str, parts: bool = False) -> str:
     """SQL folding the rule list ``steps`` (array of struct idx, rule) over text ``x``.
 
     The state holds the text ``s``, the double ``d``, the kind ``k`` (0 text,
     1 double, 2 removed) and ``fail``, the first step that failed.  A step
     fails whatever the value when its column was removed, its rule is unknown,
     or it needs text and the value is double; ``make_to_decimal`` fails on
-    text it cannot read.  Values on which a rule fails become null.
-    ``split_column_date`` keeps the value and records its slash-separated
+    text it cannot read.  Values on which a rule fails become null.  With
+    ``parts``, ``split_column_date`` also records the value's slash-separated
     parts in ``p`` (``sp`` tells that a split happened).
     """
     sf = (
@@ -245,31 +245,29 @@ def chain_sql(x: str, steps: str) -> str:
         f"WHEN 'change_date_format' THEN {change_date_format_sql(t)} ELSE {t} END"
     )
     new_s = (
-        f"CASE WHEN {sf} THEN CAST(NULL AS STRING) WHEN st.rule IN ('remove_column', 'make_to_decimal') THEN CAST(NULL AS STRING) "
+        "CASE WHEN q.sf THEN CAST(NULL AS STRING) WHEN st.rule IN ('remove_column', 'make_to_decimal') THEN CAST(NULL AS STRING) "
         f"WHEN acc.k = {DOUBLE} AND st.rule = 'empty_to_zero' THEN CAST(NULL AS STRING) ELSE {text_case} END"
     )
     new_d = (
-        f"CASE WHEN {sf} THEN CAST(NULL AS DOUBLE) WHEN st.rule = 'make_to_decimal' AND acc.k = {DOUBLE} THEN acc.d "
+        f"CASE WHEN q.sf THEN CAST(NULL AS DOUBLE) WHEN st.rule = 'make_to_decimal' AND acc.k = {DOUBLE} THEN acc.d "
         f"WHEN st.rule = 'make_to_decimal' THEN {decimal_value_sql('acc.s')} "
         f"WHEN acc.k = {DOUBLE} AND st.rule = 'empty_to_zero' THEN coalesce(acc.d, CAST(0 AS DOUBLE)) ELSE CAST(NULL AS DOUBLE) END"
     )
     new_k = (
-        f"CASE WHEN {sf} THEN acc.k WHEN st.rule = 'remove_column' THEN {REMOVED} WHEN st.rule = 'make_to_decimal' THEN {DOUBLE} "
+        f"CASE WHEN q.sf THEN acc.k WHEN st.rule = 'remove_column' THEN {REMOVED} WHEN st.rule = 'make_to_decimal' THEN {DOUBLE} "
         f"WHEN acc.k = {DOUBLE} AND st.rule IN ({sql_in(DOUBLE_TO_TEXT_RULES)}) THEN {TEXT} ELSE acc.k END"
     )
     value_fail = f"(st.rule = 'make_to_decimal' AND acc.k = {TEXT} AND {decimal_failed_sql('acc.s')})"
-    new_fail = f"CASE WHEN acc.fail IS NULL AND ({sf} OR {value_fail}) THEN st.idx ELSE acc.fail END"
-    split_now = f"(NOT {sf} AND st.rule = 'split_column_date' AND acc.k = {TEXT})"
-    new_p = f"CASE WHEN {split_now} THEN split(acc.s, '/') ELSE acc.p END"
-    new_sp = f"(acc.sp OR {split_now})"
-    init = (
-        f"named_struct('s', {x}, 'd', CAST(NULL AS DOUBLE), 'k', {TEXT}, 'fail', CAST(NULL AS INT), "
-        "'p', CAST(NULL AS ARRAY<STRING>), 'sp', false)"
-    )
-    step = (
-        f"named_struct('s', {new_s}, 'd', {new_d}, 'k', {new_k}, 'fail', {new_fail}, 'p', {new_p}, 'sp', {new_sp})"
-    )
-    return f"aggregate(coalesce({steps}, CAST(array() AS {STEPS_TYPE})), {init}, (acc, st) -> {step})"
+    new_fail = f"CASE WHEN acc.fail IS NULL AND (q.sf OR {value_fail}) THEN st.idx ELSE acc.fail END"
+    fields = f"'s', {new_s}, 'd', {new_d}, 'k', {new_k}, 'fail', {new_fail}"
+    init = f"'s', {x}, 'd', CAST(NULL AS DOUBLE), 'k', {TEXT}, 'fail', CAST(NULL AS INT)"
+    if parts:
+        split_now = f"(NOT q.sf AND st.rule = 'split_column_date' AND acc.k = {TEXT})"
+        fields += f", 'p', CASE WHEN {split_now} THEN split(acc.s, '/') ELSE acc.p END, 'sp', (acc.sp OR {split_now})"
+        init += ", 'p', CAST(NULL AS ARRAY<STRING>), 'sp', false"
+    # The fixed-failure test is computed once per step and shared by every field.
+    step = f"transform(array(named_struct('sf', {sf})), q -> named_struct({fields}))[0]"
+    return f"aggregate(coalesce({steps}, CAST(array() AS {STEPS_TYPE})), named_struct({init}), (acc, st) -> {step})"
 
 
 def apply_chain(x: str, steps: str) -> Column:

@@ -219,7 +219,7 @@ def bind_records(records: DataFrame, spec: DataFrame, how: str = "inner", output
     })
     r = r.withColumn("viol", F.expr(violations_sql("cells", "dcells", "checks")))
     if outputs:
-        r = r.withColumn("outs", F.expr(f"zip_with(dcells, chains, (v, ch) -> {R.chain_sql('v', 'ch')})"))
+        r = r.withColumn("outs", F.expr(f"zip_with(dcells, chains, (v, ch) -> {R.chain_sql('v', 'ch', parts=True)})"))
         return r.withColumn("dyn_fail", F.expr("array_min(transform(outs, o -> o.fail))"))
     fails = f"zip_with(dcells, dyn_chains, (v, ch) -> CASE WHEN size(ch) > 0 THEN {R.chain_sql('v', 'ch')}.fail END)"
     return r.withColumn("dyn_fail", F.expr(f"array_min({fails})"))

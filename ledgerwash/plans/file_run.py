@@ -128,7 +128,7 @@ def _split_sql(outs: str) -> str:
 
 def _static_split_sql(chains: str) -> str:
     """Whether a feed's rule lists split a date (value-independent)."""
-    return f"exists(transform({chains}, ch -> {R.chain_sql('CAST(NULL AS STRING)', 'ch')}.sp), x -> x)"
+    return f"exists(transform({chains}, ch -> {R.chain_sql('CAST(NULL AS STRING)', 'ch', parts=True)}.sp), x -> x)"
 
 
 def output_cells(outs: str = "outs", layout: str = "layout", chains: str = "chains") -> Column:
