@@ -8,11 +8,11 @@ module computes only the blocks and entries that can reach the threshold:
   follow in a fixed order would still suffice for the threshold.  The order puts
   rare n-grams first, by a fixed-size table of counts over all documents, so
   passages that many documents share are hardly ever used.
-* Each column is a block.  In a short block all pairs whose sizes allow the
-  threshold are kept.  In a long one, every document is first compared with one
-  other only; documents then known to be connected need no further comparison,
-  and the rest are paired only if enough of their n-grams occur elsewhere.
-* Kept pairs get their exact overlap count, which decides.
+* Each column is a block.  Every document of a block is first compared with one
+  other only.  Documents then known to be connected need no further comparison; the
+  rest are paired if their sizes allow the threshold.
+* Kept pairs get their exact overlap count, which decides.  A long block is multiplied in
+  tiles of bounded size that give links only, never a row for each pair.
 
 No pair that reaches the threshold between two unconnected groups is left out, so
 the groups are exact.
@@ -34,8 +34,10 @@ from ledgerwash.llm.tables import stored
 
 COUNTERS = 1 << 20
 CHUNKS = 64
-#: The longest block in which all pairs are looked at directly.
+#: The longest block whose pairs become rows; longer ones are multiplied in tiles.
 SHORT = 32
+#: Documents on each side of one matrix product.
+TILE = 1024
 
 _FACTS = T.StructType([T.StructField("doc_id", T.LongType()), T.StructField("node", T.LongType()), T.StructField("n", T.IntegerType()), T.StructField("chunk", T.IntegerType()), T.StructField("counts", T.BinaryType())])
 _ENTRIES = T.StructType([T.StructField("gram", T.LongType()), T.StructField("node", T.LongType()), T.StructField("n", T.IntegerType()), T.StructField("at", T.IntegerType())])
@@ -125,6 +127,41 @@ def _linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return counted.where(f"100 * both >= {percent} * (nx + ny - both)").select("a", "b")
 
 
+def _product(percent: int):
+    def run(tile: pa.Table) -> pa.Table:
+        """One link for any two labels that the tile's overlap counts connect."""
+        label, node = tile.column("label").to_numpy(), tile.column("node").to_numpy()
+        found: dict[tuple[int, int], tuple[int, int]] = {}
+        if len(label) > 1 and (label != label[0]).any():
+            lists = tile.column("grams").combine_chunks()
+            sizes = np.diff(lists.offsets.to_numpy())
+            rows = np.repeat(np.arange(len(sizes)), sizes)
+            _, column, times = np.unique(lists.flatten().to_numpy(), return_inverse=True, return_counts=True)
+            column = np.where(times > 1, np.cumsum(times > 1) - 1, -1)[column]
+            overlap = np.zeros((len(sizes), len(sizes)), np.float32)
+            for at in range(0, int(column.max()) + 1, 4096):
+                part = np.zeros((len(sizes), 4096), np.float32)
+                own = (column >= at) & (column < at + 4096)
+                part[rows[own], column[own] - at] = 1
+                overlap += part @ part.T
+            both = sizes[:, None] + sizes
+            for i, j in zip(*np.nonzero((100 * overlap >= percent * (both - overlap)) & (label[:, None] < label))):
+                found.setdefault((label[i], label[j]), (node[i], node[j]))
+        return pa.table([pa.array([x[k] for x in found.values()], pa.int64()) for k in (0, 1)], names=["a", "b"])
+
+    return run
+
+
+def _linked_in_tiles(blocks: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Links between the labels of each long block, from matrix products of at most TILE by TILE documents."""
+    least = blocks.groupBy("gram").agg(F.min("n").alias("least"))
+    able = f"{100 + percent} * (n - at) >= {percent} * (n + greatest(least, {percent} * n div 100))"
+    rows = blocks.join(least, "gram").where(able).selectExpr("gram", "node", "label", "(row_number() over (partition by gram order by label, node) - 1) div {0} as own".format(TILE), "(count(1) over (partition by gram) - 1) div {0} as last".format(TILE))
+    rows = rows.selectExpr("gram", "node", "label", "own", "explode(sequence(0L, last)) as with")
+    rows = rows.selectExpr("gram", "node", "label", "least(own, with) as low", "greatest(own, with) as high")
+    return rows.join(sets, "node").groupBy("gram", "low", "high").applyInArrow(_product(percent), "a long, b long")
+
+
 def ngram_groups(documents: DataFrame, width: int = 5, percent: int = 75) -> DataFrame:
     """Groups of documents connected by n-gram similarity of at least ``percent``.
 
@@ -148,35 +185,30 @@ def ngram_groups(documents: DataFrame, width: int = 5, percent: int = 75) -> Dat
     entries = entries.where("first <> last and (before is null or before <> node)").select("gram", "node", "n", "at")
     blocks = stored(entries.selectExpr("*", "count(1) over (partition by gram) as size", f"first(node) {block} as hub", f"first(n) {block} as m", f"first(at) {block} as other"), "ngram-blocks")
 
+    # First compare each member of a block with one other, which connects most groups of copies.
+    stars = stored(blocks.where(f"hub <> node and {reach}").select(F.col("hub").alias("a"), F.col("node").alias("b")).distinct(), "ngram-stars")
     short = blocks.where(F.col("size") <= SHORT).select("gram", "node", "n", "at")
+    long = blocks.where(F.col("size") > SHORT).select("gram", "node", "n", "at")
     partner = short.toDF("gram", "b", "m", "other")
-    direct = short.withColumnRenamed("node", "a").join(partner, "gram").where(f"a < b and {reach}").select("a", "b")
-    long = blocks.where(F.col("size") > SHORT)
-    stars = long.where(f"hub <> node and 100 * least(n, m) >= {percent} * greatest(n, m)").select(F.col("hub").alias("a"), F.col("node").alias("b"))
-    pairs = stored(direct.union(stars).distinct(), "ngram-pairs")
+    direct = short.withColumnRenamed("node", "a").join(partner, "gram").where(f"a < b and {reach}").select("a", "b").distinct()
+    direct = stored(direct.join(stars, ["a", "b"], "left_anti"), "ngram-pairs")
 
-    wanted = pairs.select(F.col("a").alias("node")).union(pairs.select("b")).union(long.select("node")).distinct()
+    wanted = stars.union(direct).select(F.explode(F.array("a", "b")).alias("node")).union(long.select("node")).distinct()
     chosen = own.where("n > 0").groupBy("node").agg(F.min("doc_id").alias("doc_id")).join(wanted, "node")
     sets = stored(texts.join(chosen, "doc_id").dropDuplicates(["node"]).select("node", "text").mapInArrow(_sets(width), _SETS), "ngram-sets")
-    links = stored(_linked(pairs, sets, percent), "ngram-links")
+    links = stored(_linked(stars, sets, percent), "ngram-links")
     labels = stored(components(links), "ngram-labels")
 
-    # Long blocks that still hold several groups: pair what n-grams found in other documents could connect.
-    grouped = long.select("gram", "node", "n", "at").join(labels, "node", "left").withColumn("label", F.coalesce("label", "node"))
+    # Then pair what is still apart.
+    named = lambda rows, key, label: rows.join(labels.toDF(key, label), key, "left").withColumn(label, F.coalesce(label, key))
+    rest = named(named(direct, "a", "label_a"), "b", "label_b").where("label_a <> label_b").select("a", "b")
+    grouped = named(long, "node", "label")
     still = grouped.groupBy("gram").agg(F.min("label").alias("low"), F.max("label").alias("high")).where("low <> high").select("gram")
     grouped = stored(grouped.join(still, "gram"), "ngram-open")
+    links = links.union(_linked(stored(rest, "ngram-pairs"), sets, percent))
     if not grouped.isEmpty():
-        members = sets.join(grouped.select("node").distinct(), "node").select("node", F.explode("grams").alias("gram"))
-        found = members.groupBy("gram").agg(F.min("node").alias("low"), F.max("node").alias("high")).where("low <> high").select("gram")
-        shared = members.join(found, "gram").groupBy("node").agg(F.count("*").alias("shared"))
-        grouped = grouped.join(shared, "node")
-        # Who can't reach the threshold even with the smallest member of the block leaves it.
-        least = grouped.groupBy("gram").agg(F.min("n").alias("least"))
-        grouped = stored(grouped.join(least, "gram").where(f"{100 + percent} * shared >= {percent} * (n + greatest(least, {percent} * n div 100))").select("gram", "node", "n", "at", "label", "shared"), "ngram-open")
-        other = grouped.toDF("gram", "b", "m", "other", "label_b", "shared_b")
-        more = grouped.withColumnRenamed("node", "a").join(other, "gram").where(f"a < b and label <> label_b and {reach} and {100 + percent} * least(shared, shared_b) >= {percent} * (n + m)").select("a", "b").distinct()
-        links = links.union(stored(_linked(more, sets, percent), "ngram-links"))
-        labels = components(links)
+        links = links.union(_linked_in_tiles(grouped, sets, percent))
+    labels = components(links)
 
     grouped_docs = own.join(labels, "node", "left").withColumn("label", F.when(F.col("n") > 0, F.coalesce("label", "node")))
     first = grouped_docs.where("label is not null").groupBy("label").agg(F.min("doc_id").alias("component_id"))
