@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerwash.llm import mixing, ngram_join, token_output
+from ledgerwash.llm import decontamination, mixing, ngram_join, quality_rules, token_output
 from ledgerwash.llm.tables import shared_folder
 from ledgerwash.sources.tables import load
 
@@ -26,3 +26,13 @@ def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     """How much a mix of one and a half times the corpus takes of every document."""
     return mixing.mix(load(spark, folder, "documents"), weights=[5, 2, 1]).select("doc_id", "size", "source_size", "target", "taken")
+
+
+def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's statistics and whether the quality rules keep it."""
+    return quality_rules.judge(load(spark, folder, "documents"))
+
+
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Every benchmark item of which a document holds a passage."""
+    return decontamination.leaks(load(spark, folder, "documents"), load(spark, folder, "benchmark"))
