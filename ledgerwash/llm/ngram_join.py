@@ -30,7 +30,7 @@ from pyspark.sql import types as T
 
 from ledgerwash.llm.components import components
 from ledgerwash.llm.shingles import mix, shingle_sets, slices
-from ledgerwash.llm.tables import stored
+from ledgerwash.llm.tables import release_shuffles, stored
 
 COUNTERS = 1 << 20
 CHUNKS = 64
@@ -184,6 +184,7 @@ def ngram_groups(documents: DataFrame, width: int = 5, percent: int = 75) -> Dat
     entries = entries.selectExpr("*", f"lag(node) {block} as before", "max(node) over (partition by gram) as last", "min(node) over (partition by gram) as first")
     entries = entries.where("first <> last and (before is null or before <> node)").select("gram", "node", "n", "at")
     blocks = stored(entries.selectExpr("*", "count(1) over (partition by gram) as size", f"first(node) {block} as hub", f"first(n) {block} as m", f"first(at) {block} as other"), "ngram-blocks")
+    release_shuffles(spark)
 
     # First compare each member of a block with one other, which connects most groups of copies.
     stars = stored(blocks.where(f"hub <> node and {reach}").select(F.col("hub").alias("a"), F.col("node").alias("b")).distinct(), "ngram-stars")
@@ -196,7 +197,9 @@ def ngram_groups(documents: DataFrame, width: int = 5, percent: int = 75) -> Dat
     wanted = stars.union(direct).select(F.explode(F.array("a", "b")).alias("node")).union(long.select("node")).distinct()
     chosen = own.where("n > 0").groupBy("node").agg(F.min("doc_id").alias("doc_id")).join(wanted, "node")
     sets = stored(texts.join(chosen, "doc_id").dropDuplicates(["node"]).select("node", "text").mapInArrow(_sets(width), _SETS), "ngram-sets")
+    release_shuffles(spark)
     links = stored(_linked(stars, sets, percent), "ngram-links")
+    release_shuffles(spark)
     labels = stored(components(links), "ngram-labels")
 
     # Then pair what is still apart.

@@ -22,3 +22,12 @@ def stored(table: DataFrame, job: str) -> DataFrame:
     path = shared_folder(spark, job)
     table.write.option("compression", "zstd").parquet(path)
     return spark.read.schema(table.schema).parquet(path)
+
+
+def release_shuffles(spark: SparkSession) -> None:
+    """Delete the shuffle files of finished steps now.
+
+    Spark deletes them when the driver's JVM collects its garbage, which may take longer than a whole
+    job; until then the files of all steps would share the executors' disks.
+    """
+    spark.sparkContext._jvm.System.gc()

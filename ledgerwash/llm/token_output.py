@@ -5,6 +5,7 @@ from __future__ import annotations
 import re
 import zlib
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -19,6 +20,10 @@ from ledgerwash.llm.shingles import slices
 SEGMENT = 1 << 20
 #: A space next to white space: byte-level pre-tokenizers may keep these together.
 _WIDE_GAP = re.compile(r"\s | \s|^ | $")
+_ASCII_GAPS = [x for c in "\t\n\v\f\r\x1c\x1d\x1e\x1f" for x in (c + " ", " " + c)] + ["  "]
+#: What byte-level BPE vocabularies write for each byte: printable ones as they are, the others as the characters from U+0100.
+_PRINTED = [*range(33, 127), *range(161, 173), *range(174, 256)]
+_BYTES = {b: b for b in _PRINTED} | {b: 256 + i for i, b in enumerate(x for x in range(256) if x not in _PRINTED)}
 _PLAIN_SPACE = re.compile(r"(?<=\S)(?= \S)")
 
 
@@ -29,23 +34,40 @@ class WordEncoder:
     text's ids are those of its words, each taken with the space before it.
     """
 
-    def __init__(self, path: str, most: int = 400_000) -> None:
+    def __init__(self, path: str, most: int = 300_000) -> None:
         from tokenizers import Tokenizer
 
         self.tokenizer, self.most = Tokenizer.from_file(path), most
+        self.merges = self.tokenizer.model
         self.clear()
 
     def clear(self) -> None:
         self.known: dict[str, int] = {}
         self.ids, self.bounds = np.zeros(0, np.uint32), np.zeros(1, np.int64)
 
+    def word_ids(self, words: list[str]) -> list[list[int]]:
+        """Each word's ids.  Letters, and letters before ending points or commas, are the pieces that the vocabulary's merges work on."""
+        out: list[list[int]] = []
+        other = []
+        for word in words:
+            core = word.rstrip(".,")
+            if core[core[:1] == " " :].isalpha():
+                ids = [x.id for x in self.merges.tokenize(core.encode().decode("latin-1").translate(_BYTES))]
+                out.append(ids + [x.id for x in self.merges.tokenize(word[len(core) :])] if len(core) < len(word) else ids)
+            else:
+                other.append(len(out))
+                out.append([])
+        for at, coded in zip(other, self.tokenizer.encode_batch_fast([words[x] for x in other], add_special_tokens=False)):
+            out[at] = coded.ids
+        return out
+
     def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, and how many each has."""
         if len(self.known) > self.most:
             self.clear()
         pieces, sizes = [], []
         for text in texts:
-            if _WIDE_GAP.search(text):
+            if text[:1] == " " or text[-1:] == " " or (any(x in text for x in _ASCII_GAPS) if text.isascii() else _WIDE_GAP.search(text)):
                 own = _PLAIN_SPACE.split(text)
             else:
                 first, *rest = text.split(" ")
@@ -53,10 +75,10 @@ class WordEncoder:
             pieces += own
             sizes.append(len(own))
         if new := [x for x in dict.fromkeys(pieces) if x not in self.known]:
-            coded = [x.ids for x in self.tokenizer.encode_batch(new, add_special_tokens=False)]
+            coded = self.word_ids(new)
             self.known.update(zip(new, range(len(self.known), len(self.known) + len(new))))
-            self.ids = np.concatenate((self.ids, *(np.array(x, np.uint32) for x in coded)))
-            self.bounds = np.concatenate((self.bounds, self.bounds[-1] + np.cumsum([len(x) for x in coded])))
+            self.ids = np.concatenate((self.ids, np.fromiter(chain.from_iterable(coded), np.uint32)))
+            self.bounds = np.concatenate((self.bounds, self.bounds[-1] + np.cumsum(list(map(len, coded)))))
         which = np.fromiter(map(self.known.__getitem__, pieces), np.int64, len(pieces))
         starts, lengths = self.bounds[which], self.bounds[which + 1] - self.bounds[which]
         ends = np.cumsum(lengths)
