@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerwash.llm import decontamination, mixing, ngram_join, quality_rules, token_output
+from ledgerwash.llm import decontamination, license_scan, mixing, ngram_join, quality_rules, token_output, url_filter
 from ledgerwash.llm.tables import shared_folder
 from ledgerwash.sources.tables import load
 
@@ -36,3 +36,25 @@ def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
     """Every benchmark item of which a document holds a passage."""
     return decontamination.leaks(load(spark, folder, "documents"), load(spark, folder, "benchmark"))
+
+
+def license_labels(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's license labels, and where the phrases stand that are reported in any case."""
+    found = license_scan.scan(load(spark, folder, "documents"))
+    found = found.selectExpr("*", "transform(filter(detections, d -> d.firm), d -> d.first) as places")
+    labels = "array_join(array_sort(array_distinct(transform(filter(detections, d -> {0}), d -> d.label))), ',')"
+    return found.selectExpr(
+        "doc_id", "n_words", "cast(size(places) as long) as n_base", "cast(array_min(places) as long) as first_word", "cast(array_max(places) as long) as last_word",
+        f"{labels.format('d.firm')} as base_labels", f"{labels.format('d.kept')} as labels",
+        "coalesce(array_max(transform(filter(detections, d -> d.kept), d -> d.priority)), 0) / 5D as score",
+    )
+
+
+#: Host and path prefix of each listed rule, and its verdict.
+URL_RULES = (("org", "/", "allow"), ("example.org", "/es/", "block"), ("example.org", "/en/1", "block"), ("com", "/fr/", "allow"), ("com", "/de/", "block"))
+
+
+def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Every page's verdict from the list of rules."""
+    rules = spark.createDataFrame(URL_RULES, "host string, path string, verdict string")
+    return url_filter.judge(load(spark, folder, "pages"), rules)
