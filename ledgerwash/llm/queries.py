@@ -6,7 +6,18 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerwash.llm import decontamination, license_scan, mixing, ngram_join, quality_rules, token_output, url_filter
+from ledgerwash.llm import (
+    decontamination,
+    license_scan,
+    mixing,
+    ngram_join,
+    page_language,
+    personal_data,
+    quality_classifier,
+    quality_rules,
+    token_output,
+    url_filter,
+)
 from ledgerwash.llm.tables import shared_folder
 from ledgerwash.sources.tables import load
 
@@ -58,3 +69,21 @@ def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Every page's verdict from the list of rules."""
     rules = spark.createDataFrame(URL_RULES, "host string, path string, verdict string")
     return url_filter.judge(load(spark, folder, "pages"), rules)
+
+
+def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's personal data."""
+    return personal_data.find(load(spark, folder, "documents"))
+
+
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's quality score, learnt without the labels of a quarter of the documents."""
+    held_out = "crc32(cast(doc_id as string)) % 4 = 2"
+    documents, labels = load(spark, folder, "documents"), load(spark, folder, "labels")
+    network = quality_classifier.fit(documents.where(f"not {held_out}"), labels.where(f"not {held_out}"))
+    return quality_classifier.score(documents, network).selectExpr("doc_id", f"{held_out} as held_out", "score", "predicted")
+
+
+def page_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Every page's language."""
+    return page_language.identify(load(spark, folder, "pages"), load(spark, folder, "documents"))
