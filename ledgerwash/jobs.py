@@ -8,6 +8,7 @@ caller can pick another ruleset, date, term or run time.
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,7 +23,7 @@ from .plans import file_run as FR
 from .plans import inline_run as IR
 from .plans import payload_run as PR
 from .plans import schedule_run as SR
-from .session import run_folder
+from .session import shared_dir
 from .sources import delimited as D
 from .sources import files as SF
 from .sources import payloads as SP
@@ -458,23 +459,28 @@ def scan_inferred(spark: SparkSession, root: str) -> DataFrame:
 # ---- streams ---------------------------------------------------------------------------
 
 
+def _progress(spark: SparkSession, job: str, root: str) -> str:
+    """The folder in which a job keeps its progress on a dataset, so that the next call goes on from there."""
+    return shared_dir(spark, job, hashlib.sha256(root.rstrip("/").encode()).hexdigest()[:16])
+
+
 def _catalog(t: Tables) -> dict[str, DataFrame]:
     return {n: getattr(t, n) for n in ("feeds", "erp_clients", "dest_types", "column_maps", "rulesets", "ruleset_columns", "transform_rules")}
 
 
-def ingest_new_files(spark: SparkSession, root: str, run_ts: dt.datetime = RUN_TS) -> DataFrame:
+def ingest_new_files(spark: SparkSession, root: str, run_ts: dt.datetime = RUN_TS, state_dir: str | None = None) -> DataFrame:
     t = Tables(spark, root)
     stream = ST.stream_table(spark, root, "extract_lines.parquet", t.extract_lines.schema)
-    return ST.ingest_new_files(stream, _catalog(t), run_folder(spark, "ingest_new_files"), run_ts)
+    return ST.ingest_new_files(stream, _catalog(t), state_dir or _progress(spark, "ingest_new_files", root), run_ts)
 
 
-def ingest_payload_stream(spark: SparkSession, root: str) -> DataFrame:
+def ingest_payload_stream(spark: SparkSession, root: str, state_dir: str | None = None) -> DataFrame:
     t = Tables(spark, root)
     stream = ST.stream_table(spark, root, "api_requests.parquet", t.api_requests.schema)
-    return ST.ingest_payload_stream(stream, _catalog(t), run_folder(spark, "ingest_payload_stream"))
+    return ST.ingest_payload_stream(stream, _catalog(t), state_dir or _progress(spark, "ingest_payload_stream", root))
 
 
-def runs_stream_counts(spark: SparkSession, root: str) -> DataFrame:
+def runs_stream_counts(spark: SparkSession, root: str, state_dir: str | None = None) -> DataFrame:
     t = Tables(spark, root)
     stream = ST.stream_table(spark, root, "etl_runs.parquet", t.etl_runs.schema)
-    return ST.runs_stream_counts(stream, run_folder(spark, "runs_stream_counts"))
+    return ST.runs_stream_counts(stream, state_dir or _progress(spark, "runs_stream_counts", root))

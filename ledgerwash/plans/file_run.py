@@ -123,7 +123,7 @@ SPLIT_NAMES = ("month", "day", "year")
 
 def _split_sql(outs: str) -> str:
     """Parts of the last date split in a record's rule results, or null."""
-    return f"element_at(filter(transform({outs}, o -> CASE WHEN o.sp THEN o.p END), x -> x IS NOT NULL), -1)"
+    return f"try_element_at(filter(transform({outs}, o -> CASE WHEN o.sp THEN o.p END), x -> x IS NOT NULL), -1)"
 
 
 def _static_split_sql(chains: str) -> str:
@@ -162,7 +162,10 @@ def output_header(layout: str, chains: str) -> Column:
 
 
 def file_outputs(lines: DataFrame, verdicts: DataFrame, feeds: DataFrame, spec: DataFrame) -> DataFrame:
-    """Output lines (output_name, pos, text) of accepted files; output name = input file name."""
+    """Output lines (folder, arrived_at, output_name, pos, text) of accepted files; output name = input file name.
+
+    Files of one name in two folders, or uploaded twice, are outputs of their own.
+    """
     ok = verdicts.filter(F.col("status") == 200).select(*FILE_KEY, "settings_id")
     d = F.broadcast(feeds.select("settings_id", D.delimiter_char(F.col("column_delimiter")).alias("delim")))
     accepted = D.distinct_lines(lines).join(ok, list(FILE_KEY), "left_semi").join(ok, list(FILE_KEY), "inner").join(d, "settings_id", "inner")
@@ -170,12 +173,12 @@ def file_outputs(lines: DataFrame, verdicts: DataFrame, feeds: DataFrame, spec:
     data = D.data_records(recs, with_source_positions(D.headers(recs), spec)).drop("header")
     bound = bind_records(data, spec, how="inner", outputs=True)
     body = bound.select(
-        F.col("file_name").alias("output_name"),
+        "folder", "arrived_at", F.col("file_name").alias("output_name"),
         (F.col("line_no") + 1).cast("bigint").alias("pos"), F.col("sub").cast("bigint").alias("sub"),
         F.array_join(output_cells(), "\t").alias("text"),
     )
     head = ok.join(F.broadcast(spec), "settings_id", "inner").select(
-        F.col("file_name").alias("output_name"), F.lit(0).cast("bigint").alias("pos"), F.lit(0).cast("bigint").alias("sub"),
+        "folder", "arrived_at", F.col("file_name").alias("output_name"), F.lit(0).cast("bigint").alias("pos"), F.lit(0).cast("bigint").alias("sub"),
         F.array_join(output_header("layout", "chains"), "\t").alias("text"),
     )
     return head.unionByName(body)
@@ -184,10 +187,13 @@ def file_outputs(lines: DataFrame, verdicts: DataFrame, feeds: DataFrame, spec:
 def run_log_rows(verdicts: DataFrame, feeds: DataFrame, run_ts: dt.datetime, exec_type: str, user_id: int,
                  exec_method: str = "File", name_col: str = "file_name") -> DataFrame:
     """Run-log rows for units that were processed (status 200 or 400)."""
-    f = F.broadcast(feeds.select("settings_id", "client_id", "dest_file_id", "tool_id"))
+    f = feeds.select("settings_id", F.col("client_id").alias("_feed_client"), "dest_file_id", "tool_id")
+    # A request names its client; a file's client is its feed's.
+    client = F.coalesce(*[F.col(c) for c in ("client_id", "_feed_client") if c in (*verdicts.columns, "_feed_client")])
     keys = [c for c in (*FILE_KEY, "request_id") if c in verdicts.columns]
     ts_col = [run_ts.alias("_ts")] if isinstance(run_ts, Column) else []
-    v = verdicts.filter(F.col("status").isin(200, 400)).select(*keys, "settings_id", "status", "message", F.col(name_col).alias("_name"), *ts_col)
+    v = verdicts.filter(F.col("status").isin(200, 400)).select(*keys, "settings_id", "status", "message", F.col(name_col).alias("_name"), *ts_col,
+                                                          *[c for c in ("client_id",) if c in verdicts.columns])
     if ts_col:
         run_ts = F.col("_ts")
     v = v.join(f, "settings_id", "left")
@@ -197,7 +203,7 @@ def run_log_rows(verdicts: DataFrame, feeds: DataFrame, run_ts: dt.datetime, exe
         utc_stamp(run_ts).alias("p_timestamp"),
         F.lit(exec_method).alias("exec_method"),
         F.lit(exec_type).alias("exec_type"),
-        "client_id", "dest_file_id", "tool_id", "settings_id",
+        client.alias("client_id"), "dest_file_id", "tool_id", "settings_id",
         F.col(name_col).alias("rec_file_name"),
         F.lit("").alias("rec_file_checksum"),
         F.col(name_col).alias("trans_file_name"),
@@ -221,12 +227,17 @@ def numbered_outputs(out: DataFrame) -> DataFrame:
     """Output lines with line numbers from 1 per output, header first."""
     from ..operators.sequence import exclusive_offsets
 
-    keys = [c for c in ("request_id", "output_name") if c in out.columns]
+    keys = [c for c in ("folder", "arrived_at", "request_id", "output_name") if c in out.columns]
     order = ["pos", "sub"] if "sub" in out.columns else ["pos"]
     n = exclusive_offsets(out.withColumn("_one", F.lit(1)), keys, order, "_one", out="_before")
     return n.select(*keys, (F.col("_before") + 1).cast("int").alias("line_no"), "text")
 
 
+def write_file_outputs(out: DataFrame, out_dir: str, mode: str = "errorifexists") -> None:
+    """Write one directory of text for each accepted file."""
+    write_text_outputs(out, out_dir, name_cols=("folder", "arrived_at", "output_name"), order_cols=("pos", "sub"), mode=mode)
+
+
 def execute(lines: DataFrame, feeds: DataFrame, clients: DataFrame, spec: DataFrame, out_dir: str, log_path: str,
             verdict_path: str, run_ts: dt.datetime, exec_type: str, user_id: int) -> DataFrame:
     """Run files with their side effects: store verdicts, write accepted outputs, append the run log.
@@ -237,6 +248,6 @@ def execute(lines: DataFrame, feeds: DataFrame, clients: DataFrame, spec: DataFr
     """
     file_verdicts(lines, feeds, clients, spec).write.mode("errorifexists").parquet(verdict_path)
     v = lines.sparkSession.read.parquet(verdict_path)
-    write_text_outputs(file_outputs(lines, v, feeds, spec), out_dir, order_cols=("pos", "sub"))
+    write_file_outputs(file_outputs(lines, v, feeds, spec), out_dir)
     append_run_log(run_log_rows(v, feeds, run_ts, exec_type, user_id), log_path)
     return v.select(*RUN_COLUMNS)

@@ -215,7 +215,7 @@ def execute(requests: DataFrame, types: DataFrame, feeds: DataFrame, spec: DataF
     from ..sources.sinks import append_run_log, write_text_outputs
     from .file_run import run_log_rows
 
-    keep = [*RUN_COLUMNS, "log_name"]
+    keep = [*RUN_COLUMNS, "log_name", "client_id"]
     request_verdicts(requests, types, feeds, spec, run_ts).select(*keep).write.mode("errorifexists").parquet(verdict_path)
     v = requests.sparkSession.read.parquet(verdict_path)
     write_text_outputs(payload_outputs(requests, v, spec), out_dir, name_cols=("request_id", "output_name"), order_cols=("pos",))

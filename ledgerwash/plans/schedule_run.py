@@ -35,8 +35,8 @@ def execute(lines: DataFrame, schedules: DataFrame, feeds: DataFrame, clients: D
     FR.file_verdicts(mine, feeds, clients, spec).join(due, "settings_id", "left_semi") \
         .write.mode("errorifexists").parquet(verdict_path)
     v = lines.sparkSession.read.parquet(verdict_path)
-    from ..sources.sinks import append_run_log, write_text_outputs
+    from ..sources.sinks import append_run_log
 
-    write_text_outputs(FR.file_outputs(mine, v, feeds, spec), out_dir, order_cols=("pos", "sub"))
+    FR.write_file_outputs(FR.file_outputs(mine, v, feeds, spec), out_dir)
     append_run_log(FR.run_log_rows(v, feeds, run_ts, "Scheduler", user_id), log_path)
     return scheduled_runs(v, schedules, feeds, as_of)

@@ -61,7 +61,7 @@ def plain_double_sql(d: str) -> str:
     )
 
 
-def write_text_outputs(lines: DataFrame, out_dir: str, name_cols=("output_name",), order_cols=("line_no",)) -> None:
+def write_text_outputs(lines: DataFrame, out_dir: str, name_cols=("output_name",), order_cols=("line_no",), mode: str = "errorifexists") -> None:
     """Write ``text`` rows as one directory per output (``name_cols``), in ``order_cols`` order."""
     parts = max(1, lines.sparkSession.sparkContext.defaultParallelism)
     names, order = list(name_cols), list(order_cols)
@@ -69,7 +69,7 @@ def write_text_outputs(lines: DataFrame, out_dir: str, name_cols=("output_name",
         lines.repartitionByRange(parts, *names, *order)
         .sortWithinPartitions(*names, *order)
         .select(*names, "text")
-        .write.mode("errorifexists")
+        .write.mode(mode)
         .partitionBy(*names)
         .text(out_dir)
     )

@@ -20,7 +20,7 @@ from ..operators.mapping import feed_specs, materialize_spec
 from ..plans import file_run as FR
 from ..plans import payload_run as PR
 from ..sources.tables import FILE_KEY
-from .progress import earlier, read_all, write_batch
+from .progress import earlier, next_batch, read_all, write_batch
 
 FILE_RESULT = (
     "folder string, file_name string, arrived_at timestamp, settings_id bigint, status int, "
@@ -31,13 +31,9 @@ COUNT_RESULT = "dest_file_id bigint, day date, runs bigint, failed bigint"
 
 
 def stream_table(spark: SparkSession, folder: str, file_glob: str, schema, max_files: int = 1) -> DataFrame:
-    """A stream over the Parquet files in ``folder`` matching ``file_glob``."""
-    return (
-        spark.readStream.schema(schema)
-        .option("pathGlobFilter", file_glob)
-        .option("maxFilesPerTrigger", max_files)
-        .parquet(folder)
-    )
+    """A stream over the Parquet files, or folders of part files, in ``folder`` whose names match ``file_glob``."""
+    # The final star makes the path a pattern, which matches a single file as well as a folder of them.
+    return spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files).parquet(f"{folder.rstrip('/')}/{file_glob}*")
 
 
 def _drain(stream: DataFrame, handler, checkpoint: str, output_mode: str = "append") -> None:
@@ -55,23 +51,29 @@ def _drain(stream: DataFrame, handler, checkpoint: str, output_mode: str = "appe
 
 def ingest_new_files(stream: DataFrame, catalog: dict[str, DataFrame], state_dir: str, run_ts, exec_type: str = "Scheduler",
                      user_id: int = 1) -> DataFrame:
-    """Drain the line stream; return every file's verdict (each file once)."""
+    """Drain the line stream; return every file's verdict (each file once).
+
+    Micro-batches only store their lines, so a file may be spread over several.  The
+    files without a verdict are then judged together.  Their verdicts are written last: a run that stops
+    before that is repeated by the next one, under the same number.
+    """
     spark = stream.sparkSession
-    results, outputs, runlog = f"{state_dir}/results", f"{state_dir}/outputs", f"{state_dir}/run_log"
+    arrived, results, outputs, runlog = (f"{state_dir}/{x}" for x in ("lines", "results", "outputs", "run_log"))
     spec = materialize_spec(
         feed_specs(catalog["feeds"], catalog["column_maps"], catalog["rulesets"], catalog["ruleset_columns"], catalog["transform_rules"])
     )
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        done = earlier(spark, results, batch_id, list(FILE_KEY))
-        lines = batch if done is None else batch.join(done, list(FILE_KEY), "left_anti")
+    _drain(stream, lambda batch, batch_id: write_batch(batch, arrived, batch_id), f"{state_dir}/checkpoint")
+    lines = read_all(spark, arrived, stream.schema)
+    number = next_batch(spark, results)
+    if number:
+        lines = lines.join(spark.read.parquet(results).select(*FILE_KEY), list(FILE_KEY), "left_anti")
+    if not lines.isEmpty():
         verdicts = FR.file_verdicts(lines, catalog["feeds"], catalog["erp_clients"], spec).persist()
-        write_batch(verdicts.select(*FR.RUN_COLUMNS), results, batch_id)
-        write_batch(FR.file_outputs(lines, verdicts, catalog["feeds"], spec), outputs, batch_id)
-        write_batch(FR.run_log_rows(verdicts, catalog["feeds"], run_ts, exec_type, user_id), runlog, batch_id)
+        FR.write_file_outputs(FR.file_outputs(lines, verdicts, catalog["feeds"], spec), f"{outputs}/batch_id={number}", mode="overwrite")
+        write_batch(FR.run_log_rows(verdicts, catalog["feeds"], run_ts, exec_type, user_id), runlog, number)
+        write_batch(verdicts.select(*FR.RUN_COLUMNS), results, number)
         verdicts.unpersist()
-
-    _drain(stream, handle, f"{state_dir}/checkpoint")
     return read_all(spark, results, FILE_RESULT)
 
 
@@ -110,9 +112,7 @@ def runs_stream_counts(stream: DataFrame, state_dir: str) -> DataFrame:
         write_batch(batch, table, batch_id)
 
     _drain(counts, handle, f"{state_dir}/checkpoint", output_mode="complete")
-    try:
-        t = spark.read.parquet(table)
-    except Exception:
+    number = next_batch(spark, table)
+    if not number:
         return spark.createDataFrame([], COUNT_RESULT)
-    last = t.agg(F.max("batch_id")).first()[0]
-    return t.filter(F.col("batch_id") == last).drop("batch_id")
+    return spark.read.parquet(table).filter(F.col("batch_id") == number - 1).drop("batch_id")

@@ -27,7 +27,14 @@ def earlier(spark: SparkSession, table: str, batch_id: int, columns: list[str])
     return t.filter(F.col("batch_id") < batch_id).select(*columns)
 
 
-def read_all(spark: SparkSession, table: str, schema: str) -> DataFrame:
+def next_batch(spark: SparkSession, table: str) -> int:
+    """The number after the last batch in ``table``; 0 while there is none."""
+    done = earlier(spark, table, 1 << 62, ["batch_id"])
+    last = None if done is None else done.agg(F.max("batch_id")).first()[0]
+    return 0 if last is None else last + 1
+
+
+def read_all(spark: SparkSession, table: str, schema) -> DataFrame:
     try:
         return spark.read.parquet(table).drop("batch_id")
     except Exception as e:

@@ -111,3 +111,26 @@ def test_replayed_batch_rewrites_its_own_output(spark):
     assert spark.read.parquet(table).count() == 2
     assert [r[0] for r in earlier(spark, table, 1, ["request_id"]).collect()] == [1]
     assert earlier(spark, table + "_missing", 0, ["request_id"]) is None
+
+
+def test_files_cut_over_part_files_and_a_second_call(spark):
+    root = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    t = Tables(spark, root)
+    work = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    # Three part files, each with some lines of every extract file.
+    t.extract_lines.repartition(3, "line_no").write.parquet(f"{work}/extract_lines.parquet")
+    for name in _catalog(t):
+        getattr(t, name).write.parquet(f"{work}/{name}.parquet")
+    want = sorted(map(tuple, jobs.run_files(spark, root).collect()))
+    for _ in range(2):
+        got = jobs.ingest_new_files(spark, work, state_dir=f"{work}/state")
+        assert sorted(map(tuple, got.select(*jobs.FR.RUN_COLUMNS).collect())) == want
+    assert spark.read.parquet(f"{work}/state/results").select("batch_id").distinct().count() == 1
+
+
+def test_run_log_of_requests_names_their_client(spark):
+    root = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    t = Tables(spark, root)
+    work = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    ST.ingest_payload_stream(ST.stream_table(spark, root, "api_requests.parquet", t.api_requests.schema), _catalog(t), work)
+    assert spark.read.parquet(f"{work}/run_log").where("client_id is null").count() == 0
