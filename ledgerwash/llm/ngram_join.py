@@ -112,10 +112,12 @@ def _sets(width: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch):
-                sets = shingle_sets(part.column("text"), width)
+                sets, nodes = shingle_sets(part.column("text"), width), part.column("node").to_pylist()
+                # Another text under the same doc_id is another node's.
+                sets, nodes = zip(*[(x, node) for x, node in zip(sets, nodes) if _node(x) == node] or [(np.zeros(0, np.uint64), None)])
                 bounds = np.concatenate(([0], np.cumsum([len(x) for x in sets]))).astype(np.int32)
                 grams = pa.ListArray.from_arrays(pa.array(bounds), pa.array(np.concatenate(sets).view(np.int64)))
-                yield pa.record_batch([part.column("node"), grams], names=["node", "grams"])
+                yield pa.record_batch([pa.array(nodes, pa.int64()), grams], names=["node", "grams"])
 
     return run
 
@@ -196,7 +198,7 @@ def ngram_groups(documents: DataFrame, width: int = 5, percent: int = 75) -> Dat
 
     wanted = stars.union(direct).select(F.explode(F.array("a", "b")).alias("node")).union(long.select("node")).distinct()
     chosen = own.where("n > 0").groupBy("node").agg(F.min("doc_id").alias("doc_id")).join(wanted, "node")
-    sets = stored(texts.join(chosen, "doc_id").dropDuplicates(["node"]).select("node", "text").mapInArrow(_sets(width), _SETS), "ngram-sets")
+    sets = stored(texts.join(chosen, "doc_id").select("node", "text").mapInArrow(_sets(width), _SETS), "ngram-sets")
     release_shuffles(spark)
     links = stored(_linked(stars, sets, percent), "ngram-links")
     release_shuffles(spark)

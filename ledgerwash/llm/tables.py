@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import gc
 import tempfile
 
 from pyspark.sql import DataFrame, SparkSession
@@ -30,4 +31,6 @@ def release_shuffles(spark: SparkSession) -> None:
     Spark deletes them when the driver's JVM collects its garbage, which may take longer than a whole
     job; until then the files of all steps would share the executors' disks.
     """
-    spark.sparkContext._jvm.System.gc()
+    for _ in range(2):  # the first pass frees what Python still held
+        gc.collect()
+        spark.sparkContext._jvm.System.gc()
