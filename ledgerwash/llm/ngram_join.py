@@ -210,9 +210,11 @@ def ngram_groups(documents: DataFrame, width: int = 5, percent: int = 75) -> Dat
     grouped = named(long, "node", "label")
     still = grouped.groupBy("gram").agg(F.min("label").alias("low"), F.max("label").alias("high")).where("low <> high").select("gram")
     grouped = stored(grouped.join(still, "gram"), "ngram-open")
-    links = links.union(_linked(stored(rest, "ngram-pairs"), sets, percent))
+    links = links.union(stored(_linked(stored(rest, "ngram-pairs"), sets, percent), "ngram-links"))
+    release_shuffles(spark)
     if not grouped.isEmpty():
-        links = links.union(_linked_in_tiles(grouped, sets, percent))
+        links = links.union(stored(_linked_in_tiles(grouped, sets, percent), "ngram-links"))
+        release_shuffles(spark)
     labels = components(links)
 
     grouped_docs = own.join(labels, "node", "left").withColumn("label", F.when(F.col("n") > 0, F.coalesce("label", "node")))
