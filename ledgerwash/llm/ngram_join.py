@@ -30,7 +30,7 @@ from pyspark.sql import types as T
 
 from ledgerwash.llm.components import components
 from ledgerwash.llm.shingles import mix, shingle_sets, slices
-from ledgerwash.llm.tables import release_shuffles, stored
+from ledgerwash.llm.tables import discard, release_shuffles, stored
 
 COUNTERS = 1 << 20
 CHUNKS = 64
@@ -191,7 +191,7 @@ def ngram_groups(documents: DataFrame, width: int = 5, percent: int = 75) -> Dat
     # First compare each member of a block with one other, which connects most groups of copies.
     stars = stored(blocks.where(f"hub <> node and {reach}").select(F.col("hub").alias("a"), F.col("node").alias("b")).distinct(), "ngram-stars")
     short = blocks.where(F.col("size") <= SHORT).select("gram", "node", "n", "at")
-    long = blocks.where(F.col("size") > SHORT).select("gram", "node", "n", "at")
+    long = stored(blocks.where(F.col("size") > SHORT).select("gram", "node", "n", "at"), "ngram-long")
     partner = short.toDF("gram", "b", "m", "other")
     direct = short.withColumnRenamed("node", "a").join(partner, "gram").where(f"a < b and {reach}").select("a", "b").distinct()
     direct = stored(direct.join(stars, ["a", "b"], "left_anti"), "ngram-pairs")
@@ -199,6 +199,7 @@ def ngram_groups(documents: DataFrame, width: int = 5, percent: int = 75) -> Dat
     wanted = stars.union(direct).select(F.explode(F.array("a", "b")).alias("node")).union(long.select("node")).distinct()
     chosen = own.where("n > 0").groupBy("node").agg(F.min("doc_id").alias("doc_id")).join(wanted, "node")
     sets = stored(texts.join(chosen, "doc_id").select("node", "text").mapInArrow(_sets(width), _SETS), "ngram-sets")
+    discard(blocks)
     release_shuffles(spark)
     links = stored(_linked(stars, sets, percent), "ngram-links")
     release_shuffles(spark)
@@ -215,6 +216,7 @@ def ngram_groups(documents: DataFrame, width: int = 5, percent: int = 75) -> Dat
     if not grouped.isEmpty():
         links = links.union(stored(_linked_in_tiles(grouped, sets, percent), "ngram-links"))
         release_shuffles(spark)
+    discard(sets, long)
     labels = components(links)
 
     grouped_docs = own.join(labels, "node", "left").withColumn("label", F.when(F.col("n") > 0, F.coalesce("label", "node")))

@@ -4,12 +4,17 @@ from __future__ import annotations
 
 import gc
 import tempfile
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerwash.session import checkpoint_root, run_folder
 
 
+#: Where stored() wrote each table.
+_folders: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+
+
 def shared_folder(spark: SparkSession, job: str) -> str:
     """A new folder for ``job`` under ``spark.checkpoint.dir``; a session without that setting, as in tests, gets a scratch folder."""
     if not checkpoint_root(spark):
@@ -22,7 +27,17 @@ def stored(table: DataFrame, job: str) -> DataFrame:
     spark = table.sparkSession
     path = shared_folder(spark, job)
     table.write.option("compression", "zstd").parquet(path)
-    return spark.read.schema(table.schema).parquet(path)
+    written = spark.read.schema(table.schema).parquet(path)
+    _folders[written] = path
+    return written
+
+
+def discard(*tables: DataFrame) -> None:
+    """Delete what stored() wrote for these tables.  Nothing computed later may read them."""
+    for table in tables:
+        jvm, path = table.sparkSession._jvm, _folders.pop(table)
+        folder = jvm.org.apache.hadoop.fs.Path(path)
+        folder.getFileSystem(table.sparkSession._jsparkSession.sessionState().newHadoopConf()).delete(folder, True)
 
 
 def release_shuffles(spark: SparkSession) -> None:
