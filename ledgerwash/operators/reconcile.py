@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ..sources.tables import versions_path
+
 
 def prefix_conflicts(feeds: DataFrame) -> DataFrame:
     a = feeds.select(
@@ -64,13 +66,14 @@ def copy_ruleset(ruleset_columns: DataFrame, source_id: int) -> DataFrame:
     return ruleset_columns.filter(F.col("ruleset_id") == source_id)
 
 
-def store_snapshot(df: DataFrame, table_root: str, version: str) -> str:
-    """Write a refreshed catalog table as a new version folder and return it.
+def store_snapshot(df: DataFrame, root: str, name: str, version: int) -> str:
+    """Write a refreshed catalog table as a new version of table ``name`` in the dataset ``root``; return its folder.
 
-    Readers switch to the new folder only once it is complete, so a refresh
-    is all-or-nothing; old versions stay readable.
+    ``load`` reads the newest complete version, so readers see either all of
+    the refresh or, while it is being written and if it fails, the rows before.
+    Old versions stay in place.
     """
-    path = f"{table_root.rstrip('/')}/v={version}"
+    path = f"{versions_path(root, name)}/v={version}"
     df.write.mode("errorifexists").parquet(path)
     return path
 

@@ -129,7 +129,7 @@ def request_verdicts(requests: DataFrame, types: DataFrame, feeds: DataFrame, sp
     recs = payload_records(ok, ["request_id", "settings_id", "src_idx"])
     bound = bind_records(recs.select("request_id", "settings_id", "src_idx", "fields"), spec, how="inner")
     facts = unit_facts(bound, ["request_id"])
-    v = base.drop("_colvals", "filedata").join(facts, "request_id", "left").join(
+    v = base.drop("_colvals", "_at", "filedata").join(facts, "request_id", "left").join(
         F.broadcast(spec.select("settings_id", "checks", "key_pos", "static_fail", "step_messages")), "settings_id", "left"
     )
     v = decide(v.withColumn("configured", F.col("configured") & F.col("valid")))

@@ -33,9 +33,20 @@ GL_COLUMNS = (
 FILE_KEY = ("folder", "file_name", "arrived_at")
 
 
+def versions_path(root: str, name: str) -> str:
+    """Where refreshed versions of a catalog table lie, one folder ``v=<number>`` each."""
+    return f"{root.rstrip('/')}/{name}.versions"
+
+
 def load(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """Read one table of the dataset rooted at ``root``."""
-    return spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet")
+    """Read one table of the dataset rooted at ``root``; of a refreshed catalog table, the newest complete version."""
+    path = f"{root.rstrip('/')}/{name}.parquet"
+    if name in CATALOG:
+        marks = spark._jvm.org.apache.hadoop.fs.Path(f"{versions_path(root, name)}/v=*/_SUCCESS")
+        found = marks.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()).globStatus(marks)
+        if versions := [int(x.getPath().getParent().getName()[2:]) for x in found or []]:
+            path = f"{versions_path(root, name)}/v={max(versions)}"
+    return spark.read.parquet(path)
 
 
 class Tables:

@@ -185,15 +185,12 @@ def decode(filedata):
     lens = {len(v) for v in o.values() if isinstance(v, list)}
     if len(lens) > 1:
         return None
-    if lens:
-        n = lens.pop()
-    else:
-        keys = [int(k) + 1 for v in o.values() for k in v if re.fullmatch(r"[+-]?\d+", k)]
-        n = max(keys, default=0)
+    at = set(range(lens.pop() if lens else 0))
+    at |= {int(k) for v in o.values() if isinstance(v, dict) for k in v if re.fullmatch(r"0|[1-9]\d*", k) and int(k) < 1 << 31}
     header = list(o)
     rows = []
-    for i in range(n):
-        rows.append([json_text(v[i] if isinstance(v, list) else v.get(str(i))) for v in o.values()])
+    for i in sorted(at):
+        rows.append([json_text((v[i] if i < len(v) else None) if isinstance(v, list) else v.get(str(i))) for v in o.values()])
     return header, rows
 
 

@@ -33,6 +33,27 @@ def test_decoding_cases(spark):
     assert got == want
 
 
+def test_numbers_gaps_and_repeated_names(spark):
+    # Made-up payload bodies for the test.
+    bodies = [
+        '{"a": [1e-05, 1.5e3, -2.5E-7, 1.25e20, "1.0E-5", "7.0", 12.5e0, true]}',
+        '{"a": ["x"], "b": {"0": "p", "5": "q"}}',
+        '{"a": {"2147483647": "far", "99999999999": "no index", "01": "no index"}}',
+        '{"a": ["first"], "a": ["last"]}',
+        '{"a": ["fine"]}',
+    ]
+    got = {}
+    for r in scan_json_columns(_requests(spark, bodies)).collect():
+        key = (r["request_id"], r["record_no"], r["column_name"])
+        assert key not in got
+        got[key] = r["value"]
+    numbers = ["0.00001", "1500", "-0.00000025", "125000000000000000000", "1.0E-5", "7.0", "12.5", "true"]
+    assert got == {(1, i, "a"): x for i, x in enumerate(numbers)} | {
+        (2, 0, "a"): "x", (2, 0, "b"): "p", (2, 5, "a"): None, (2, 5, "b"): "q",
+        (3, 2147483647, "a"): "far", (4, 0, "a"): "last", (5, 0, "a"): "fine",
+    }
+
+
 def test_large_payload_is_decoded_whole(spark):
     n = 20000
     body = json.dumps({"a": [str(i) for i in range(n)], "b": {str(i): i for i in range(0, n, 2)}})

@@ -11,7 +11,7 @@ from ledgerwash.operators import ledger as L
 from ledgerwash.operators import reconcile as X
 from ledgerwash.operators.mapping import feed_specs, materialize_spec
 from ledgerwash.plans import schedule_run as SR
-from ledgerwash.sources.tables import Tables
+from ledgerwash.sources.tables import Tables, load
 
 
 def test_write_gate_splits_rows(spark, sf001):
@@ -25,15 +25,20 @@ def test_write_gate_splits_rows(spark, sf001):
     assert ok.select("file_name").intersect(bad.select("file_name")).count() == 0
 
 
-def test_snapshot_refresh_is_a_new_version(spark, sf001):
-    t = Tables(spark, sf001)
-    tid = C.ruleset_id_by_name(t.rulesets, "GLBALS lenient")
-    empty = t.ruleset_columns.limit(0)
-    refreshed = X.replace_by_key(t.ruleset_columns, tid, empty)
-    assert refreshed.filter(F.col("ruleset_id") == tid).count() == 0
+def test_readers_see_the_newest_complete_snapshot(spark, sf001):
     root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
-    path = X.store_snapshot(refreshed, os.path.join(root, "ruleset_columns"), "2")
-    assert spark.read.parquet(path).count() == t.ruleset_columns.filter(F.col("ruleset_id") != tid).count()
+    for name in ("rulesets", "ruleset_columns"):
+        load(spark, sf001, name).write.parquet(f"{root}/{name}.parquet")
+    t = Tables(spark, root)
+    tid = C.ruleset_id_by_name(t.rulesets, "GLBALS lenient")
+    before = t.ruleset_columns.select(X.SNAPSHOT_COLUMNS)
+    others = sorted(map(str, before.filter(F.col("ruleset_id") != tid).collect()))
+    assert len(others) < before.count()
+    X.store_snapshot(X.replace_by_key(t.ruleset_columns, tid, before.limit(0)), root, "ruleset_columns", 9)
+    assert sorted(map(str, t.ruleset_columns.collect())) == others
+    # A refresh that was interrupted leaves part files without the mark of a finished write.
+    os.remove(os.path.join(X.store_snapshot(before, root, "ruleset_columns", 10), "_SUCCESS"))
+    assert sorted(map(str, t.ruleset_columns.collect())) == others
 
 
 def test_scheduled_run_logs_scheduler(spark, sf001):
