@@ -178,6 +178,11 @@ def first_per_key(spark: SparkSession, root: str) -> DataFrame:
     return C.first_per_key(Tables(spark, root).ruleset_columns).drop("ordinal")
 
 
+def feed_config_errors(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return C.feed_config_errors(t.feeds, t.erp_clients, t.column_maps, t.rulesets, t.ruleset_columns, t.transform_rules)
+
+
 def expand_rule_lists(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
     return C.expand_rule_lists(t.ruleset_columns, t.transform_rules)
@@ -280,6 +285,10 @@ def feed_failure_rates(spark: SparkSession, root: str) -> DataFrame:
     return RP.feed_failure_rates(Tables(spark, root).etl_runs)
 
 
+def failure_reasons(spark: SparkSession, root: str) -> DataFrame:
+    return RP.failure_reasons(Tables(spark, root).etl_runs)
+
+
 def sorted_page(spark: SparkSession, root: str, page: str = "2", size: int = 20) -> DataFrame:
     return RP.sorted_page(Tables(spark, root).etl_runs, page, size)
 
@@ -381,6 +390,17 @@ def file_outputs(spark: SparkSession, root: str) -> DataFrame:
     return FR.numbered_outputs(FR.file_outputs(t.extract_lines, v, t.feeds, spec))
 
 
+def split_column_date_outputs(spark: SparkSession, root: str) -> DataFrame:
+    """Written output of accepted rate files whose ruleset splits a date into month, day and year."""
+    t = Tables(spark, root)
+    spec = M.materialize_spec(M.feed_specs(t.rate_feeds, t.rate_maps, t.rulesets, t.ruleset_columns, t.transform_rules))
+    steps = C.expand_rule_lists(t.ruleset_columns, t.transform_rules).where("rule_name = 'split_column_date'")
+    splitting = t.rate_feeds.join(t.ruleset_columns.join(steps, "rule_schema_id", "left_semi"), "ruleset_id", "left_semi")
+    v = FR.file_verdicts(t.rate_lines, t.rate_feeds, t.erp_clients, spec).join(splitting, "settings_id", "left_semi")
+    out = FR.numbered_outputs(FR.file_outputs(t.rate_lines, v, t.rate_feeds, spec))
+    return out.select("folder", F.col("output_name").alias("file_name"), "arrived_at", "line_no", "text")
+
+
 def run_log(spark: SparkSession, root: str, run_ts: dt.datetime = RUN_TS, exec_type: str = "Manual", user_id: int = 1) -> DataFrame:
     t = Tables(spark, root)
     return FR.run_log_rows(_file_verdicts(t), t.feeds, run_ts, exec_type, user_id)

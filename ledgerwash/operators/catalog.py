@@ -11,11 +11,13 @@ fixed plan for it.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions import patterns as P
+from ..functions.rules import KNOWN_RULES
 
 
 def first_per_key(ruleset_columns: DataFrame) -> DataFrame:
@@ -64,6 +66,40 @@ def expand_rule_lists(ruleset_columns: DataFrame, transform_rules: DataFrame) ->
     )
 
 
+COLUMN_TYPES = ("string", "numeric", "currency", "date")
+
+
+def feed_config_errors(
+    feeds: DataFrame, clients: DataFrame, column_maps: DataFrame, rulesets: DataFrame, ruleset_columns: DataFrame, transform_rules: DataFrame
+) -> DataFrame:
+    """Every distinct error in the configuration of every feed: settings_id, problem, column_name, value.
+
+    Finds feeds without client, ruleset or mapping, columns that a ruleset checks but
+    the feed does not deliver, column types that no check knows and rules that runs cannot apply.
+    """
+    f = feeds.select("settings_id", "client_id", "ruleset_id")
+
+    def errors(found: DataFrame, problem: str, column: str = "''", value: str = "''") -> DataFrame:
+        return found.selectExpr("settings_id", f"'{problem}' AS problem", f"coalesce({column}, '') AS column_name", f"coalesce({value}, '') AS value")
+
+    keys = rulesets.select("ruleset_id", F.explode(rule_tokens(F.col("uniq_flds"))).alias("column_name"))
+    wanted = ruleset_columns.select("ruleset_id", "column_name").where("column_name IS NOT NULL").union(keys)
+    mapped = column_maps.selectExpr("settings_id", "dest_column AS column_name")
+    types = first_per_key(ruleset_columns).where(~F.coalesce(F.lower("column_type").isin(*COLUMN_TYPES), F.lit(False)))
+    tokens = ruleset_columns.select("ruleset_id", "column_name", F.explode(rule_tokens(F.col("rules"))).alias("token"))
+    applied = transform_rules.where(F.col("rule_name").isin(*KNOWN_RULES)).select("rule_id")
+    unknown = tokens.withColumn("rule_id", F.col("token").try_cast("bigint")).join(applied, "rule_id", "left_anti")
+    found = [
+        errors(f.join(clients, "client_id", "left_anti"), "missing client"),
+        errors(f.join(rulesets, "ruleset_id", "left_anti"), "missing ruleset"),
+        errors(f.join(column_maps, "settings_id", "left_anti"), "no mapping"),
+        errors(f.join(column_maps, "settings_id", "left_semi").join(wanted, "ruleset_id").join(mapped, ["settings_id", "column_name"], "left_anti"), "unmapped column", "column_name"),
+        errors(f.join(types, "ruleset_id"), "unknown type", "column_name", "column_type"),
+        errors(f.join(unknown, "ruleset_id"), "unknown rule", "column_name", "token"),
+    ]
+    return reduce(DataFrame.union, found).distinct()
+
+
 def rule_steps(ruleset_columns: DataFrame, transform_rules: DataFrame) -> DataFrame:
     """Every rule step of every ruleset in application order.
 
@@ -202,3 +238,25 @@ SELECT u.rule_schema_id, CAST(u.position AS INTEGER) AS position, TRY_CAST(u.tok
        r.rule_name IS NOT NULL AS known
 FROM u LEFT JOIN transform_rules r ON r.rule_id = TRY_CAST(u.tok AS BIGINT)
 """
+
+FEED_CONFIG_ERRORS_SQL = """
+WITH wanted AS (
+  SELECT ruleset_id, column_name FROM ruleset_columns
+  UNION SELECT ruleset_id, trim(unnest(string_split(uniq_flds, ','))) FROM rulesets),
+firsts AS (SELECT ruleset_id, column_name, arg_min(column_type, (ordinal, rule_schema_id)) AS t FROM ruleset_columns GROUP BY ALL),
+tokens AS (SELECT ruleset_id, column_name, trim(unnest(string_split(rules, ','))) AS token FROM ruleset_columns)
+SELECT settings_id, 'missing client' AS problem, '' AS column_name, '' AS value FROM feeds WHERE client_id NOT IN (SELECT client_id FROM erp_clients)
+UNION SELECT settings_id, 'missing ruleset', '', '' FROM feeds WHERE ruleset_id NOT IN (SELECT ruleset_id FROM rulesets)
+UNION SELECT settings_id, 'no mapping', '', '' FROM feeds WHERE settings_id NOT IN (SELECT settings_id FROM column_maps)
+UNION SELECT settings_id, 'unmapped column', column_name, '' FROM feeds f JOIN wanted USING (ruleset_id)
+  WHERE column_name <> '' AND settings_id IN (SELECT settings_id FROM column_maps)
+  AND NOT EXISTS (FROM column_maps m WHERE m.settings_id = f.settings_id AND m.dest_column = column_name)
+UNION SELECT settings_id, 'unknown type', column_name, t FROM feeds JOIN firsts USING (ruleset_id)
+  WHERE lower(t) NOT IN ('string', 'numeric', 'currency', 'date')
+UNION SELECT settings_id, 'unknown rule', column_name, token FROM feeds JOIN tokens USING (ruleset_id)
+  LEFT JOIN transform_rules ON rule_id = try_cast(token AS BIGINT)
+  WHERE token <> '' AND coalesce(rule_name, '') NOT IN (
+    'remove_leading_space', 'remove_trailing_space', 'change_upper_case', 'remove_leading_zero', 'remove_column', 'empty_to_zero',
+    'make_to_decimal', 'add_leading_zeros', 'remove_whitespace_between', 'replace_values', 'change_date_format', 'change_to_uppercase',
+    'change_to_lowercase', 'change_four_digit_currency_to_three', 'split_column_date', 'remove_special_characters')
+"""

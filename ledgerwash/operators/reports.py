@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.times import stamp_micros, utc_date, utc_month
@@ -206,6 +206,33 @@ def page_number(page: str, pages: int) -> int:
     return p
 
 
+_QUOTED = r"""(?:'([^'\\]*+(?:\\.[^'\\]*+)*+)'|"([^"\\]*+(?:\\.[^"\\]*+)*+)")"""
+#: One {key: message} object of a response that lists failed checks.
+_FAILED_CHECK = rf"\{{\s*{_QUOTED}\s*:\s*{_QUOTED}\s*\}}"
+_FAILED_RULE = r"(?s)^Unable to apply the rule (.*?) on column (.*)$"
+
+
+def failure_reasons(runs: DataFrame) -> DataFrame:
+    """Which checks and rules made runs fail, per month and destination type: month, dest_file_id, reason, runs, share.
+
+    A response that lists failed checks gives one reason for each distinct check, a
+    failed rule gives the rule and its column, any other response is its own reason.
+    """
+    r, check = F.col("response"), F.lit(_FAILED_CHECK)
+    keys = F.zip_with(F.regexp_extract_all(r, check, F.lit(1)), F.regexp_extract_all(r, check, F.lit(2)), lambda a, b: F.concat(a, b))
+    reasons = (
+        F.when(r.rlike(rf"^\s*\[\s*{_FAILED_CHECK}(?:\s*,\s*{_FAILED_CHECK})*+\s*\]\s*$"), F.array_distinct(keys))
+        .when(r.rlike(_FAILED_RULE), F.array(F.regexp_replace(r, _FAILED_RULE, "$1 on $2")))
+        .otherwise(F.array(r))
+    )
+    failed = runs.where("status <> 200").select(F.trunc(utc_date("entry_date"), "month").alias("month"), "dest_file_id", reasons.alias("reasons"))
+    # A null entry in each list counts the runs themselves.
+    marked = failed.select("month", "dest_file_id", F.explode(F.expr("concat(array(named_struct('all', true, 'reason', CAST(NULL AS STRING))), transform(reasons, x -> named_struct('all', false, 'reason', x)))")).alias("r"))
+    counts = marked.groupBy("month", "dest_file_id", "r.all", "r.reason").agg(F.count(F.lit(1)).alias("runs"))
+    whole = F.max(F.when(F.col("all"), F.col("runs"))).over(Window.partitionBy("month", "dest_file_id"))
+    return counts.withColumn("share", F.col("runs") / whole).where("NOT all").select("month", "dest_file_id", "reason", "runs", "share")
+
+
 def sorted_page(runs: DataFrame, page: str, size: int = 20) -> DataFrame:
     """One page of the log, newest id first.  The sort is a top-k per task, not a full sort."""
     total = runs.count()
@@ -365,3 +392,16 @@ WITH c AS (SELECT count(*) AS n, CAST(ceil(count(*) / 20.0) AS BIGINT) AS pages
 SELECT CAST(rn - (pg - 1) * 20 AS INTEGER) AS position, etl_id, status, rec_file_name
 FROM r, p WHERE rn > (pg - 1) * 20 AND rn <= pg * 20
 """
+
+FAILURE_REASONS_SQL = """
+WITH failed AS (
+  SELECT CAST(date_trunc('month', entry_date) AS DATE) AS month, dest_file_id, CASE
+    WHEN starts_with(response, '[{') THEN list_distinct(regexp_extract_all(response, '\\{.([^''"]*).: ', 1))
+    WHEN starts_with(response, 'Unable to apply the rule ') THEN [replace(replace(response, 'Unable to apply the rule ', ''), ' on column ', ' on ')]
+    ELSE [response] END AS reasons
+  FROM etl_runs WHERE status <> 200),
+totals AS (SELECT month, dest_file_id, count(*) AS n FROM failed GROUP BY ALL)
+SELECT month, dest_file_id, reason, count(*) AS runs, count(*) / any_value(n) AS share
+FROM (SELECT month, dest_file_id, unnest(reasons) AS reason FROM failed) JOIN totals USING (month, dest_file_id)
+GROUP BY ALL
+"""

@@ -17,6 +17,8 @@ CASES = [
     ("runs_by_exec_type", reports.RUNS_BY_EXEC_TYPE_SQL),
     ("run_totals", reports.RUN_TOTALS_SQL),
     ("feed_failure_rates", reports.FEED_FAILURE_RATES_SQL),
+    ("failure_reasons", reports.FAILURE_REASONS_SQL),
+    ("feed_config_errors", catalog.FEED_CONFIG_ERRORS_SQL),
     ("latest_row", reports.LATEST_ROW_SQL),
     ("mis_dashboard", reports.MIS_DASHBOARD_SQL),
     ("enrich_with_names", reports.ENRICH_WITH_NAMES_SQL),
