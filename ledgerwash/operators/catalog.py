@@ -52,7 +52,7 @@ def expand_rule_lists(ruleset_columns: DataFrame, transform_rules: DataFrame) ->
     tokens = ruleset_columns.select(
         "rule_schema_id", F.posexplode(rule_tokens(F.col("rules"))).alias("pos", "token")
     )
-    names = F.broadcast(transform_rules.select("rule_id", "rule_name"))
+    names = transform_rules.select("rule_id", "rule_name")
     return (
         tokens.withColumn("rule_id", F.col("token").try_cast("bigint"))
         .join(names, "rule_id", "left")
@@ -114,7 +114,7 @@ def rule_steps(ruleset_columns: DataFrame, transform_rules: DataFrame) -> DataFr
         "ordinal",
         F.posexplode(rule_tokens(F.col("rules"))).alias("pos", "token"),
     )
-    names = F.broadcast(transform_rules.select("rule_id", "rule_name"))
+    names = transform_rules.select("rule_id", "rule_name")
     order = Window.partitionBy("ruleset_id").orderBy("ordinal", "rule_schema_id", "pos")
     return (
         tokens.withColumn("rule_id", F.col("token").try_cast("bigint"))

@@ -31,9 +31,9 @@ def contains_folded(c: Column, term: str) -> Column:
 
 def enrich_with_names(feeds: DataFrame, clients: DataFrame, types: DataFrame, rulesets: DataFrame) -> DataFrame:
     return (
-        feeds.join(F.broadcast(clients.select("client_id", "client_name")), "client_id", "inner")
-        .join(F.broadcast(types.select("dest_file_id", "dest_file_name")), "dest_file_id", "inner")
-        .join(F.broadcast(rulesets.select("ruleset_id", "ruleset_name")), "ruleset_id", "inner")
+        feeds.join(clients.select("client_id", "client_name"), "client_id", "inner")
+        .join(types.select("dest_file_id", "dest_file_name"), "dest_file_id", "inner")
+        .join(rulesets.select("ruleset_id", "ruleset_name"), "ruleset_id", "inner")
         .select("settings_id", "client_name", "dest_file_name", "ruleset_name", "file_name_start")
     )
 
@@ -47,13 +47,13 @@ def due_schedules(schedules: DataFrame, as_of: dt.date) -> DataFrame:
 
 def active_feeds(schedules: DataFrame, feeds: DataFrame, as_of: dt.date) -> DataFrame:
     due = due_schedules(schedules, as_of)
-    return due.join(F.broadcast(feeds.select("settings_id")), "settings_id", "inner").select(
+    return due.join(feeds.select("settings_id"), "settings_id", "inner").select(
         "scheduler_id", "settings_id", "client_id"
     )
 
 
 def linked_entities(feeds: DataFrame, clients: DataFrame) -> DataFrame:
-    known = feeds.join(F.broadcast(clients.select("client_id")), "client_id", "left_semi")
+    known = feeds.join(clients.select("client_id"), "client_id", "left_semi")
     links = known.select(
         "client_id",
         F.inline(
@@ -67,8 +67,8 @@ def linked_entities(feeds: DataFrame, clients: DataFrame) -> DataFrame:
 
 
 def search_joined(feeds: DataFrame, clients: DataFrame, types: DataFrame, term: str) -> DataFrame:
-    j = feeds.join(F.broadcast(clients.select("client_id", "client_name", "client_short")), "client_id", "left").join(
-        F.broadcast(types.select("dest_file_id", "dest_file_name")), "dest_file_id", "left"
+    j = feeds.join(clients.select("client_id", "client_name", "client_short"), "client_id", "left").join(
+        types.select("dest_file_id", "dest_file_name"), "dest_file_id", "left"
     )
     hit = (
         contains_folded(F.col("file_name_start"), term)
@@ -98,7 +98,7 @@ def configured_options(feeds: DataFrame, types: DataFrame) -> DataFrame:
     return (
         feeds.select("client_id", "erp_id", "dest_file_id")
         .distinct()
-        .join(F.broadcast(types.select("dest_file_id", "dest_short")), "dest_file_id", "inner")
+        .join(types.select("dest_file_id", "dest_short"), "dest_file_id", "inner")
         .select("client_id", "erp_id", "dest_file_id", "dest_short")
     )
 
@@ -106,7 +106,7 @@ def configured_options(feeds: DataFrame, types: DataFrame) -> DataFrame:
 def runs_by_type(runs: DataFrame, types: DataFrame) -> DataFrame:
     per = runs.groupBy("dest_file_id").agg(F.count(F.lit(1)).alias("runs"))
     return (
-        per.join(F.broadcast(types.select("dest_file_id", "dest_short")), "dest_file_id", "inner")
+        per.join(types.select("dest_file_id", "dest_short"), "dest_file_id", "inner")
         .groupBy("dest_short")
         .agg(F.sum("runs").cast("bigint").alias("runs"))
     )
@@ -115,7 +115,7 @@ def runs_by_type(runs: DataFrame, types: DataFrame) -> DataFrame:
 def runs_by_client(runs: DataFrame, clients: DataFrame) -> DataFrame:
     per = runs.groupBy("client_id").agg(F.count(F.lit(1)).alias("runs"))
     return (
-        per.join(F.broadcast(clients.select("client_id", "client_short")), "client_id", "inner")
+        per.join(clients.select("client_id", "client_short"), "client_id", "inner")
         .groupBy("client_short")
         .agg(F.sum("runs").cast("bigint").alias("runs"))
     )
@@ -141,8 +141,8 @@ def mis_dashboard(runs: DataFrame, types: DataFrame, clients: DataFrame) -> Data
         "dest_file_id", "client_id", "status", "exec_type",
     ).agg(F.count(F.lit(1)).alias("runs"), F.grouping_id().alias("gid"))
     # grouping_id bits (dest_file_id, client_id, status, exec_type): 0 marks the grouped column.
-    t = F.broadcast(types.select("dest_file_id", "dest_short"))
-    c = F.broadcast(clients.select("client_id", "client_short"))
+    t = types.select("dest_file_id", "dest_short")
+    c = clients.select("client_id", "client_short")
     j = sets.join(t, "dest_file_id", "left").join(c, "client_id", "left")
     chart = (
         F.when(F.col("gid") == 0b0111, F.lit("type"))
@@ -256,8 +256,8 @@ def latest_row(runs: DataFrame) -> DataFrame:
 
 def run_events(runs: DataFrame, clients: DataFrame, types: DataFrame, project: str) -> DataFrame:
     """One JSON event per run for the log collector."""
-    j = runs.join(F.broadcast(clients.select("client_id", F.col("client_short"))), "client_id", "left").join(
-        F.broadcast(types.select("dest_file_id", "dest_short")), "dest_file_id", "left"
+    j = runs.join(clients.select("client_id", F.col("client_short")), "client_id", "left").join(
+        types.select("dest_file_id", "dest_short"), "dest_file_id", "left"
     )
     pid = (stamp_micros(F.col("p_timestamp")) / 1_000_000).cast("bigint")
     event = F.to_json(

@@ -32,7 +32,7 @@ def _value_text(v: str) -> str:
         "ELSE left(n.d, n.e + 1) || '.' || substr(n.d, n.e + 2) END)[0]"
     )
     plain = f"transform(array(CAST({v} AS STRING)), t -> CASE WHEN t LIKE '%E%' THEN {written} ELSE regexp_replace(t, '[.]0$', '') END)[0]"
-    number = f"CAST({v} AS STRING) RLIKE '^-?[0-9]+[.][0-9]+(E-?[0-9]+)?$' AND schema_of_variant({v}) = 'DOUBLE'"
+    number = f"CAST({v} AS STRING) RLIKE '[0-9](E-?[0-9]+|[.]0)$' AND schema_of_variant({v}) = 'DOUBLE'"
     return f"CASE WHEN {number} THEN {plain} ELSE CAST({v} AS STRING) END"
 
 
@@ -56,15 +56,15 @@ def with_payload_shape(requests: DataFrame) -> DataFrame:
     equal = F.coalesce(F.array_min(list_lens) == F.array_max(list_lens), F.lit(True))
     r = r.withColumn("valid", F.col("_m").isNotNull() & F.coalesce(shaped, F.lit(False)) & equal)
     r = r.withColumn("_at", F.expr(
-        "CASE WHEN valid THEN array_sort(array_distinct(flatten(transform(_e, c -> CASE WHEN size(c.l) > 0 THEN sequence(0, size(c.l) - 1) "
-        "WHEN c.o IS NOT NULL THEN transform(c.o, f -> f.i) ELSE CAST(array() AS array<int>) END)))) END"
+        "CASE WHEN valid THEN sort_array(array_distinct(flatten(array_distinct(transform(_e, c -> CASE WHEN size(c.l) > 0 THEN sequence(0, size(c.l) - 1) "
+        "WHEN c.o IS NOT NULL THEN transform(c.o, f -> f.i) ELSE CAST(array() AS array<int>) END))))) END"
     ))
     r = r.withColumn("n_records", F.expr("CASE WHEN valid THEN size(_at) ELSE 0 END"))
     # An object's entries and nulls for the records that it lacks, sorted by index.
     lacking = "transform(array_except(_at, transform(c.o, f -> f.i)), i -> named_struct('i', i, 'v', CAST(NULL AS STRING)))"
     r = r.withColumn("_colvals", F.expr(
         "CASE WHEN n_records > 0 THEN transform(_e, c -> CASE WHEN c.l IS NOT NULL THEN transform(_at, i -> get(c.l, i)) "
-        f"ELSE transform(array_sort(concat(c.o, {lacking})), f -> f.v) END) END"
+        f"ELSE transform(sort_array(concat(c.o, {lacking})), f -> f.v) END) END"
     ))
     return r.withColumn("_cols", F.expr("transform(_e, c -> c.k)")).drop("_m", "_e")
 
