@@ -102,16 +102,19 @@ def judge(documents: DataFrame, limit: float = 30.0, least_rows: int = 200, step
 
     ``documents`` needs doc_id, text, lang and source.  Texts of under 20 words, or with over 30 % of the words in repeated
     windows, fail.  Others are kept up to a squared distance of ``limit``.  A language and source with
-    under ``least_rows`` texts is judged with its language, or if that is small, with all.
+    under ``least_rows`` texts is judged by the estimate of its whole language, or if that is small, of all texts.
     Null languages or sources count as empty names.  Each input row gets a row.
     """
     statistics = text_statistics(documents).selectExpr("*", "n_words < 20 or 100 * n_repeat_words > 30 * n_words as base_failed")
     statistics = stored(statistics.selectExpr("*", "coalesce(lang, '') as l", "coalesce(source, '') as s", *[f"{x} as x{i}" for i, (x, _) in enumerate(FEATURES.values())]), "text-statistics")
-    good = statistics.where("not base_failed")
     teams = statistics.groupBy("l", "s").agg(F.expr("count_if(not base_failed)").alias("own"))
     teams = teams.selectExpr("l", "s", f"case when own >= {least_rows} then to_json(array(l, s)) when sum(own) over (partition by l) >= {least_rows} then to_json(array(l)) else '[]' end as team")
-    vectors = statistics.join(stored(teams, "teams"), ["l", "s"])
-    good = vectors.where("not base_failed").select("team", *[f"x{i}" for i in range(len(FEATURES))])
+    teams = stored(teams, "teams")
+    vectors = statistics.join(teams, ["l", "s"])
+    # Every text counts in each estimate that covers it and that some language and source is judged by.
+    covered = teams.selectExpr("l", "s", "explode(array(to_json(array(l, s)), to_json(array(l)), '[]')) as team")
+    covered = stored(covered.join(teams.select("team").distinct(), "team", "left_semi"), "teams")
+    good = statistics.where("not base_failed").join(covered, ["l", "s"]).select("team", *[f"x{i}" for i in range(len(FEATURES))])
 
     # Medians and quartiles start the search.
     quartiles = good.groupBy("team").agg(*[F.percentile_approx(f"x{i}", [0.25, 0.5, 0.75]).alias(f"q{i}") for i in range(len(FEATURES))])

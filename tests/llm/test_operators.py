@@ -85,6 +85,16 @@ def test_outlier_is_rejected(spark):
     assert not judged.pop(999) and all(judged.values())
 
 
+def test_small_sources_are_judged_by_all_texts_of_their_language(spark):
+    marked = lambda seed: " ".join(f"{x}%%%" for x in _prose(seed, 100))
+    rows = [(i, " ".join(_prose(i, 100)), "en", "large", "", 1) for i in range(300)]
+    rows += [(1000 + i, marked(i), "en", "small", "", 1) for i in range(5)] + [(1005, " ".join(_prose(5, 100)), "en", "small", "", 1)]
+    rows += [(2000 + i, marked(i), "fr", "small", "", 1) for i in range(5)] + [(2005, " ".join(_prose(6, 100)), "fr", "small", "", 1)]
+    judged = {r.doc_id: r.kept for r in quality_rules.judge(spark.createDataFrame(rows, DOCS)).collect()}
+    assert len(judged) == len(rows)
+    assert {i for i, kept in judged.items() if not kept} == {*range(1000, 1005), *range(2000, 2005)}
+
+
 def test_leaks_survive_changed_words(spark):
     item = _prose(77, 30)
     changed = [f"y{i}" if i % 7 == 3 else x for i, x in enumerate(item)]
