@@ -1,6 +1,7 @@
 """The training-data operators against plain versions, on small made-up rows with odd cases."""
 
 import random
+import re
 
 import numpy as np
 import pytest
@@ -112,6 +113,34 @@ def test_license_places_and_suppression(spark):
     assert found[2].n_words == 0 and not found[2].detections and not found[3].detections
 
 
+def _spellings(pattern):
+    """The texts that a license's name matches."""
+    part = re.search(r"\(\?:([^()]*)\)(\??)|\[([^]]*)\](\??)|([^()])(\?)", pattern)
+    if not part:
+        return {pattern}
+    choices = part[1].split("|") if part[1] is not None else list(part[3] or part[5])
+    choices += [""] * bool(part[2] or part[4] or part[6])
+    return {x for c in choices for x in _spellings(pattern[: part.start()] + c + pattern[part.end() :])}
+
+
+def test_every_license_name_holds_a_keyword():
+    for label, keywords, name in license_scan.NAMES:
+        spellings = {x for x in _spellings(name) if re.fullmatch(name, x)}
+        assert spellings, label
+        assert not [x for x in spellings if not any(f" {k}" in f" {x}" for k in keywords.split("|"))], label
+
+
+def test_license_names_without_other_mentions(spark):
+    statements = {
+        "released under the WTFPL": "wtfpl", "Distributed under the EUPL 1.2": "eupl", "Released under ODbL 1.0": "odbl-1.0",
+        "distributed under the terms of the\nGPL v3": "gpl-3.0", "Licensed under the Expat license": "mit", "licensed under GPL version 1": "gpl-1.0",
+        "the FreeBSD license": "bsd-2-clause", "the zero clause BSD license": "0bsd",
+    }
+    found = license_scan.scan(spark.createDataFrame(list(enumerate(statements)), "doc_id long, text string")).collect()
+    assert [[d.label for d in r.detections if d.kept] for r in sorted(found)] == [[x] for x in statements.values()]
+    assert [r.n_words for r in sorted(found)] == [len(x.split()) + x.count(".") for x in statements]
+
+
 def test_url_rules(spark):
     rules = spark.createDataFrame([("org", "/", "allow"), ("a.org", "/x", "block")], "host string, path string, verdict string")
     pages = spark.createDataFrame([(1, "http://B.A.org/xy?q"), (2, "https://a.org/y"), (3, "http://aorg/x"), (4, None), (5, "a.org/x")], "page_id long, url string")
