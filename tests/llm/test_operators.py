@@ -155,6 +155,15 @@ def test_personal_data(spark):
     assert "email:5:16" in rows[1].spans and rows[2].spans == rows[3].spans == ""
 
 
+def test_each_labelled_example_is_found():
+    lines = personal_data.EXAMPLES.strip().split("\n")
+    texts = [re.sub(r"\{\w+:(.*?)\}(?= |$)", r"\1", x) for x in lines]
+    for line, text, (_, spans) in zip(lines, texts, personal_data._found(personal_data.Field(), texts)):
+        labelled = re.search(r"\{(\w+):(.*?)\}(?= |$)", line)
+        found = {(personal_data.KINDS[k], i) for k, a, b in spans for i in range(a, b) if text[i] != " "}
+        assert found == ({(labelled[1], labelled.start() + i) for i, x in enumerate(labelled[2]) if x != " "} if labelled else set()), line
+
+
 def test_quality_scores_separate_marked_up_texts(spark):
     rows = [(i, " ".join(x + "%%%" * (i % 4 == 0) for x in _prose(i, 80))) for i in range(400)] + [(900, None), (901, "")]
     documents = spark.createDataFrame(rows, "doc_id long, text string")
