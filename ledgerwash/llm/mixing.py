@@ -63,14 +63,15 @@ def mix(documents: DataFrame, weights: list[float], share: float = 1.5, repeats:
     listed = ", ".join(f"{float(x)!r}D" for x in weights)
     sources = sizes.groupBy("source").agg(F.sum("size").alias("source_size"), F.count("*").alias("rows"))
     sources = stored(sources.selectExpr("source", "source_size", "rows", "cast(row_number() over (order by source asc nulls last) as int) as source_no").selectExpr("*", f"element_at(array({listed}), (source_no - 1) % {len(weights)} + 1) as weight"), "mix-sources")
-    total, rows = sources.agg(F.coalesce(F.sum("source_size"), F.lit(0)), F.coalesce(F.sum("rows"), F.lit(0))).first()
-    shards = -(-rows // shard_rows) or 1
+    total = sources.agg(F.coalesce(F.sum("source_size"), F.lit(0))).first()[0]
 
     quota = targets(sources, share * total, repeats).selectExpr("*", "1 as mix", f"{round(share * total / block)}L as blocks")
     quota = apportion(quota, "mix", "source_no", "target", "blocks").select("source_no", "target", F.col("got").alias("source_blocks"))
-    sources = stored(sources.join(quota, "source_no").select("source", "source_no", "source_size", "target", "source_blocks"), "mix-quotas")
+    # A source has shards by its own rows: large ones stay bounded, and none is so small that whole blocks misfit it.
+    sources = stored(sources.join(quota, "source_no").selectExpr("source", "source_no", "source_size", "target", "source_blocks", f"cast(ceil(rows / {shard_rows}) as long) as shards"), "mix-quotas")
 
-    dealt = sizes.withColumn("place", F.xxhash64("doc_id", F.lit(seed))).withColumn("shard", F.pmod("place", F.lit(shards)))
+    dealt = sizes.join(sources.selectExpr("source as s", "shards"), F.col("source").eqNullSafe(F.col("s")))
+    dealt = dealt.withColumn("place", F.xxhash64("doc_id", F.lit(seed))).selectExpr("doc_id", "source", "size", "place", "pmod(place, shards) as shard")
     cells = dealt.groupBy("source", "shard").agg(F.sum("size").cast("double").alias("words"))
     cells = cells.join(sources, cells.source.eqNullSafe(sources.source)).select(cells.source, "source_no", "shard", "source_size", "target", "words", "source_blocks")
     cells = apportion(cells, "source_no", "shard", "words", "source_blocks")

@@ -71,6 +71,13 @@ def test_mix_reaches_targets_and_repeats_itself(docs, texts):
         assert abs(sum(r.taken for r in own) - own[0].target) <= 0.01 * total
 
 
+def test_small_source_reaches_its_target_in_a_large_table(spark):
+    rows = [(i, " ".join(["w"] * (10 + i % 31)), "", "small" if i < 100 else "large", "", 1) for i in range(5000)]
+    own = [r for r in mixing.mix(spark.createDataFrame(rows, DOCS), [1, 1], shard_rows=100).collect() if r.source == "small"]
+    assert len(own) == 100 and own[0].target == 2 * own[0].source_size and all(r.taken >= r["size"] for r in own)
+    assert own[0].target - sum(r.taken for r in own) < 64
+
+
 def test_statistics_equal_plain_counts(docs, texts):
     got = {r.doc_id: (r.n_words, r.n_repeat_words) for r in quality_rules.text_statistics(docs).collect()}
     for i, text in enumerate(texts):
