@@ -15,6 +15,8 @@ from ledgerwash.llm import (
     personal_data,
     quality_classifier,
     quality_rules,
+    sequence_packing,
+    token_alignment,
     token_output,
     url_filter,
 )
@@ -87,3 +89,16 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
 def page_languages(spark: SparkSession, folder: str) -> DataFrame:
     """Every page's language."""
     return page_language.identify(load(spark, folder, "pages"), load(spark, folder, "documents"))
+
+
+def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's pieces and their places in training sequences of 1024 token ids."""
+    pieces = sequence_packing.cut(load(spark, folder, "documents"), os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), end_id=2)
+    pieces = pieces.selectExpr("row", "doc_id", "piece", "start", "length(ids) div 4 as length", "crc32(ids) as ids_crc32")
+    return pieces.join(sequence_packing.place(pieces), "row").drop("row")
+
+
+def token_correspondence(spark: SparkSession, folder: str) -> DataFrame:
+    """How well the tokens of two tokenizers correspond in every document."""
+    tokenizers = [os.path.join(os.environ["TOKENIZER_DIR"], x) for x in ("byte_bpe_50k.json", "piece_bpe_32k.model")]
+    return token_alignment.score(token_alignment.encode(load(spark, folder, "documents"), *tokenizers), *tokenizers)

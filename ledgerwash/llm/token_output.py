@@ -20,13 +20,13 @@ from ledgerwash.llm.shingles import slices
 #: Ids of one segment, except for a longer document, which has one of its own.
 SEGMENT = 1 << 20
 #: A space at an end or next to white space: byte-level pre-tokenizers may keep these together.
-_WIDE_GAP = r"[\t-\r\x1c-\x1f\x85\pZ] | [\t-\r\x1c-\x1f\x85\pZ]|^ | $"
+_WIDE_GAP = r"[\t-\r\x1c-\x1f\x85\pZ] | [\t-\r\x1c-\x1f\x85\pZ]| $"
 _PLAIN_SPACE = re.compile(r"(?<=\S)(?= \S)")
 #: Latin letters with the space before them.
 _LETTERS = re.compile(r" ?[A-Za-zÀ-ÖØ-öø-ɏ]+")
 #: What byte-level BPE vocabularies write for each byte: printable ones as they are, the others as the characters from U+0100.
 _PRINTED = [*range(33, 127), *range(161, 173), *range(174, 256)]
-_BYTES = {b: b for b in _PRINTED} | {b: 256 + i for i, b in enumerate(x for x in range(256) if x not in _PRINTED)}
+BYTES = {b: b for b in _PRINTED} | {b: 256 + i for i, b in enumerate(x for x in range(256) if x not in _PRINTED)}
 
 
 class WordEncoder:
@@ -49,7 +49,7 @@ class WordEncoder:
         """The ids of a part of a word, as u4.  Letters are what the vocabulary's merges work on; other parts are split first."""
         if (ids := self.known.get(part)) is None:
             if letters:
-                coded = [x.id for x in self.merges.tokenize(part.encode().decode("latin-1").translate(_BYTES))]
+                coded = [x.id for x in self.merges.tokenize(part.encode().decode("latin-1").translate(BYTES))]
             else:
                 coded = self.tokenizer.encode_batch_fast([part], add_special_tokens=False)[0].ids
             ids = self.known[part] = array("I", coded).tobytes()
