@@ -94,8 +94,8 @@ def page_languages(spark: SparkSession, folder: str) -> DataFrame:
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's pieces and their places in training sequences of 1024 token ids."""
     pieces = sequence_packing.cut(load(spark, folder, "documents"), os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), end_id=2)
-    pieces = pieces.selectExpr("row", "doc_id", "piece", "start", "length(ids) div 4 as length", "crc32(ids) as ids_crc32")
-    return pieces.join(sequence_packing.place(pieces), "row").drop("row")
+    places = sequence_packing.place(pieces)
+    return pieces.selectExpr("row", "doc_id", "piece", "start", "length", "crc32(ids) as ids_crc32").join(places, "row").drop("row")
 
 
 def token_correspondence(spark: SparkSession, folder: str) -> DataFrame:

@@ -21,7 +21,7 @@ def _pieces(tokenizer: str, end_id: int, room: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = WordEncoder(tokenizer)
         for batch in batches:
-            for part in slices(batch):
+            for part in slices(batch, most=8 << 20):
                 ids, sizes = encoder.encode(part.column("text").fill_null(""))
                 ids = np.insert(ids, np.cumsum(sizes), end_id).astype("<u4")
                 sizes = sizes + 1
@@ -42,12 +42,12 @@ def cut(documents: DataFrame, tokenizer: str, end_id: int, room: int = 1024) ->
 
     ``documents`` needs doc_id and text; other columns are ignored.  A null text is empty.  Every
     document ends with ``end_id``, so that even an empty one has a piece.  Of a longer document, all pieces but the first are
-    full.  The result has for each piece: row (its own number), doc_id, piece (from 0), start (ids of the document before it)
-    and ids (little-endian u4).  Repeated documents have pieces of their own.
+    full.  The result has for each piece: row (its own number), doc_id, piece (from 0), start (ids of the document before it),
+    ids (little-endian u4) and length (their number).  Repeated documents have pieces of their own.
     """
     texts = documents.select(F.col("doc_id").cast("long"), "text")
     pieces = texts.mapInArrow(_pieces(tokenizer, end_id, room), "doc_id long, piece int, start long, ids binary")
-    return stored(pieces.withColumn("row", F.monotonically_increasing_id()), "pieces")
+    return stored(pieces.selectExpr("monotonically_increasing_id() as row", "*", "length(ids) div 4 as length"), "pieces")
 
 
 def best_fit(sizes: np.ndarray, room: int) -> np.ndarray:
@@ -139,6 +139,6 @@ def place(pieces: DataFrame, room: int = 1024) -> DataFrame:
 def pack(documents: DataFrame, tokenizer: str, end_id: int, room: int = 1024) -> DataFrame:
     """Training sequences of at most ``room`` token ids from whole documents: sequence_id, doc_ids (in order) and ids (little-endian u4)."""
     pieces = cut(documents, tokenizer, end_id, room)
-    placed = pieces.join(place(pieces.selectExpr("row", "length(ids) div 4 as length"), room), "row")
+    placed = pieces.join(place(pieces, room), "row")
     own = placed.groupBy("sequence_id").agg(F.array_sort(F.collect_list(F.struct("offset", "doc_id", "ids"))).alias("own"))
     return own.selectExpr("sequence_id", "own.doc_id as doc_ids", "aggregate(own.ids, X'', (a, x) -> a || x) as ids")

@@ -109,7 +109,7 @@ def _encoded(first: str, second: str):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         (a, a_pieces), (b, b_pieces) = _byte_level(first), _sentence_pieces(second)
         for batch in batches:
-            for part in slices(batch):
+            for part in slices(batch, most=4 << 20):
                 texts = part.column("text").fill_null("")
                 whole, bounds = text_bytes(pc.binary_join_element_wise(" ", texts, ""))
                 own, a_sizes = a.encode(pc.binary_join_element_wise(" ", texts, ""))
@@ -139,6 +139,16 @@ def encode(documents: DataFrame, byte_level: str, sentence_pieces: str) -> DataF
     return stored(encoded.withColumn("row", F.monotonically_increasing_id()), "token-ids")
 
 
+def _parts(batches: Iterator[pa.RecordBatch], most: int = 1 << 18) -> Iterator[pa.RecordBatch]:
+    """The encoded documents in runs of about ``most`` tokens; a longer document comes alone."""
+    for batch in batches:
+        ends, at = np.cumsum(batch.column("a").value_lengths().to_numpy()), 0
+        while at < batch.num_rows:
+            end = max(at + 1, int(np.searchsorted(ends, (ends[at - 1] if at else 0) + most, side="right")))
+            yield batch.slice(at, end - at)
+            at = end
+
+
 class _Aligned:
     """The links and groups of a batch of encoded documents."""
 
@@ -155,7 +165,7 @@ class _Aligned:
 def _pair_counts(sizes):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held = [np.zeros((2, 0), np.int64)]
-        for batch in batches:
+        for batch in _parts(batches):
             held.append(np.stack(np.unique(_Aligned(batch, sizes.value).pairs, return_counts=True)))
             if sum(x.shape[1] for x in held) > HELD:
                 held = [_summed(held)]
@@ -182,7 +192,7 @@ def _scored(sizes, counts):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pairs, times, best = counts.value
         signs = pa.array([*_signs(len(sizes.value[0]), ",", "|"), *_signs(len(sizes.value[1]), ",", ";")])
-        for batch in batches:
+        for batch in _parts(batches):
             x = _Aligned(batch, sizes.value)
             at = np.minimum(np.searchsorted(pairs, x.pairs), max(len(pairs) - 1, 0))
             found = pairs[at] == x.pairs if len(pairs) else np.zeros(len(x.pairs), bool)
@@ -243,7 +253,7 @@ def groups(encoded: DataFrame, byte_level: str, sentence_pieces: str) -> DataFra
     sizes = _token_sizes(encoded, byte_level, sentence_pieces)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in _parts(batches):
             x = _Aligned(batch, sizes.value)
             sides = [_lists(ids, np.diff(cuts, prepend=0)) for ids, cuts in ((x.a, x.cut_a), (x.b, x.cut_b))]
             own = pa.ListArray.from_arrays(pa.array(x.groups, pa.int32()), pa.StructArray.from_arrays(sides, ["a", "b"]))

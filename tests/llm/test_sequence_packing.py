@@ -71,7 +71,7 @@ def test_sequences_hold_every_document(spark, monkeypatch):
     expected = sorted((doc, [*x.ids, 2]) for (doc, *_), x in zip(rows, Tokenizer.from_file(TOKENIZER).encode_batch([x or "" for x in texts], add_special_tokens=False)))
 
     pieces = sequence_packing.cut(documents, TOKENIZER, end_id=2, room=64)
-    places = {r.row: (r.sequence_id, r.offset) for r in sequence_packing.place(pieces.selectExpr("row", "length(ids) div 4 as length"), 64).collect()}
+    places = {r.row: (r.sequence_id, r.offset) for r in sequence_packing.place(pieces, 64).collect()}
     own = sorted(pieces.collect(), key=lambda r: (r.doc_id, r.row))
     got, current = [], []
     for r in own:
