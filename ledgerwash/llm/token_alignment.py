@@ -24,7 +24,7 @@ from ledgerwash.llm.token_output import BYTES, WordEncoder
 #: Counts of token pairs that are sent to every executor, about 9 MB; those of rarer pairs are joined.
 SENT = 1 << 19
 #: Distinct pairs that a task counts before it passes them on.
-HELD = 1 << 22
+HELD = 1 << 20
 _STRIDE = 16
 
 
@@ -101,6 +101,12 @@ def _sentence_pieces(path: str):
     return encoder, Pieces([bytes([int(x[3:5], 16)]) if encoder.is_byte(i) else x.replace("▁", " ").encode() for i, x in enumerate(pieces)])
 
 
+def _packed(ids: np.ndarray, sizes: np.ndarray) -> pa.BinaryArray:
+    """Each document's ids as little-endian u4."""
+    bounds = np.concatenate(([0], np.cumsum(4 * sizes))).astype(np.int32)
+    return pa.Array.from_buffers(pa.binary(), len(sizes), [None, pa.py_buffer(bounds), pa.py_buffer(ids.astype("<u4"))])
+
+
 def _lists(ids: np.ndarray, sizes: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(pa.array(np.concatenate(([0], np.cumsum(sizes))), pa.int32()), pa.array(ids, pa.int32()))
 
@@ -109,7 +115,7 @@ def _encoded(first: str, second: str):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         (a, a_pieces), (b, b_pieces) = _byte_level(first), _sentence_pieces(second)
         for batch in batches:
-            for part in slices(batch, most=4 << 20):
+            for part in slices(batch):
                 texts = part.column("text").fill_null("")
                 whole, bounds = text_bytes(pc.binary_join_element_wise(" ", texts, ""))
                 own, a_sizes = a.encode(pc.binary_join_element_wise(" ", texts, ""))
@@ -121,41 +127,48 @@ def _encoded(first: str, second: str):
                     joined, ends = pieces.joined(some)
                     ends = np.concatenate(([0], ends))[np.concatenate(([0], np.cumsum(sizes)))]
                     sound &= [np.array_equal(joined[i:j], whole[k:m]) for i, j, k, m in zip(ends[:-1], ends[1:], bounds[:-1], bounds[1:])]
-                lists = [_lists(some[np.repeat(sound, sizes)], sizes * sound) for some, sizes in zip(ids, (a_sizes, b_sizes))]
-                yield pa.record_batch([part.column("doc_id"), *lists], names=["doc_id", "a", "b"])
+                packed = [_packed(some[np.repeat(sound, sizes)], sizes * sound) for some, sizes in zip(ids, (a_sizes, b_sizes))]
+                yield pa.record_batch([part.column("doc_id"), *packed], names=["doc_id", "a", "b"])
 
     return run
 
 
 def encode(documents: DataFrame, byte_level: str, sentence_pieces: str) -> DataFrame:
-    """Each document's token ids by two tokenizers: row (its own number), doc_id, a and b.
+    """Each document's token ids by two tokenizers: row (its own number), doc_id, a and b (little-endian u4).
 
     ``documents`` needs doc_id and text; other columns are ignored.  ``byte_level`` is a byte-level BPE file of the tokenizers library,
     ``sentence_pieces`` a model of sentencepiece.  A space is put before each text.  A null or empty text has no tokens, nor has one
     that either tokenizer changes.  Repeated documents keep rows of their own.
     """
     texts = documents.select(F.col("doc_id").cast("long"), "text")
-    encoded = texts.mapInArrow(_encoded(byte_level, sentence_pieces), "doc_id long, a array<int>, b array<int>")
+    encoded = texts.mapInArrow(_encoded(byte_level, sentence_pieces), "doc_id long, a binary, b binary")
     return stored(encoded.withColumn("row", F.monotonically_increasing_id()), "token-ids")
 
 
 def _parts(batches: Iterator[pa.RecordBatch], most: int = 1 << 18) -> Iterator[pa.RecordBatch]:
     """The encoded documents in runs of about ``most`` tokens; a longer document comes alone."""
     for batch in batches:
-        ends, at = np.cumsum(batch.column("a").value_lengths().to_numpy()), 0
+        ends, at = np.cumsum(pc.binary_length(batch.column("a")).to_numpy().astype(np.int64) // 4), 0
         while at < batch.num_rows:
             end = max(at + 1, int(np.searchsorted(ends, (ends[at - 1] if at else 0) + most, side="right")))
             yield batch.slice(at, end - at)
             at = end
 
 
+def _ids(packed: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """All ids of a packed column, and each document's bounds in them."""
+    packed = packed.cast(pa.large_binary())
+    _, offsets, data = packed.buffers()
+    bounds = np.frombuffer(offsets, np.int64)[packed.offset : packed.offset + len(packed) + 1] // 4
+    return np.frombuffer(data or b"", "<u4", int(bounds[-1]))[bounds[0] :], bounds - bounds[0]
+
+
 class _Aligned:
     """The links and groups of a batch of encoded documents."""
 
     def __init__(self, batch: pa.RecordBatch, sizes: tuple[np.ndarray, np.ndarray]) -> None:
-        lists = [batch.column(x) for x in "ab"]
-        self.a, self.b = (x.flatten().to_numpy() for x in lists)
-        self.bounds = [np.concatenate(([0], np.cumsum(x.value_lengths().to_numpy()))) for x in lists]
+        (self.a, *own), (self.b, *others) = (_ids(batch.column(x)) for x in "ab")
+        self.bounds = [*own, *others]
         self.link_a, self.link_b, self.cut_a, self.cut_b = align(*(np.cumsum(s[x]) for s, x in zip(sizes, (self.a, self.b))))
         self.pairs = self.a[self.link_a].astype(np.int64) << 32 | self.b[self.link_b]
         self.links = np.searchsorted(self.link_a, self.bounds[0])
