@@ -41,7 +41,6 @@ TILE = 1024
 
 _FACTS = T.StructType([T.StructField("doc_id", T.LongType()), T.StructField("node", T.LongType()), T.StructField("n", T.IntegerType()), T.StructField("chunk", T.IntegerType()), T.StructField("counts", T.BinaryType())])
 _ENTRIES = T.StructType([T.StructField("gram", T.LongType()), T.StructField("node", T.LongType()), T.StructField("n", T.IntegerType()), T.StructField("at", T.IntegerType())])
-_SETS = T.StructType([T.StructField("node", T.LongType()), T.StructField("grams", T.ArrayType(T.LongType()))])
 
 
 def _node(grams: np.ndarray) -> int:
@@ -108,37 +107,52 @@ def _entries(width: int, percent: int, levels):
     return run
 
 
-def _sets(width: int):
+def _own_texts(width: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """The rows without other texts under the same doc_id, which are other nodes'."""
         for batch in batches:
             for part in slices(batch):
-                sets, nodes = shingle_sets(part.column("text"), width), part.column("node").to_pylist()
-                # Another text under the same doc_id is another node's.
-                sets, nodes = zip(*[(x, node) for x, node in zip(sets, nodes) if _node(x) == node] or [(np.zeros(0, np.uint64), None)])
-                bounds = np.concatenate(([0], np.cumsum([len(x) for x in sets]))).astype(np.int32)
-                grams = pa.ListArray.from_arrays(pa.array(bounds), pa.array(np.concatenate(sets).view(np.int64)))
-                yield pa.record_batch([pa.array(nodes, pa.int64()), grams], names=["node", "grams"])
+                nodes = [_node(x) for x in shingle_sets(part.column("text"), width)]
+                yield part.filter(pa.array([a == b for a, b in zip(nodes, part.column("node").to_pylist())], pa.bool_()))
 
     return run
 
 
-def _linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs (a, b) whose exact overlap reaches the threshold."""
-    both = pairs.join(sets.toDF("a", "x"), "a").join(sets.toDF("b", "y"), "b")
-    counted = both.select("a", "b", F.size("x").alias("nx"), F.size("y").alias("ny"), F.size(F.array_intersect("x", "y")).alias("both"))
-    return counted.where(f"100 * both >= {percent} * (nx + ny - both)").select("a", "b")
+def _reached(width: int, percent: int):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """The pairs whose texts' exact overlap reaches the threshold."""
+        for batch in batches:
+            for part in slices(batch, "y"):
+                own, which = np.unique(part.column("a").to_numpy(), return_index=True)
+                sets = dict(zip(own.tolist(), shingle_sets(part.column("x").take(pa.array(which)), width)))
+                found = []
+                for a, y in zip(part.column("a").to_pylist(), shingle_sets(part.column("y"), width)):
+                    both = len(np.intersect1d(sets[a], y, assume_unique=True))
+                    found.append(100 * both >= percent * (len(sets[a]) + len(y) - both))
+                yield pa.record_batch([part.column("a"), part.column("b")], names=["a", "b"]).filter(pa.array(found, pa.bool_()))
+
+    return run
+
+
+def _linked(pairs: DataFrame, texts: DataFrame, width: int, percent: int) -> DataFrame:
+    """The pairs (a, b) whose exact overlap reaches the threshold.
+
+    Texts are joined, not n-gram sets, which are several times as large.
+    """
+    both = pairs.join(texts.toDF("b", "y"), "b").join(texts.toDF("a", "x"), "a")
+    return both.select("a", "b", "x", "y").mapInArrow(_reached(width, percent), "a long, b long")
 
 
-def _product(percent: int):
+def _product(width: int, percent: int):
     def run(tile: pa.Table) -> pa.Table:
         """One link for any two labels that the tile's overlap counts connect."""
         label, node = tile.column("label").to_numpy(), tile.column("node").to_numpy()
         found: dict[tuple[int, int], tuple[int, int]] = {}
         if len(label) > 1 and (label != label[0]).any():
-            lists = tile.column("grams").combine_chunks()
-            sizes = np.diff(lists.offsets.to_numpy())
+            sets = shingle_sets(tile.column("text").combine_chunks(), width)
+            sizes = np.array(list(map(len, sets)))
             rows = np.repeat(np.arange(len(sizes)), sizes)
-            _, column, times = np.unique(lists.flatten().to_numpy(), return_inverse=True, return_counts=True)
+            _, column, times = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
             column = np.where(times > 1, np.cumsum(times > 1) - 1, -1)[column]
             overlap = np.zeros((len(sizes), len(sizes)), np.float32)
             for at in range(0, int(column.max()) + 1, 4096):
@@ -154,14 +168,24 @@ def _product(percent: int):
     return run
 
 
-def _linked_in_tiles(blocks: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+def _linked_in_tiles(blocks: DataFrame, texts: DataFrame, width: int, percent: int) -> DataFrame:
     """Links between the labels of each long block, from matrix products of at most TILE by TILE documents."""
     least = blocks.groupBy("gram").agg(F.min("n").alias("least"))
     able = f"{100 + percent} * (n - at) >= {percent} * (n + greatest(least, {percent} * n div 100))"
     rows = blocks.join(least, "gram").where(able).selectExpr("gram", "node", "label", "(row_number() over (partition by gram order by label, node) - 1) div {0} as own".format(TILE), "(count(1) over (partition by gram) - 1) div {0} as last".format(TILE))
     rows = rows.selectExpr("gram", "node", "label", "own", "explode(sequence(0L, last)) as with")
     rows = rows.selectExpr("gram", "node", "label", "least(own, with) as low", "greatest(own, with) as high")
-    return rows.join(sets, "node").groupBy("gram", "low", "high").applyInArrow(_product(percent), "a long, b long")
+    return rows.join(texts, "node").groupBy("gram", "low", "high").applyInArrow(_product(width, percent), "a long, b long")
+
+
+def _named(rows: DataFrame, labels: DataFrame, key: str, label: str) -> DataFrame:
+    """The rows with the label of the node in ``key``; a node without links is its own."""
+    return rows.join(labels.toDF(key, label), key, "left").withColumn(label, F.coalesce(label, key))
+
+
+def _apart(pairs: DataFrame, labels: DataFrame) -> DataFrame:
+    """The pairs that links don't connect yet."""
+    return _named(_named(pairs, labels, "a", "label_a"), labels, "b", "label_b").where("label_a <> label_b").select("a", "b")
 
 
 def ngram_groups(documents: DataFrame, width: int = 5, percent: int = 75) -> DataFrame:
@@ -188,36 +212,36 @@ def ngram_groups(documents: DataFrame, width: int = 5, percent: int = 75) -> Dat
     blocks = stored(entries.selectExpr("*", "count(1) over (partition by gram) as size", f"first(node) {block} as hub", f"first(n) {block} as m", f"first(at) {block} as other"), "ngram-blocks")
     release_shuffles(spark)
 
-    # First compare each member of a block with one other, which connects most groups of copies.
-    stars = stored(blocks.where(f"hub <> node and {reach}").select(F.col("hub").alias("a"), F.col("node").alias("b")).distinct(), "ngram-stars")
+    # First compare each member with one other, that of most of its blocks, which connects most groups of copies.
+    stars = stored(blocks.where(f"hub <> node and {reach}").groupBy(F.col("hub").alias("a"), F.col("node").alias("b")).agg(F.count("*").alias("times")), "ngram-stars")
+    nearest = stored(stars.groupBy("b").agg(F.expr("max_by(a, struct(times, a))").alias("a")).select("a", "b"), "ngram-nearest")
     short = blocks.where(F.col("size") <= SHORT).select("gram", "node", "n", "at")
     long = stored(blocks.where(F.col("size") > SHORT).select("gram", "node", "n", "at"), "ngram-long")
     partner = short.toDF("gram", "b", "m", "other")
-    direct = short.withColumnRenamed("node", "a").join(partner, "gram").where(f"a < b and {reach}").select("a", "b").distinct()
-    direct = stored(direct.join(stars, ["a", "b"], "left_anti"), "ngram-pairs")
+    direct = short.withColumnRenamed("node", "a").join(partner, "gram").where(f"a < b and {reach}").select("a", "b")
+    others = stored(direct.union(stars.select("a", "b")).distinct(), "ngram-pairs")
+    discard(blocks, stars)
 
-    wanted = stars.union(direct).select(F.explode(F.array("a", "b")).alias("node")).union(long.select("node")).distinct()
+    wanted = others.select(F.explode(F.array("a", "b")).alias("node")).union(long.select("node")).distinct()
     chosen = own.where("n > 0").groupBy("node").agg(F.min("doc_id").alias("doc_id")).join(wanted, "node")
-    sets = stored(texts.join(chosen, "doc_id").select("node", "text").mapInArrow(_sets(width), _SETS), "ngram-sets")
-    discard(blocks)
+    held = stored(texts.join(chosen, "doc_id").select("node", "text").mapInArrow(_own_texts(width), "node long, text string"), "ngram-texts")
     release_shuffles(spark)
-    links = stored(_linked(stars, sets, percent), "ngram-links")
+
+    links = stored(_linked(nearest, held, width, percent), "ngram-links")
+    release_shuffles(spark)
+    # Then, each time, only what is still apart.
+    rest = _apart(others, stored(components(links), "ngram-labels"))
+    links = links.union(stored(_linked(rest, held, width, percent), "ngram-links"))
     release_shuffles(spark)
     labels = stored(components(links), "ngram-labels")
-
-    # Then pair what is still apart.
-    named = lambda rows, key, label: rows.join(labels.toDF(key, label), key, "left").withColumn(label, F.coalesce(label, key))
-    rest = named(named(direct, "a", "label_a"), "b", "label_b").where("label_a <> label_b").select("a", "b")
-    grouped = named(long, "node", "label")
+    grouped = _named(long, labels, "node", "label")
     still = grouped.groupBy("gram").agg(F.min("label").alias("low"), F.max("label").alias("high")).where("low <> high").select("gram")
     grouped = stored(grouped.join(still, "gram"), "ngram-open")
-    links = links.union(stored(_linked(stored(rest, "ngram-pairs"), sets, percent), "ngram-links"))
-    release_shuffles(spark)
     if not grouped.isEmpty():
-        links = links.union(stored(_linked_in_tiles(grouped, sets, percent), "ngram-links"))
+        links = links.union(stored(_linked_in_tiles(grouped, held, width, percent), "ngram-links"))
         release_shuffles(spark)
-    discard(sets, long)
-    labels = components(links)
+        labels = stored(components(links), "ngram-labels")
+    discard(held, long, others, nearest)
 
     grouped_docs = own.join(labels, "node", "left").withColumn("label", F.when(F.col("n") > 0, F.coalesce("label", "node")))
     first = grouped_docs.where("label is not null").groupBy("label").agg(F.min("doc_id").alias("component_id"))
