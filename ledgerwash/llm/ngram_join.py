@@ -11,7 +11,8 @@ module computes only the blocks and entries that can reach the threshold:
 * Each column is a block.  Every document of a block is first compared with one
   other only.  Documents then known to be connected need no further comparison; the
   rest are paired if their sizes allow the threshold.
-* Kept pairs get their exact overlap count, which decides.  A long block is multiplied in
+* Pairs that differ in too many bits of a fixed-size digest can't reach the threshold and go.  The others get
+  their exact overlap count, which decides.  What a long block's members leave unconnected is multiplied in
   tiles of bounded size that give links only, never a row for each pair.
 
 No pair that reaches the threshold between two unconnected groups is left out, so
@@ -34,12 +35,16 @@ from ledgerwash.llm.tables import discard, release_shuffles, stored
 
 COUNTERS = 1 << 20
 CHUNKS = 64
+#: Each bit in which two documents differ stands for an n-gram that one of them lacks, which rules most pairs out.
+BITS = 2048
+#: How often each member of a long block is compared with another one before all are compared.
+HUBS = 2
 #: The longest block whose pairs become rows; longer ones are multiplied in tiles.
 SHORT = 32
 #: Documents on each side of one matrix product.
 TILE = 1024
 
-_FACTS = T.StructType([T.StructField("doc_id", T.LongType()), T.StructField("node", T.LongType()), T.StructField("n", T.IntegerType()), T.StructField("chunk", T.IntegerType()), T.StructField("counts", T.BinaryType())])
+_FACTS = T.StructType([T.StructField("doc_id", T.LongType()), T.StructField("node", T.LongType()), T.StructField("n", T.IntegerType()), T.StructField("bits", T.ArrayType(T.LongType())), T.StructField("chunk", T.IntegerType()), T.StructField("counts", T.BinaryType())])
 _ENTRIES = T.StructType([T.StructField("gram", T.LongType()), T.StructField("node", T.LongType()), T.StructField("n", T.IntegerType()), T.StructField("at", T.IntegerType())])
 
 
@@ -49,20 +54,28 @@ def _node(grams: np.ndarray) -> int:
         return int(mix(np.array([np.sum(mix(grams ^ np.uint64(0x5851F42D4C957F2D)), dtype=np.uint64) + np.uint64(len(grams))])).view(np.int64)[0])
 
 
+def _bits(sets: list[np.ndarray]) -> pa.ListArray:
+    """For each set, BITS bits that tell which n-grams it may hold, as 64-bit values."""
+    marks = np.zeros((len(sets), BITS), bool)
+    marks[np.repeat(np.arange(len(sets)), list(map(len, sets))), (np.concatenate(sets) >> np.uint64(40)).astype(np.int64) % BITS] = True
+    values = np.packbits(marks, axis=1).view("<i8").ravel()
+    return pa.ListArray.from_arrays(pa.array(np.arange(len(sets) + 1) * (BITS // 64), pa.int32()), pa.array(values))
+
+
 def _facts(width: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """A row for each document, then this task's n-gram counts."""
-        schema = pa.schema([("doc_id", pa.int64()), ("node", pa.int64()), ("n", pa.int32()), ("chunk", pa.int32()), ("counts", pa.binary())])
+        schema = pa.schema([("doc_id", pa.int64()), ("node", pa.int64()), ("n", pa.int32()), ("bits", pa.list_(pa.int64())), ("chunk", pa.int32()), ("counts", pa.binary())])
         counts = np.zeros(COUNTERS, np.int64)
         for batch in batches:
             for part in slices(batch):
                 sets = shingle_sets(part.column("text"), width)
                 counts += np.bincount((np.concatenate(sets) & np.uint64(COUNTERS - 1)).astype(np.int64), minlength=COUNTERS)
                 k = len(sets)
-                yield pa.record_batch([part.column("doc_id"), pa.array([_node(x) for x in sets], pa.int64()), pa.array([len(x) for x in sets], pa.int32()), pa.nulls(k, pa.int32()), pa.nulls(k, pa.binary())], schema=schema)
+                yield pa.record_batch([part.column("doc_id"), pa.array([_node(x) for x in sets], pa.int64()), pa.array([len(x) for x in sets], pa.int32()), _bits(sets), pa.nulls(k, pa.int32()), pa.nulls(k, pa.binary())], schema=schema)
         if counts.any():
             own = [x.astype("<i8").tobytes() for x in counts.reshape(CHUNKS, -1)]
-            yield pa.record_batch([pa.nulls(CHUNKS, pa.int64()), pa.nulls(CHUNKS, pa.int64()), pa.nulls(CHUNKS, pa.int32()), pa.array(range(CHUNKS), pa.int32()), pa.array(own, pa.binary())], schema=schema)
+            yield pa.record_batch([pa.nulls(CHUNKS, pa.int64()), pa.nulls(CHUNKS, pa.int64()), pa.nulls(CHUNKS, pa.int32()), pa.nulls(CHUNKS, pa.list_(pa.int64())), pa.array(range(CHUNKS), pa.int32()), pa.array(own, pa.binary())], schema=schema)
 
     return run
 
@@ -134,6 +147,13 @@ def _reached(width: int, percent: int):
     return run
 
 
+def _possible(pairs: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
+    """The pairs (a, b) that differ in few enough bits to reach the threshold."""
+    both = pairs.join(nodes.selectExpr("node as a", "n as n_a", "bits as x"), "a").join(nodes.selectExpr("node as b", "n as n_b", "bits as y"), "b")
+    apart = "aggregate(zip_with(x, y, (p, q) -> bit_count(p ^ q)), 0, (sum, k) -> sum + k)"
+    return both.where(f"{100 + percent} * {apart} <= {100 - percent} * (n_a + n_b)").select(pairs.columns)
+
+
 def _linked(pairs: DataFrame, texts: DataFrame, width: int, percent: int) -> DataFrame:
     """The pairs (a, b) whose exact overlap reaches the threshold.
 
@@ -145,9 +165,9 @@ def _linked(pairs: DataFrame, texts: DataFrame, width: int, percent: int) -> Dat
 
 def _product(width: int, percent: int):
     def run(tile: pa.Table) -> pa.Table:
-        """One link for any two labels that the tile's overlap counts connect."""
+        """Links that connect what the tile's overlap counts and the labels connect, one less than documents at most."""
         label, node = tile.column("label").to_numpy(), tile.column("node").to_numpy()
-        found: dict[tuple[int, int], tuple[int, int]] = {}
+        found: list[tuple[int, int]] = []
         if len(label) > 1 and (label != label[0]).any():
             sets = shingle_sets(tile.column("text").combine_chunks(), width)
             sizes = np.array(list(map(len, sets)))
@@ -160,10 +180,19 @@ def _product(width: int, percent: int):
                 own = (column >= at) & (column < at + 4096)
                 part[rows[own], column[own] - at] = 1
                 overlap += part @ part.T
-            both = sizes[:, None] + sizes
-            for i, j in zip(*np.nonzero((100 * overlap >= percent * (both - overlap)) & (label[:, None] < label))):
-                found.setdefault((label[i], label[j]), (node[i], node[j]))
-        return pa.table([pa.array([x[k] for x in found.values()], pa.int64()) for k in (0, 1)], names=["a", "b"])
+            near = 100 * overlap >= percent * (sizes[:, None] + sizes - overlap)
+            near |= label[:, None] == label
+            left = np.ones(len(sizes), bool)
+            while left.any():
+                reached = [int(left.argmax())]
+                left[reached] = False
+                while len(reached):
+                    new = np.flatnonzero(near[reached].any(axis=0) & left)
+                    before = np.array(reached)[near[reached][:, new].argmax(axis=0)]
+                    found += zip(node[before].tolist(), node[new].tolist())
+                    left[new] = False
+                    reached = new
+        return pa.table([pa.array([x[k] for x in found], pa.int64()) for k in (0, 1)], names=["a", "b"])
 
     return run
 
@@ -188,6 +217,13 @@ def _apart(pairs: DataFrame, labels: DataFrame) -> DataFrame:
     return _named(_named(pairs, labels, "a", "label_a"), labels, "b", "label_b").where("label_a <> label_b").select("a", "b")
 
 
+def _open(blocks: DataFrame, labels: DataFrame) -> DataFrame:
+    """The blocks whose members links don't all connect yet."""
+    named = _named(blocks, labels, "node", "label")
+    apart = named.groupBy("gram").agg(F.min("label").alias("low"), F.max("label").alias("high")).where("low <> high").select("gram")
+    return stored(named.join(apart, "gram"), "ngram-open")
+
+
 def ngram_groups(documents: DataFrame, width: int = 5, percent: int = 75) -> DataFrame:
     """Groups of documents connected by n-gram similarity of at least ``percent``.
 
@@ -213,18 +249,20 @@ def ngram_groups(documents: DataFrame, width: int = 5, percent: int = 75) -> Dat
     release_shuffles(spark)
 
     # First compare each member with one other, that of most of its blocks, which connects most groups of copies.
-    stars = stored(blocks.where(f"hub <> node and {reach}").groupBy(F.col("hub").alias("a"), F.col("node").alias("b")).agg(F.count("*").alias("times")), "ngram-stars")
-    nearest = stored(stars.groupBy("b").agg(F.expr("max_by(a, struct(times, a))").alias("a")).select("a", "b"), "ngram-nearest")
+    nodes = stored(facts.where("n > 0").groupBy("node").agg(F.min("doc_id").alias("doc_id"), F.first("n").alias("n"), F.first("bits").alias("bits")), "ngram-nodes")
+    stars = blocks.where(f"hub <> node and {reach}").groupBy(F.col("hub").alias("a"), F.col("node").alias("b")).agg(F.count("*").alias("times"))
+    stars = stored(_possible(stars, nodes, percent), "ngram-stars")
+    nearest = stars.groupBy("b").agg(F.expr("max_by(a, struct(times, a))").alias("a")).select("a", "b")
     short = blocks.where(F.col("size") <= SHORT).select("gram", "node", "n", "at")
     long = stored(blocks.where(F.col("size") > SHORT).select("gram", "node", "n", "at"), "ngram-long")
     partner = short.toDF("gram", "b", "m", "other")
-    direct = short.withColumnRenamed("node", "a").join(partner, "gram").where(f"a < b and {reach}").select("a", "b")
-    others = stored(direct.union(stars.select("a", "b")).distinct(), "ngram-pairs")
-    discard(blocks, stars)
+    direct = short.withColumnRenamed("node", "a").join(partner, "gram").where(f"a < b and {reach}").select("a", "b").distinct()
+    others = stored(_possible(direct, nodes, percent).union(stars.select("a", "b")).distinct(), "ngram-pairs")
+    discard(blocks)
 
     wanted = others.select(F.explode(F.array("a", "b")).alias("node")).union(long.select("node")).distinct()
-    chosen = own.where("n > 0").groupBy("node").agg(F.min("doc_id").alias("doc_id")).join(wanted, "node")
-    held = stored(texts.join(chosen, "doc_id").select("node", "text").mapInArrow(_own_texts(width), "node long, text string"), "ngram-texts")
+    held = texts.join(nodes.join(wanted, "node").select("doc_id", "node"), "doc_id").select("node", "text")
+    held = stored(held.mapInArrow(_own_texts(width), "node long, text string"), "ngram-texts")
     release_shuffles(spark)
 
     links = stored(_linked(nearest, held, width, percent), "ngram-links")
@@ -234,14 +272,21 @@ def ngram_groups(documents: DataFrame, width: int = 5, percent: int = 75) -> Dat
     links = links.union(stored(_linked(rest, held, width, percent), "ngram-links"))
     release_shuffles(spark)
     labels = stored(components(links), "ngram-labels")
-    grouped = _named(long, labels, "node", "label")
-    still = grouped.groupBy("gram").agg(F.min("label").alias("low"), F.max("label").alias("high")).where("low <> high").select("gram")
-    grouped = stored(grouped.join(still, "gram"), "ngram-open")
+    for again in range(HUBS):
+        grouped = _open(long, labels)
+        if grouped.isEmpty():
+            break
+        hub = f"over (partition by gram order by xxhash64(node, {again}), node)"
+        pairs = grouped.selectExpr("node as b", "label", f"first(node) {hub} as a", f"first(label) {hub} as other").where("label <> other").select("a", "b").distinct()
+        links = links.union(stored(_linked(_possible(pairs, nodes, percent), held, width, percent), "ngram-links"))
+        release_shuffles(spark)
+        labels = stored(components(links), "ngram-labels")
+    grouped = _open(long, labels)
     if not grouped.isEmpty():
         links = links.union(stored(_linked_in_tiles(grouped, held, width, percent), "ngram-links"))
         release_shuffles(spark)
         labels = stored(components(links), "ngram-labels")
-    discard(held, long, others, nearest)
+    discard(held, long, others, stars, nodes)
 
     grouped_docs = own.join(labels, "node", "left").withColumn("label", F.when(F.col("n") > 0, F.coalesce("label", "node")))
     first = grouped_docs.where("label is not null").groupBy("label").agg(F.min("doc_id").alias("component_id"))

@@ -36,7 +36,10 @@ def docs(spark, texts):
     return spark.createDataFrame(rows, DOCS)
 
 
-def test_groups_equal_all_pairs(docs, texts):
+@pytest.mark.parametrize("short, hubs", [(32, 2), (2, 0)])
+def test_groups_equal_all_pairs(docs, texts, monkeypatch, short, hubs):
+    monkeypatch.setattr(ngram_join, "SHORT", short)
+    monkeypatch.setattr(ngram_join, "HUBS", hubs)
     words = [(x or "").lower().split() for x in texts]
     sets = [{tuple(w[k : k + 5]) for k in range(max(1, len(w) - 4))} if w else set() for w in words]
     group = list(range(len(sets)))
