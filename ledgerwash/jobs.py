@@ -19,15 +19,20 @@ from .operators import ledger as L
 from .operators import mapping as M
 from .operators import reconcile as X
 from .operators import reports as RP
+from .plans import backtest as BT
+from .plans import configured_run as CR
 from .plans import file_run as FR
 from .plans import inline_run as IR
 from .plans import payload_run as PR
+from .plans import rate_table as RT
+from .plans import run_log as RL
 from .plans import schedule_run as SR
-from .session import shared_dir
+from .session import run_folder, shared_dir
 from .sources import delimited as D
 from .sources import files as SF
 from .sources import payloads as SP
 from .sources.tables import FILE_KEY, Tables
+from .streaming import deliveries as SD
 from .streaming import ingest as ST
 
 GL_RULESET = "GLBALS standard"
@@ -467,6 +472,43 @@ def write_tsv(spark: SparkSession, root: str) -> DataFrame:
     return IR.write_tsv(IR.run_inline(Tables(spark, root).gl_balances))
 
 
+def run_with_config(spark: SparkSession, root: str, config: str = CR.DEFAULT_CONFIG) -> DataFrame:
+    """Rows of the general-ledger files that pass a JSON run configuration."""
+    return CR.run_with_config(Tables(spark, root).gl_balances, config)
+
+
+def ruleset_backtest(spark: SparkSession, root: str) -> DataFrame:
+    """What would change for past files if the lenient rulesets replaced the standard ones."""
+    t = Tables(spark, root)
+    pairs = BT.partner_rulesets(t.rulesets)
+    return BT.ruleset_backtest(t.extract_lines, t.feeds, t.erp_clients, t.column_maps, t.rulesets, t.ruleset_columns, t.transform_rules, pairs)
+
+
+def current_rates(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
+    """The current exchange rates after adding all deliveries to the table stored in ``store`` (default: a new one)."""
+    t = Tables(spark, root)
+    specs = lambda feeds, maps: M.materialize_spec(M.feed_specs(feeds, maps, t.rulesets, t.ruleset_columns, t.transform_rules))
+    spec = specs(t.feeds, t.column_maps)
+    rates = RT.file_rates(t.extract_lines, t.feeds, t.dest_types, t.erp_clients, spec)
+    rates = rates.unionByName(RT.file_rates(t.rate_lines, t.rate_feeds, t.dest_types, t.erp_clients, specs(t.rate_feeds, t.rate_maps)))
+    rates = rates.unionByName(RT.payload_rates(t.api_requests, t.dest_types, t.feeds, spec, F.lit(RUN_TS)))
+    return RT.update_rates(rates, store or run_folder(spark, "rates"))
+
+
+LOG_TS = dt.datetime(2021, 1, 1)
+
+
+def update_run_log(spark: SparkSession, root: str, run_ts: dt.datetime = LOG_TS, exec_type: str = "Manual", user_id: int = 1, log: str | None = None) -> DataFrame:
+    """The run log after a run of all files and payload requests, appended in the folder ``log`` (default: a new one)."""
+    t = Tables(spark, root)
+    stamp = F.lit(run_ts.replace(tzinfo=dt.timezone.utc))
+    spec = M.materialize_spec(M.feed_specs(t.feeds, t.column_maps, t.rulesets, t.ruleset_columns, t.transform_rules))
+    files = FR.run_log_rows(FR.file_verdicts(t.extract_lines, t.feeds, t.erp_clients, spec), t.feeds, stamp, exec_type, user_id)
+    requests = RL.request_log_rows(PR.request_verdicts(t.api_requests, t.dest_types, t.feeds, spec, stamp), stamp)
+    rows = files.drop(*FILE_KEY).unionByName(requests.drop("request_id")).withColumn("entry_date", stamp)
+    return RL.append_run(rows, t.etl_runs, log or run_folder(spark, "run-log"), run_ts.strftime("%Y%m%d%H%M%S"))
+
+
 def scheduled_runs(spark: SparkSession, root: str, as_of: dt.date = AS_OF) -> DataFrame:
     t = Tables(spark, root)
     return SR.scheduled_runs(_file_verdicts(t), t.schedules, t.feeds, as_of)
@@ -500,6 +542,13 @@ def ingest_payload_stream(spark: SparkSession, root: str, state_dir: str | None
     return ST.ingest_payload_stream(stream, _catalog(t), state_dir or _progress(spark, "ingest_payload_stream", root))
 
 
+def stream_deliveries(spark: SparkSession, root: str, state_dir: str | None = None) -> DataFrame:
+    """Every file and request whose clean text was delivered."""
+    t = Tables(spark, root)
+    streams = [ST.stream_table(spark, root, f"{name}.parquet", getattr(t, name).schema) for name in ("extract_lines", "api_requests")]
+    return SD.stream_deliveries(*streams, _catalog(t), state_dir or _progress(spark, "stream_deliveries", root))
+
+
 def runs_stream_counts(spark: SparkSession, root: str, state_dir: str | None = None) -> DataFrame:
     t = Tables(spark, root)
     stream = ST.stream_table(spark, root, "etl_runs.parquet", t.etl_runs.schema)

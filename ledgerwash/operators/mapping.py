@@ -23,6 +23,9 @@ from .catalog import first_per_key, rule_steps, unique_key_names
 
 CHECK_TYPE = "array<struct<ci:int,pos:int,kind:string,n:int,req:boolean,key:string,msg:string>>"
 
+#: The kind of check that fails whatever a unit's records hold.
+ABSENT = "absent"
+
 
 def json_text(c: Column) -> Column:
     """``c`` as a JSON string literal (quoted and escaped)."""
@@ -47,14 +50,19 @@ def feed_specs(
     f = feeds.select("settings_id", "ruleset_id").join(lay, "settings_id", "inner")
     dests = F.transform("layout", lambda x: x["dest"])
 
-    # Checks: first row per column name, positioned in the layout; absent columns give none.
+    # Checks: first row per column name, positioned in the layout.  Of columns that the
+    # layout lacks, those of type string fail their type check; others have no checks.
     fp = first_per_key(ruleset_columns)
     rank = Window.partitionBy("ruleset_id").orderBy("ordinal", "rule_schema_id")
     fp = fp.withColumn("_r", F.row_number().over(rank))
     fc = f.select("settings_id", "ruleset_id", dests.alias("_dests")).join(fp, "ruleset_id", "inner")
-    fc = fc.withColumn("pos", (F.array_position("_dests", F.col("column_name")) - 1).cast("int")).filter(F.col("pos") >= 0)
+    fc = fc.withColumn("pos", (F.array_position("_dests", F.col("column_name")) - 1).cast("int"))
     name = F.col("column_name")
     t = F.lower(F.col("column_type"))
+    absent = fc.filter((F.col("pos") < 0) & (t == "string")).select("settings_id", F.struct(
+        (F.col("_r") * 4 + 3).cast("int").alias("ci"), F.col("pos"), F.lit(ABSENT).alias("kind"), F.lit(0).alias("n"), F.lit(False).alias("req"),
+        F.concat(name, F.lit("_")).alias("key"), F.concat(F.lit("Invalid type for "), name, F.lit(" expected string.")).alias("msg")).alias("c"))
+    fc = fc.filter(F.col("pos") >= 0)
     entries = F.array(
         F.when(F.col("required") == 1, F.struct(
             (F.col("_r") * 4 + 1).cast("int").alias("ci"), F.col("pos"), F.lit("required").alias("kind"),
@@ -72,6 +80,7 @@ def feed_specs(
     )
     checks = (
         fc.select("settings_id", F.explode(F.array_compact(entries)).alias("c"))
+        .union(absent)
         .groupBy("settings_id")
         .agg(F.array_sort(F.collect_list("c")).alias("checks"))
     )
@@ -95,7 +104,7 @@ def feed_specs(
         F.first("_dests").alias("_dests"),
     )
     chain_map = chains.groupBy("settings_id").agg(F.map_from_entries(F.collect_list(F.struct("column_name", "chain"))).alias("_cm"))
-    absent = (
+    rules_absent = (
         fs.filter(F.array_position("_dests", F.col("column_name")) == 0)
         .groupBy("settings_id")
         .agg(F.min("idx").alias("_absent_fail"))
@@ -111,7 +120,7 @@ def feed_specs(
         .join(ccy, "settings_id", "left")
         .join(keys, "settings_id", "left")
         .join(chain_map, "settings_id", "left")
-        .join(absent, "settings_id", "left")
+        .join(rules_absent, "settings_id", "left")
         .join(messages, "settings_id", "left")
     )
     chain_of = lambda x: F.coalesce(F.col("_cm")[x["dest"]], F.array().cast("array<struct<idx:int,rule:string>>"))
@@ -179,7 +188,7 @@ def violations_sql(cells: str, dcells: str, checks: str) -> str:
     """Ids of the checks a record breaks."""
     raw, val = f"get({cells}, c.pos)", f"get({dcells}, c.pos)"
     bad = (
-        f"CASE c.kind WHEN 'required' THEN {V.required_sql(raw)} WHEN 'length' THEN {V.length_sql(val, 'c.n')} "
+        f"CASE c.kind WHEN '{ABSENT}' THEN false WHEN 'required' THEN {V.required_sql(raw)} WHEN 'length' THEN {V.length_sql(val, 'c.n')} "
         f"ELSE {V.type_sql(val, 'c.kind', 'c.req')} END"
     )
     return f"filter(transform({checks}, c -> CASE WHEN {bad} THEN c.ci END), x -> x IS NOT NULL)"

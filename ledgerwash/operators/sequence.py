@@ -40,3 +40,16 @@ def exclusive_offsets(
         .withColumn(out, (F.col("_boff") + F.col("_ioff")).cast("bigint"))
         .drop("_blk", "_w", "_bw", "_boff", "_ioff")
     )
+
+
+def row_positions(rows: DataFrame, number: str) -> DataFrame:
+    """Add ``position``, 0 for the first row, from a stored column of ``monotonically_increasing_id``.
+
+    Only one count per task that wrote the rows goes through a single task.
+    """
+    task = F.shiftright(F.col(number), 33)
+    counts = rows.groupBy(task.alias("_task")).agg(F.count(F.lit(1)).alias("_n"))
+    before = F.coalesce(F.sum("_n").over(Window.orderBy("_task").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    starts = counts.select("_task", before.alias("_before"))
+    placed = rows.withColumn("_task", task).join(starts, "_task")
+    return placed.withColumn("position", F.col("_before") + F.col(number).bitwiseAND(F.lit((1 << 33) - 1))).drop("_task", "_before")

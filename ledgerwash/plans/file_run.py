@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from ..functions import patterns as P
 from ..functions import rules as R
 from ..functions.times import utc_stamp
-from ..operators.mapping import bind_records, feed_specs, json_text, materialize_spec, with_source_positions
+from ..operators.mapping import ABSENT, bind_records, feed_specs, json_text, materialize_spec, with_source_positions
 from ..sources import delimited as D
 from ..sources.files import Routes, distinct_files
 from ..sources.sinks import append_run_log, plain_double_sql, tsv_field, write_text_outputs
@@ -39,7 +39,7 @@ def routed_files(lines: DataFrame, routes: Routes) -> DataFrame:
 def error_entries(checks: Column, failing: Column, unique_fails: Column) -> Column:
     dup = F.array(F.struct(F.lit(P.DUPLICATE_KEY).alias("key"), F.lit(P.DUPLICATE_MESSAGE).alias("message")))
     rest = F.transform(
-        F.filter(checks, lambda c: F.array_contains(failing, c["ci"])),
+        F.filter(checks, lambda c: F.array_contains(failing, c["ci"]) | (c["kind"] == ABSENT)),
         lambda c: F.struct(c["key"].alias("key"), c["msg"].alias("message")),
     )
     return F.concat(F.when(unique_fails, dup).otherwise(F.array().cast("array<struct<key:string,message:string>>")), rest)
@@ -161,17 +161,22 @@ def output_header(layout: str, chains: str) -> Column:
     return F.transform(F.concat(base, extra), tsv_field)
 
 
+def accepted_records(lines: DataFrame, accepted: DataFrame, feeds: DataFrame, spec: DataFrame) -> DataFrame:
+    """The records of accepted files (their key and settings_id) in their layout, with cleansed values."""
+    d = feeds.select("settings_id", D.delimiter_char(F.col("column_delimiter")).alias("delim"))
+    own = D.distinct_lines(lines).join(accepted, list(FILE_KEY), "inner").join(d, "settings_id", "inner")
+    recs = D.file_records(own)
+    data = D.data_records(recs, with_source_positions(D.headers(recs), spec)).drop("header")
+    return bind_records(data, spec, how="inner", outputs=True)
+
+
 def file_outputs(lines: DataFrame, verdicts: DataFrame, feeds: DataFrame, spec: DataFrame) -> DataFrame:
     """Output lines (folder, arrived_at, output_name, pos, text) of accepted files; output name = input file name.
 
     Files of one name in two folders, or uploaded twice, are outputs of their own.
     """
     ok = verdicts.filter(F.col("status") == 200).select(*FILE_KEY, "settings_id")
-    d = F.broadcast(feeds.select("settings_id", D.delimiter_char(F.col("column_delimiter")).alias("delim")))
-    accepted = D.distinct_lines(lines).join(ok, list(FILE_KEY), "left_semi").join(ok, list(FILE_KEY), "inner").join(d, "settings_id", "inner")
-    recs = D.file_records(accepted)
-    data = D.data_records(recs, with_source_positions(D.headers(recs), spec)).drop("header")
-    bound = bind_records(data, spec, how="inner", outputs=True)
+    bound = accepted_records(lines, ok, feeds, spec)
     body = bound.select(
         "folder", "arrived_at", F.col("file_name").alias("output_name"),
         (F.col("line_no") + 1).cast("bigint").alias("pos"), F.col("sub").cast("bigint").alias("sub"),

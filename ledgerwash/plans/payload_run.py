@@ -119,7 +119,8 @@ def request_verdicts(requests: DataFrame, types: DataFrame, feeds: DataFrame, sp
     """One verdict per request id, plus what logging and output need."""
     idx = FeedIndex(types, feeds)
     reqs = with_payload_shape(distinct_requests(requests))
-    reqs = reqs.withColumn("_type_id", idx.code()["dest_file_id"]).withColumn("_fb", idx.fallback()["settings_id"])
+    reqs = reqs.withColumn("_code", idx.code()).selectExpr("*", "_code.dest_file_id AS dest_file_id", "_code.tool_id AS tool_id").drop("_code")
+    reqs = reqs.withColumn("_type_id", F.col("dest_file_id")).withColumn("_fb", idx.fallback()["settings_id"])
     have = F.broadcast(spec.select(F.col("settings_id").alias("_fb"), F.lit(True).alias("_has_spec")))
     base = reqs.join(have, "_fb", "left")
     base = base.withColumn("configured", F.col("_type_id").isNotNull() & F.col("_fb").isNotNull() & F.coalesce("_has_spec", F.lit(False)))
@@ -188,16 +189,20 @@ def check_date(requests: DataFrame, rulesets: DataFrame, ruleset_columns: DataFr
     )
 
 
+def accepted_records(requests: DataFrame, accepted: DataFrame, spec: DataFrame) -> DataFrame:
+    """The records of accepted requests (request_id, settings_id and others) in their layout, with cleansed values."""
+    shaped = with_payload_shape(distinct_requests(requests)).join(accepted, "request_id", "inner")
+    shaped = with_source_positions(shaped.withColumn("header", F.col("_cols")), spec).drop("header")
+    recs = payload_records(shaped, [*accepted.columns, "src_idx"])
+    return bind_records(recs.select(*accepted.columns, "record_no", "src_idx", "fields"), spec, how="inner", outputs=True)
+
+
 def payload_outputs(requests: DataFrame, verdicts: DataFrame, spec: DataFrame) -> DataFrame:
     """Output lines (output_name, pos, text) of accepted requests: header, then records in order."""
     from .file_run import output_cells, output_header
 
     ok = verdicts.filter(F.col("status") == 200).select("request_id", "settings_id", "output_name")
-    shaped = with_payload_shape(distinct_requests(requests)).join(ok, "request_id", "inner")
-    shaped = with_source_positions(shaped.withColumn("header", F.col("_cols")), spec).drop("header")
-    recs = payload_records(shaped, ["request_id", "settings_id", "output_name", "src_idx"])
-    bound = bind_records(recs.select("request_id", "settings_id", "output_name", "record_no", "src_idx", "fields"),
-                         spec, how="inner", outputs=True)
+    bound = accepted_records(requests, ok, spec)
     body = bound.select(
         "request_id", "output_name", (F.col("record_no") + 1).cast("bigint").alias("pos"),
         F.array_join(output_cells(), "\t").alias("text"),
@@ -210,14 +215,14 @@ def payload_outputs(requests: DataFrame, verdicts: DataFrame, spec: DataFrame) -
 
 
 def execute(requests: DataFrame, types: DataFrame, feeds: DataFrame, spec: DataFrame, out_dir: str, log_path: str,
-            verdict_path: str, run_ts, user_id: int = 1) -> DataFrame:
+            verdict_path: str, run_ts) -> DataFrame:
     """Run payloads with their side effects: store verdicts, write accepted outputs, log every processed request."""
     from ..sources.sinks import append_run_log, write_text_outputs
-    from .file_run import run_log_rows
+    from .run_log import request_log_rows
 
-    keep = [*RUN_COLUMNS, "log_name", "client_id"]
+    keep = [*RUN_COLUMNS, "log_name", "stage", "client_id", "user_id", "dest_file_id", "tool_id"]
     request_verdicts(requests, types, feeds, spec, run_ts).select(*keep).write.mode("errorifexists").parquet(verdict_path)
     v = requests.sparkSession.read.parquet(verdict_path)
     write_text_outputs(payload_outputs(requests, v, spec), out_dir, name_cols=("request_id", "output_name"), order_cols=("pos",))
-    append_run_log(run_log_rows(v, feeds, run_ts, "API", user_id, exec_method="API", name_col="log_name"), log_path)
+    append_run_log(request_log_rows(v, run_ts), log_path)
     return v.select(*RUN_COLUMNS)

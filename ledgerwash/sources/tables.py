@@ -38,14 +38,18 @@ def versions_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.versions"
 
 
+def newest_version(spark: SparkSession, root: str, name: str) -> int | None:
+    """The number of a table's newest complete version, or None without one."""
+    marks = spark._jvm.org.apache.hadoop.fs.Path(f"{versions_path(root, name)}/v=*/_SUCCESS")
+    found = marks.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()).globStatus(marks)
+    return max((int(x.getPath().getParent().getName()[2:]) for x in found or []), default=None)
+
+
 def load(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Read one table of the dataset rooted at ``root``; of a refreshed catalog table, the newest complete version."""
     path = f"{root.rstrip('/')}/{name}.parquet"
-    if name in CATALOG:
-        marks = spark._jvm.org.apache.hadoop.fs.Path(f"{versions_path(root, name)}/v=*/_SUCCESS")
-        found = marks.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()).globStatus(marks)
-        if versions := [int(x.getPath().getParent().getName()[2:]) for x in found or []]:
-            path = f"{versions_path(root, name)}/v={max(versions)}"
+    if name in CATALOG and (version := newest_version(spark, root, name)) is not None:
+        path = f"{versions_path(root, name)}/v={version}"
     return spark.read.parquet(path)
 
 

@@ -36,7 +36,7 @@ def stream_table(spark: SparkSession, folder: str, file_glob: str, schema, max_f
     return spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files).parquet(f"{folder.rstrip('/')}/{file_glob}*")
 
 
-def _drain(stream: DataFrame, handler, checkpoint: str, output_mode: str = "append") -> None:
+def drain(stream: DataFrame, handler, checkpoint: str, output_mode: str = "append") -> None:
     q = (
         stream.writeStream.outputMode(output_mode)
         .foreachBatch(handler)
@@ -63,7 +63,7 @@ def ingest_new_files(stream: DataFrame, catalog: dict[str, DataFrame], state_dir
         feed_specs(catalog["feeds"], catalog["column_maps"], catalog["rulesets"], catalog["ruleset_columns"], catalog["transform_rules"])
     )
 
-    _drain(stream, lambda batch, batch_id: write_batch(batch, arrived, batch_id), f"{state_dir}/checkpoint")
+    drain(stream, lambda batch, batch_id: write_batch(batch, arrived, batch_id), f"{state_dir}/checkpoint")
     lines = read_all(spark, arrived, stream.schema)
     number = next_batch(spark, results)
     if number:
@@ -95,7 +95,7 @@ def ingest_payload_stream(stream: DataFrame, catalog: dict[str, DataFrame], stat
         write_batch(FR.run_log_rows(v, catalog["feeds"], F.col("received_at"), "API", 1, exec_method="API", name_col="log_name"), runlog, batch_id)
         v.unpersist()
 
-    _drain(stream, handle, f"{state_dir}/checkpoint")
+    drain(stream, handle, f"{state_dir}/checkpoint")
     return read_all(spark, results, PAYLOAD_RESULT)
 
 
@@ -111,7 +111,7 @@ def runs_stream_counts(stream: DataFrame, state_dir: str) -> DataFrame:
         # Complete mode hands over the whole, current result; keep the newest.
         write_batch(batch, table, batch_id)
 
-    _drain(counts, handle, f"{state_dir}/checkpoint", output_mode="complete")
+    drain(counts, handle, f"{state_dir}/checkpoint", output_mode="complete")
     number = next_batch(spark, table)
     if not number:
         return spark.createDataFrame([], COUNT_RESULT)

@@ -100,6 +100,8 @@ def judge(cat: Catalog, feed, header, rows) -> tuple[int, str]:
             errors.append({P.DUPLICATE_KEY: P.DUPLICATE_MESSAGE})
     for c in first.itertuples():
         if c.column_name not in dests:
+            if str(c.column_type).lower() == "string":
+                errors.append({f"{c.column_name}_": f"Invalid type for {c.column_name} expected string."})
             continue
         i = dests.index(c.column_name)
         n, t_ = c.column_name, str(c.column_type).lower()
