@@ -96,12 +96,13 @@ def mixed_documents(documents: DataFrame, plan: DataFrame) -> DataFrame:
     A document of which the last lap takes only a part comes with the words of that part, joined by
     single spaces.  Of several rows with one doc_id, the plan's smallest decision counts for each.
     """
-    parts = plan.where("taken > 0").groupBy("doc_id").agg(F.min(F.struct("laps", "head", "skip", "middle", "size")).alias("part_"))
-    copies = F.expr(f"""concat(array_repeat(text, cast(part_.laps as int)), case
-        when part_.head + part_.middle = 0 then array()
-        when part_.head + part_.middle >= part_.size then array(text)
-        else transform(array(regexp_extract_all(text, r'{WORDS}', 0)), w -> array_join(concat(
-            slice(w, 1, cast(part_.head as int)), slice(w, cast(part_.skip as int) + 1, cast(part_.middle as int))), ' ')) end)""")
-    others = [c for c in documents.columns if c != "text"]
-    rows = documents.join(parts.withColumnRenamed("doc_id", "key_"), F.col("doc_id") == F.col("key_"))
-    return rows.select(*others, F.explode(copies).alias("text")).select(*documents.columns)
+    parts = plan.where("taken > 0").groupBy("doc_id").agg(F.min(F.struct("laps", "head", "skip", "middle", "size")).alias("part"))
+    copies = F.expr(f"""concat(array_repeat(document.text, cast(part.laps as int)), case
+        when part.head + part.middle = 0 then array()
+        when part.head + part.middle >= part.size then array(document.text)
+        else transform(array(regexp_extract_all(document.text, r'{WORDS}', 0)), w -> array_join(concat(
+            slice(w, 1, cast(part.head as int)), slice(w, cast(part.skip as int) + 1, cast(part.middle as int))), ' ')) end)""")
+    # The document's own columns stay in a struct, so that none can clash with the plan's.
+    own = documents.select("doc_id", F.struct("*").alias("document"))
+    rows = own.join(parts, "doc_id").select("document", F.explode(copies).alias("text"))
+    return rows.select(*[F.col("text") if c == "text" else F.col("document").getField(c).alias(c) for c in documents.columns])

@@ -17,6 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerwash.functions.rules import sql_str
 from ledgerwash.llm.shingles import slices, text_bytes
 from ledgerwash.llm.tables import stored
 from ledgerwash.llm.url_filter import split_url
@@ -91,24 +92,24 @@ def identify(pages: DataFrame, documents: DataFrame, smoothing: float = 5.0) ->
     if not model:
         return pages.selectExpr("cast(page_id as long) as page_id", "cast(null as string) as lang", "cast(null as double) as probability", "cast(null as string) as text_lang", "cast(null as string) as declared")
     langs, n = list(model), len(model)
-    names = "array(" + ", ".join(f"'{x}'" for x in langs) + ")"
+    # All languages' numbers are kept in arrays, so that the plan hardly grows with their count.
+    names = f"array({', '.join(map(sql_str, langs))})"
     schema = "page_id long, host string, suffix string, declared string, text array<double>"
     rows = stored(pages.select(F.col("page_id").cast("long"), "url", "html").mapInArrow(_evidence(model), schema), "page-evidence")
-    total = " + ".join(f"exp(text[{i}])" for i in range(n))
-    rows = rows.selectExpr("*", *[f"exp(text[{i}]) / ({total}) as p{i}" for i in range(n)])
+    rows = rows.selectExpr("*", "aggregate(text, 0D, (a, x) -> a + exp(x)) as total").selectExpr("*", "transform(text, x -> exp(x) / total) as p").drop("total")
 
-    sums = lambda by, name: rows.groupBy(*by).agg(*[F.sum(f"p{i}").alias(f"{name}{i}") for i in range(n)])
+    sums = lambda by, name: rows.groupBy(*by).agg(F.array(*[F.sum(F.col("p")[i]) for i in range(n)]).alias(name), F.count("*").alias(f"{name}_rows"))
     everywhere = sums([], "all").first()
-    share = [((everywhere[i] or 0) + 1) / (sum(x or 0 for x in everywhere) + n) for i in range(n)]
-    joined = rows.join(sums(["suffix"], "suffix"), "suffix").join(sums(["host"], "host"), "host").join(sums(["declared"], "said"), "declared")
+    share = f"array({', '.join(f'{((x or 0) + 1) / (everywhere.all_rows + n)!r}D' for x in everywhere['all'])})"
+    joined = rows.join(sums(["suffix"], "suffixes"), "suffix").join(sums(["host"], "hosts"), "host").join(sums(["declared"], "said"), "declared")
     # A page's own evidence doesn't count for its host or its declaration a second time.
-    near = lambda name, i, below: f"({name}{i} - p{i} + {smoothing} * {below}) / ({' + '.join(f'{name}{k}' for k in range(n))} - 1 + {smoothing})"
-    joined = joined.selectExpr("*", *[f"{near('suffix', i, share[i])} as s{i}" for i in range(n)])
-    joined = joined.selectExpr("*", *[f"{near('host', i, f's{i}')} as prior{i}" for i in range(n)])
+    near = lambda name, below: f"transform({below}, (x, i) -> ({name}[i] - p[i] + {smoothing} * x) / ({name}_rows - 1 + {smoothing}))"
+    joined = joined.selectExpr("*", f"{share} as share").selectExpr("*", f"{near('suffixes', 'share')} as by_suffix", f"{near('said', 'share')} as by_declared")
+    joined = joined.selectExpr("*", f"{near('hosts', 'by_suffix')} as prior")
     # P(declared | language) is in proportion to P(language | declared) / P(language).
-    fused = ", ".join(f"text[{i}] + ln(greatest(prior{i}, 1e-9)) + if(declared = '', 0, ln(greatest({near('said', i, share[i])}, 1e-9) / {share[i]}))" for i in range(n))
-    best = joined.selectExpr("page_id", "declared", "text", f"array({fused}) as score")
+    fused = "transform(text, (x, i) -> x + ln(greatest(prior[i], 1e-9)) + if(declared = '', 0, ln(greatest(by_declared[i], 1e-9) / share[i])))"
+    best = joined.selectExpr("page_id", "declared", "text", f"{fused} as score").selectExpr("*", "array_max(score) as top")
     return best.selectExpr(
-        "page_id", f"{names}[array_position(score, array_max(score)) - 1] as lang", "1 / aggregate(score, 0D, (a, x) -> a + exp(x - array_max(score))) as probability",
+        "page_id", f"{names}[array_position(score, top) - 1] as lang", "1 / aggregate(score, 0D, (a, x) -> a + exp(x - top)) as probability",
         f"if(array_min(text) = 0, null, {names}[array_position(text, array_max(text)) - 1]) as text_lang", "nullif(declared, '') as declared",
     )

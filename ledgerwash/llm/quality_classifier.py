@@ -99,11 +99,12 @@ def _scores(network: Network, cut: float):
     return run
 
 
-def fit(documents: DataFrame, labels: DataFrame, most: int = 10_000) -> Network:
+def fit(documents: DataFrame, labels: DataFrame, most: int = 10_000) -> Network | None:
     """Train on up to ``most`` good texts (label 1) and as many unlabelled ones, drawn by a hash of doc_id.
 
     ``documents`` needs doc_id and text, ``labels`` doc_id and quality.  The share of good texts among
-    unlabelled ones is taken to be their share among the labels.  Raises ValueError without any good text.
+    unlabelled ones is taken to be their share among the labels.  Without any good text, or any text at all, there is
+    nothing to learn, and the result is None.
     """
     by = F.xxhash64("doc_id")
     share = labels.agg(F.avg(F.expr("if(quality = 1, 1D, 0D)"))).first()[0] or 0.5
@@ -112,11 +113,16 @@ def fit(documents: DataFrame, labels: DataFrame, most: int = 10_000) -> Network:
     drawn = documents.select("doc_id", "text").join(F.broadcast(good.union(other)), "doc_id").select("good", "text")
     rows = drawn.mapInArrow(_vectors, "good boolean, x array<float>").toPandas()  # at most 2 * most short rows
     if not rows["good"].any():
-        raise ValueError("no document is labelled good")
+        return None
     x = np.stack(rows["x"].to_numpy())
     return Network(x[rows["good"].to_numpy(bool)], x[~rows["good"].to_numpy(bool)], float(np.clip(share, 0.05, 0.95)))
 
 
-def score(documents: DataFrame, network: Network, cut: float = 0.7) -> DataFrame:
-    """Each document's score and whether it reaches ``cut``: doc_id, score, predicted.  Null texts count as empty."""
+def score(documents: DataFrame, network: Network | None, cut: float = 0.7) -> DataFrame:
+    """Each document's score and whether it reaches ``cut``: doc_id, score, predicted.
+
+    Null texts count as empty.  Repeated rows give repeated results.  Without a network every score is one half.
+    """
+    if network is None:
+        return documents.selectExpr("cast(doc_id as long) as doc_id", "0.5D as score", f"{int(cut <= 0.5)} as predicted")
     return documents.select(F.col("doc_id").cast("long"), "text").mapInArrow(_scores(network, cut), "doc_id long, score double, predicted int")

@@ -115,6 +115,28 @@ def test_leaks_survive_changed_words(spark):
     assert sorted((r.doc_id, r.item_id, r.start) for r in found) == [(1, 7, 50), (2, 7, 5)]
 
 
+def test_leaks_of_short_items(spark):
+    """Items of any length, whole and with each of their words changed in turn."""
+    items = {n: [f"i{n}x{k}" for k in range(n)] for n in range(1, 13)}
+    rows, want = [], set()
+    for n, words in items.items():
+        for changed in range(-1, n):
+            text = [f"y{k}" if k == changed else x for k, x in enumerate(words)]
+            rows.append((100 * n + changed + 1, " ".join(["before", *text, "after"])))
+            if changed < 0 or n >= 7:
+                want.add((100 * n + changed + 1, n))
+    bench = spark.createDataFrame([(n, " ".join(x)) for n, x in items.items()] + [(99, "...")], "item_id long, text string")
+    found = decontamination.leaks(spark.createDataFrame(rows, "doc_id long, text string"), bench).collect()
+    assert {(r.doc_id, r.item_id) for r in found} == want and {r.start for r in found} == {1}
+
+
+def test_mixed_documents_keep_columns_of_any_name(spark):
+    rows = [(i, f"a b c {i}", "s", 1, 2, 3, 4) for i in range(20)]
+    documents = spark.createDataFrame(rows, "doc_id long, text string, source string, key_ int, part_ int, part int, document int")
+    mixed = mixing.mixed_documents(documents, mixing.mix(documents, [1]))
+    assert mixed.columns == documents.columns and {tuple(r)[3:] for r in mixed.collect()} == {(1, 2, 3, 4)}
+
+
 def test_license_places_and_suppression(spark):
     rows = [(1, "Licensed under the Apache License, Version 2.0. MIT license; MIT-License"), (2, None), (3, "no terms here")]
     found = {r.doc_id: r for r in license_scan.scan(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
@@ -190,6 +212,20 @@ def test_page_language(spark):
     assert got[1] == "de" and set(got) == {1, 2, 3} and None not in got.values()
 
 
+def test_scores_without_anything_to_learn_from(spark):
+    documents = spark.createDataFrame([(1, "some text"), (2, None)], "doc_id long, text string")
+    for own in (documents, documents.limit(0)):
+        network = quality_classifier.fit(own, spark.createDataFrame([(1, 0)], "doc_id long, quality int"))
+        assert [r.score for r in quality_classifier.score(own, network).collect()] == [0.5] * own.count()
+
+
+def test_many_languages_with_odd_names(spark):
+    known = [(i, " ".join(f"{chr(97 + i % 26)}{chr(97 + i // 26)}{x}" for x in "abcdefgh") * 5, f"l'{i}\\") for i in range(150)]
+    pages = [(i, f"http://x{i}.example/", f"<p>{text}") for i, text, _ in known[:20]]
+    got = page_language.identify(spark.createDataFrame(pages, "page_id long, url string, html string"), spark.createDataFrame(known, "doc_id long, text string, lang string")).collect()
+    assert {r.page_id: r.text_lang for r in got} == {i: name for i, _, name in known[:20]}
+
+
 def test_empty_tables(spark):
     empty = spark.createDataFrame([], DOCS)
     assert ngram_join.ngram_groups(empty).count() == mixing.mix(empty, [1]).count() == quality_rules.judge(empty).count() == 0
