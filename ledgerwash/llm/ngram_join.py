@@ -38,7 +38,7 @@ CHUNKS = 64
 #: Each bit in which two documents differ stands for an n-gram that one of them lacks, which rules most pairs out.
 BITS = 2048
 #: How often each member of a long block is compared with another one before all are compared.
-HUBS = 2
+HUBS = 1
 #: The longest block whose pairs become rows; longer ones are multiplied in tiles.
 SHORT = 32
 #: Documents on each side of one matrix product.
