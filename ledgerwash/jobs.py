@@ -337,7 +337,7 @@ def redelivered_files(spark: SparkSession, root: str) -> DataFrame:
 
 def _routed_lines(t: Tables) -> DataFrame:
     """Distinct lines of files routed to exactly one feed, with the feed's delimiter."""
-    return D.routed_lines(t.extract_lines, SF.Routes(t.feeds, t.erp_clients), only_mapped=False)
+    return D.routed_lines(t.extract_lines, SF.feed_routes(t.feeds, t.erp_clients))
 
 
 def scan_delimited(spark: SparkSession, root: str) -> DataFrame:
@@ -346,8 +346,8 @@ def scan_delimited(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _file_headers(t: Tables) -> DataFrame:
-    recs = D.file_records(_routed_lines(t)).filter(F.col("settings_id").isNotNull())
-    return D.headers(recs)
+    files = SF.with_route(D.file_extents(t.extract_lines), SF.feed_routes(t.feeds, t.erp_clients)).where("settings_id IS NOT NULL")
+    return D.with_headers(files.withColumn("delim", D.delimiter_char(F.col("column_delimiter"))), t.extract_lines)
 
 
 def header_layouts(spark: SparkSession, root: str) -> DataFrame:

@@ -5,9 +5,9 @@ order; a source of ``[BLANK]`` makes an all-null destination, and a source
 missing from a file's header reads as null.  ``feed_specs`` turns the catalog
 into one row per feed holding its destination layout, its checks (positions
 in that layout), its unique key, its rule lists and its fixed failures, as
-arrays.  Records carry their own header names, so binding a record to its
-feed's layout is one broadcast join and array lookups - the same plan serves
-every feed and every header variant.
+arrays.  The spec is joined to files and requests, not to records: where a header
+holds each layout column is found once per file, so binding a record takes
+array lookups only, and one plan serves every feed and every header variant.
 """
 
 from __future__ import annotations
@@ -147,21 +147,17 @@ def feed_specs(
     return spec
 
 
-MAX_SPEC_ROWS = 200_000
+#: Feed specs up to this number are computed once and kept in the plan.
+LOCAL_SPECS = 10_000
 
 
 def materialize_spec(spec: DataFrame) -> DataFrame:
-    """Compute the feed specs once and keep them as a small local table.
+    """The feed specs as a small local table, so that its many uses don't repeat the catalog joins.
 
-    Specs are one row per configured feed, so their size is bounded by the
-    catalog, not by the extracts; the row count is checked before the rows
-    are brought to the driver.  Every later use (routing, binding, verdicts)
-    then reads the same small table instead of re-running the catalog joins.
+    A larger catalog stays a distributed table and is joined as one.
     """
-    rows = spec.limit(MAX_SPEC_ROWS + 1).collect()
-    if len(rows) > MAX_SPEC_ROWS:
-        raise ValueError(f"more than {MAX_SPEC_ROWS} feed specs; they are kept on the driver")
-    return spec.sparkSession.createDataFrame(rows, spec.schema)
+    rows = spec.limit(LOCAL_SPECS + 1).collect()
+    return spec if len(rows) > LOCAL_SPECS else spec.sparkSession.createDataFrame(rows, spec.schema)
 
 
 def bind_cells_sql(header: str, fields: str, layout: str) -> str:
@@ -202,26 +198,25 @@ def source_positions_sql(header: str, layout: str) -> str:
     )
 
 
-def with_source_positions(units: DataFrame, spec: DataFrame) -> DataFrame:
-    """Per unit (file or request): ``src_idx``, resolved once from its header and its feed's layout."""
-    lay = F.broadcast(spec.select("settings_id", F.col("layout").alias("_layout")))
-    return units.join(lay, "settings_id", "left").withColumn(
-        "src_idx", F.expr(source_positions_sql("header", "_layout"))
-    ).drop("_layout")
-
-
-def bind_records(records: DataFrame, spec: DataFrame, how: str = "inner", outputs: bool = False) -> DataFrame:
-    """Records joined to their feed's spec, with layout cells, check violations,
-    key tuple and the first failing rule step; with ``outputs`` also the
-    cleansed values.  With ``how='left'`` records of units without a spec pass
-    through with empty facts.  Records carry ``src_idx`` (see
-    ``with_source_positions``) or their ``header``."""
-    r = records.join(F.broadcast(spec), "settings_id", how)
-    if "src_idx" in records.columns:
-        cells = F.expr("transform(src_idx, i -> CASE WHEN i > 0 THEN get(fields, i - 1) END)")
-    else:
-        cells = bind_cells("header", "fields", "layout")
-    r = r.withColumn("cells", cells)
+#: What a record needs of its feed's spec.
+RECORD_SPEC = ("layout", "checks", "ccy_default", "key_pos", "chains", "dyn_chains")
+
+
+def with_spec(units: DataFrame, spec: DataFrame) -> DataFrame:
+    """Per unit (file or request), its feed's spec and ``src_idx``, where its ``header`` holds each layout column's source.
+
+    Both are looked up once for each unit, not for each record.  Units without a feed have nulls.
+    """
+    return units.join(spec.select("settings_id", *RECORD_SPEC), "settings_id", "left").withColumn(
+        "src_idx", F.expr(source_positions_sql("header", "layout"))
+    ).drop("header")
+
+
+def bind_records(records: DataFrame, outputs: bool = False) -> DataFrame:
+    """Records (see ``with_spec``) with layout cells, check violations, key tuple and the
+    first failing rule step; with ``outputs`` also the cleansed values.  Records of
+    units without a feed have empty facts."""
+    r = records.withColumn("cells", F.expr("transform(src_idx, i -> CASE WHEN i > 0 THEN get(fields, i - 1) END)"))
     r = r.withColumns({
         "dcells": F.expr(defaulted_cells_sql("cells", "layout", "ccy_default")),
         "key": F.expr("CASE WHEN key_pos IS NOT NULL THEN transform(key_pos, p -> get(cells, p)) END"),
@@ -238,15 +233,14 @@ def map_columns(numbered: DataFrame, column_maps: DataFrame) -> DataFrame:
     """Long form: each mapped, present source cell under its destination name."""
     pairs = numbered.select(*FILE_KEY, "settings_id", "record_no", "header", "fields", F.posexplode("header").alias("_p", "src"))
     pairs = pairs.filter(F.array_position(F.col("header"), F.col("src")) == F.col("_p") + 1)
-    m = F.broadcast(column_maps.filter(F.col("source_column") != P.BLANK_SOURCE).select("settings_id", F.col("source_column").alias("src"), "dest_column"))
+    m = column_maps.filter(F.col("source_column") != P.BLANK_SOURCE).select("settings_id", F.col("source_column").alias("src"), "dest_column")
     return pairs.join(m, ["settings_id", "src"], "inner").select(
         *FILE_KEY, "record_no", "dest_column", F.get(F.col("fields"), F.col("_p").cast("int")).alias("value")
     )
 
 
 def conform_layout(numbered: DataFrame, column_maps: DataFrame) -> DataFrame:
-    lay = F.broadcast(layouts(column_maps))
-    r = numbered.join(lay, "settings_id", "inner")
+    r = numbered.join(layouts(column_maps), "settings_id", "inner")
     r = r.withColumn("cells", bind_cells("header", "fields", "layout"))
     return r.select(
         *FILE_KEY, "record_no", F.posexplode(F.arrays_zip(F.col("layout"), F.col("cells"))).alias("_p", "_z")
@@ -258,7 +252,7 @@ def conform_layout(numbered: DataFrame, column_maps: DataFrame) -> DataFrame:
 
 def fill_missing_source(file_headers: DataFrame, column_maps: DataFrame) -> DataFrame:
     """Destinations whose mapped source is absent from the file's header (per routed file)."""
-    m = F.broadcast(column_maps.filter(F.col("source_column") != P.BLANK_SOURCE).select("settings_id", "source_column", "dest_column"))
+    m = column_maps.filter(F.col("source_column") != P.BLANK_SOURCE).select("settings_id", "source_column", "dest_column")
     j = file_headers.join(m, "settings_id", "inner")
     return j.filter(F.array_position(F.col("header"), F.col("source_column")) == 0).select(*FILE_KEY, "dest_column", "source_column")
 
@@ -266,7 +260,7 @@ def fill_missing_source(file_headers: DataFrame, column_maps: DataFrame) -> Data
 def blank_columns(feeds: DataFrame, column_maps: DataFrame) -> DataFrame:
     return (
         column_maps.filter(F.col("source_column") == P.BLANK_SOURCE)
-        .join(F.broadcast(feeds.select("settings_id")), "settings_id", "left_semi")
+        .join(feeds, "settings_id", "left_semi")
         .select("settings_id", "dest_column", "ordinal")
     )
 
@@ -281,7 +275,7 @@ def check_string(routed: DataFrame, feeds: DataFrame, column_maps: DataFrame, ru
         .join(mapped, ["settings_id", "column_name"], "left")
         .select("settings_id", "column_name", F.col("_m").isNull().alias("fails"))
     )
-    return routed.join(F.broadcast(per_feed), "settings_id", "inner").select(*FILE_KEY, "column_name", "fails")
+    return routed.join(per_feed, "settings_id").select(*FILE_KEY, "column_name", "fails")
 
 
 # ---- reference SQL (DuckDB), used as test oracles --------------------------------------

@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..operators.mapping import bind_records, feed_specs, materialize_spec, with_source_positions
+from ..operators.mapping import RECORD_SPEC, bind_records, feed_specs, materialize_spec, with_spec
 from ..sources import delimited as D
-from ..sources.files import Routes
+from ..sources.files import feed_routes
 from ..sources.tables import FILE_KEY
 from .file_run import decide, routed_files, unit_facts
 
@@ -36,14 +36,14 @@ def ruleset_backtest(lines: DataFrame, feeds: DataFrame, clients: DataFrame, col
     maps = column_maps.unionByName(column_maps.withColumn("settings_id", other("settings_id")))
     spec = materialize_spec(feed_specs(own.unionByName(trial), maps, rulesets, ruleset_columns, transform_rules))
 
-    routes = Routes(feeds, clients, spec)
-    records = D.file_records(D.routed_lines(lines, routes, only_mapped=True).where("settings_id IS NOT NULL"))
-    data = D.data_records(records, with_source_positions(D.headers(records), spec)).drop("header")
+    files = routed_files(lines, feed_routes(feeds, clients, spec)).where("configured")
+    units = with_spec(D.with_headers(files, lines), spec).drop(*RECORD_SPEC)
     both = F.explode(F.array("settings_id", other("settings_id")))
     unit = [*FILE_KEY, "settings_id"]
-    facts = unit_facts(bind_records(data.withColumn("settings_id", both), spec), unit)
-    files = routed_files(lines, routes).where("configured").withColumn("settings_id", both)
-    judged = decide(files.join(facts, unit, "left").join(spec.select("settings_id", "checks", "key_pos", "static_fail", "step_messages"), "settings_id"))
+    records = D.data_records(lines, units).withColumn("settings_id", both).join(spec, "settings_id")
+    facts = unit_facts(bind_records(records), unit)
+    judged = files.withColumn("settings_id", both).join(facts, unit, "left")
+    judged = decide(judged.join(spec.select("settings_id", "checks", "key_pos", "static_fail", "step_messages"), "settings_id"))
 
     verdict = F.struct("settings_id", "status", F.col("errors.key").alias("keys"))
     sides = judged.groupBy(*FILE_KEY).agg(F.max(F.when(F.col("settings_id") >= 0, verdict)).alias("old"), F.max(F.when(F.col("settings_id") < 0, verdict)).alias("new"))

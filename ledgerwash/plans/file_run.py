@@ -4,7 +4,7 @@ Pass one computes one verdict per file: a partial aggregate of per-record
 facts (key tuples for the unique check, ids of broken checks, the first rule
 step that failed), then a per-file fold.  Pass two re-reads only the accepted
 files and writes their clean output.  Files of every feed and header layout
-run in the same plan; only the catalog-sized feed specs are broadcast.
+run in the same plan.
 """
 
 from __future__ import annotations
@@ -17,22 +17,22 @@ from pyspark.sql import functions as F
 from ..functions import patterns as P
 from ..functions import rules as R
 from ..functions.times import utc_stamp
-from ..operators.mapping import ABSENT, bind_records, feed_specs, json_text, materialize_spec, with_source_positions
+from ..operators.mapping import ABSENT, bind_records, feed_specs, json_text, materialize_spec, with_spec
 from ..sources import delimited as D
-from ..sources.files import Routes, distinct_files
+from ..sources.files import feed_routes, with_route
 from ..sources.sinks import append_run_log, plain_double_sql, tsv_field, write_text_outputs
 from ..sources.tables import FILE_KEY
 
 RUN_COLUMNS = [*FILE_KEY, "settings_id", "status", "message", "rows_in", "rows_out"]
 
 
-def routed_files(lines: DataFrame, routes: Routes) -> DataFrame:
-    """Every file with its route; ``configured`` when one feed with a mapping applies."""
-    files = distinct_files(lines).withColumn("_r", routes.route())
+def routed_files(lines: DataFrame, routes: DataFrame) -> DataFrame:
+    """Every file with its extent and, when one feed with a mapping applies (``configured``), its feed and delimiter."""
+    files = with_route(D.file_extents(lines), routes)
     return files.select(
-        *FILE_KEY,
-        F.col("_r.settings_id").alias("settings_id"),
-        F.col("_r.mapped").alias("configured"),
+        *FILE_KEY, "h_line", "last_line", F.col("mapped").alias("configured"),
+        F.when(F.col("mapped"), F.col("settings_id")).alias("settings_id"),
+        D.delimiter_char(F.when(F.col("mapped"), F.col("column_delimiter"))).alias("delim"),
     )
 
 
@@ -100,14 +100,11 @@ def decide(v: DataFrame) -> DataFrame:
 
 def file_verdicts(lines: DataFrame, feeds: DataFrame, clients: DataFrame, spec: DataFrame) -> DataFrame:
     """One verdict per file, with the stage that rejected it."""
-    routes = Routes(feeds, clients, spec)
-    recs = D.file_records(D.routed_lines(lines, routes, only_mapped=True))
-    hdr = with_source_positions(D.headers(recs), spec)
-    data = D.data_records(recs, hdr).drop("header")
-    bound = bind_records(data, spec, how="left")
-    facts = unit_facts(bound, list(FILE_KEY))
-    v = routed_files(lines, routes).join(facts, list(FILE_KEY), "left").join(
-        F.broadcast(spec.select("settings_id", "checks", "key_pos", "static_fail", "step_messages")), "settings_id", "left"
+    files = routed_files(lines, feed_routes(feeds, clients, spec))
+    units = with_spec(D.with_headers(files, lines), spec)
+    facts = unit_facts(bind_records(D.data_records(lines, units)), list(FILE_KEY))
+    v = files.drop("h_line", "last_line", "delim").join(facts, list(FILE_KEY), "left").join(
+        spec.select("settings_id", "checks", "key_pos", "static_fail", "step_messages"), "settings_id", "left"
     )
     return decide(v)
 
@@ -164,10 +161,8 @@ def output_header(layout: str, chains: str) -> Column:
 def accepted_records(lines: DataFrame, accepted: DataFrame, feeds: DataFrame, spec: DataFrame) -> DataFrame:
     """The records of accepted files (their key and settings_id) in their layout, with cleansed values."""
     d = feeds.select("settings_id", D.delimiter_char(F.col("column_delimiter")).alias("delim"))
-    own = D.distinct_lines(lines).join(accepted, list(FILE_KEY), "inner").join(d, "settings_id", "inner")
-    recs = D.file_records(own)
-    data = D.data_records(recs, with_source_positions(D.headers(recs), spec)).drop("header")
-    return bind_records(data, spec, how="inner", outputs=True)
+    files = D.file_extents(lines).join(accepted, list(FILE_KEY)).join(d, "settings_id")
+    return bind_records(D.data_records(lines, with_spec(D.with_headers(files, lines), spec)), outputs=True)
 
 
 def file_outputs(lines: DataFrame, verdicts: DataFrame, feeds: DataFrame, spec: DataFrame) -> DataFrame:
@@ -182,7 +177,7 @@ def file_outputs(lines: DataFrame, verdicts: DataFrame, feeds: DataFrame, spec:
         (F.col("line_no") + 1).cast("bigint").alias("pos"), F.col("sub").cast("bigint").alias("sub"),
         F.array_join(output_cells(), "\t").alias("text"),
     )
-    head = ok.join(F.broadcast(spec), "settings_id", "inner").select(
+    head = ok.join(spec, "settings_id", "inner").select(
         "folder", "arrived_at", F.col("file_name").alias("output_name"), F.lit(0).cast("bigint").alias("pos"), F.lit(0).cast("bigint").alias("sub"),
         F.array_join(output_header("layout", "chains"), "\t").alias("text"),
     )
@@ -221,8 +216,8 @@ def run_log_rows(verdicts: DataFrame, feeds: DataFrame, run_ts: dt.datetime, exe
 
 def failure_notices(verdicts: DataFrame, feeds: DataFrame, clients: DataFrame) -> DataFrame:
     """Rejected files with the client to notify: Warning for validation, Failed for rules."""
-    f = F.broadcast(feeds.select("settings_id", "client_id"))
-    c = F.broadcast(clients.select("client_id", "client_name", "client_email"))
+    f = feeds.select("settings_id", "client_id")
+    c = clients.select("client_id", "client_name", "client_email")
     v = verdicts.filter(F.col("status") == 400).join(f, "settings_id", "inner").join(c, "client_id", "inner")
     level = F.when(F.col("stage") == "validation", F.lit("Warning")).otherwise(F.lit("Failed"))
     return v.select(*FILE_KEY, "client_name", "client_email", level.alias("level"), "message")

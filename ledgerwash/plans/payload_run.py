@@ -1,7 +1,7 @@
 """Payload runs: resolve codes, pick the most specific feed, decode, check, cleanse, name and log.
 
-Requests are rows of a table, so one plan handles every request: broadcast
-joins against the catalog resolve codes and feeds, the payload is decoded
+Requests are rows of a table, so one plan handles every request: joins
+with the catalog resolve codes and feeds, the payload is decoded
 into records with the same (header, fields) shape as file records, and the
 file-run machinery does the rest, keyed by request id.
 """
@@ -18,94 +18,44 @@ from ..functions import patterns as P
 from ..functions import rules as R
 from ..functions.times import utc_stamp
 from ..operators.catalog import first_per_key, ruleset_id_by_name
-from ..operators.mapping import bind_records, feed_specs, materialize_spec, with_source_positions
+from ..operators.mapping import RECORD_SPEC, bind_records, feed_specs, materialize_spec, with_spec
 from ..sources.payloads import distinct_requests, payload_records, scan_json_columns, with_payload_shape
 from .file_run import decide, unit_facts
 
 RUN_COLUMNS = ["request_id", "settings_id", "status", "message", "output_name", "rows_in"]
 
 
-MAX_INDEX_ROWS = 200_000
-
-
-class FeedIndex:
-    """Catalog lookups for payload requests, evaluated per row.
-
-    Destination type codes and the prefixes of eligible feeds come from
-    catalog tables (size-checked) and become map literals in the plan, so
-    resolving a request needs no join and no shuffle.
-    """
-
-    def __init__(self, types: DataFrame, feeds: DataFrame):
-        t = types.select("dest_short", "dest_file_id", "tool_id").limit(MAX_INDEX_ROWS + 1).collect()
-        f = feeds.select("client_id", "erp_id", "dest_file_id", "file_name_start", "settings_id").limit(MAX_INDEX_ROWS + 1).collect()
-        if len(t) > MAX_INDEX_ROWS or len(f) > MAX_INDEX_ROWS:
-            raise ValueError("catalog too large to keep in the plan")
-        codes = {}
-        for r in sorted(t, key=lambda r: r.dest_file_id):
-            codes.setdefault(r.dest_short, (int(r.dest_file_id), int(r.tool_id)))
-        self.codes_sql = (
-            "map(" + ", ".join(
-                f"{R.sql_str(k)}, named_struct('dest_file_id', CAST({v[0]} AS BIGINT), 'tool_id', CAST({v[1]} AS BIGINT))"
-                for k, v in sorted(codes.items())
-            ) + ")"
-        ) if codes else "CAST(map() AS map<string,struct<dest_file_id:bigint,tool_id:bigint>>)"
-        scopes: dict[str, list[str]] = {}
-        for r in sorted(f, key=lambda r: r.settings_id):
-            if r.file_name_start is None:
-                continue
-            key = f"{r.client_id}|{r.erp_id}|{r.dest_file_id}"
-            scopes.setdefault(key, []).append(
-                f"named_struct('prefix', {R.sql_str(r.file_name_start)}, 'sid', CAST({int(r.settings_id)} AS BIGINT))"
-            )
-        self.feeds_sql = (
-            "map(" + ", ".join(f"{R.sql_str(k)}, array({', '.join(v)})" for k, v in sorted(scopes.items())) + ")"
-        ) if scopes else "CAST(map() AS map<string,array<struct<prefix:string,sid:bigint>>>)"
-
-    def code(self) -> Column:
-        """struct(dest_file_id, tool_id) of the request's type code, or null."""
-        return F.expr(f"({self.codes_sql})[type]")
-
-    def fallback(self) -> Column:
-        """struct(matched_prefix, settings_id): the first candidate prefix some eligible feed has."""
-        scope = (
-            f"concat_ws('|', CAST(client_id AS STRING), CAST(coalesce(erp_id, 1) AS STRING), "
-            f"CAST(({self.codes_sql})[type].dest_file_id AS STRING))"
-        )
-        eligible = f"coalesce(({self.feeds_sql})[{scope}], CAST(array() AS array<struct<prefix:string,sid:bigint>>))"
-        cands = (
-            "array_compact(array("
-            "CASE WHEN sid IS NOT NULL AND cid IS NOT NULL THEN concat_ws('_', type, sid, cid) END, "
-            "CASE WHEN sid IS NOT NULL THEN concat_ws('_', type, sid) END, type))"
-        )
-        hits = f"filter(transform({cands}, p -> named_struct('p', p, 'f', filter(e, x -> x.prefix = p))), h -> size(h.f) > 0)"
-        best = (
-            f"transform(array({eligible}), e -> transform(array({hits}), hs -> CASE WHEN size(hs) > 0 THEN "
-            f"named_struct('matched_prefix', hs[0].p, 'settings_id', CASE WHEN size(hs[0].f) = 1 THEN hs[0].f[0].sid END) END)[0])[0]"
-        )
-        return F.expr(f"CASE WHEN ({self.codes_sql})[type] IS NOT NULL THEN {best} END")
-
-
-def resolve_codes(requests: DataFrame, types: DataFrame, feeds: DataFrame | None = None) -> DataFrame:
-    idx = FeedIndex(types, feeds if feeds is not None else types.limit(0).select(
-        F.lit(None).cast("bigint").alias("client_id"), F.lit(None).cast("bigint").alias("erp_id"),
-        F.lit(None).cast("bigint").alias("dest_file_id"), F.lit(None).cast("string").alias("file_name_start"),
-        F.lit(None).cast("bigint").alias("settings_id")))
-    r = distinct_requests(requests).select("request_id", idx.code().alias("c"))
-    return r.select(
-        "request_id", F.col("c.dest_file_id").alias("dest_file_id"), F.col("c.tool_id").alias("tool_id"),
-        F.when(F.col("c").isNull(), F.lit(P.INVALID_TYPE_MESSAGE)).alias("error"),
+def with_codes(requests: DataFrame, types: DataFrame) -> DataFrame:
+    """Each request id with what names its feed and the ids of its destination type code (null if unknown)."""
+    codes = types.groupBy(F.col("dest_short").alias("type")).agg(F.min(F.struct("dest_file_id", "tool_id")).alias("_code"))
+    r = requests.select("request_id", "client_id", "erp_id", "type", "sid", "cid").distinct().join(codes, "type", "left")
+    return r.select("*", "_code.*").drop("_code")
+
+
+def with_feed(coded: DataFrame, feeds: DataFrame) -> DataFrame:
+    """Add the most specific prefix that a feed in the request's scope has, and that feed if it is the only one."""
+    scope = ["client_id", "erp_id", "dest_file_id", "matched_prefix"]
+    known = feeds.withColumn("matched_prefix", F.col("file_name_start")).groupBy(*scope).agg(
+        F.count("*").alias("_feeds"), F.min("settings_id").alias("settings_id")
     )
+    names = F.expr("array(type || '_' || sid || '_' || cid, type || '_' || sid, type)")
+    tries = coded.select("request_id", "client_id", F.coalesce("erp_id", F.lit(1)).alias("erp_id"), "dest_file_id", F.posexplode(names).alias("_at", "matched_prefix"))
+    found = F.struct("_at", "matched_prefix", F.when(F.col("_feeds") == 1, F.col("settings_id")).alias("settings_id"))
+    best = tries.join(known, scope).groupBy("request_id").agg(F.min(found).alias("_best"))
+    return coded.join(best, "request_id", "left").select("*", "_best.matched_prefix", "_best.settings_id").drop("_best")
+
+
+def resolve_codes(requests: DataFrame, types: DataFrame) -> DataFrame:
+    error = F.when(F.col("dest_file_id").isNull(), F.lit(P.INVALID_TYPE_MESSAGE)).alias("error")
+    return with_codes(requests, types).select("request_id", "dest_file_id", "tool_id", error)
 
 
 def resolve_feed_fallback(requests: DataFrame, types: DataFrame, feeds: DataFrame) -> DataFrame:
-    idx = FeedIndex(types, feeds)
-    r = distinct_requests(requests).select("request_id", idx.fallback().alias("b"))
-    return r.select("request_id", F.col("b.matched_prefix").alias("matched_prefix"), F.col("b.settings_id").alias("settings_id"))
+    return with_feed(with_codes(requests, types), feeds).select("request_id", "matched_prefix", "settings_id")
 
 
 def output_name(requests: DataFrame, run_ts: dt.datetime | Column) -> DataFrame:
-    return distinct_requests(requests).select("request_id", payload_output_name(run_ts).alias("output_name"))
+    return requests.select("request_id", payload_output_name(run_ts).alias("output_name")).distinct()
 
 
 def payload_output_name(run_ts) -> Column:
@@ -117,21 +67,16 @@ def payload_output_name(run_ts) -> Column:
 
 def request_verdicts(requests: DataFrame, types: DataFrame, feeds: DataFrame, spec: DataFrame, run_ts) -> DataFrame:
     """One verdict per request id, plus what logging and output need."""
-    idx = FeedIndex(types, feeds)
-    reqs = with_payload_shape(distinct_requests(requests))
-    reqs = reqs.withColumn("_code", idx.code()).selectExpr("*", "_code.dest_file_id AS dest_file_id", "_code.tool_id AS tool_id").drop("_code")
-    reqs = reqs.withColumn("_type_id", F.col("dest_file_id")).withColumn("_fb", idx.fallback()["settings_id"])
-    have = F.broadcast(spec.select(F.col("settings_id").alias("_fb"), F.lit(True).alias("_has_spec")))
-    base = reqs.join(have, "_fb", "left")
+    found = with_feed(with_codes(requests, types), feeds).select("request_id", "dest_file_id", "tool_id", F.col("settings_id").alias("_fb"))
+    base = with_payload_shape(distinct_requests(requests)).join(found, "request_id", "left").withColumn("_type_id", F.col("dest_file_id"))
+    base = base.join(spec.select(F.col("settings_id").alias("_fb"), F.lit(True).alias("_has_spec")), "_fb", "left")
     base = base.withColumn("configured", F.col("_type_id").isNotNull() & F.col("_fb").isNotNull() & F.coalesce("_has_spec", F.lit(False)))
     base = base.withColumn("settings_id", F.col("_fb"))
 
-    ok = with_source_positions(base.filter(F.col("configured") & F.col("valid")).withColumn("header", F.col("_cols")), spec)
-    recs = payload_records(ok, ["request_id", "settings_id", "src_idx"])
-    bound = bind_records(recs.select("request_id", "settings_id", "src_idx", "fields"), spec, how="inner")
-    facts = unit_facts(bound, ["request_id"])
+    ok = with_spec(base.filter(F.col("configured") & F.col("valid")).withColumn("header", F.col("_cols")), spec)
+    facts = unit_facts(bind_records(payload_records(ok, ["request_id", "src_idx", *RECORD_SPEC])), ["request_id"])
     v = base.drop("_colvals", "_at", "filedata").join(facts, "request_id", "left").join(
-        F.broadcast(spec.select("settings_id", "checks", "key_pos", "static_fail", "step_messages")), "settings_id", "left"
+        spec.select("settings_id", "checks", "key_pos", "static_fail", "step_messages"), "settings_id", "left"
     )
     v = decide(v.withColumn("configured", F.col("configured") & F.col("valid")))
     no_feed = F.col("_fb").isNull() | ~F.coalesce("_has_spec", F.lit(False))
@@ -178,11 +123,11 @@ def check_date(requests: DataFrame, rulesets: DataFrame, ruleset_columns: DataFr
     """Per request and date-typed column of the ruleset present in it: invalid date count."""
     rid = ruleset_id_by_name(rulesets, ruleset)
     dates = first_per_key(ruleset_columns.filter(F.col("ruleset_id") == rid)).filter(F.lower("column_type") == "date").select("column_name")
-    cells = scan_json_columns(requests).join(F.broadcast(dates), "column_name", "inner")
+    cells = scan_json_columns(requests).join(dates, "column_name", "inner")
     per = cells.groupBy("request_id", "column_name").agg(F.count_if(V.date_violation(F.col("value"))).alias("violations"))
     # Payloads with the column but no records still list it.
     shaped = with_payload_shape(distinct_requests(requests)).filter(F.col("valid")).select("request_id", "_cols")
-    present = shaped.select("request_id", F.explode("_cols").alias("column_name")).join(F.broadcast(dates), "column_name", "inner")
+    present = shaped.select("request_id", F.explode("_cols").alias("column_name")).join(dates, "column_name", "inner")
     out = present.join(per, ["request_id", "column_name"], "left")
     return out.select("request_id", "column_name", F.coalesce("violations", F.lit(0)).cast("bigint").alias("violations")).withColumn(
         "fails", F.col("violations") > 0
@@ -192,9 +137,8 @@ def check_date(requests: DataFrame, rulesets: DataFrame, ruleset_columns: DataFr
 def accepted_records(requests: DataFrame, accepted: DataFrame, spec: DataFrame) -> DataFrame:
     """The records of accepted requests (request_id, settings_id and others) in their layout, with cleansed values."""
     shaped = with_payload_shape(distinct_requests(requests)).join(accepted, "request_id", "inner")
-    shaped = with_source_positions(shaped.withColumn("header", F.col("_cols")), spec).drop("header")
-    recs = payload_records(shaped, [*accepted.columns, "src_idx"])
-    return bind_records(recs.select(*accepted.columns, "record_no", "src_idx", "fields"), spec, how="inner", outputs=True)
+    shaped = with_spec(shaped.withColumn("header", F.col("_cols")), spec)
+    return bind_records(payload_records(shaped, [*accepted.columns, "src_idx", *RECORD_SPEC]), outputs=True)
 
 
 def payload_outputs(requests: DataFrame, verdicts: DataFrame, spec: DataFrame) -> DataFrame:
@@ -207,7 +151,7 @@ def payload_outputs(requests: DataFrame, verdicts: DataFrame, spec: DataFrame) -
         "request_id", "output_name", (F.col("record_no") + 1).cast("bigint").alias("pos"),
         F.array_join(output_cells(), "\t").alias("text"),
     )
-    head = ok.join(F.broadcast(spec), "settings_id", "inner").select(
+    head = ok.join(spec, "settings_id", "inner").select(
         "request_id", "output_name", F.lit(0).cast("bigint").alias("pos"),
         F.array_join(output_header("layout", "chains"), "\t").alias("text"),
     )

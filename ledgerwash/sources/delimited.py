@@ -19,9 +19,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions import patterns as P
-from .files import distinct_lines
+from .files import distinct_files, distinct_lines, with_route
 from .tables import FILE_KEY
 
+#: Lines of one file that a task reads together.
+BLOCK_LINES = 65_536
+
+HAS_RECORD = r"line_text RLIKE '[^\\r\\n]'"
+
 
 def delimiter_char(name: Column) -> Column:
     """The character a feed's delimiter name stands for (tab unless pipe or comma)."""
@@ -65,53 +70,45 @@ def split_records(text: Column) -> Column:
     return F.filter(F.split(text, P.RECORD_BREAK, -1), lambda r: F.length(r) > 0)
 
 
-def routed_lines(lines: DataFrame, routes, only_mapped: bool) -> DataFrame:
-    """Distinct lines with their file's feed and delimiter character.
-
-    ``settings_id`` is set when exactly one feed applies (and, with
-    ``only_mapped``, that feed has a mapping); other files keep their lines
-    with a null feed and a tab delimiter.
-    """
-    d = distinct_lines(lines).withColumn("_r", routes.route())
-    ok = F.col("_r.mapped") if only_mapped else (F.col("_r.matches") == 1)
-    return d.select(
-        *FILE_KEY, "line_no", "line_text",
-        F.when(ok, F.col("_r.settings_id")).alias("settings_id"),
-        F.when(ok, delimiter_char(F.col("_r.delim"))).otherwise(F.lit(P.DEFAULT_DELIMITER)).alias("delim"),
+def file_extents(lines: DataFrame) -> DataFrame:
+    """Every file with ``h_line``, the line that holds its first record (its header), and ``last_line``."""
+    return lines.groupBy(*FILE_KEY).agg(
+        F.min(F.when(F.expr(HAS_RECORD), F.col("line_no"))).alias("h_line"), F.max("line_no").alias("last_line")
     )
 
 
-def file_records(d: DataFrame) -> DataFrame:
-    """Non-empty records of files: file key, feed, delimiter, (line_no, sub) and text.
+def with_headers(files: DataFrame, lines: DataFrame) -> DataFrame:
+    """Add the names in the header of each file (see ``file_extents``); files without a record drop out.
 
-    ``d`` holds distinct lines with ``settings_id`` and ``delim`` (see ``routed_lines``).
+    Only lines that stand early enough to be a header are looked at, mostly one for each file.
     """
-    return d.select(
-        *FILE_KEY, "settings_id", "delim", "line_no", F.posexplode(split_records(F.col("line_text"))).alias("sub", "text")
-    )
+    latest = file_extents(lines).agg(F.max("h_line")).scalar()
+    record = F.regexp_extract("line_text", r"[^\r\n]+", 0)
+    first = lines.where(HAS_RECORD).where(F.col("line_no") <= latest).groupBy(*FILE_KEY).agg(F.min_by(record, "line_no").alias("_first"))
+    return files.join(first, list(FILE_KEY)).withColumn("header", raw_fields(F.col("_first"), F.col("delim"))).drop("_first")
 
 
-def headers(records: DataFrame) -> DataFrame:
-    """Per file, the first record as a list of names and its position."""
-    h = records.groupBy(*FILE_KEY).agg(F.min(F.struct("line_no", "sub", "text", "delim", "settings_id")).alias("h"))
-    return h.select(
-        *FILE_KEY,
-        F.col("h.settings_id").alias("settings_id"),
-        F.col("h.line_no").alias("h_line"),
-        F.col("h.sub").alias("h_sub"),
-        raw_fields(F.col("h.text"), F.col("h.delim")).alias("header"),
-    )
-
+def data_records(lines: DataFrame, files: DataFrame) -> DataFrame:
+    """Records after the header, each with its cells in ``fields`` and the columns of its file's row in ``files``.
 
-def data_records(records: DataFrame, hdr: DataFrame) -> DataFrame:
-    """Records after the header, each with its file's header names and its cells."""
-    extra = [c for c in ("src_idx",) if c in hdr.columns]
-    # A merge join keeps record work spread over the records' partitions; a
-    # broadcast of either side is never forced (headers grow with files).
-    j = records.join(hdr.drop("settings_id").hint("merge"), list(FILE_KEY), "inner").filter(
-        (F.col("line_no") > F.col("h_line")) | ((F.col("line_no") == F.col("h_line")) & (F.col("sub") > F.col("h_sub")))
-    )
-    return j.select(*FILE_KEY, "settings_id", "line_no", "sub", "header", *extra, cells(F.col("text"), F.col("delim")).alias("fields"))
+    Lines are shuffled once, by file and block of lines, so that a large file is
+    read by several tasks; the file's row goes to each of its blocks.
+    """
+    block = lambda c: f"{c} div {BLOCK_LINES}"
+    own = lines.select(*FILE_KEY, "line_no", "line_text", F.expr(block("line_no")).alias("_block")).repartition(*FILE_KEY, "_block").distinct()
+    parts = files.withColumn("_block", F.explode(F.expr(f"sequence({block('h_line')}, {block('last_line')})")))
+    # The files' rows are the small side of each partition, whatever their number.
+    placed = own.join(parts.drop("last_line").hint("shuffle_hash"), [*FILE_KEY, "_block"]).drop("_block")
+    records = placed.select(*[c for c in placed.columns if c != "line_text"], F.posexplode(split_records(F.col("line_text"))).alias("sub", "_text"))
+    records = records.where("line_no > h_line OR sub > 0").withColumn("fields", cells(F.col("_text"), F.col("delim")))
+    return records.drop("h_line", "delim", "_text")
+
+
+def routed_lines(lines: DataFrame, routes: DataFrame) -> DataFrame:
+    """Distinct lines of the files to which exactly one feed applies, with its ``settings_id`` and delimiter character."""
+    files = with_route(distinct_files(lines), routes).where("settings_id IS NOT NULL")
+    files = files.select(*FILE_KEY, "settings_id", delimiter_char(F.col("column_delimiter")).alias("delim"))
+    return distinct_lines(lines).join(files.hint("shuffle_hash"), list(FILE_KEY))
 
 
 def numbered_records(d: DataFrame) -> DataFrame:

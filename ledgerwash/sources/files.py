@@ -60,97 +60,58 @@ def late_arrivals(lines: DataFrame, min_hours: float = 24.0) -> DataFrame:
     )
 
 
-def feed_folders(feeds: DataFrame, clients: DataFrame) -> DataFrame:
-    """Each feed with the inbound folder of its client; feeds of unknown clients drop out."""
-    return feeds.join(F.broadcast(clients.select("client_id", "client_short")), "client_id", "inner").withColumn(
-        "folder", F.concat(F.lit("inbound/"), F.col("client_short"))
-    )
-
-
-MAX_ROUTES = 200_000
-ROUTE_TYPE = "array<struct<sid:bigint,prefix:string,ext:string,delim:string,mapped:boolean>>"
+def feed_routes(feeds: DataFrame, clients: DataFrame, mapped: DataFrame | None = None) -> DataFrame:
+    """Per feed of a known client, the folder, name prefix and extension of its files.
 
-
-def _sql_str(s) -> str:
-    if s is None:
-        return "CAST(NULL AS STRING)"
-    return "'" + str(s).replace("\\", "\\\\").replace("'", "\\'") + "'"
+    ``mapped`` tells whether the feed is among the feeds of ``mapped`` (without them, always true).
+    """
+    r = feeds.join(clients, "client_id").select(
+        F.concat(F.lit("inbound/"), F.col("client_short")).alias("folder"), F.col("file_name_start").alias("prefix"),
+        F.col("file_name_format").alias("extension"), "settings_id", "column_delimiter",
+    )
+    if mapped is None:
+        return r.withColumn("mapped", F.lit(True))
+    r = r.join(mapped.select("settings_id", F.lit(True).alias("mapped")).distinct(), "settings_id", "left")
+    return r.withColumn("mapped", F.coalesce("mapped", F.lit(False)))
 
 
-class Routes:
-    """The feeds a file name can match, looked up per row instead of joined.
+def with_feeds(files: DataFrame, routes: DataFrame) -> DataFrame:
+    """Every file with each feed that its folder and name match; other rows have a null ``settings_id``.
 
-    A file's feed depends only on its folder and name, so routing is an
-    expression over a map from folder to that folder's feeds.  The map is
-    built from the feed catalog (size-checked), becomes a literal in the plan
-    and is evaluated row by row: no join and no shuffle, however many files
-    or lines there are.
+    Feeds are found by equality: a name is cut to each length that a prefix of its
+    folder's feeds has, so neither files nor feeds are compared one by one.
     """
-
-    def __init__(self, feeds: DataFrame, clients: DataFrame, mapped: DataFrame | None = None):
-        f = feed_folders(feeds, clients).select(
-            "folder", "settings_id", "file_name_start", "file_name_format", "column_delimiter"
-        )
-        if mapped is not None:
-            f = f.join(F.broadcast(mapped.select("settings_id").distinct().withColumn("_m", F.lit(True))), "settings_id", "left")
-        else:
-            f = f.withColumn("_m", F.lit(True))
-        rows = f.limit(MAX_ROUTES + 1).collect()
-        if len(rows) > MAX_ROUTES:
-            raise ValueError(f"more than {MAX_ROUTES} feeds; routing keeps them in the plan")
-        by_folder: dict[str, list[str]] = {}
-        for r in sorted(rows, key=lambda r: r.settings_id):
-            entry = (
-                f"named_struct('sid', CAST({int(r.settings_id)} AS BIGINT), 'prefix', {_sql_str(r.file_name_start)}, "
-                f"'ext', {_sql_str(r.file_name_format)}, 'delim', {_sql_str(r.column_delimiter)}, "
-                f"'mapped', {'true' if r['_m'] else 'false'})"
-            )
-            by_folder.setdefault(r.folder, []).append(entry)
-        if by_folder:
-            pairs = ", ".join(f"{_sql_str(k)}, array({', '.join(v)})" for k, v in sorted(by_folder.items()))
-            self.map_sql = f"map({pairs})"
-        else:
-            self.map_sql = f"CAST(map() AS map<string,{ROUTE_TYPE}>)"
-
-    def candidates_sql(self, folder: str = "folder", name: str = "file_name") -> str:
-        return (
-            f"filter(coalesce(({self.map_sql})[{folder}], CAST(array() AS {ROUTE_TYPE})), "
-            f"f -> startswith({name}, f.prefix) AND endswith({name}, concat('.', f.ext)))"
-        )
-
-    def candidates(self) -> Column:
-        return F.expr(self.candidates_sql())
-
-    def route(self) -> Column:
-        """struct(matches, settings_id, delim, mapped): the feed when exactly one applies."""
-        c = self.candidates_sql()
-        one = (
-            "named_struct('matches', CAST(size(c) AS BIGINT), "
-            "'settings_id', CASE WHEN size(c) = 1 THEN c[0].sid END, "
-            "'delim', CASE WHEN size(c) = 1 THEN c[0].delim END, "
-            "'mapped', coalesce(size(c) = 1 AND c[0].mapped, false))"
-        )
-        return F.expr(f"transform(array({c}), c -> {one})[0]")
+    lengths = routes.groupBy("folder").agg(F.collect_set(F.length("prefix")).alias("_lengths"))
+    cut = files.join(lengths, "folder", "left").withColumn("_length", F.explode_outer(F.expr("filter(_lengths, n -> n <= length(file_name))")))
+    cut = cut.withColumn("prefix", F.expr("left(file_name, _length)")).drop("_lengths", "_length")
+    found = cut.join(routes, ["folder", "prefix"], "left")
+    fits = F.col("file_name").endswith(F.concat(F.lit("."), F.col("extension")))
+    return found.withColumn("settings_id", F.when(fits, F.col("settings_id"))).drop("prefix", "extension")
+
+
+def with_route(files: DataFrame, routes: DataFrame) -> DataFrame:
+    """Every file with its number of feeds and, when exactly one applies, that feed, its delimiter and whether it is mapped."""
+    own = [c for c in files.columns if c not in FILE_KEY]
+    only = lambda c: F.min(F.when(F.col("settings_id").isNotNull(), F.col(c))).alias(c)
+    r = with_feeds(files, routes).groupBy(*FILE_KEY, *own).agg(
+        F.count("settings_id").alias("matches"), *[only(c) for c in ("settings_id", "column_delimiter", "mapped")]
+    )
+    one = F.col("matches") == 1
+    return r.select(
+        *FILE_KEY, *own, "matches", F.when(one, F.col("settings_id")).alias("settings_id"),
+        F.when(one, F.col("column_delimiter")).alias("column_delimiter"), (one & F.col("mapped")).alias("mapped"),
+    )
 
 
 def discover_files(files: DataFrame, feeds: DataFrame, clients: DataFrame) -> DataFrame:
     """(feed, file) pairs where the file is in the feed's folder and matches its prefix and extension."""
-    routes = Routes(feeds, clients)
-    return files.select(*FILE_KEY, F.explode(routes.candidates()).alias("_f")).select(
-        F.col("_f.sid").alias("settings_id"), *FILE_KEY
-    )
+    return with_feeds(files, feed_routes(feeds, clients)).where("settings_id IS NOT NULL").select("settings_id", *FILE_KEY)
 
 
 def route_files(files: DataFrame, feeds: DataFrame, clients: DataFrame) -> DataFrame:
     """Every file with its number of candidate feeds and the feed when exactly one applies."""
-    routes = Routes(feeds, clients)
-    r = files.select(*FILE_KEY, routes.route().alias("_r"))
-    return r.select(
-        *FILE_KEY,
-        F.col("_r.matches").alias("matches"),
-        F.col("_r.settings_id").alias("settings_id"),
-        F.when(F.col("_r.matches") == 1, F.lit(None)).otherwise(F.lit(401)).cast("int").alias("status"),
-    )
+    status = F.when(F.col("matches") != 1, F.lit(401)).cast("int").alias("status")
+    return with_route(files, feed_routes(feeds, clients)).select(*FILE_KEY, "matches", "settings_id", status)
 
 
 def first_lines(lines: DataFrame) -> DataFrame:

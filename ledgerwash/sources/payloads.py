@@ -18,9 +18,9 @@ OBJECT = "map<string,variant>"
 
 
 def distinct_requests(requests: DataFrame) -> DataFrame:
-    """One row per request id: retried rows are identical copies, so a plain
-    distinct (a hash aggregate) removes them."""
-    return requests.distinct()
+    """One row per request id: retried rows are identical copies, so a plain distinct
+    removes them.  Rows are placed by request id, which later joins and counts need too."""
+    return requests.repartition("request_id").distinct()
 
 
 def _value_text(v: str) -> str:

@@ -93,8 +93,9 @@ def test_record_numbers_do_not_depend_on_partitioning(spark):
 
 
 def test_headers_and_bare_cr(spark):
-    recs = D.file_records(routed_df(spark))
-    h = {r["file_name"]: list(r["header"]) for r in D.headers(recs).collect()}
+    delims = routed_df(spark).select("folder", "file_name", "arrived_at", "delim").distinct()
+    files = D.file_extents(lines_df(spark)).join(delims, ["folder", "file_name", "arrived_at"])
+    h = {r["file_name"]: list(r["header"]) for r in D.with_headers(files, lines_df(spark)).collect()}
     assert h["C_tab.txt"] == ["ccy", "acct", "amt"]
     assert h["B_comma.csv"] == ["acct", "amt", "ccy"]
 
