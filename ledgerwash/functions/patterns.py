@@ -41,6 +41,8 @@ SUCCESS_MESSAGE = "File processed successfully!!!!"
 NO_CONFIG_MESSAGE = "No configuration found"
 INVALID_TYPE_MESSAGE = "Invalid destination file"
 INVALID_PAYLOAD_MESSAGE = "Invalid payload"
+# The rule and the column in the message of a failed rule.
+FAILED_RULE = r"(?s)^Unable to apply the rule (.*?) on column (.*)$"
 DUPLICATE_KEY = "unique_columns"
 DUPLICATE_MESSAGE = "Duplicate rows found!"
 DEFAULT_CURRENCY = "USD"

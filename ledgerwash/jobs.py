@@ -21,10 +21,12 @@ from .operators import reconcile as X
 from .operators import reports as RP
 from .plans import backtest as BT
 from .plans import configured_run as CR
+from .plans import feed_suggestions as FS
 from .plans import file_run as FR
 from .plans import inline_run as IR
 from .plans import payload_run as PR
 from .plans import rate_table as RT
+from .plans import rejected_cells as RC
 from .plans import run_log as RL
 from .plans import schedule_run as SR
 from .session import run_folder, shared_dir
@@ -416,6 +418,19 @@ def failure_notices(spark: SparkSession, root: str) -> DataFrame:
     return FR.failure_notices(_file_verdicts(t), t.feeds, t.erp_clients)
 
 
+def suggest_feeds(spark: SparkSession, root: str) -> DataFrame:
+    """For files that no single feed claims, the feeds that fit their headers best."""
+    t = Tables(spark, root)
+    return FS.suggest_feeds(t.extract_lines, t.feeds, t.erp_clients, t.column_maps)
+
+
+def rejected_cells(spark: SparkSession, root: str) -> DataFrame:
+    """The records and cells that made files fail."""
+    t = Tables(spark, root)
+    spec = M.materialize_spec(M.feed_specs(t.feeds, t.column_maps, t.rulesets, t.ruleset_columns, t.transform_rules))
+    return RC.rejected_cells(t.extract_lines, t.feeds, t.erp_clients, spec)
+
+
 # ---- payloads --------------------------------------------------------------------------
 
 

@@ -13,6 +13,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..functions import patterns as P
 from ..functions.times import stamp_micros, utc_date, utc_month
 
 UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
@@ -209,7 +210,6 @@ def page_number(page: str, pages: int) -> int:
 _QUOTED = r"""(?:'([^'\\]*+(?:\\.[^'\\]*+)*+)'|"([^"\\]*+(?:\\.[^"\\]*+)*+)")"""
 #: One {key: message} object of a response that lists failed checks.
 _FAILED_CHECK = rf"\{{\s*{_QUOTED}\s*:\s*{_QUOTED}\s*\}}"
-_FAILED_RULE = r"(?s)^Unable to apply the rule (.*?) on column (.*)$"
 
 
 def failure_reasons(runs: DataFrame) -> DataFrame:
@@ -222,7 +222,7 @@ def failure_reasons(runs: DataFrame) -> DataFrame:
     keys = F.zip_with(F.regexp_extract_all(r, check, F.lit(1)), F.regexp_extract_all(r, check, F.lit(2)), lambda a, b: F.concat(a, b))
     reasons = (
         F.when(r.rlike(rf"^\s*\[\s*{_FAILED_CHECK}(?:\s*,\s*{_FAILED_CHECK})*+\s*\]\s*$"), F.array_distinct(keys))
-        .when(r.rlike(_FAILED_RULE), F.array(F.regexp_replace(r, _FAILED_RULE, "$1 on $2")))
+        .when(r.rlike(P.FAILED_RULE), F.array(F.regexp_replace(r, P.FAILED_RULE, "$1 on $2")))
         .otherwise(F.array(r))
     )
     failed = runs.where("status <> 200").select(F.trunc(utc_date("entry_date"), "month").alias("month"), "dest_file_id", reasons.alias("reasons"))
