@@ -14,7 +14,7 @@ from ..sources.tables import FILE_KEY
 
 def scheduled_runs(verdicts: DataFrame, schedules: DataFrame, feeds: DataFrame, as_of: dt.date) -> DataFrame:
     """One row per (due schedule, file of its feed that arrived by ``as_of``)."""
-    due = F.broadcast(active_feeds(schedules, feeds, as_of).select("scheduler_id", "settings_id"))
+    due = active_feeds(schedules, feeds, as_of).select("scheduler_id", "settings_id")
     files = verdicts.filter(F.col("settings_id").isNotNull() & (utc_date("arrived_at") <= F.lit(as_of)))
     return files.join(due, "settings_id", "inner").select(
         "scheduler_id", "settings_id", *FILE_KEY, "status", "message"
@@ -30,7 +30,7 @@ def execute(lines: DataFrame, schedules: DataFrame, feeds: DataFrame, clients: D
     """
     from . import file_run as FR
 
-    due = F.broadcast(active_feeds(schedules, feeds, as_of).select("settings_id").distinct())
+    due = active_feeds(schedules, feeds, as_of).select("settings_id").distinct()
     mine = lines.filter(utc_date("arrived_at") <= F.lit(as_of))
     FR.file_verdicts(mine, feeds, clients, spec).join(due, "settings_id", "left_semi") \
         .write.mode("errorifexists").parquet(verdict_path)
