@@ -73,7 +73,7 @@ def request_verdicts(requests: DataFrame, types: DataFrame, feeds: DataFrame, sp
     base = base.withColumn("configured", F.col("_type_id").isNotNull() & F.col("_fb").isNotNull() & F.coalesce("_has_spec", F.lit(False)))
     base = base.withColumn("settings_id", F.col("_fb"))
 
-    ok = with_spec(base.filter(F.col("configured") & F.col("valid")).withColumn("header", F.col("_cols")), spec)
+    ok = with_spec(base.filter("configured").withColumn("header", F.col("_cols")), spec)
     facts = unit_facts(bind_records(payload_records(ok, ["request_id", "src_idx", *RECORD_SPEC])), ["request_id"])
     v = base.drop("_colvals", "_at", "filedata").join(facts, "request_id", "left").join(
         spec.select("settings_id", "checks", "key_pos", "static_fail", "step_messages"), "settings_id", "left"
@@ -126,8 +126,8 @@ def check_date(requests: DataFrame, rulesets: DataFrame, ruleset_columns: DataFr
     cells = scan_json_columns(requests).join(dates, "column_name", "inner")
     per = cells.groupBy("request_id", "column_name").agg(F.count_if(V.date_violation(F.col("value"))).alias("violations"))
     # Payloads with the column but no records still list it.
-    shaped = with_payload_shape(distinct_requests(requests)).filter(F.col("valid")).select("request_id", "_cols")
-    present = shaped.select("request_id", F.explode("_cols").alias("column_name")).join(dates, "column_name", "inner")
+    shaped = with_payload_shape(distinct_requests(requests))
+    present = shaped.select("request_id", F.explode(F.when(F.col("valid"), F.col("_cols"))).alias("column_name")).join(dates, "column_name", "inner")
     out = present.join(per, ["request_id", "column_name"], "left")
     return out.select("request_id", "column_name", F.coalesce("violations", F.lit(0)).cast("bigint").alias("violations")).withColumn(
         "fails", F.col("violations") > 0
@@ -136,7 +136,7 @@ def check_date(requests: DataFrame, rulesets: DataFrame, ruleset_columns: DataFr
 
 def accepted_records(requests: DataFrame, accepted: DataFrame, spec: DataFrame) -> DataFrame:
     """The records of accepted requests (request_id, settings_id and others) in their layout, with cleansed values."""
-    shaped = with_payload_shape(distinct_requests(requests)).join(accepted, "request_id", "inner")
+    shaped = with_payload_shape(distinct_requests(requests).join(accepted, "request_id", "inner"))
     shaped = with_spec(shaped.withColumn("header", F.col("_cols")), spec)
     return bind_records(payload_records(shaped, [*accepted.columns, "src_idx", *RECORD_SPEC]), outputs=True)
 

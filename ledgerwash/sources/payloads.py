@@ -73,12 +73,12 @@ def payload_records(shaped: DataFrame, keep: list[str] | None = None) -> DataFra
     """One row per decoded record: ``record_no`` (its index), ``header`` = column names, ``fields`` = their texts.
 
     Records are built as an array per request and exploded, so each output
-    row carries only its own fields, not the whole payload.
+    row carries only its own fields, not the whole payload.  Invalid payloads have
+    no indexes and so no records; a filter on ``valid`` would decode every payload a second time.
     """
     keep = keep if keep is not None else ["request_id"]
-    ok = shaped.filter(F.col("valid") & (F.col("n_records") > 0))
     recs = "inline(transform(_at, (i, p) -> named_struct('record_no', i, 'fields', transform(_colvals, a -> get(a, p)))))"
-    return ok.select(*keep, F.col("_cols").alias("header"), F.expr(recs))
+    return shaped.select(*keep, F.col("_cols").alias("header"), F.expr(recs))
 
 
 def scan_json_columns(requests: DataFrame) -> DataFrame:

@@ -30,10 +30,18 @@ PAYLOAD_RESULT = "request_id bigint, settings_id bigint, status int, message str
 COUNT_RESULT = "dest_file_id bigint, day date, runs bigint, failed bigint"
 
 
-def stream_table(spark: SparkSession, folder: str, file_glob: str, schema, max_files: int = 1) -> DataFrame:
-    """A stream over the Parquet files, or folders of part files, in ``folder`` whose names match ``file_glob``."""
+#: Input that a job's micro-batches take at once.  Each has a fixed cost, so their number must follow the bytes, not the files.
+BATCH_BYTES = 1 << 30
+
+
+def stream_table(spark: SparkSession, folder: str, file_glob: str, schema, max_files: int = 1, max_bytes: int | None = None) -> DataFrame:
+    """A stream over the Parquet files, or folders of part files, in ``folder`` whose names match ``file_glob``.
+
+    A micro-batch takes up to ``max_files`` files or, if given, files of up to ``max_bytes`` in all, but always one.
+    """
+    limit = ("maxBytesPerTrigger", max_bytes) if max_bytes else ("maxFilesPerTrigger", max_files)
     # The final star makes the path a pattern, which matches a single file as well as a folder of them.
-    return spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files).parquet(f"{folder.rstrip('/')}/{file_glob}*")
+    return spark.readStream.schema(schema).option(*limit).parquet(f"{folder.rstrip('/')}/{file_glob}*")
 
 
 def drain(stream: DataFrame, handler, checkpoint: str, output_mode: str = "append") -> None:
