@@ -7,7 +7,8 @@
 * ``ingest_payload_stream`` does the same for payload requests, once per
   request id, with each request's own arrival time as its run time.
 * ``runs_stream_counts`` keeps run counts per destination type and day as
-  run-log rows stream in; without a watermark every late row still counts.
+  run-log rows stream in; each micro-batch stores the counts of its own rows, so
+  every late row still counts.
 """
 
 from __future__ import annotations
@@ -44,10 +45,9 @@ def stream_table(spark: SparkSession, folder: str, file_glob: str, schema, max_f
     return spark.readStream.schema(schema).option(*limit).parquet(f"{folder.rstrip('/')}/{file_glob}*")
 
 
-def drain(stream: DataFrame, handler, checkpoint: str, output_mode: str = "append") -> None:
+def drain(stream: DataFrame, handler, checkpoint: str) -> None:
     q = (
-        stream.writeStream.outputMode(output_mode)
-        .foreachBatch(handler)
+        stream.writeStream.foreachBatch(handler)
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()
@@ -108,19 +108,19 @@ def ingest_payload_stream(stream: DataFrame, catalog: dict[str, DataFrame], stat
 
 
 def runs_stream_counts(stream: DataFrame, state_dir: str) -> DataFrame:
-    """Drain the run-log stream into per (type, day) counts kept in a result table."""
+    """Drain the run-log stream; return the counts per (type, day) over all rows so far.
+
+    Each micro-batch adds the counts of its own rows, which are summed up here, so a
+    batch costs as much as its rows, however many came before.
+    """
     spark = stream.sparkSession
-    table = f"{state_dir}/counts"
-    counts = stream.groupBy("dest_file_id", utc_date("entry_date").alias("day")).agg(
-        F.count(F.lit(1)).alias("runs"), F.count_if(F.col("status") != 200).alias("failed")
-    )
+    table = f"{state_dir}/batch_counts"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        # Complete mode hands over the whole, current result; keep the newest.
-        write_batch(batch, table, batch_id)
-
-    drain(counts, handle, f"{state_dir}/checkpoint", output_mode="complete")
-    number = next_batch(spark, table)
-    if not number:
-        return spark.createDataFrame([], COUNT_RESULT)
-    return spark.read.parquet(table).filter(F.col("batch_id") == number - 1).drop("batch_id")
+        counts = batch.groupBy("dest_file_id", utc_date("entry_date").alias("day")).agg(
+            F.count(F.lit(1)).alias("runs"), F.count_if(F.col("status") != 200).alias("failed")
+        )
+        write_batch(counts, table, batch_id)
+
+    drain(stream, handle, f"{state_dir}/batch_checkpoint")
+    return read_all(spark, table, COUNT_RESULT).groupBy("dest_file_id", "day").agg(F.sum("runs").alias("runs"), F.sum("failed").alias("failed"))

@@ -1,6 +1,10 @@
-"""Payloads are decoded once, however many columns are taken from them."""
+"""Payloads are decoded once, however many columns are taken from them, and streams take many small files at once."""
 
+import tempfile
+
+from ledgerwash import jobs
 from ledgerwash.sources.payloads import payload_records, with_payload_shape
+from ledgerwash.streaming import ingest as ST
 
 
 def _plan(df) -> str:
@@ -13,3 +17,15 @@ def test_payloads_are_parsed_once(spark):
     records = payload_records(with_payload_shape(requests))
     assert sorted(map(tuple, records.select("request_id", "record_no", "fields").collect())) == [(1, 0, ["x"]), (1, 1, ["y"])]
     assert _plan(records).count("from_json(") == 1
+
+
+def test_small_files_share_a_micro_batch(spark):
+    work = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    runs = spark.sql("SELECT id AS etl_id, id % 2 AS dest_file_id, TIMESTAMP'2020-01-01 00:00:00' AS entry_date, IF(id < 3, 400, 200) AS status FROM range(12)")
+    runs.repartition(6, "etl_id").write.parquet(f"{work}/etl_runs.parquet")
+    for _ in range(2):
+        counts = jobs.runs_stream_counts(spark, work, f"{work}/state")
+        assert sorted((x.dest_file_id, x.runs, x.failed) for x in counts.collect()) == [(0, 6, 2), (1, 6, 1)]
+    assert spark.read.parquet(f"{work}/state/batch_counts").select("batch_id").distinct().count() == 1
+    single = ST.runs_stream_counts(ST.stream_table(spark, work, "etl_runs.parquet", runs.schema), f"{work}/single")
+    assert single.exceptAll(counts).isEmpty() and counts.exceptAll(single).isEmpty()
