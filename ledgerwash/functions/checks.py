@@ -78,7 +78,8 @@ def required_sql(x: str) -> str:
 
 
 def length_sql(x: str, limit: str) -> str:
-    return f"coalesce(length(regexp_replace({x}, {sql_str(P.STRIP)}, '')) > {limit}, false)"
+    # Only text that is too long with its white space is worth stripping.
+    return f"coalesce(length({x}) > {limit} AND length(regexp_replace({x}, {sql_str(P.STRIP)}, '')) > {limit}, false)"
 
 
 def currency_sql(x: str) -> str:

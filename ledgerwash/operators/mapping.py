@@ -216,10 +216,11 @@ def bind_records(records: DataFrame, outputs: bool = False) -> DataFrame:
     """Records (see ``with_spec``) with layout cells, check violations, key tuple and the
     first failing rule step; with ``outputs`` also the cleansed values.  Records of
     units without a feed have empty facts."""
-    r = records.withColumn("cells", F.expr("transform(src_idx, i -> CASE WHEN i > 0 THEN get(fields, i - 1) END)"))
+    # Fields and cells are bound to names of their own: used inside an inner function, the whole line would be split again for each column.
+    r = records.withColumn("cells", F.expr("transform(array(fields), f -> transform(src_idx, i -> CASE WHEN i > 0 THEN get(f, i - 1) END))[0]"))
     r = r.withColumns({
         "dcells": F.expr(defaulted_cells_sql("cells", "layout", "ccy_default")),
-        "key": F.expr("CASE WHEN key_pos IS NOT NULL THEN transform(key_pos, p -> get(cells, p)) END"),
+        "key": F.expr("CASE WHEN key_pos IS NOT NULL THEN transform(array(cells), v -> transform(key_pos, p -> get(v, p)))[0] END"),
     })
     r = r.withColumn("viol", F.expr(violations_sql("cells", "dcells", "checks")))
     if outputs:
