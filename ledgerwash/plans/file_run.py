@@ -124,8 +124,9 @@ def _split_sql(outs: str) -> str:
 
 
 def _static_split_sql(chains: str) -> str:
-    """Whether a feed's rule lists split a date (value-independent)."""
-    return f"exists(transform({chains}, ch -> {R.chain_sql('CAST(NULL AS STRING)', 'ch', parts=True)}.sp), x -> x)"
+    """Whether a feed's rule lists split a date (value-independent).  Only lists with the rule for it are followed."""
+    splits = "exists(ch, s -> s.rule = 'split_column_date')"
+    return f"exists(filter({chains}, ch -> {splits}), ch -> {R.chain_sql('CAST(NULL AS STRING)', 'ch', parts=True)}.sp)"
 
 
 def output_cells(outs: str = "outs", layout: str = "layout", chains: str = "chains") -> Column:
@@ -135,7 +136,7 @@ def output_cells(outs: str = "outs", layout: str = "layout", chains: str = "chai
     names = ", ".join(f"'{n}'" for n in SPLIT_NAMES)
     cells = (
         f"transform(filter(zip_with({layout}, {outs}, (l, o) -> named_struct('l', l, 'o', o)), z -> z.o.k != {R.REMOVED}), "
-        f"z -> CASE WHEN {_static_split_sql(chains)} AND array_position(array({names}), z.l.dest) > 0 "
+        f"z -> CASE WHEN array_position(array({names}), z.l.dest) > 0 AND {_static_split_sql(chains)} "
         f"THEN get({parts}, CAST(array_position(array({names}), z.l.dest) - 1 AS INT)) "
         f"ELSE (CASE WHEN z.o.k = {R.DOUBLE} THEN {plain_double_sql('z.o.d')} ELSE z.o.s END) END)"
     )
