@@ -31,9 +31,10 @@ def _value_text(v: str) -> str:
         "WHEN n.e < 0 THEN '0.' || repeat('0', -n.e - 1) || n.d WHEN length(n.d) <= n.e + 1 THEN rpad(n.d, n.e + 1, '0') "
         "ELSE left(n.d, n.e + 1) || '.' || substr(n.d, n.e + 2) END)[0]"
     )
-    plain = f"transform(array(CAST({v} AS STRING)), t -> CASE WHEN t LIKE '%E%' THEN {written} ELSE regexp_replace(t, '[.]0$', '') END)[0]"
-    number = f"CAST({v} AS STRING) RLIKE '[0-9](E-?[0-9]+|[.]0)$' AND schema_of_variant({v}) = 'DOUBLE'"
-    return f"CASE WHEN {number} THEN {plain} ELSE CAST({v} AS STRING) END"
+    # The text is made once; only what ends like a double is looked at more closely.
+    double = f"(contains(t, 'E') OR endswith(t, '.0')) AND t RLIKE '[0-9](E-?[0-9]+|[.]0)$' AND schema_of_variant({v}) = 'DOUBLE'"
+    plain = f"CASE WHEN contains(t, 'E') THEN {written} ELSE regexp_replace(t, '[.]0$', '') END"
+    return f"transform(array(CAST({v} AS STRING)), t -> CASE WHEN {double} THEN {plain} ELSE t END)[0]"
 
 
 def with_payload_shape(requests: DataFrame) -> DataFrame:

@@ -62,11 +62,15 @@ def plain_double_sql(d: str) -> str:
 
 
 def write_text_outputs(lines: DataFrame, out_dir: str, name_cols=("output_name",), order_cols=("line_no",), mode: str = "errorifexists") -> None:
-    """Write ``text`` rows as one directory per output (``name_cols``), in ``order_cols`` order."""
+    """Write ``text`` rows as one directory per output (``name_cols``), in ``order_cols`` order.
+
+    Outputs are dealt out by a hash of their name first: short ones, which cost more to
+    open than to write, often have similar names and would else all fall to one task.
+    """
     parts = max(1, lines.sparkSession.sparkContext.defaultParallelism)
     names, order = list(name_cols), list(order_cols)
     (
-        lines.repartitionByRange(parts, *names, *order)
+        lines.repartitionByRange(parts, F.xxhash64(*names), *names, *order)
         .sortWithinPartitions(*names, *order)
         .select(*names, "text")
         .write.mode(mode)

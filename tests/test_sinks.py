@@ -1,10 +1,13 @@
 """Output text: plain doubles, TSV quoting and the inline run's rendered files."""
 
+import tempfile
+from pathlib import Path
+
 import pytest
 from pyspark.sql import functions as F
 
 from ledgerwash.plans import inline_run as IR
-from ledgerwash.sources.sinks import plain_double, plain_double_sql, tsv_field
+from ledgerwash.sources.sinks import plain_double, plain_double_sql, tsv_field, write_text_outputs
 from ledgerwash.sources.tables import GL_COLUMNS
 
 
@@ -80,3 +83,14 @@ def test_results_do_not_depend_on_session_time_zone(spark):
             assert sorted(map(tuple, getattr(jobs, n)(spark, root).collect())) == utc[n], n
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
+
+
+def test_short_outputs_are_written_by_many_tasks(spark):
+    out = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/out"
+    long = spark.range(8000).selectExpr("'a' AS output_name", "id AS line_no", "CAST(id AS STRING) AS text")
+    short = spark.range(200).selectExpr("'b' || id AS output_name", "0L AS line_no", "'x' AS text")
+    write_text_outputs(long.union(short), out)
+    written = spark.read.text(out).select("output_name", F.regexp_extract(F.input_file_name(), r"part-(\d+)", 1).alias("task"))
+    assert written.where("output_name != 'a'").select("task").distinct().count() > 1
+    parts = sorted(Path(out, "output_name=a").glob("part-*"))
+    assert "".join(p.read_text() for p in parts).split() == [str(i) for i in range(8000)]
