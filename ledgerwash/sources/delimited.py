@@ -50,12 +50,15 @@ def unquote(f: Column) -> Column:
 
 
 def raw_fields(text: Column, delim: Column) -> Column:
-    """Fields of one record, quotes removed, missing values not yet applied."""
-    expr = None
+    """Fields of one record, quotes removed, missing values not yet applied.
+
+    A record without a quote is only cut at its delimiters.
+    """
+    plain = quoted = F
     for ch in (P.DEFAULT_DELIMITER, *P.DELIMITERS.values()):
-        e = F.regexp_extract_all(F.concat(F.lit(ch), text), F.lit(_field_pattern(ch)), 1)
-        expr = F.when(delim == ch, e) if expr is None else expr.when(delim == ch, e)
-    return F.transform(expr, unquote)
+        plain = plain.when(delim == ch, F.split(text, re.escape(ch) if ch != "\t" else ch, -1))
+        quoted = quoted.when(delim == ch, F.regexp_extract_all(F.concat(F.lit(ch), text), F.lit(_field_pattern(ch)), 1))
+    return F.when(F.contains(text, F.lit('"')), F.transform(quoted, unquote)).otherwise(plain)
 
 
 def as_cell(v: Column) -> Column:
@@ -67,7 +70,9 @@ def cells(text: Column, delim: Column) -> Column:
 
 
 def split_records(text: Column) -> Column:
-    return F.filter(F.split(text, P.RECORD_BREAK, -1), lambda r: F.length(r) > 0)
+    several = F.contains(text, F.lit("\n")) | F.contains(text, F.lit("\r"))
+    cut = F.filter(F.split(text, P.RECORD_BREAK, -1), lambda r: F.length(r) > 0)
+    return F.when(several, cut).when(F.length(text) > 0, F.array(text)).when(text.isNotNull(), F.array().cast("array<string>"))
 
 
 def file_extents(lines: DataFrame) -> DataFrame:

@@ -78,7 +78,10 @@ def ingest_new_files(stream: DataFrame, catalog: dict[str, DataFrame], state_dir
         lines = lines.join(spark.read.parquet(results).select(*FILE_KEY), list(FILE_KEY), "left_anti")
     if not lines.isEmpty():
         verdicts = FR.file_verdicts(lines, catalog["feeds"], catalog["erp_clients"], spec).persist()
-        FR.write_file_outputs(FR.file_outputs(lines, verdicts, catalog["feeds"], spec), f"{outputs}/batch_id={number}", mode="overwrite")
+        # Sorting looks at the text before it moves it; kept, the text is made once.
+        text = FR.file_outputs(lines, verdicts, catalog["feeds"], spec).persist()
+        FR.write_file_outputs(text, f"{outputs}/batch_id={number}", mode="overwrite")
+        text.unpersist()
         write_batch(FR.run_log_rows(verdicts, catalog["feeds"], run_ts, exec_type, user_id), runlog, number)
         write_batch(verdicts.select(*FR.RUN_COLUMNS), results, number)
         verdicts.unpersist()

@@ -111,3 +111,17 @@ def test_delimiter_names(spark):
     df = spark.createDataFrame([("pipe",), ("comma",), ("tab",), ("semicolon",), (None,)], "d string")
     got = [r[0] for r in df.select(D.delimiter_char(F.col("d"))).collect()]
     assert got == ["|", ",", "\t", "\t", "\t"]
+
+
+def test_records_without_quotes_or_breaks(spark):
+    texts = ["", "a", "a|b||", "|", '"a|b"|c', 'a"|b', "x\ty,z|", "a|b\r\nc|d\r\re", "\n", None]
+    delims = spark.createDataFrame([(x, d) for x in texts for d in ("\t", "|", ",")], "text string, delim string")
+    rows = delims.select("text", "delim", D.split_records(F.col("text")).alias("records"), D.raw_fields(F.col("text"), F.col("delim")).alias("fields")).collect()
+    for r in rows:
+        if r["text"] is None:
+            assert r["records"] is None and r["fields"] is None
+            continue
+        assert r["records"] == [x for x in r["text"].replace("\r\n", "\n").replace("\r", "\n").split("\n") if x]
+        if '"' not in r["text"]:
+            assert r["fields"] == r["text"].split(r["delim"])
+    assert next(r["fields"] for r in rows if r["text"] == '"a|b"|c' and r["delim"] == "|") == ["a|b", "c"]
