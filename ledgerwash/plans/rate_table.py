@@ -36,14 +36,16 @@ def _rates(records: DataFrame, feeds: DataFrame, delivered_at: str, source: str,
     at = "CAST(array_position(transform(layout, l -> l.dest), '{0}') - 1 AS INT)"
     raw = lambda name: f"CASE WHEN {at.format(name)} >= 0 THEN get(cells, {at.format(name)}) END"
     clean = lambda name: f"transform(array(CASE WHEN {at.format(name)} >= 0 THEN get(outs, {at.format(name)}) END), o -> CASE WHEN o.k = {R.DOUBLE} THEN {plain_double_sql('o.d')} ELSE o.s END)[0]"
-    read = records.join(feeds, "settings_id").select(
+    read = F.struct(
         "client_id",
         R.parse_mdy(F.expr(raw("date"))).alias("rate_date"),
         *[F.expr(clean(name)).alias(name) for name in ("fromcurrency", "tocurrency", "typeid")],
         R.decimal_value(F.expr(raw("exchangerate"))).alias("exchangerate"),
         F.expr(delivered_at).alias("delivered_at"), F.expr(source).alias("source"), F.expr(place).alias("place"),
     )
-    return read.where("rate_date IS NOT NULL AND exchangerate IS NOT NULL")
+    # Filtered as an array: a filter on the columns would be moved below the parsing and parse each line again for every use.
+    readable = F.filter(F.array(read), lambda x: x["rate_date"].isNotNull() & x["exchangerate"].isNotNull())
+    return records.join(feeds, "settings_id").select(F.inline(readable))
 
 
 def file_rates(lines: DataFrame, feeds: DataFrame, types: DataFrame, clients: DataFrame, spec: DataFrame) -> DataFrame:

@@ -67,3 +67,13 @@ def test_rates_of_files_equal_their_written_output(spark):
                 want.append((owner, dt.date(year, month, day), *(clean[x] for x in ("fromcurrency", "tocurrency", "typeid")), float(own["exchangerate"]), key[2], key[1]))
     got = RT.file_rates(t.extract_lines, t.feeds, t.dest_types, t.erp_clients, spec).drop("place").na.fill("")
     assert want and sorted(map(tuple, got.collect())) == sorted(want)
+
+
+def test_records_are_parsed_once_though_unreadable_rates_are_dropped(spark):
+    spec = "array(named_struct('dest', 'date'), named_struct('dest', 'exchangerate')) AS layout"
+    outs = "array(named_struct('k', 0, 's', 'x', 'd', 0D), named_struct('k', 0, 's', 'x', 'd', 0D)) AS outs"
+    texts = spark.sparkContext.parallelize([(1, "1/2/2020,1.5"), (1, "1/2/2020,x"), (1, "?,1.5")], 1).toDF("settings_id bigint, text string")
+    feeds = spark.createDataFrame([(1, 7)], "settings_id bigint, client_id bigint")
+    rates = RT._rates(texts.selectExpr("settings_id", "split(text, ',') AS cells", spec, outs), feeds, "TIMESTAMP'2020-01-03 00:00:00'", "'f'", "0")
+    assert [(r["client_id"], str(r["rate_date"]), r["exchangerate"]) for r in rates.collect()] == [(7, "2020-01-02", 1.5)]
+    assert rates._jdf.queryExecution().optimizedPlan().toString().count("split(text") == 1
