@@ -83,7 +83,8 @@ def length_sql(x: str, limit: str) -> str:
 
 
 def currency_sql(x: str) -> str:
-    return f"({x} IS NOT NULL AND NOT coalesce(translate({x}, '-,', '') RLIKE {sql_str(P.FLOAT)}, false))"
+    # A number stays one without its '-', so only other text is worth cleaning.
+    return f"({x} IS NOT NULL AND NOT {x} RLIKE {sql_str(P.FLOAT)} AND NOT translate({x}, '-,', '') RLIKE {sql_str(P.FLOAT)})"
 
 
 def numeric_sql(x: str, required: str) -> str:

@@ -175,8 +175,8 @@ def bind_cells(header: str, fields: str, layout: str) -> Column:
 def defaulted_cells_sql(cells: str, layout: str, ccy_default: str) -> str:
     cur = R.sql_str(P.DEFAULT_CURRENCY)
     return (
-        f"zip_with({cells}, {layout}, (v, l) -> CASE WHEN {ccy_default} AND l.dest = {R.sql_str(P.DEFAULT_CURRENCY_COLUMN)} "
-        f"THEN coalesce(v, {cur}) ELSE v END)"
+        f"zip_with({cells}, {layout}, (v, l) -> CASE WHEN v IS NULL AND {ccy_default} AND l.dest = {R.sql_str(P.DEFAULT_CURRENCY_COLUMN)} "
+        f"THEN {cur} ELSE v END)"
     )
 
 
@@ -184,10 +184,10 @@ def violations_sql(cells: str, dcells: str, checks: str) -> str:
     """Ids of the checks a record breaks."""
     raw, val = f"get({cells}, c.pos)", f"get({dcells}, c.pos)"
     bad = (
-        f"CASE c.kind WHEN '{ABSENT}' THEN false WHEN 'required' THEN {V.required_sql(raw)} WHEN 'length' THEN {V.length_sql(val, 'c.n')} "
-        f"ELSE {V.type_sql(val, 'c.kind', 'c.req')} END"
+        f"CASE c.kind WHEN 'currency' THEN {V.currency_sql(val)} WHEN 'length' THEN {V.length_sql(val, 'c.n')} WHEN 'required' THEN {V.required_sql(raw)} "
+        f"WHEN 'numeric' THEN {V.numeric_sql(val, 'c.req')} WHEN 'date' THEN {V.date_sql(val)} ELSE false END"
     )
-    return f"filter(transform({checks}, c -> CASE WHEN {bad} THEN c.ci END), x -> x IS NOT NULL)"
+    return f"transform(filter({checks}, c -> {bad}), c -> c.ci)"
 
 
 def source_positions_sql(header: str, layout: str) -> str:
@@ -198,6 +198,9 @@ def source_positions_sql(header: str, layout: str) -> str:
     )
 
 
+#: What a record needs of a check; its texts are needed once for each unit only.
+RECORD_CHECK = "transform(checks, c -> named_struct('ci', c.ci, 'pos', c.pos, 'kind', c.kind, 'n', c.n, 'req', c.req))"
+
 #: What a record needs of its feed's spec.
 RECORD_SPEC = ("layout", "checks", "ccy_default", "key_pos", "chains", "dyn_chains")
 
@@ -207,14 +210,15 @@ def with_spec(units: DataFrame, spec: DataFrame) -> DataFrame:
 
     Both are looked up once for each unit, not for each record.  Units without a feed have nulls.
     """
-    return units.join(spec.select("settings_id", *RECORD_SPEC), "settings_id", "left").withColumn(
+    slim = spec.select("settings_id", *RECORD_SPEC).withColumn("checks", F.expr(RECORD_CHECK))
+    return units.join(slim, "settings_id", "left").withColumn(
         "src_idx", F.expr(source_positions_sql("header", "layout"))
     ).drop("header")
 
 
 def bind_records(records: DataFrame, outputs: bool = False) -> DataFrame:
     """Records (see ``with_spec``) with layout cells, check violations, key tuple and the
-    first failing rule step; with ``outputs`` also the cleansed values.  Records of
+    first rule step that fails on a value; with ``outputs`` also the cleansed values.  Records of
     units without a feed have empty facts."""
     # Fields and cells are bound to names of their own: used inside an inner function, the whole line would be split again for each column.
     r = records.withColumn("cells", F.expr("transform(array(fields), f -> transform(src_idx, i -> CASE WHEN i > 0 THEN get(f, i - 1) END))[0]"))
@@ -226,7 +230,7 @@ def bind_records(records: DataFrame, outputs: bool = False) -> DataFrame:
     if outputs:
         r = r.withColumn("outs", F.expr(f"zip_with(dcells, chains, (v, ch) -> {R.chain_sql('v', 'ch', parts=True)})"))
         return r.withColumn("dyn_fail", F.expr("array_min(transform(outs, o -> o.fail))"))
-    fails = f"zip_with(dcells, dyn_chains, (v, ch) -> CASE WHEN size(ch) > 0 THEN {R.chain_sql('v', 'ch')}.fail END)"
+    fails = f"zip_with(dcells, dyn_chains, (v, ch) -> CASE WHEN size(ch) > 0 AND NOT {R.surely_read_sql('v', 'ch')} THEN {R.chain_sql('v', 'ch')}.fail END)"
     return r.withColumn("dyn_fail", F.expr(f"array_min({fails})"))
 
 
